@@ -59,3 +59,8 @@ def tick_of(time: ColumnOrName, origin: Column, step: timedelta) -> Column:
 def within(time: ColumnOrName, after: date, until: date) -> Column:
     """Whether after < time <= until, so that adjoining periods share no moment."""
     return (column(time) > moment(after)) & (column(time) <= moment(until))
+
+
+def not_before(time: ColumnOrName, *bounds: ColumnOrName) -> Column:
+    """`time`, moved up to the latest non-null bound if it is earlier. A null time stays null."""
+    return F.when(F.isnotnull(time), F.greatest(time, *bounds)) if bounds else column(time)

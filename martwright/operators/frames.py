@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,11 +14,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def named(values: Mapping[str, object]) -> list[Column]:
+def named(**values: object) -> list[Column]:
     """Columns or plain values, each under its name."""
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
 def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
     """For `select`: turn each input row into the given rows, which all have the same fields."""
-    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+    return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+
+
+def labels(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
+    """One row per value. Stacked under the input of an aggregate, it keeps empty groups in the result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack
-from martwright.operators.ordered import Scan, following, greatest_before, last_known, nulls_last, scan
+from martwright.operators.ordered import (
+    Scan,
+    following,
+    greatest_before,
+    group_size,
+    last_known,
+    nulls_last,
+    position,
+    previous,
+    scan,
+)
 from martwright.operators.skew import HotKeys, hot_keys
 from martwright.operators.versions import earliest
 
@@ -23,12 +33,32 @@ def history_from_versions(
     """
     hot = hot_keys(versions, key) if hot is None else hot
     dated = versions.withColumnRenamed(effective_at, "valid_from").where(F.col("valid_from").isNotNull())
-    candidates = earliest(dated, [key, "valid_from"], version)
+    # A pile of copies has no order to slice by, so it is collapsed first.
+    candidates = earliest(dated, [key, "valid_from"], version) if hot else dated
     compared = scan(candidates, key, [version], {"_latest": greatest_before("valid_from")}, hot)
     advancing = compared.where(F.col("_latest").isNull() | (F.col("valid_from") > F.col("_latest"))).drop("_latest")
     return scan(advancing, key, [version], {"valid_to": following("valid_from")}, hot)
 
 
+def history_from_events(
+    events: DataFrame, key: str, at: str, attributes: Sequence[str], then_by: Sequence[str] = ()
+) -> DataFrame:
+    """One version per run of a key's consecutive events with equal `attributes` (null equals null).
+
+    Versions are numbered from 1 and count their `events`. One that starts and ends at once is kept.
+    """
+    hot, values = hot_keys(events, key), F.struct(*attributes)
+    compared = scan(
+        events, key, [at, *then_by], {"_before": previous(values), "_place": position(), "_size": group_size()}, hot
+    )
+    starts = compared.where(~values.eqNullSafe(F.col("_before"))).select(key, at, *attributes, "_place", "_size")
+    versions = scan(
+        starts, key, ["_place"], {"version_no": position(), "valid_to": following(at), "_next": following("_place")}, hot
+    )
+    length = F.coalesce("_next", F.col("_size") + 1) - F.col("_place")
+    return versions.select(key, "version_no", *attributes, F.col(at).alias("valid_from"), "valid_to", length.alias("events"))
+
+
 def snapshot_changes(history: DataFrame | None, current: DataFrame, key: str, effective_at: str) -> DataFrame:
     """The rows to merge into `history`, on key and `valid_from`, so that it reflects `current`.
 

@@ -1,8 +1,8 @@
-"""Ranks and top lists that never sort a whole table in one task."""
+"""Ranks and top lists that never sort a large table in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,23 +11,24 @@ from martwright.operators.ordered import running_total, scan
 from martwright.operators.skew import hot_keys, lookup
 
 
-def with_rank(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `name`: 1 plus the number of rows of the same group with a greater `value` (nulls rank last).
+def with_rank(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add each of `ranks`: 1 plus the number of rows with a greater `value` that agree in the given columns.
 
-    `rows` is read more than once, so materialize it if it is costly. Where a group is too big for a
-    task, ties are first collapsed into counts, and the counts are summed slice by slice.
+    Nulls rank last. Where a group is too big for a task, ties are first collapsed into counts, and
+    the counts are summed slice by slice. `rows` is read more than once, so materialize it if it is costly.
     """
-    grouped = rows.withColumn("_group", F.to_json(F.struct(F.lit(0), *within)))
-    hot = hot_keys(grouped, "_group")
-    if not hot:
-        place = F.rank().over(Window.partitionBy("_group").orderBy(F.desc(value)))
-        return grouped.withColumn(name, place.cast("long")).drop("_group")
-
-    ties = grouped.groupBy("_group", value).agg(F.count("*").alias("_ties"))
-    falling = [F.col(value).isNull(), -F.col(value)]
-    reached = scan(ties, "_group", falling, {"_reached": running_total("_ties")}, hot)
-    ranks = reached.select("_group", value, (F.col("_reached") - F.col("_ties") + 1).alias(name))
-    return lookup(grouped, ranks, ["_group", value]).drop("_group")
+    ranked = rows
+    for name, within in ranks.items():
+        group = F.to_json(F.struct(F.lit(0), *within)).alias("_group")
+        values = rows.select(group, value)
+        if hot := hot_keys(values, "_group"):
+            ties = values.groupBy("_group", value).agg(F.count("*").alias("_ties"))
+            reached = scan(ties, "_group", [F.isnull(value), -F.col(value)], {"_reached": running_total("_ties")}, hot)
+            places = reached.select("_group", value, (F.col("_reached") - F.col("_ties") + 1).alias(name))
+            ranked = lookup(ranked.select("*", group), places, ["_group", value]).drop("_group")
+        else:
+            ranked = ranked.withColumn(name, F.rank().over(Window.partitionBy(*within).orderBy(F.desc(value))).cast("long"))
+    return ranked
 
 
 def top(rows: DataFrame, count: int, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:

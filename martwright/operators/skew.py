@@ -11,7 +11,7 @@ HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 PROBE_ROWS_PER_HOT_KEY = 200
 
-type HotKeys = frozenset
+HotKeys = frozenset
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

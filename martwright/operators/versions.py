@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName
 
+def _first_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    # Spark turns this filter into a group limit on both sides of the shuffle, so each task sends
+    # at most one row per key, however many versions or copies the key has.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
-    # An aggregate rather than a window: each task reduces a key to one row before the shuffle.
-    # One aggregate per column rather than one over a struct: unused columns are not even read.
-    columns = rows.columns
-    picked = [pick(name).alias(name) for name in columns if name not in key]
-    return rows.groupBy(*key).agg(*picked).select(*columns) if picked else rows.distinct()
 
-
-def newest(rows: DataFrame, key: Sequence[str], version: ColumnOrName) -> DataFrame:
+def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the greatest `version`."""
-    return _one_per_key(rows, key, lambda name: F.max_by(name, version))
+    return _first_per_key(rows, key, F.desc(version))
 
 
-def earliest(rows: DataFrame, key: Sequence[str], version: ColumnOrName) -> DataFrame:
+def earliest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the smallest `version`."""
-    return _one_per_key(rows, key, lambda name: F.min_by(name, version))
+    return _first_per_key(rows, key, F.asc(version))
+
+
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with one key are exact copies."""
+    return _first_per_key(rows, key, F.col(key[0]))
 
 
-def newer_than(offered: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The offered rows whose key is not stored, or stored only with strictly older versions.
+def flag_newer(offered: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Add `is_newer`: the offered row's key is not stored, or stored only with strictly older versions.
 
-    Writing just these makes a load safe to repeat, and safe to receive out of order.
+    Writing just those rows makes a load safe to repeat, and safe to receive out of order.
     """
-    held = stored.select(*(F.col(name).alias(f"_held_{name}") for name in dict.fromkeys([*key, version])))
-    same_key = [F.col(name) == F.col(f"_held_{name}") for name in key]
-    return offered.join(held, [*same_key, F.col(f"_held_{version}") >= F.col(version)], "left_anti")
+    held = stored.groupBy(*key).agg(F.max(version).alias("_held"))
+    is_newer = F.col("_held").isNull() | (F.col(version) > F.col("_held"))
+    return offered.join(held, list(key), "left").select(*offered.columns, is_newer.alias("is_newer"))

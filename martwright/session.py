@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _job_scratch: ContextVar[str | None] = ContextVar("job_scratch", default=None)
 
 
@@ -75,9 +80,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def for_each[Item, Result](
-    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
-) -> dict[Item, Result]:
+def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Submit one Spark job per item at once, so that small tables do not leave the cluster idle.
 
     All jobs have ended when this returns or raises.
@@ -86,3 +89,17 @@ def for_each[Item, Result](
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+class Once:
+    """Results that jobs running side by side share: the first to ask computes, the others wait."""
+
+    def __init__(self):
+        self._locks: dict[Hashable, Lock] = {}
+        self._results: dict[Hashable, object] = {}
+
+    def __call__(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]

@@ -34,14 +34,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
-        """Make a file appear complete under `name`; return False if that name is taken."""
-        draft, target = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_once(self, name: str, text: str) -> bool:
+        """Make a file appear complete under `name`; return False if that name is taken."""
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        self.write_text(draft_name, text)
+        draft, target = self._path(draft_name), self._path(name)
         try:
             if self._fs.getUri().getScheme() != "file":
                 return not self._fs.exists(target) and self._fs.rename(draft, target)

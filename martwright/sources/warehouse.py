@@ -13,18 +13,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stack
-from martwright.session import job_scratch
+from martwright.operators.versions import flag_newer, newest
+from martwright.session import job_scratch, scratch_folder
 from martwright.sources.files import Folder
 from martwright.sources.tables import ddl
 
 LEASE = timedelta(hours=1)
-MAX_PARTS = 8
+MAX_PARTS = 16
 
 
 class ConcurrentRunError(RuntimeError):
@@ -35,10 +35,16 @@ class SchemaChangeError(RuntimeError):
     """Rows to merge do not have the columns of the stored table."""
 
 
+class Upserted(NamedTuple):
+    offered: int
+    applied: int
+
+
 class Commit:
     """The tables and the job state at one commit. Later commits do not affect what it reads.
 
-    A table is a list of parts, oldest first. A row replaces the row with its key in earlier parts.
+    Each write raises a table's version and adds a part. A row replaces the row with its key in
+    earlier parts.
     """
 
     def __init__(self, warehouse: Warehouse, number: int, content: dict[str, Any]):
@@ -51,32 +57,41 @@ class Commit:
         return name in self.tables
 
     def _table(self, name: str) -> dict:
-        if name not in self.tables:
+        if name not in self:
             raise LookupError(f"the warehouse at {self.warehouse.root} has no table {name}")
         return self.tables[name]
 
     def _scan(self, name: str, parts: Sequence[dict]) -> DataFrame:
-        reader = self.spark.read.schema(self._table(name)["schema"])
+        reader = self.spark.read.schema(f"{self._table(name)['schema']}, _version int")
         return reader.parquet(*(f"{self.warehouse.root}/{part['folder']}" for part in parts))
 
-    def _resolve(self, name: str, parts: Sequence[dict]) -> DataFrame:
-        # Anti joins rather than a grouping: while the later parts are small, Spark broadcasts their
-        # keys and the big first part is not shuffled.
-        key = self._table(name)["key"]
-        surviving = [
-            self._scan(name, [part]).join(self._scan(name, parts[later:]).select(*key), key, "left_anti")
-            for later, part in enumerate(parts[:-1], start=1)
-        ]
-        return stack([self._scan(name, parts[-1:]), *surviving])
+    def _current(self, name: str, parts: Sequence[dict]) -> DataFrame:
+        first = self._scan(name, parts[:1])
+        if len(parts) == 1:
+            return first
+        # While the later parts are small, Spark broadcasts their keys and the big first part is not shuffled.
+        key, later = self._table(name)["key"], self._scan(name, parts[1:])
+        surviving = first.join(later.select(*key), key, "left_anti")
+        return (newest(later, key, "_version") if len(parts) > 2 else later).unionByName(surviving)
+
+    def version(self, name: str) -> int:
+        """The number of writes that changed a table; 0 if it does not exist."""
+        return self.tables[name]["parts"][-1]["version"] if name in self else 0
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self._resolve(name, self._table(name)["parts"])
+        return self._current(name, self._table(name)["parts"]).drop("_version")
+
+    def changes(self, name: str, since: int) -> DataFrame:
+        """The current rows that were written after the table's version `since`. Older parts are not read."""
+        parts = [part for part in self._table(name)["parts"] if part["version"] > since]
+        if not parts:
+            return self.written(name).limit(0)
+        return self._current(name, parts).where(F.col("_version") > since).drop("_version")
 
-    def written(self, name: str, after_commit: int = 0) -> DataFrame | None:
-        """The rows in the parts written after a commit, replaced ones included; None without such parts."""
-        parts = [part for part in self.tables.get(name, {}).get("parts", []) if part["commit"] > after_commit]
-        return self._scan(name, parts) if parts else None
+    def written(self, name: str) -> DataFrame:
+        """A plain scan of a table, in which replaced rows may still be present."""
+        return self._scan(name, self._table(name)["parts"]).drop("_version")
 
 
 class Run(Commit):
@@ -87,14 +102,18 @@ class Run(Commit):
         super().__init__(base.warehouse, base.number, self._committed)
         self._name, self._lease_length = name, lease
 
-    def _write_part(self, name: str, rows: DataFrame) -> dict:
+    def _write_part(self, name: str, rows: DataFrame, version: int) -> dict:
         folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.warehouse.root}/{folder}")
-        return {"folder": folder, "rows": seen.get["rows"], "commit": self.number + 1}
+        return {"folder": folder, "rows": seen.get["rows"], "version": version}
+
+    def _write_next_part(self, name: str, rows: DataFrame) -> dict:
+        version = self.version(name) + 1
+        return self._write_part(name, rows.withColumn("_version", F.lit(version)), version)
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Make `rows` the whole content of a table, and return their number."""
-        part = self._write_part(name, rows)
+        part = self._write_next_part(name, rows)
         self.tables[name] = {"schema": ddl(dict(rows.dtypes)), "key": list(key), "parts": [part]}
         return part["rows"]
 
@@ -106,12 +125,27 @@ class Run(Commit):
         if name not in self:
             return self.replace(name, rows, key)
         self.require_schema(name, rows)
-        part = self._write_part(name, rows)
+        part = self._write_next_part(name, rows)
         if part["rows"]:
             table = self.tables[name]
             self.tables[name] = {**table, "parts": self._compacted(name, [*table["parts"], part])}
         return part["rows"]
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None) -> Upserted:
+        """Merge those of `rows` (one per key) whose `version` is newer than the stored one.
+
+        `floor` is a lower bound on the offered versions. Stored rows below it cannot block anything,
+        so the scan skips them and the cost follows the size of the change, not that of the table.
+        """
+        if name not in self:
+            applied = self.replace(name, rows, key)
+            return Upserted(applied, applied)
+        rivals = self.written(name) if floor is None else self.written(name).where(F.col(version) >= floor)
+        seen = Observation()
+        flagged = flag_newer(rows, rivals, key, version).observe(seen, F.count("*").alias("rows"))
+        applied = self.merge(name, flagged.where("is_newer").drop("is_newer"), key)
+        return Upserted(seen.get["rows"], applied)
+
     def require_schema(self, name: str, rows: DataFrame) -> None:
         stored, offered = self._table(name)["schema"], ddl(dict(rows.dtypes))
         if stored != offered:
@@ -122,7 +156,7 @@ class Run(Commit):
         if len(parts) <= MAX_PARTS:
             return parts
         kept = 1 if 2 * sum(part["rows"] for part in parts[1:]) < parts[0]["rows"] else 0
-        return [*parts[:kept], self._write_part(name, self._resolve(name, parts[kept:]))]
+        return [*parts[:kept], self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])]
 
     def alias(self, name: str, as_name: str) -> None:
         """Offer the present content of a table under a second name, without copying it."""
@@ -151,12 +185,15 @@ def _commit_file(number: int) -> str:
 
 
 class Warehouse:
-    """A folder, on storage that all executors share, with the tables and their commits."""
+    """A folder that all executors share, with tables and their commits; by default a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark, self.root = spark, str(root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.commits = Folder(spark, f"{self.root}/commits")
 
+    def exists(self) -> bool:
+        return self.commits.has(_commit_file(1))
+
     def at(self, number: int) -> Commit:
         """The warehouse as it was at an earlier commit; 0 is the empty warehouse."""
         return Commit(self, number, json.loads(self.commits.read_text(_commit_file(number))) if number else {})
