@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyzes the whole plan at every union, so halving is much quicker than adding one by one.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def named(**values: object) -> list[Column]:
@@ -24,6 +29,13 @@ def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
 
 
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few constant rows with the given column types. Unlike `createDataFrame`, this needs no Python workers."""
+    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+
+
 def labels(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
     """One row per value. Stacked under the input of an aggregate, it keeps empty groups in the result."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.numbers import TOTAL, total
 from martwright.models.inputs import FeedInputs, RawInputs
 from martwright.models.star import MART_KEYS, MARTS, Star, StoredStar, derive, open_star, published
-from martwright.operators.frames import labels, named, stack
+from martwright.operators.totals import table_totals
 from martwright.plans.increments import FACT_SOURCES, Increment
 from martwright.session import for_each
 from martwright.sources.feeds import Feeds
@@ -87,13 +85,7 @@ def publish(run: Run) -> None:
 
 def mart_totals(star: Star) -> DataFrame:
     """The number of rows of each mart, and the total of its money column."""
-    rows = stack(
-        star[mart].select(named(mart=mart, one=1, amount=(F.col(AMOUNTS[mart]) if mart in AMOUNTS else F.lit(0)).cast(TOTAL)))
-        for mart in MARTS
-    )
-    amount = F.when(F.col("mart").isin(*AMOUNTS), total("amount"))
-    everything = stack([rows, labels(rows.sparkSession, "mart", MARTS)])
-    return everything.groupBy("mart").agg(*named(row_count=F.count("one"), amount=amount))
+    return table_totals({mart: star[mart] for mart in MARTS}, AMOUNTS).withColumnRenamed("label", "mart")
 
 
 def stored_star(spark: SparkSession, folder: str, marts: Iterable[str] = MARTS) -> Star:

@@ -10,7 +10,7 @@ from martwright.plans.build import publish, update_marts
 from martwright.plans.load import Load, last_load, load_changes
 from martwright.plans.snapshot import snapshot_customers
 from martwright.quality.checks import ERROR, WARN, failed_tests
-from martwright.quality.reconcile import failed_checks, reconcile
+from martwright.quality.reconcile import Check, reconcile
 from martwright.quality.suites import ALL_TESTS, run_suite
 from martwright.sources.feeds import LOOKBACK, SAFETY_LAG, Source
 from martwright.sources.warehouse import Warehouse
@@ -18,12 +18,12 @@ from martwright.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Refresh:
-    """How a refresh ended, with the names of what failed. `failed_checks` is None if it did not get that far."""
+    """How a refresh ended, and what failed. `failed_checks` is None if it did not get that far."""
 
     load: Load
     test_errors: list[str]
     test_warnings: list[str]
-    failed_checks: list[str] | None
+    failed_checks: list[Check] | None
 
     @property
     def status(self) -> str:
@@ -58,5 +58,5 @@ def refresh(
         if failed[ERROR]:
             return Refresh(load, failed[ERROR], failed[WARN], None)
         publish(run)
-        report = reconcile(run, source, seen_at=started_at, report_id=name)
-        return Refresh(load, [], failed[WARN], failed_checks(report))
+        checks = reconcile(run, source, seen_at=started_at, report_id=name)
+        return Refresh(load, [], failed[WARN], [check for check in checks if not check.ok])

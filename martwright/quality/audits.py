@@ -7,13 +7,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.keys import key_text, row_key
+from martwright.functions.keys import row_key
 from martwright.functions.numbers import or_zero, total
 from martwright.models.rules import INSTALLMENT_RANGE, ORDER_STATUSES, PAYMENT_TYPES, SCORE_RANGE
 from martwright.operators.frames import named, stack
 from martwright.operators.skew import lookup
 from martwright.quality import conditions
-from martwright.quality.checks import ERROR, WARN, ForeignKey, Key, broken_rules, missing_parents, repeated_keys
+from martwright.quality.checks import ERROR, WARN, ForeignKey, Key, offences
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import PERSON, TABLES
 from martwright.storefront.export import Export
@@ -80,11 +80,12 @@ def rule_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     def violations(name: str) -> DataFrame:
         rows = _with_purchase_time(current(name), current("orders")) if name == "order_reviews" else current(name)
-        return broken_rules(rows, SOURCE_RULES[name], *named(table_name=name, row_key=row_key(TABLES[name].key)))
+        verdicts = ", ".join(f"'{rule}', {offends}" for rule, offends in SOURCE_RULES[name].items())
+        judged = rows.selectExpr(f"stack({len(SOURCE_RULES[name])}, {verdicts}) AS (rule, broken)", *TABLES[name].key)
+        return judged.where("broken").select(named(table_name=name, rule=F.col("rule"), row_key=row_key(TABLES[name].key)))
 
-    severity = F.when(F.col("label").isin(*WARNINGS), WARN).otherwise(ERROR)
-    found = stack(map(violations, SOURCE_RULES))
-    return found.select("table_name", F.col("label").alias("rule"), "row_key", severity.alias("severity"))
+    severity = F.when(F.col("rule").isin(*WARNINGS), WARN).otherwise(ERROR)
+    return stack(map(violations, SOURCE_RULES)).withColumn("severity", severity)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,10 +95,11 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     tables = {f"any {parent}": feeds.versions(parent) for _, _, parent in FOREIGN_KEYS}
     tables |= {child: feeds.current(child) for child in {child for child, _, _ in FOREIGN_KEYS}}
     keys = {f"{child}.{column}": ForeignKey(child, column, f"any {parent}", column) for child, column, parent in FOREIGN_KEYS}
-    return missing_parents(tables.__getitem__, keys).select(
-        *named(table_name=F.substring_index("label", ".", 1), column_name=F.substring_index("label", ".", -1)),
-        "missing_id",
-        "child_rows",
+    return offences(spark, tables.__getitem__, keys).selectExpr(
+        "split_part(label, '.', 1) AS table_name",
+        "split_part(label, '.', 2) AS column_name",
+        "value AS missing_id",
+        "rows AS child_rows",
     )
 
 
@@ -116,5 +118,4 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
         "order_items": Key("item_versions", TABLES["order_items"].key),
         "review_id": Key("reviews", ["review_id"]),
     }
-    repeated = repeated_keys(tables.__getitem__, keys)
-    return repeated.select(*named(check_name=F.col("label"), key_value=key_text("key")), "occurrences")
+    return offences(spark, tables.__getitem__, keys).toDF("check_name", "key_value", "occurrences")

@@ -1,17 +1,17 @@
-"""Data tests. A whole suite runs as one query, in which the tests of a kind share their scans and their shuffle."""
+"""Data tests. However many tests a suite has, it scans each model once and shuffles once."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.keys import key_parts
-from martwright.functions.numbers import or_zero
-from martwright.operators.frames import fan_out, labels, named, stack
+from martwright.functions.keys import SEPARATOR
+from martwright.operators.frames import literal_rows, stack
+from martwright.session import for_each
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -46,11 +46,11 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Assertion:
-    """The query `offenders` must return no row. A row counts as `weight` failures, a SQL expression."""
+    """The SQL expression `failures` must be 0 in every row of `query`. Assertions on one query share its run."""
 
     model: str
-    offenders: Callable[[Models], DataFrame]
-    weight: str = "1"
+    query: Callable[[Models], DataFrame]
+    failures: str = "1"
 
 
 @dataclass(frozen=True)
@@ -61,84 +61,98 @@ class DataTest:
     severity: str = ERROR
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[str, str], *keep: Column | str) -> DataFrame:
-    """For each row and each of the SQL conditions that it satisfies: the condition's `label`, and `keep`."""
-    verdicts = F.array(*(F.when(F.expr(offends), label) for label, offends in rules.items()))
-    offenders = rows.where(" OR ".join(f"({offends})" for offends in rules.values()))
-    return offenders.select(F.explode(verdicts).alias("label"), *keep).where("label IS NOT NULL")
+class _Tallies:
+    """How rules, keys and foreign keys all come down to counting values.
 
+    A subject is a set of values, such as the order ids. Its slot 0 counts the rows that own a value,
+    and each further slot counts rows that claim it. A key is broken by several owners, and a foreign
+    key by a claim without an owner. A row that breaks a rule claims a value that nobody owns.
+    """
 
-def repeated_keys(models: Models, keys: Mapping[str, Key]) -> DataFrame:
-    """For each `label`, the `key` values (arrays of text) that occur more than once, with their `occurrences`."""
-    values = stack(
-        models(key.model).dropna(subset=list(key.columns)).select(named(label=label, key=key_parts(key.columns)))
-        for label, key in keys.items()
-    )
-    return values.groupBy("label", "key").agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    def __init__(self, checks: Mapping[str, Rule | Key | ForeignKey]):
+        self.labels: dict[tuple, list[str | None]] = {}
+        self.marks: dict[str, dict[tuple[int, int], list[str]]] = defaultdict(dict)
+        for label, check in checks.items():
+            match check:
+                case Key(model, columns):
+                    self.labels[self._own(model, columns)][0] = label
+                case ForeignKey(model, column, parent, parent_column):
+                    self._claim(model, column, self._own(parent, [parent_column]), label)
+                case Rule(model, offends):
+                    self._claim(model, f"if({offends}, '', NULL)", (label,), label)
+
+    def _number(self, subject: tuple) -> int:
+        self.labels.setdefault(subject, [None])
+        return list(self.labels).index(subject)
+
+    def _own(self, model: str, columns: Sequence[str]) -> tuple:
+        subject = (model, *columns)
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        self.marks[model][self._number(subject), 0] = [f"if({complete}, {columns[0]}, NULL)", *columns[1:]]
+        return subject
+
+    def _claim(self, model: str, value: str, subject: tuple, label: str) -> None:
+        self.marks[model][self._number(subject), len(self.labels[subject])] = [value]
+        self.labels[subject].append(label)
 
 
-def missing_parents(models: Models, keys: Mapping[str, ForeignKey]) -> DataFrame:
-    """For each `label`, every `missing_id` and the number of `child_rows` that hold it.
+def offences(spark: SparkSession, models: Models, checks: Mapping[str, Rule | Key | ForeignKey]) -> DataFrame:
+    """For each check's `label`, every offending `value` (key parts joined by a bar) and the `rows` that hold it.
 
     Parents and children meet in an aggregate rather than a join, so that a parent with very many
     children is one row per task when it is shuffled.
     """
-    parents = list(dict.fromkeys((key.parent, key.parent_column) for key in keys.values()))
-
-    def ids(model: str, column: str, parent: tuple[str, str], label: str | None) -> DataFrame:
-        values = named(parent=parents.index(parent), missing_id=F.col(column).cast("string"), label=label)
-        return models(model).select(values)
+    tallies = _Tallies(checks)
+    parts = [f"part_{n}" for n in range(max(len(value) for marks in tallies.marks.values() for value in marks.values()))]
+
+    def marked(model: str) -> DataFrame:
+        fields = []
+        for (subject, slot), value in tallies.marks[model].items():
+            fields += [str(subject), str(slot), *(f"string({part})" for part in [*value, *["NULL"] * (len(parts) - len(value))])]
+        return models(model).selectExpr(
+            f"stack({len(tallies.marks[model])}, {', '.join(fields)}) AS (subject, slot, {', '.join(parts)})"
+        )
 
-    children = [ids(key.model, key.column, (key.parent, key.parent_column), label) for label, key in keys.items()]
-    tallies = F.map_from_arrays(F.lit(list(keys)), F.array(*(F.count_if(F.col("label") == label) for label in keys)))
+    owners = "count_if(slot = 0)"
+    unowned = [f"if({owners} = 0, count_if(slot = {slot}), 0)" for slot in range(1, max(map(len, tallies.labels.values())))]
+    label = F.get(F.get(F.lit(list(tallies.labels.values())), "subject"), "slot")
     return (
-        stack([*children, *(ids(*parent, parent, None) for parent in parents)])
-        .where("missing_id IS NOT NULL")
-        .groupBy("parent", "missing_id")
-        .agg(*named(found=F.bool_or(F.isnull("label")), tallies=tallies))
-        .where("NOT found")
-        .select(F.explode("tallies").alias("label", "child_rows"), "missing_id")
-        .where("child_rows > 0")
+        stack(for_each(spark, tallies.marks, marked).values())
+        .where("part_0 IS NOT NULL")
+        .groupBy("subject", *parts)
+        .agg(F.expr(f"posexplode(array({', '.join([f'if({owners} > 1, {owners}, 0)', *unowned])})) AS (slot, rows)"))
+        .where("rows > 0")
+        .select(label.alias("label"), F.concat_ws(SEPARATOR, *parts).alias("value"), "rows")
+        .where("label IS NOT NULL")
     )
 
 
-def _failures(models: Models, checks: Mapping[str, object]) -> Iterator[DataFrame]:
+def _failures(spark: SparkSession, models: Models, checks: Mapping[str, object]) -> list[DataFrame]:
     """Frames of `label` and `failures`, which add up to each check's number of offenders."""
-    by_kind, rules = defaultdict(dict), defaultdict(dict)
+    by_query = defaultdict(dict)
     for label, check in checks.items():
-        by_kind[type(check)][label] = check
-    for label, rule in by_kind[Rule].items():
-        rules[rule.model][label] = rule.offends
+        by_query[check.query if isinstance(check, Assertion) else None][label] = check
+
+    def counted(query: Callable[[Models], DataFrame] | None) -> DataFrame:
+        if query is None:
+            return offences(spark, models, by_query[None]).selectExpr("label", "rows AS failures")
+        counts = ", ".join(f"'{label}', bigint({check.failures})" for label, check in by_query[query].items())
+        return query(models).selectExpr(f"stack({len(by_query[query])}, {counts}) AS (label, failures)")
 
-    for model, conditions in rules.items():
-        yield broken_rules(models(model), conditions, F.expr("1L AS failures"))
-    if keys := by_kind[Key]:
-        yield repeated_keys(models, keys).selectExpr("label", "occurrences AS failures")
-    if keys := by_kind[ForeignKey]:
-        yield missing_parents(models, keys).selectExpr("label", "child_rows AS failures")
-    for label, assertion in by_kind[Assertion].items():
-        yield assertion.offenders(models).select(named(label=label, failures=F.expr(assertion.weight).cast("long")))
+    return list(for_each(spark, by_query, counted).values())
 
 
-def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
+def run_tests(spark: SparkSession, tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per test, with its number of `failures` and its `status`: 'pass', or else its severity."""
-    checks = {str(number): test.check for number, test in enumerate(tests)}
-    failures = stack(_failures(models, checks))
-    totals = stack([failures, labels(failures.sparkSession, "label", checks)]).groupBy("label")
-
-    def of_test(values: list[str | None]) -> Column:
-        return F.lit(values).cast("array<string>")[F.col("label").cast("int")]
-
-    severity = of_test([test.severity for test in tests])
-    return totals.agg(or_zero(F.sum("failures")).alias("failures")).select(
-        named(
-            model=of_test([test.check.model for test in tests]),
-            test=of_test([test.test for test in tests]),
-            column_name=of_test([test.column_name for test in tests]),
-            severity=severity,
-            failures=F.col("failures"),
-            status=F.when(F.col("failures") > 0, severity).otherwise(PASS),
-        )
+    described = ["model", "test", "column_name", "severity"]
+    catalog = [(str(n), test.check.model, test.test, test.column_name, test.severity, 0) for n, test in enumerate(tests)]
+    columns = dict.fromkeys(["label", *described], "string") | {"failures": "bigint"}
+    found = _failures(spark, models, {str(n): test.check for n, test in enumerate(tests)})
+    return (
+        stack([literal_rows(spark, columns, catalog), *found])
+        .groupBy("label")
+        .agg(*(F.max(name).alias(name) for name in described), F.sum("failures").alias("failures"))
+        .selectExpr(*described, "failures", f"if(failures > 0, severity, '{PASS}') AS status")
     )
 
 

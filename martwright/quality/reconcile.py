@@ -3,30 +3,48 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import key_parts, key_text
-from martwright.functions.numbers import TOTAL, or_zero, total
+from martwright.functions.numbers import or_zero, total
 from martwright.functions.times import moment
 from martwright.models.inputs import raw_table
 from martwright.models.rules import item_revenue
-from martwright.operators.frames import fan_out, labels, named, stack
+from martwright.operators.frames import labels, named, stack
 from martwright.operators.ranking import top
+from martwright.operators.totals import table_totals
+from martwright.plans.build import AMOUNTS
+from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import last_load
-from martwright.session import materialize
+from martwright.session import for_each, materialize, together
 from martwright.sources.feeds import Source
 from martwright.sources.tables import TABLES
-from martwright.sources.warehouse import Run
+from martwright.sources.warehouse import Run, Warehouse
 
-RECONCILE_LOG = "reconcile_log"
 EXAMPLES = 3
 MISSING, STALE, PHANTOM = "missing", "stale", "phantom"
 MONEY = {"order_items": item_revenue, "order_payments": lambda: F.col("payment_value")}
 
+# Each check of the facts: the figure compared, the table that it comes from, and the table that must match.
+MART_CHECKS = {
+    "orders": ("row_count", "orders", "fct_orders"),
+    "order_items": ("row_count", "order_items", "fct_order_items"),
+    "reviews": ("row_count", "order_reviews", "fct_reviews"),
+    "item_revenue": ("amount", "order_items", "fct_order_items"),
+    "order_revenue": ("amount", "fct_order_items", "fct_orders"),
+    "payments": ("amount", "order_payments", "fct_payments"),
+}
+LOG_SCHEMA = (
+    "report_id string, watermark timestamp_ntz, report_ok boolean, checks array<struct<table_name string,"
+    " check_name string, source_value decimal(22,2), target_value decimal(22,2), ok boolean, examples array<string>>>"
+)
+
 Tables = Callable[[str], DataFrame]
 
 
@@ -34,7 +52,24 @@ class NoLoadError(RuntimeError):
     """The warehouse has no logged load, and so no watermark to reconcile at."""
 
 
-def _paired_keys(source: Tables, raw: Tables) -> DataFrame:
+@dataclass(frozen=True)
+class Check:
+    table_name: str
+    check_name: str
+    source_value: Decimal | int
+    target_value: Decimal | int
+    examples: Sequence[str] = ()
+
+    @property
+    def ok(self) -> bool:
+        return self.source_value == self.target_value
+
+    def to_entry(self) -> dict:
+        exact = {"source_value": str(self.source_value), "target_value": str(self.target_value)}
+        return asdict(self) | exact | {"ok": self.ok}
+
+
+def _paired_keys(spark: SparkSession, source: Tables, raw: Tables) -> DataFrame:
     """One row per key of any table on either side. All tables and both sides share one shuffle."""
 
     def sides(name: str) -> DataFrame:
@@ -42,22 +77,17 @@ def _paired_keys(source: Tables, raw: Tables) -> DataFrame:
         common = named(table_name=name, key=key_parts(TABLES[name].key), amount=amount)
         return stack([source(name).select(*common, "created_at", "updated_at"), raw(name).select(*common, "src_updated_at")])
 
-    return (
-        stack(map(sides, TABLES))
-        .groupBy("table_name", "key")
-        .agg(
-            *named(
-                created_at=F.max_by("created_at", "updated_at"),
-                source_version=F.max("updated_at"),
-                raw_version=F.max("src_updated_at"),
-                source_amount=F.max_by("amount", "updated_at"),
-                raw_amount=F.max_by("amount", "src_updated_at"),
-            )
-        )
+    newest = named(
+        created_at=F.max_by("created_at", "updated_at"),
+        source_version=F.max("updated_at"),
+        raw_version=F.max("src_updated_at"),
+        source_amount=F.max_by("amount", "updated_at"),
+        raw_amount=F.max_by("amount", "src_updated_at"),
     )
+    return stack(for_each(spark, TABLES, sides).values()).groupBy("table_name", "key").agg(*newest)
 
 
-def _verdicts(source: Tables, raw: Tables, watermark: datetime) -> DataFrame:
+def _verdicts(spark: SparkSession, source: Tables, raw: Tables, watermark: datetime) -> DataFrame:
     """A row for each key with a `problem`, and one per table for all its sound keys, with counts and money.
 
     A row that changed after the watermark is rightly ahead of raw, and need only be present.
@@ -69,111 +99,92 @@ def _verdicts(source: Tables, raw: Tables, watermark: datetime) -> DataFrame:
         .when(due & F.isnull("raw_version"), MISSING)
         .when(settled & (F.col("raw_version") != F.col("source_version")), STALE)
     )
+    sums = named(due=F.count_if(due), source_amount=total(F.when(due, F.col("source_amount"))), raw_amount=total("raw_amount"))
     verdicts = (
-        _paired_keys(source, raw)
-        .groupBy("table_name", *named(problem=problem, row_key=F.when(problem.isNotNull(), key_text("key"))))
-        .agg(*named(due=F.count_if(due), source_amount=total(F.when(due, F.col("source_amount"))), raw_amount=total("raw_amount")))
+        _paired_keys(spark, source, raw)
+        .groupBy("table_name", *named(problem=problem, offender=F.when(problem.isNotNull(), F.col("key"))))
+        .agg(*sums)
     )
-    return materialize(verdicts, "verdicts")
+    return materialize(verdicts.withColumn("row_key", key_text("offender")).drop("offender"), "verdicts")
 
 
-def discrepancies(source: Tables, raw: Tables, watermark: datetime = datetime.max) -> DataFrame:
+def discrepancies(spark: SparkSession, source: Tables, raw: Tables, watermark: datetime = datetime.max) -> DataFrame:
     """Every key that is missing, stale or phantom in raw, and every `gap` in money (source minus raw)."""
-    verdicts = _verdicts(source, raw, watermark)
+    verdicts = _verdicts(spark, source, raw, watermark)
     gaps = verdicts.groupBy("table_name").agg(total(F.col("source_amount") - F.col("raw_amount")).alias("gap"))
     keys = verdicts.where("problem IS NOT NULL").select("table_name", "problem", "row_key")
     return stack([keys, gaps.where("gap != 0").withColumn("problem", F.lit("amount"))])
 
 
-def _check(name: str, source_value: Column | int, target_value: Column | int) -> dict[str, object]:
-    values = {"source_value": source_value, "target_value": target_value}
-    return {"check_name": name, **{side: F.lit(value).cast(TOTAL) for side, value in values.items()}}
+def source_checks(spark: SparkSession, source: Tables, raw: Tables, watermark: datetime) -> list[Check]:
+    """The 26 checks of raw against the source: three kinds of wrong row per table, and two totals."""
+    verdicts = _verdicts(spark, source, raw, watermark)
+    counts = {problem: F.count_if(F.col("problem") == problem) for problem in (MISSING, STALE, PHANTOM)}
+    sums = named(**counts, due=or_zero(F.sum("due")), source_amount=total("source_amount"), raw_amount=total("raw_amount"))
+    tables, examples = together(
+        spark,
+        stack([verdicts, labels(spark, "table_name", TABLES)]).groupBy("table_name").agg(*sums).collect,
+        top(verdicts.select("table_name", "problem", "row_key"), EXAMPLES, [F.asc("row_key")], ["table_name", "problem"]).collect,
+    )
 
+    def first_keys(name: str, problem: str) -> list[str]:
+        return sorted(row.row_key for row in examples if (row.table_name, row.problem) == (name, problem))
 
-def _with_verdict(checks: DataFrame) -> DataFrame:
-    return checks.withColumn("ok", F.col("source_value") == F.col("target_value"))
+    checks = []
+    for table in sorted(tables):
+        name = table.table_name
+        checks += [
+            Check(name, MISSING, table.due, table.due - table.missing, first_keys(name, MISSING)),
+            Check(name, STALE, 0, table.stale, first_keys(name, STALE)),
+            Check(name, PHANTOM, 0, table.phantom),
+        ]
+        if name in MONEY:
+            checks.append(Check(name, "amount", table.source_amount, table.raw_amount))
+    return checks
 
 
-def source_checks(source: Tables, raw: Tables, watermark: datetime) -> DataFrame:
-    """The 26 checks of raw against the source: three kinds of wrong row per table, and two totals."""
-    verdicts = _verdicts(source, raw, watermark)
-    found = {problem: F.count_if(F.col("problem") == problem) for problem in (MISSING, STALE, PHANTOM)}
-    tallies = (
-        stack([verdicts, labels(verdicts.sparkSession, "table_name", TABLES)])
-        .groupBy("table_name")
-        .agg(*named(**found, due=or_zero(F.sum("due")), source_amount=total("source_amount"), raw_amount=total("raw_amount")))
-    )
-    checks = [
-        _check(MISSING, F.col("due"), F.col("due") - F.col(MISSING)),
-        _check(STALE, 0, F.col(STALE)),
-        _check(PHANTOM, 0, F.col(PHANTOM)),
-        _check("amount", F.col("source_amount"), F.col("raw_amount")),
+def mart_checks(raw: Tables, marts: Tables) -> list[Check]:
+    """The six checks of the facts against raw. Each table is scanned once, for its row count and its total."""
+    tables = {fact: marts(fact) for fact in FACT_SOURCES} | {sources[0]: raw(sources[0]) for sources in FACT_SOURCES.values()}
+    amounts = AMOUNTS | {name: amount() for name, amount in MONEY.items()}
+    figures = {row.label: row for row in table_totals(tables, amounts).collect()}
+    return [
+        Check(target, name, figures[source][figure], figures[target][figure])
+        for name, (figure, source, target) in MART_CHECKS.items()
     ]
-    report = tallies.select("table_name", fan_out(checks)).where(
-        (F.col("check_name") != "amount") | F.col("table_name").isin(*MONEY)
-    )
 
-    check = ["table_name", "check_name"]
-    offenders = verdicts.where(F.col("problem").isin(MISSING, STALE)).withColumnRenamed("problem", "check_name")
-    first = top(offenders, EXAMPLES, [F.asc("row_key")], check).groupBy(check)
-    examples = first.agg(F.sort_array(F.collect_list("row_key")).alias("examples"))
-    return _with_verdict(report).join(examples, check, "left").withColumn("examples", F.coalesce("examples", F.array()))
 
+def log_report(run: Run, checks: Sequence[Check], watermark: datetime | None, report_id: str | None = None) -> None:
+    """Append checks and their overall verdict to the stored log, unless its last report has this `report_id`."""
+    report_id = report_id or uuid.uuid4().hex
+    if run.state.get("last_report") != report_id:
+        run.state["last_report"] = report_id
+        report = {
+            "report_id": report_id,
+            "watermark": watermark and watermark.isoformat(),
+            "report_ok": all(check.ok for check in checks),
+            "checks": [check.to_entry() for check in checks],
+        }
+        run.commit(reconciliation=report)
 
-def mart_checks(raw: Tables, marts: Tables) -> DataFrame:
-    """The six checks of the facts against raw. Each table is scanned once, for its row count and its total."""
-    rows, amount = F.col("row_count"), F.col("amount")
-
-    def figures(table: DataFrame, money: Column | str | None, *checks: dict[str, object]) -> DataFrame:
-        totals = named(row_count=F.count("*"), amount=0 if money is None else total(money))
-        return table.agg(*totals).select(fan_out(checks))
-
-    sides = [
-        figures(raw("orders"), None, _check("orders", rows, 0)),
-        figures(raw("order_items"), item_revenue(), _check("order_items", rows, 0), _check("item_revenue", amount, 0)),
-        figures(raw("order_payments"), "payment_value", _check("payments", amount, 0)),
-        figures(raw("order_reviews"), None, _check("reviews", rows, 0)),
-        figures(marts("fct_orders"), "gross_revenue", _check("orders", 0, rows), _check("order_revenue", 0, amount)),
-        figures(
-            marts("fct_order_items"),
-            "item_revenue",
-            _check("order_items", 0, rows),
-            _check("item_revenue", 0, amount),
-            _check("order_revenue", amount, 0),
-        ),
-        figures(marts("fct_payments"), "payment_value", _check("payments", 0, amount)),
-        figures(marts("fct_reviews"), None, _check("reviews", 0, rows)),
-    ]
-    both = named(source_value=total("source_value"), target_value=total("target_value"))
-    return _with_verdict(stack(sides).groupBy("check_name").agg(*both))
 
+def reconcile_log(warehouse: Warehouse) -> DataFrame:
+    """All stored reports, with one row per check."""
+    return warehouse.log("reconciliation", LOG_SCHEMA).select("report_id", "watermark", "report_ok", F.inline("checks"))
 
-def log_report(run: Run, report: DataFrame, watermark: datetime | None, report_id: str | None = None) -> DataFrame:
-    """Add a report and its overall verdict to the stored log, and return it as stored.
 
-    Checks of the facts are filed under the table name 'marts'. A retry that passes the same
-    `report_id` replaces its earlier entry.
-    """
-    report_id = report_id or uuid.uuid4().hex
-    absent = {"table_name": F.lit("marts"), "examples": F.array().cast("array<string>")}
-    filled = {name: F.coalesce(name, value) if name in report.columns else value for name, value in absent.items()}
-    entries = (
-        report.withColumns({**filled, "report_id": F.lit(report_id), "watermark": moment(watermark)})
-        .withColumn("report_ok", F.bool_and("ok").over(Window.partitionBy("report_id")))
-        .select("report_id", "watermark", "report_ok", "table_name", "check_name", "source_value", "target_value", "ok", "examples")
-    )
-    before = run.version(RECONCILE_LOG)
-    run.merge(RECONCILE_LOG, entries, ["report_id", "table_name", "check_name"])
-    run.commit()
-    return run.changes(RECONCILE_LOG, since=before).select(*report.columns)
+def last_report(warehouse: Warehouse) -> DataFrame:
+    """The checks of the newest stored report."""
+    is_last = F.col("report_id") == warehouse.latest().state.get("last_report")
+    return reconcile_log(warehouse).where(is_last).drop("report_id", "watermark", "report_ok")
 
 
 def reconcile(
     run: Run, source: Source, seen_at: datetime | None = None, marts: bool = True, report_id: str | None = None
-) -> DataFrame:
+) -> list[Check]:
     """Check raw against the source at the newest load's watermark and, if `marts`, the facts against raw.
 
-    The source is taken as it is now, or as a reader found it at `seen_at`.
+    The source is taken as it is now, or as a reader found it at `seen_at`. The report is logged.
     """
     load = last_load(run)
     if load is None:
@@ -182,13 +193,10 @@ def reconcile(
     def raw(name: str) -> DataFrame:
         return run.read(raw_table(name))
 
-    report = source_checks(lambda name: source.versions(name, seen_at), raw, load.watermark_to)
-    if marts:
-        report = stack([report, mart_checks(raw, run.read)])
-    return log_report(run, report, load.watermark_to, report_id)
-
-
-def failed_checks(report: DataFrame) -> list[str]:
-    """The names of the checks of a report that failed."""
-    name = F.concat_ws(" ", *(column for column in ("table_name", "check_name") if column in report.columns))
-    return sorted(row[0] for row in report.where("NOT ok").select(name).collect())
+    of_raw, of_marts = together(
+        run.spark,
+        lambda: source_checks(run.spark, lambda name: source.versions(name, seen_at), raw, load.watermark_to),
+        lambda: mart_checks(raw, run.read) if marts else [],
+    )
+    log_report(run, [*of_raw, *of_marts], load.watermark_to, report_id)
+    return [*of_raw, *of_marts]

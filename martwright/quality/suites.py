@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,11 +143,11 @@ ALL_TESTS = (*STAGING_TESTS, *MART_TESTS, *BUSINESS_RULE_TESTS)
 
 def run_suite(tests: Sequence[DataTest], inputs: Inputs, star: Star) -> DataFrame:
     """Apply tests to the staging layer over `inputs` and to the marts in `star`."""
-    return run_tests(tests, cache(lambda model: STAGING[model](inputs.table) if model in STAGING else star[model]))
+    return run_tests(inputs.spark, tests, lambda model: STAGING[model](inputs.table) if model in STAGING else star[model])
 
 
 def _test_marts(spark: SparkSession, folder: str, tests: Sequence[DataTest]) -> DataFrame:
-    return run_tests(tests, stored_star(spark, folder, {test.check.model for test in tests}).__getitem__)
+    return run_tests(spark, tests, stored_star(spark, folder, {test.check.model for test in tests}).__getitem__)
 
 
 def staging_tests(spark: SparkSession, folder: str) -> DataFrame:

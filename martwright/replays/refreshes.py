@@ -16,7 +16,7 @@ from martwright.plans.build import build_marts
 from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import land
 from martwright.plans.refresh import refresh
-from martwright.quality.reconcile import log_report, mart_checks, reconcile
+from martwright.quality.reconcile import last_report, log_report, mart_checks, reconcile
 from martwright.replays.schedule import BATCH_CUTS, REFRESH_STARTS
 from martwright.sources.feeds import Feeds, LoadWindow
 from martwright.sources.tables import TABLES
@@ -61,12 +61,14 @@ def reconcile_source_raw(
 
     with warehouse.run() as run:
         land(run, LoadWindow(started_at=watermark, lower=datetime.min, cutoff=watermark), settled)
-        return reconcile(run, feeds, marts=False)
+        reconcile(run, feeds, marts=False)
+    return last_report(warehouse)
 
 
 def reconcile_raw_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the four facts, and check their row counts and money against the newest source rows."""
-    feeds = Feeds(spark, folder)
-    with Warehouse(spark, root).run() as run:
+    warehouse, feeds = Warehouse(spark, root), Feeds(spark, folder)
+    with warehouse.run() as run:
         build_marts(run, feeds, FACT_SOURCES)
-        return log_report(run, mart_checks(feeds.current, run.read), watermark=None)
+        log_report(run, mart_checks(feeds.current, run.read), watermark=None)
+    return last_report(warehouse).drop("table_name", "examples")

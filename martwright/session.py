@@ -25,6 +25,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every refresh runs the same few hundred generated classes; keep them all, in one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -91,6 +94,11 @@ def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], R
     return {item: future.result() for item, future in running.items()}
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs side by side, and return their results in order."""
+    return list(for_each(spark, range(len(jobs)), lambda number: jobs[number]()).values())
+
+
 class Once:
     """Results that jobs running side by side share: the first to ask computes, the others wait."""
 

@@ -24,7 +24,9 @@ from martwright.sources.files import Folder
 from martwright.sources.tables import ddl
 
 LEASE = timedelta(hours=1)
-MAX_PARTS = 16
+MAX_PARTS = 8
+SMALL_PART_ROWS_SETTING = "spark.martwright.smallPartRows"
+DEFAULT_SMALL_PART_ROWS = 1_000_000
 
 
 class ConcurrentRunError(RuntimeError):
@@ -102,34 +104,37 @@ class Run(Commit):
         super().__init__(base.warehouse, base.number, self._committed)
         self._name, self._lease_length = name, lease
 
-    def _write_part(self, name: str, rows: DataFrame, version: int) -> dict:
+    def _write_part(self, name: str, rows: DataFrame, version: int) -> tuple[dict, int]:
+        """Write rows that carry their `_version`; return the part, and how many of its rows are of `version`."""
         folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.warehouse.root}/{folder}")
-        return {"folder": folder, "rows": seen.get["rows"], "version": version}
-
-    def _write_next_part(self, name: str, rows: DataFrame) -> dict:
-        version = self.version(name) + 1
-        return self._write_part(name, rows.withColumn("_version", F.lit(version)), version)
+        counts = F.expr("count(*) AS rows"), F.expr(f"count_if(_version = {version}) AS new")
+        rows.observe(seen, *counts).write.parquet(f"{self.warehouse.root}/{folder}")
+        return {"folder": folder, "rows": seen.get["rows"], "version": version}, seen.get["new"]
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Make `rows` the whole content of a table, and return their number."""
-        part = self._write_next_part(name, rows)
+        version = self.version(name) + 1
+        part, count = self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version)
         self.tables[name] = {"schema": ddl(dict(rows.dtypes)), "key": list(key), "parts": [part]}
-        return part["rows"]
+        return count
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert or update `rows` by their unique, non-null `key`, and return their number.
 
-        Only these rows are written; the files that hold the others stay as they are.
+        Stored parts stay as they are, except that a small last part is folded into the new one, so
+        that frequent merges do not leave a trail of tiny files.
         """
         if name not in self:
             return self.replace(name, rows, key)
         self.require_schema(name, rows)
-        part = self._write_next_part(name, rows)
-        if part["rows"]:
-            table = self.tables[name]
-            self.tables[name] = {**table, "parts": self._compacted(name, [*table["parts"], part])}
-        return part["rows"]
+        table, version = self.tables[name], self.version(name) + 1
+        kept, new = table["parts"], rows.selectExpr("*", f"{version} AS _version")
+        if kept[-1]["rows"] < int(self.spark.conf.get(SMALL_PART_ROWS_SETTING, str(DEFAULT_SMALL_PART_ROWS))):
+            kept, new = kept[:-1], newest(new.union(self._scan(name, kept[-1:])), key, "_version")
+        part, count = self._write_part(name, new, version)
+        if count:
+            self.tables[name] = {**table, "parts": self._compacted(name, [*kept, part])}
+        return count
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None) -> Upserted:
         """Merge those of `rows` (one per key) whose `version` is newer than the stored one.
@@ -156,14 +161,15 @@ class Run(Commit):
         if len(parts) <= MAX_PARTS:
             return parts
         kept = 1 if 2 * sum(part["rows"] for part in parts[1:]) < parts[0]["rows"] else 0
-        return [*parts[:kept], self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])]
+        folded, _ = self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])
+        return [*parts[:kept], folded]
 
     def alias(self, name: str, as_name: str) -> None:
         """Offer the present content of a table under a second name, without copying it."""
         self.tables[as_name] = self._table(name)
 
-    def commit(self, log: dict | None = None) -> None:
-        """Publish the tables, the state and an optional log entry in one step, and renew the lease."""
+    def commit(self, **log: dict) -> None:
+        """Publish the tables, the state and any log entries (by kind) in one step, and renew the lease."""
         content = {"tables": dict(self.tables), "state": dict(self.state)}
         lease = {"run": self._name, "until": time.time() + self._lease_length.total_seconds()}
         self._append({**content, "lease": lease, "log": log})
@@ -211,10 +217,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.latest().read(name)
 
-    def log(self, schema: str) -> DataFrame:
-        """The log entries of all commits, read with the given schema."""
-        commits = self.spark.read.schema(f"log struct<{schema}>").json(f"{self.root}/commits")
-        return commits.where(F.col("log").isNotNull()).select("log.*")
+    def log(self, kind: str, schema: str) -> DataFrame:
+        """The log entries of one kind in all commits, read with the given schema."""
+        commits = self.spark.read.schema(f"log struct<{kind} struct<{schema}>>").json(f"{self.root}/commits")
+        return commits.where(f"log.{kind} IS NOT NULL").select(f"log.{kind}.*")
 
     @contextmanager
     def run(self, name: str | None = None, lease: timedelta = LEASE) -> Iterator[Run]:
