@@ -1,0 +1,238 @@
+"""The jobs' entry points, for `python -m martwright` or spark-submit. A failed test or check exits with 1."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.forecast.late_delivery import TRAINED_UNTIL, late_delivery_model
+from martwright.models.inputs import FeedInputs, RawInputs, raw_table
+from martwright.models.star import StoredStar, open_star
+from martwright.plans.build import build_marts, publish, update_marts
+from martwright.plans.export import export_marts
+from martwright.plans.load import Load, load_changes, require_load
+from martwright.plans.refresh import refresh
+from martwright.plans.sample import OTHERS, SEED, write_sample
+from martwright.plans.snapshot import snapshot_customers
+from martwright.quality.checks import ERROR, WARN, failed_tests
+from martwright.quality.freshness import raw_freshness
+from martwright.quality.reconcile import Check, reconcile
+from martwright.quality.suites import SUITES, run_suite
+from martwright.reports.semantic import MEASURES, evaluate
+from martwright.session import build_session
+from martwright.sources.database import Database
+from martwright.sources.feeds import LOOKBACK, SAFETY_LAG, Feeds, Source, utc_now
+from martwright.sources.warehouse import Warehouse
+from martwright.storefront.backfill import TICK, backfill_in_ticks
+from martwright.storefront.records import csv_ingest
+from martwright.streaming.addresses import keep_addresses
+from martwright.streaming.feeds import read_feed
+from martwright.streaming.orders import log_versions, upsert_orders
+from martwright.streaming.revenue import keep_revenue
+
+log = logging.getLogger("martwright")
+
+# A job returns True if something that it checked has failed.
+Job = Callable[[SparkSession, Namespace], bool | None]
+
+
+def _source(spark: SparkSession, args: Namespace) -> Source:
+    if args.source.startswith("jdbc:"):
+        return Database(spark, args.source, dict(args.jdbc_option), args.connections)
+    return Feeds(spark, args.source)
+
+
+def _report_load(load: Load) -> None:
+    extracted, applied = sum(load.extracted.values()), sum(load.applied.values())
+    log.info("load %d reached %s: %d rows extracted, %d applied", load.load_no, load.watermark_to, extracted, applied)
+
+
+def _report_tests(errors: Sequence[str], warnings: Sequence[str]) -> bool:
+    for level, names in ((logging.WARNING, warnings), (logging.ERROR, errors)):
+        for name in names:
+            log.log(level, "test failed: %s", name)
+    return bool(errors)
+
+
+def _report_checks(checks: Sequence[Check]) -> bool:
+    failed = [check for check in checks if not check.ok]
+    for check in failed:
+        log.error("reconciliation failed: %s", check)
+    return bool(failed)
+
+
+def run_refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Load, snapshot, model, test and reconcile; publish the marts if the tests pass."""
+    result = refresh(Warehouse(spark, args.warehouse), _source(spark, args), args.at, args.lookback, args.safety_lag)
+    _report_load(result.load)
+    return _report_tests(result.test_errors, result.test_warnings) or _report_checks(result.failed_checks)
+
+
+def run_load(spark: SparkSession, args: Namespace) -> None:
+    """Load the source's changes into the raw tables."""
+    with Warehouse(spark, args.warehouse).run() as run:
+        _report_load(load_changes(run, _source(spark, args), args.at, args.lookback, args.safety_lag))
+
+
+def run_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Add the raw customers' moves to the address history."""
+    with Warehouse(spark, args.warehouse).run() as run:
+        load = require_load(run)
+        snapshot_customers(run, run.read(raw_table("customers")), load.load_no)
+
+
+def run_model(spark: SparkSession, args: Namespace) -> None:
+    """Update the ten marts from raw, or build them straight from feeds."""
+    with Warehouse(spark, args.warehouse).run() as run:
+        if args.feeds:
+            build_marts(run, Feeds(spark, args.feeds))
+        else:
+            update_marts(run, full=args.full)
+
+
+def run_test(spark: SparkSession, args: Namespace) -> bool:
+    """Run data tests on the newest marts, published or not. Warnings do not fail the job."""
+    commit = Warehouse(spark, args.warehouse).latest()
+    inputs = FeedInputs(Feeds(spark, args.feeds)) if args.feeds else RawInputs(commit)
+    failed = failed_tests(run_suite(SUITES[args.suite], inputs, StoredStar(commit.read)))
+    return _report_tests(failed[ERROR], failed[WARN])
+
+
+def run_publish(spark: SparkSession, args: Namespace) -> None:
+    """Release the newest marts to readers."""
+    with Warehouse(spark, args.warehouse).run() as run:
+        publish(run)
+
+
+def run_reconcile(spark: SparkSession, args: Namespace) -> bool:
+    """Check raw against the source and the facts against raw, and log the report."""
+    with Warehouse(spark, args.warehouse).run() as run:
+        return _report_checks(reconcile(run, _source(spark, args), args.at, marts=not args.raw_only))
+
+
+def run_freshness(spark: SparkSession, args: Namespace) -> None:
+    """Show how long ago each raw table last received a row."""
+    raw_freshness(Warehouse(spark, args.warehouse).latest(), args.at or utc_now()).show(truncate=False)
+
+
+def run_export(spark: SparkSession, args: Namespace) -> None:
+    """Export the published marts as CSV."""
+    export_marts(spark, open_star(spark, args.warehouse), args.output)
+
+
+def run_measure(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate measures on the published marts, and write the result as Parquet."""
+    filters = {path: values.split(",") for path, values in args.where}
+    evaluate(open_star(spark, args.warehouse), args.measures, args.by, filters, args.role).write.parquet(args.output)
+
+
+def run_sample(spark: SparkSession, args: Namespace) -> None:
+    """Write a small, self-consistent sample of the feeds."""
+    for name, rows in write_sample(Feeds(spark, args.feeds), Feeds(spark, args.output), args.others, args.seed).items():
+        log.info("sampled %d rows of %s", rows, name)
+
+
+def run_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load a storefront's CSV records as typed tables."""
+    csv_ingest(spark, args.export, args.warehouse).show(truncate=False)
+
+
+def run_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Backfill a storefront's orders period by period, or resume doing so."""
+    backfill_in_ticks(spark, args.export, args.step, args.warehouse)
+
+
+def run_stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current as files land in the feeds."""
+    warehouse, feeds = Warehouse(spark, args.output), Feeds(spark, args.feeds)
+
+    def stream(name: str) -> DataFrame:
+        return read_feed(spark, feeds.path(name), name, args.files_per_batch)
+
+    start = {
+        "orders": lambda: upsert_orders(stream("orders"), warehouse, args.every),
+        "versions": lambda: log_versions(stream("orders"), args.output, every=args.every),
+        "addresses": lambda: keep_addresses(stream("customers"), warehouse, args.every),
+        "revenue": lambda: keep_revenue(stream("orders"), stream("order_items"), warehouse, args.every),
+    }
+    start[args.table]().awaitTermination()
+
+
+def run_forecast(spark: SparkSession, args: Namespace) -> None:
+    """Train and store the late delivery model, and report its quality on later orders."""
+    late_delivery_model(spark, args.warehouse, args.trained_until, args.output)
+
+
+def _span(unit: str) -> Callable[[str], timedelta]:
+    return lambda number: timedelta(**{unit: float(number)})
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="martwright", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="job")
+
+    def command(job: Job, *folders: str) -> ArgumentParser:
+        one = commands.add_parser(job.__name__.removeprefix("run_"), help=job.__doc__, description=job.__doc__)
+        one.set_defaults(job=job)
+        for folder in folders:
+            one.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        return one
+
+    sourced = {job: command(job, "warehouse") for job in (run_refresh, run_load, run_reconcile)}
+    for one in sourced.values():
+        one.add_argument("--source", required=True, help="a folder of change feeds, or a JDBC URL")
+        one.add_argument("--jdbc-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+        one.add_argument("--connections", type=int, default=Database.connections, help="JDBC connections per table")
+    for one in (*sourced.values(), command(run_freshness, "warehouse")):
+        one.add_argument("--at", type=datetime.fromisoformat, help="the moment of the run; by default, now")
+    for one in (sourced[run_refresh], sourced[run_load]):
+        one.add_argument("--lookback", type=_span("minutes"), default=LOOKBACK, metavar="MINUTES")
+        one.add_argument("--safety-lag", type=_span("seconds"), default=SAFETY_LAG, metavar="SECONDS")
+    sourced[run_reconcile].add_argument("--raw-only", action="store_true", help="leave out the checks of the facts")
+
+    command(run_snapshot, "warehouse")
+    model, test = command(run_model, "warehouse"), command(run_test, "warehouse")
+    for one in (model, test):
+        one.add_argument("--feeds", metavar="FOLDER", help="read these feeds instead of the raw tables")
+    model.add_argument("--full", action="store_true", help="rebuild the facts instead of merging")
+    test.add_argument("--suite", choices=SUITES, default="all")
+    command(run_publish, "warehouse")
+    command(run_export, "warehouse", "output")
+    command(run_ingest, "export", "warehouse")
+    backfill = command(run_backfill, "export", "warehouse")
+    backfill.add_argument("--step", type=_span("days"), default=TICK, metavar="DAYS")
+
+    measure = command(run_measure, "warehouse", "output")
+    measure.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE", help=", ".join(MEASURES))
+    measure.add_argument("--by", action="append", default=[], metavar="MART.COLUMN")
+    measure.add_argument("--where", type=_assignment, action="append", default=[], metavar="MART.COLUMN=VALUE,...")
+    measure.add_argument("--role", metavar="SELLER_STATE")
+
+    sample = command(run_sample, "feeds", "output")
+    sample.add_argument("--others", type=int, default=OTHERS, help="people to keep besides those who moved")
+    sample.add_argument("--seed", type=int, default=SEED)
+
+    stream = command(run_stream, "feeds", "output")
+    stream.add_argument("table", choices=("orders", "versions", "addresses", "revenue"))
+    stream.add_argument("--every", type=_span("seconds"), metavar="SECONDS", help="keep running at this interval")
+    stream.add_argument("--files-per-batch", type=int)
+
+    forecast = command(run_forecast, "warehouse", "output")
+    forecast.add_argument("--trained-until", type=datetime.fromisoformat, default=TRAINED_UNTIL)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    return 1 if args.job(SparkSession.getActiveSession() or build_session(), args) else 0

@@ -84,12 +84,12 @@ def _with_paces(orders: DataFrame, paces: DataFrame, in_training: bool) -> DataF
     A training order is left out of its own paces, or the regression would trust them too much.
     """
     for factor in FACTORS:
-        known = paces.where(F.col("factor") == factor).select(F.col("level").alias(factor), "deliveries", "total_excess")
+        known = paces.where(F.col("factor") == factor).drop("factor").withColumnRenamed("level", factor)
         excess, count = F.col("total_excess"), F.col("deliveries")
         if in_training:
             excess, count = excess - F.col("excess"), count - 1
         pace = or_zero(excess.cast("double") / (count + PRIOR_DELIVERIES))
-        orders = lookup(orders, known, factor, "left").withColumn(f"{factor}_pace", pace).drop("deliveries", "total_excess")
+        orders = lookup(orders, known, factor, "left").select(*orders.columns, pace.alias(f"{factor}_pace"))
     return orders
 
 
@@ -103,7 +103,8 @@ class LateDeliveryModel:
         """Learn from `past` deliveries, and store the model in the new folder `folder`."""
         spark = past.sparkSession
         past = past.withColumn("excess", F.col("took") - past.agg(F.sum("took") / F.count("took")).scalar())
-        levels = past.select("excess", fan_out({"factor": factor, "level": F.col(factor)} for factor in FACTORS)).dropna()
+        each_factor = fan_out({"factor": factor, "level": F.col(factor)} for factor in FACTORS)
+        levels = past.select("excess", each_factor).dropna()
         paces = levels.groupBy("factor", "level").agg(*named(deliveries=F.count("*"), total_excess=F.sum("excess")))
         paces.write.parquet(f"{folder}/paces")
         paces = spark.read.schema(paces.schema).parquet(f"{folder}/paces")
@@ -113,7 +114,10 @@ class LateDeliveryModel:
         examples = _with_paces(past, paces, in_training=True).select(
             *FEATURES, *named(label=F.col("is_late").cast("int"), weight=1.0)
         )
-        stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(weightCol="weight", regParam=1e-4)]
+        stages = [
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            LogisticRegression(weightCol="weight", regParam=1e-4),
+        ]
         regression = Pipeline(stages=stages).fit(materialize(stack([examples, anchors]), "examples"))
         regression.save(f"{folder}/regression")
         return cls.load(spark, folder)
@@ -125,7 +129,8 @@ class LateDeliveryModel:
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_probability`, from the time allowed and the factors alone."""
         scored = self.regression.transform(_with_paces(orders, self.paces, in_training=False))
-        return scored.select(*orders.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("late_probability"))
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        return scored.select(*orders.columns, probability.alias("late_probability"))
 
 
 def quality(scored: DataFrame) -> Quality:
@@ -147,7 +152,8 @@ def late_delivery_model(
     orders = materialize(deliveries(open_star(spark, folder)), "deliveries")
     is_past = F.col("purchased_at") < moment(trained_until)
     model = LateDeliveryModel.train(orders.where(is_past), output)
-    scored = materialize(model.score(orders.where(~is_past)).select("order_id", "is_late", "late_probability"), "scores")
+    scores = model.score(orders.where(~is_past)).select("order_id", "is_late", "late_probability")
+    scored = materialize(scores, "scores")
 
     held_out = quality(scored)
     Folder(spark, output).write_text("quality.json", json.dumps(asdict(held_out)))

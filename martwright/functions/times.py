@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,15 +46,22 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("decimal(18,6)")
 
 
+def _whole_steps(span: Column, step: timedelta) -> Column:
+    """How many times `step` fits into an interval, cut toward zero."""
+    return F.call_function("div", span, F.lit(step))
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta, places: int) -> Column:
     """The time between two moments in `unit`s, with halves rounded away from zero."""
-    return (seconds_between(start, end) / int(unit.total_seconds())).cast(f"decimal(12,{places})")
+    # One further digit settles the rounding, and whole numbers are far cheaper to divide than decimals.
+    digits = _whole_steps(column(end) - column(start), unit / 10 ** (places + 1))
+    return (digits.cast("decimal(13,0)") * Decimal(10) ** -(places + 1)).cast(f"decimal(12,{places})")
 
 
 def tick_of(time: ColumnOrName, origin: Column, step: timedelta) -> Column:
     """The first of the ticks origin + step, origin + 2 * step, ... at or after `time`, counted from 1."""
-    steps = F.ceil(seconds_between(origin, time) / int(step.total_seconds()))
-    return F.when(column(time).isNotNull(), F.greatest(steps.cast("int"), F.lit(1)))
+    passed = _whole_steps(column(time) - origin - F.lit(timedelta.resolution), step)
+    return F.when(passed < 0, 1).otherwise(passed + 1).cast("int")
 
 
 def within(time: ColumnOrName, after: date, until: date) -> Column:

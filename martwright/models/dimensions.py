@@ -16,6 +16,7 @@ from martwright.operators.frames import named
 from martwright.operators.history import as_of_join
 from martwright.operators.ordered import group_size, position, scan
 from martwright.operators.skew import HotKeys
+from martwright.session import together
 from martwright.sources.tables import PERSON
 
 LONG_AGO = datetime(1900, 1, 1)
@@ -61,9 +62,10 @@ def customers(addresses: DataFrame, hot: HotKeys | None = None, opens_at: dateti
 
 def with_address_at_purchase(orders: DataFrame, inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """Add `columns` of the customer dimension as they held when each order was placed."""
-    versions = customers(inputs.addresses(), inputs.hot_people("customers"), opens_at=datetime.min)
+    buyers, movers = together(inputs.spark, lambda: inputs.hot_people("orders"), lambda: inputs.hot_people("customers"))
+    versions = customers(inputs.addresses(), movers, opens_at=datetime.min)
     history = versions.select(PERSON, "valid_from", "valid_to", *columns)
-    return as_of_join(orders, history, PERSON, "purchased_at", hot=inputs.hot_people("orders", "customers"))
+    return as_of_join(orders, history, PERSON, "purchased_at", hot=movers, busy=buyers - movers)
 
 
 def products(staged: DataFrame) -> DataFrame:

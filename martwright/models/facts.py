@@ -102,8 +102,9 @@ def with_sequence(orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def with_customer(orders: DataFrame, dim_customer: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the order's place in the sequence and the key of the address at purchase, in a single sort."""
     versions = dim_customer.select(PERSON, "valid_from", "valid_to", "customer_sk")
-    placed = as_of_join(orders, versions, PERSON, "purchased_at", hot=hot, then_by=["order_id"], scans=_sequence_scans())
-    return _with_first_flag(placed)
+    return _with_first_flag(
+        as_of_join(orders, versions, PERSON, "purchased_at", hot=hot, then_by=["order_id"], scans=_sequence_scans())
+    )
 
 
 def orders(measured: DataFrame, dim_customer: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -116,8 +117,10 @@ def keyed_items(items: DataFrame) -> DataFrame:
 
 
 def _with_order(lines: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    heads = staged_orders.select("order_id", date_key("purchased_at").alias("purchase_date_key"), "order_status", "load_no")
-    return lookup(lines, heads.withColumnRenamed("load_no", "_order_load"), "order_id")
+    heads = staged_orders.select(
+        "order_id", "order_status", *named(purchase_date_key=date_key("purchased_at"), _order_load=F.col("load_no"))
+    )
+    return lookup(lines, heads, "order_id")
 
 
 def order_items(items: DataFrame, staged_orders: DataFrame) -> DataFrame:
@@ -140,7 +143,13 @@ def order_items(items: DataFrame, staged_orders: DataFrame) -> DataFrame:
 def payments(staged: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """One row per payment whose order is known, keyed to that order's purchase day."""
     return _with_order(staged, staged_orders).select(
-        "order_id", "payment_sequential", "purchase_date_key", "payment_type", "installments", "payment_value", "load_no"
+        "order_id",
+        "payment_sequential",
+        "purchase_date_key",
+        "payment_type",
+        "installments",
+        "payment_value",
+        "load_no",
     )
 
 

@@ -15,7 +15,8 @@ from martwright.sources.feeds import Feeds
 def first_sales(sales: DataFrame, entities: Mapping[str, str]) -> DataFrame:
     """The earliest `purchased_at` for every value of each entity's id column, in one pass over `sales`."""
     mentions = fan_out({"entity": entity, "entity_id": F.col(key)} for entity, key in entities.items())
-    return sales.select(mentions, "purchased_at").groupBy("entity", "entity_id").agg(F.min("purchased_at").alias("appears_at"))
+    mentioned = sales.select(mentions, "purchased_at").groupBy("entity", "entity_id")
+    return mentioned.agg(F.min("purchased_at").alias("appears_at"))
 
 
 def first_sale(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,7 @@ def first_sale(spark: SparkSession, folder: str) -> DataFrame:
     feeds, entities = Feeds(spark, folder), {"product": "product_id", "seller": "seller_id"}
     sales = lookup(feeds.current("order_items"), feeds.current("orders").select("order_id", "purchased_at"), "order_id")
     known = stack(
-        feeds.versions(f"{entity}s").select(named(entity=entity, entity_id=F.col(key))) for entity, key in entities.items()
+        feeds.versions(f"{entity}s").select(named(entity=entity, entity_id=F.col(key)))
+        for entity, key in entities.items()
     )
     return first_sales(sales, entities).join(known.distinct(), ["entity", "entity_id"], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import title_case
 from martwright.operators.history import history_from_versions
 from martwright.operators.skew import HotKeys, hot_keys
-from martwright.session import Once, materialize
+from martwright.session import Once, for_each, materialize
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Commit
@@ -53,8 +53,11 @@ class Inputs(ABC):
 
     def hot_people(self, *tables: str) -> HotKeys:
         """The people with too many rows for one task in any of the named tables."""
-        found = (self._once(("hot", name), lambda name=name: hot_keys(self._people(name), PERSON)) for name in tables)
-        return HotKeys().union(*found)
+
+        def probe(name: str) -> HotKeys:
+            return self._once(("hot", name), lambda: hot_keys(self._people(name), PERSON))
+
+        return HotKeys().union(*for_each(self.spark, tables, probe).values())
 
     @abstractmethod
     def addresses(self) -> DataFrame:

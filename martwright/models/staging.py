@@ -28,7 +28,8 @@ def payments(raw: Tables) -> DataFrame:
 
 
 def reviews(raw: Tables) -> DataFrame:
-    return raw("order_reviews").withColumns({name: blank_to_null(name) for name in ("comment_title", "comment_message")})
+    comments = {name: blank_to_null(name) for name in ("comment_title", "comment_message")}
+    return raw("order_reviews").withColumns(comments)
 
 
 def products(raw: Tables) -> DataFrame:

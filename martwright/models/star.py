@@ -111,7 +111,7 @@ class DerivedStar(Star):
         return derive(mart, self._inputs, self)
 
     def orders(self, *columns: str) -> DataFrame:
-        inputs, wanted = self._inputs, {*columns, PERSON, "purchased_at"}
+        inputs, wanted = self._inputs, {*columns, "order_id", PERSON, "purchased_at"}
         if "customer_sk" in wanted:
             return StoredStar(self.__getitem__).orders(*columns)
         orders = facts.with_delivery(staging.orders(inputs.table))
@@ -120,7 +120,7 @@ class DerivedStar(Star):
         if "payment_value" in wanted:
             orders = facts.with_payment_total(orders, staging.payments(inputs.table))
         if wanted.intersection(facts.SEQUENCE):
-            orders = facts.with_sequence(_narrowed(orders, {*wanted, "order_id"}), inputs.hot_people("orders"))
+            orders = facts.with_sequence(_narrowed(orders, wanted), inputs.hot_people("orders"))
         if wanted & {"has_address", "state"}:
             orders = dimensions.with_address_at_purchase(_narrowed(orders, wanted), inputs, ["state", "is_current"])
             orders = orders.withColumn("has_address", F.isnotnull("is_current"))

@@ -42,7 +42,7 @@ def seller_monthly(items: DataFrame, orders: DataFrame, dim_seller: DataFrame, r
             )
         )
     )
-    sellers = dim_seller.select("seller_sk", "seller_id", *named(seller_state=F.col("state"), seller_city=F.col("city")))
+    sellers = dim_seller.selectExpr("seller_sk", "seller_id", "state AS seller_state", "city AS seller_city")
     return sellers.join(months, "seller_sk").drop("seller_sk")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stack
+from martwright.operators.frames import named, stack
 from martwright.operators.ordered import (
     Scan,
     following,
@@ -19,7 +19,7 @@ from martwright.operators.ordered import (
     previous,
     scan,
 )
-from martwright.operators.skew import HotKeys, hot_keys
+from martwright.operators.skew import SALT, HotKeys, hot_keys, salted
 from martwright.operators.versions import earliest
 
 
@@ -52,11 +52,10 @@ def history_from_events(
         events, key, [at, *then_by], {"_before": previous(values), "_place": position(), "_size": group_size()}, hot
     )
     starts = compared.where(~values.eqNullSafe(F.col("_before"))).select(key, at, *attributes, "_place", "_size")
-    versions = scan(
-        starts, key, ["_place"], {"version_no": position(), "valid_to": following(at), "_next": following("_place")}, hot
-    )
+    links = {"version_no": position(), "valid_to": following(at), "_next": following("_place")}
+    versions = scan(starts, key, ["_place"], links, hot).withColumnRenamed(at, "valid_from")
     length = F.coalesce("_next", F.col("_size") + 1) - F.col("_place")
-    return versions.select(key, "version_no", *attributes, F.col(at).alias("valid_from"), "valid_to", length.alias("events"))
+    return versions.select(key, "version_no", *attributes, "valid_from", "valid_to", length.alias("events"))
 
 
 def snapshot_changes(history: DataFrame | None, current: DataFrame, key: str, effective_at: str) -> DataFrame:
@@ -86,6 +85,7 @@ def as_of_join(
     at: str,
     *,
     hot: HotKeys | None = None,
+    busy: HotKeys = HotKeys(),
     then_by: Sequence[str] = (),
     scans: Mapping[str, Scan] | None = None,
 ) -> DataFrame:
@@ -95,25 +95,22 @@ def as_of_join(
     forward. The work is linear, where a range join would pair every event with every version of its
     key. Further `scans` over the events, in the order (`at`, *`then_by`), share the same sort; they
     must ignore nulls, since that is what the versions hold in the events' columns.
+
+    The sequences of `hot` keys are sliced. Without further scans there is a cheaper way for `busy`
+    keys, which have very many events but few versions: each share of their events gets a copy of those.
     """
+    if busy and scans:
+        raise ValueError("further scans need each key's events in one sequence; name such keys as hot")
     wanted = [name for name in history.columns if name not in (key, "valid_from", "valid_to")]
-    lasting = history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull()).where(
-        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
-    )
-    sequence = stack(
-        [
-            events.withColumns({"_at": F.col(at), "_is_event": F.lit(True)}),
-            lasting.select(
-                key,
-                F.col("valid_from").alias("_at"),
-                F.lit(False).alias("_is_event"),
-                F.struct("valid_to", *wanted).alias("_version"),
-            ),
-        ]
-    )
+    lasting = history.dropna(subset=[key, "valid_from"]).where("valid_to IS NULL OR valid_to > valid_from")
+    version = F.struct("valid_to", *wanted)
+    versions = lasting.select(key, *named(_at=F.col("valid_from"), _is_event=False, _version=version))
+    sides = [events.select("*", *named(_at=F.col(at), _is_event=True)), versions]
+
     order = [*nulls_last("_at"), "_is_event", *then_by]
-    carried = scan(sequence, key, order, {"_latest": last_known("_version"), **(scans or {})}, hot)
-    holds = F.col(at).isNotNull() & F.coalesce(F.col(at) < F.col("_latest.valid_to"), F.lit(True))
+    sequence, apart = (stack(salted(*sides, key, busy)), [SALT]) if busy else (stack(sides), [])
+    carried = scan(sequence, key, order, {"_latest": last_known("_version"), **(scans or {})}, hot, apart)
+    holds = F.isnotnull(at) & F.coalesce(F.col(at) < F.col("_latest.valid_to"), F.lit(True))
     return carried.where("_is_event").select(
         *events.columns, *(F.when(holds, F.col("_latest")[name]).alias(name) for name in wanted), *(scans or {})
     )

@@ -128,17 +128,20 @@ def scan(
     order: Sequence[ColumnOrName],
     scans: Mapping[str, Scan],
     hot: HotKeys | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per entry of `scans`, going through each key's rows in ascending `order`.
 
     Null keys form one group. `hot` names the keys to slice; by default `rows` is probed for them.
     Pass it where a cheaper input, such as the table that `rows` derives from, gives the answer.
+    The columns in `apart` may divide keys that are not hot into independent groups.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        window = Window.partitionBy(key).orderBy(*order)
+        window = Window.partitionBy(key, *apart).orderBy(*order)
         return rows.withColumns({name: one.finish(window, F.lit(None)) for name, one in scans.items()})
 
+    rows = materialize(rows, "rows")
     # Range boundaries differ from one evaluation to the next, so the slices are written down.
     ranged = rows.where(is_hot(key, hot)).repartitionByRange(shuffle_partitions(rows), key, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
@@ -146,7 +149,7 @@ def scan(
     carries = F.broadcast(_carries(sliced, key, order, scans))
     own_slice = F.col(key).eqNullSafe(F.col("_of_key")) & (F.col("_slice") == F.col("_of_slice"))
     informed = stack([rows.where(~is_hot(key, hot)), sliced.join(carries, own_slice)])
-    window = Window.partitionBy(key, "_slice").orderBy(*order)
+    window = Window.partitionBy(key, *apart, "_slice").orderBy(*order)
     finished = informed.withColumns({name: one.finish(window, F.col(f"_carry_{name}")) for name, one in scans.items()})
     return finished.drop("_slice", *carries.columns)
 

@@ -27,7 +27,8 @@ def with_rank(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -
             places = reached.select("_group", value, (F.col("_reached") - F.col("_ties") + 1).alias(name))
             ranked = lookup(ranked.select("*", group), places, ["_group", value]).drop("_group")
         else:
-            ranked = ranked.withColumn(name, F.rank().over(Window.partitionBy(*within).orderBy(F.desc(value))).cast("long"))
+            place = F.rank().over(Window.partitionBy(*within).orderBy(F.desc(value)))
+            ranked = ranked.withColumn(name, place.cast("long"))
     return ranked
 
 

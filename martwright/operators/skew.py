@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 PROBE_ROWS_PER_HOT_KEY = 200
+SALT = "_salt"
 
 HotKeys = frozenset
 
@@ -36,6 +37,15 @@ def is_hot(key: str, hot: HotKeys) -> Column:
     return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(sorted(hot - {None})))
 
 
+def salted(many: DataFrame, few: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Add the column `SALT` to both: it scatters the hot keys' rows in `many`, and `few` has a copy for each value."""
+    salts, scatter = shuffle_partitions(many), is_hot(key, hot)
+    return (
+        many.withColumn(SALT, F.when(scatter, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)),
+        few.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(scatter, salts - 1).otherwise(0)))),
+    )
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` that has each key once.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from martwright.models.star import MARTS, Star, StoredStar, open_star
 from martwright.plans.build import mart_totals, stored_star
 from martwright.session import for_each, scratch_folder
 from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.feeds import utc_now
 from martwright.sources.files import Folder
 from martwright.sources.tables import PERSON, TEXT, TIME
 
@@ -36,7 +36,7 @@ def export_marts(spark: SparkSession, star: Star, output: str, marts: Iterable[s
     The last step replaces the earlier export for all marts at once. A tool therefore never mixes
     two exports or meets half of one, and may finish reading the export that it started on.
     """
-    export = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    export = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     for_each(spark, marts, lambda mart: write_csv(star[mart], f"{output}/{export}/{mart}"))
     Folder(spark, output).write_text(POINTER, export)
 

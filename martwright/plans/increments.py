@@ -13,7 +13,7 @@ from martwright.models.star import Star
 from martwright.operators.frames import stack
 from martwright.operators.skew import HotKeys, lookup
 from martwright.session import materialize
-from martwright.sources.tables import PERSON, TABLES
+from martwright.sources.tables import PERSON
 from martwright.sources.warehouse import Run
 
 FACT_SOURCES = {
@@ -35,33 +35,30 @@ class Increment:
             case "fct_orders":
                 return self._orders()
             case "fct_order_items":
-                raw = self._affected_lines("order_items")
-                return facts.order_items(staging.order_items(raw), staging.orders(raw))
+                pairings = self._affected_lines("order_items")
+                return stack(facts.order_items(staging.order_items(raw), staging.orders(raw)) for raw in pairings)
             case "fct_payments":
-                raw = self._affected_lines("order_payments")
-                return facts.payments(staging.payments(raw), staging.orders(raw))
+                pairings = self._affected_lines("order_payments")
+                return stack(facts.payments(staging.payments(raw), staging.orders(raw)) for raw in pairings)
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
         raise LookupError(f"{fact} is not maintained by merging")
 
-    def _written(self, name: str) -> DataFrame:
+    def _changed(self, name: str) -> DataFrame:
         stored = self._inputs.stored_as(name)
         return self._run.changes(stored, since=self._seen.get(stored, 0))
 
-    def _changed(self, name: str) -> DataFrame:
-        return self._written(name).select(*TABLES[name].columns, "load_no")
-
-    def _affected_lines(self, name: str) -> staging.Tables:
-        """The items or payments that changed or whose order did, and their orders.
+    def _affected_lines(self, name: str) -> list[staging.Tables]:
+        """What to join for items or payments: all lines with the changed orders, and changed lines with the others.
 
         Following the order keeps copied statuses from freezing, and picks up lines that arrived first.
+        In both joins one side is a change, which Spark broadcasts while it is small.
         """
-        changed_orders = self._changed("orders")
-        changed_ids = changed_orders.select("order_id")
-        carried = self._inputs.table(name).join(changed_ids, "order_id", "left_semi")
-        alone = self._changed(name).join(changed_ids, "order_id", "left_anti")
-        their_orders = self._inputs.table("orders").join(alone.select("order_id").distinct(), "order_id", "left_semi")
-        return {name: stack([carried, alone]), "orders": stack([changed_orders, their_orders])}.__getitem__
+        orders = self._inputs.stored_as("orders")
+        return [
+            {name: self._inputs.table(name), "orders": self._changed("orders")}.__getitem__,
+            {name: self._changed(name), "orders": self._run.unchanged(orders, since=self._seen[orders])}.__getitem__,
+        ]
 
     def _orders(self) -> DataFrame:
         """Touched orders are measured again, and all orders of the people concerned are placed again.
@@ -70,7 +67,7 @@ class Increment:
         Those keep their stored totals, and are returned only if their place or address did change.
         """
         lines = ("orders", "order_items", "order_payments")
-        touched = materialize(stack(self._written(name).select("order_id") for name in lines).distinct(), "touched")
+        touched = materialize(stack(self._changed(name).select("order_id") for name in lines).distinct(), "touched")
 
         def raw(name: str) -> DataFrame:
             return lookup(self._inputs.table(name), touched, "order_id", "left_semi")
@@ -79,7 +76,7 @@ class Increment:
         self._run.require_schema("fct_orders", facts.orders(measured, self._star["dim_customer"], HotKeys()))
 
         stored = self._run.read("fct_orders")
-        concerned = [self._written("orders"), self._written("customers"), stored.join(touched, "order_id", "left_semi")]
+        concerned = [self._changed("orders"), self._changed("customers"), stored.join(touched, "order_id", "left_semi")]
         people = materialize(stack(rows.select(PERSON) for rows in concerned).distinct(), "people")
 
         place = F.struct("customer_sk", *facts.SEQUENCE)

@@ -18,7 +18,8 @@ def snapshot_customers(run: Run, customers: DataFrame, snapshot_no: int) -> int:
     line up with orders. Of two moves between snapshots only the second is seen. A move's closed and
     new version are one write, and a repeated snapshot writes nothing.
     """
-    seen = tidy_address(customers.select(PERSON, *ADDRESS, "address_updated_at", F.lit(snapshot_no).alias("snapshot_no")))
+    current = customers.select(PERSON, *ADDRESS, "address_updated_at", F.lit(snapshot_no).alias("snapshot_no"))
+    seen = tidy_address(current)
     history = run.read(SNAPSHOT) if SNAPSHOT in run else None
     written = run.merge(SNAPSHOT, snapshot_changes(history, seen, PERSON, "address_updated_at"), [PERSON, "valid_from"])
     run.commit()

@@ -82,7 +82,8 @@ def rule_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
         rows = _with_purchase_time(current(name), current("orders")) if name == "order_reviews" else current(name)
         verdicts = ", ".join(f"'{rule}', {offends}" for rule, offends in SOURCE_RULES[name].items())
         judged = rows.selectExpr(f"stack({len(SOURCE_RULES[name])}, {verdicts}) AS (rule, broken)", *TABLES[name].key)
-        return judged.where("broken").select(named(table_name=name, rule=F.col("rule"), row_key=row_key(TABLES[name].key)))
+        finding = named(table_name=name, rule=F.col("rule"), row_key=row_key(TABLES[name].key))
+        return judged.where("broken").select(finding)
 
     severity = F.when(F.col("rule").isin(*WARNINGS), WARN).otherwise(ERROR)
     return stack(map(violations, SOURCE_RULES)).withColumn("severity", severity)
@@ -94,7 +95,10 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     # A key is never deleted, so any version of a parent proves that it exists.
     tables = {f"any {parent}": feeds.versions(parent) for _, _, parent in FOREIGN_KEYS}
     tables |= {child: feeds.current(child) for child in {child for child, _, _ in FOREIGN_KEYS}}
-    keys = {f"{child}.{column}": ForeignKey(child, column, f"any {parent}", column) for child, column, parent in FOREIGN_KEYS}
+    keys = {
+        f"{child}.{column}": ForeignKey(child, column, f"any {parent}", column)
+        for child, column, parent in FOREIGN_KEYS
+    }
     return offences(spark, tables.__getitem__, keys).selectExpr(
         "split_part(label, '.', 1) AS table_name",
         "split_part(label, '.', 2) AS column_name",

@@ -70,8 +70,10 @@ class _Tallies:
     """
 
     def __init__(self, checks: Mapping[str, Rule | Key | ForeignKey]):
+        # Per subject, the label of the check that each slot decides.
         self.labels: dict[tuple, list[str | None]] = {}
-        self.marks: dict[str, dict[tuple[int, int], list[str]]] = defaultdict(dict)
+        # Per model, the SQL for the value that its rows give to each subject and slot.
+        self.values: dict[str, dict[tuple[int, int], list[str]]] = defaultdict(dict)
         for label, check in checks.items():
             match check:
                 case Key(model, columns):
@@ -80,6 +82,8 @@ class _Tallies:
                     self._claim(model, column, self._own(parent, [parent_column]), label)
                 case Rule(model, offends):
                     self._claim(model, f"if({offends}, '', NULL)", (label,), label)
+        width = max((len(check.columns) for check in checks.values() if isinstance(check, Key)), default=1)
+        self.parts = [f"part_{number}" for number in range(width)]
 
     def _number(self, subject: tuple) -> int:
         self.labels.setdefault(subject, [None])
@@ -88,13 +92,26 @@ class _Tallies:
     def _own(self, model: str, columns: Sequence[str]) -> tuple:
         subject = (model, *columns)
         complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-        self.marks[model][self._number(subject), 0] = [f"if({complete}, {columns[0]}, NULL)", *columns[1:]]
+        self.values[model][self._number(subject), 0] = [f"if({complete}, {columns[0]}, NULL)", *columns[1:]]
         return subject
 
     def _claim(self, model: str, value: str, subject: tuple, label: str) -> None:
-        self.marks[model][self._number(subject), len(self.labels[subject])] = [value]
+        self.values[model][self._number(subject), len(self.labels[subject])] = [value]
         self.labels[subject].append(label)
 
+    def entries(self, model: str) -> str:
+        """SQL that turns a row of the model into one row per value: subject, slot and the value's parts."""
+        fields = []
+        for (subject, slot), value in self.values[model].items():
+            padded = value + ["NULL"] * (len(self.parts) - len(value))
+            fields += [str(subject), str(slot), *(f"string({part})" for part in padded)]
+        return f"stack({len(self.values[model])}, {', '.join(fields)}) AS (subject, slot, {', '.join(self.parts)})"
+
+    def offending_rows(self) -> Column:
+        """An aggregate over the entries of one value: for each slot, how many rows offend."""
+        owners, *claims = (F.count_if(F.col("slot") == slot) for slot in range(max(map(len, self.labels.values()))))
+        return F.array(F.when(owners > 1, owners), *(F.when(owners == 0, count) for count in claims))
+
 
 def offences(spark: SparkSession, models: Models, checks: Mapping[str, Rule | Key | ForeignKey]) -> DataFrame:
     """For each check's `label`, every offending `value` (key parts joined by a bar) and the `rows` that hold it.
@@ -103,27 +120,17 @@ def offences(spark: SparkSession, models: Models, checks: Mapping[str, Rule | Ke
     children is one row per task when it is shuffled.
     """
     tallies = _Tallies(checks)
-    parts = [f"part_{n}" for n in range(max(len(value) for marks in tallies.marks.values() for value in marks.values()))]
-
-    def marked(model: str) -> DataFrame:
-        fields = []
-        for (subject, slot), value in tallies.marks[model].items():
-            fields += [str(subject), str(slot), *(f"string({part})" for part in [*value, *["NULL"] * (len(parts) - len(value))])]
-        return models(model).selectExpr(
-            f"stack({len(tallies.marks[model])}, {', '.join(fields)}) AS (subject, slot, {', '.join(parts)})"
-        )
-
-    owners = "count_if(slot = 0)"
-    unowned = [f"if({owners} = 0, count_if(slot = {slot}), 0)" for slot in range(1, max(map(len, tallies.labels.values())))]
+    entries = for_each(spark, tallies.values, lambda model: models(model).selectExpr(tallies.entries(model)))
     label = F.get(F.get(F.lit(list(tallies.labels.values())), "subject"), "slot")
     return (
-        stack(for_each(spark, tallies.marks, marked).values())
-        .where("part_0 IS NOT NULL")
-        .groupBy("subject", *parts)
-        .agg(F.expr(f"posexplode(array({', '.join([f'if({owners} > 1, {owners}, 0)', *unowned])})) AS (slot, rows)"))
-        .where("rows > 0")
-        .select(label.alias("label"), F.concat_ws(SEPARATOR, *parts).alias("value"), "rows")
-        .where("label IS NOT NULL")
+        stack(entries.values())
+        .dropna(subset=tallies.parts[:1])
+        .groupBy("subject", *tallies.parts)
+        .agg(tallies.offending_rows().alias("offending"))
+        .where("array_max(offending) > 0")
+        .select("*", F.posexplode("offending").alias("slot", "rows"))
+        .select(label.alias("label"), F.concat_ws(SEPARATOR, *tallies.parts).alias("value"), "rows")
+        .where("rows > 0 AND label IS NOT NULL")
     )
 
 
@@ -137,7 +144,8 @@ def _failures(spark: SparkSession, models: Models, checks: Mapping[str, object])
         if query is None:
             return offences(spark, models, by_query[None]).selectExpr("label", "rows AS failures")
         counts = ", ".join(f"'{label}', bigint({check.failures})" for label, check in by_query[query].items())
-        return query(models).selectExpr(f"stack({len(by_query[query])}, {counts}) AS (label, failures)")
+        rows = query(models).selectExpr(f"stack({len(by_query[query])}, {counts}) AS (label, failures)")
+        return rows.where("failures > 0")
 
     return list(for_each(spark, by_query, counted).values())
 
@@ -145,7 +153,10 @@ def _failures(spark: SparkSession, models: Models, checks: Mapping[str, object])
 def run_tests(spark: SparkSession, tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per test, with its number of `failures` and its `status`: 'pass', or else its severity."""
     described = ["model", "test", "column_name", "severity"]
-    catalog = [(str(n), test.check.model, test.test, test.column_name, test.severity, 0) for n, test in enumerate(tests)]
+    catalog = [
+        (str(number), test.check.model, test.test, test.column_name, test.severity, 0)
+        for number, test in enumerate(tests)
+    ]
     columns = dict.fromkeys(["label", *described], "string") | {"failures": "bigint"}
     found = _failures(spark, models, {str(n): test.check for n, test in enumerate(tests)})
     return (

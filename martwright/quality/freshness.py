@@ -46,7 +46,8 @@ def freshness(
     so_far = F.max("loaded_at").over(Window.partitionBy("table_name").orderBy("check_no"))
     age = seconds_between("last_loaded_at", "checked_at")
     status = F.when(age <= int(max_age.total_seconds()), PASS).otherwise(WARN)
-    timed = newest.select("table_name", *named(checked_at=origin + F.lit(every) * F.col("check_no"), last_loaded_at=so_far))
+    checked_at = origin + F.lit(every) * F.col("check_no")
+    timed = newest.select("table_name", *named(checked_at=checked_at, last_loaded_at=so_far))
     return timed.withColumns({"age_seconds": F.floor(age).cast("long"), "status": status})
 
 

@@ -21,7 +21,7 @@ from martwright.operators.ranking import top
 from martwright.operators.totals import table_totals
 from martwright.plans.build import AMOUNTS
 from martwright.plans.increments import FACT_SOURCES
-from martwright.plans.load import last_load
+from martwright.plans.load import require_load
 from martwright.session import for_each, materialize, together
 from martwright.sources.feeds import Source
 from martwright.sources.tables import TABLES
@@ -48,10 +48,6 @@ LOG_SCHEMA = (
 Tables = Callable[[str], DataFrame]
 
 
-class NoLoadError(RuntimeError):
-    """The warehouse has no logged load, and so no watermark to reconcile at."""
-
-
 @dataclass(frozen=True)
 class Check:
     table_name: str
@@ -75,7 +71,8 @@ def _paired_keys(spark: SparkSession, source: Tables, raw: Tables) -> DataFrame:
     def sides(name: str) -> DataFrame:
         amount = (MONEY[name]() if name in MONEY else F.lit(None)).cast("decimal(13,2)")
         common = named(table_name=name, key=key_parts(TABLES[name].key), amount=amount)
-        return stack([source(name).select(*common, "created_at", "updated_at"), raw(name).select(*common, "src_updated_at")])
+        in_source = source(name).select(*common, "created_at", "updated_at")
+        return stack([in_source, raw(name).select(*common, "src_updated_at")])
 
     newest = named(
         created_at=F.max_by("created_at", "updated_at"),
@@ -99,7 +96,8 @@ def _verdicts(spark: SparkSession, source: Tables, raw: Tables, watermark: datet
         .when(due & F.isnull("raw_version"), MISSING)
         .when(settled & (F.col("raw_version") != F.col("source_version")), STALE)
     )
-    sums = named(due=F.count_if(due), source_amount=total(F.when(due, F.col("source_amount"))), raw_amount=total("raw_amount"))
+    due_amount = total(F.when(due, F.col("source_amount")))
+    sums = named(due=F.count_if(due), source_amount=due_amount, raw_amount=total("raw_amount"))
     verdicts = (
         _paired_keys(spark, source, raw)
         .groupBy("table_name", *named(problem=problem, offender=F.when(problem.isNotNull(), F.col("key"))))
@@ -120,12 +118,12 @@ def source_checks(spark: SparkSession, source: Tables, raw: Tables, watermark: d
     """The 26 checks of raw against the source: three kinds of wrong row per table, and two totals."""
     verdicts = _verdicts(spark, source, raw, watermark)
     counts = {problem: F.count_if(F.col("problem") == problem) for problem in (MISSING, STALE, PHANTOM)}
-    sums = named(**counts, due=or_zero(F.sum("due")), source_amount=total("source_amount"), raw_amount=total("raw_amount"))
-    tables, examples = together(
-        spark,
-        stack([verdicts, labels(spark, "table_name", TABLES)]).groupBy("table_name").agg(*sums).collect,
-        top(verdicts.select("table_name", "problem", "row_key"), EXAMPLES, [F.asc("row_key")], ["table_name", "problem"]).collect,
-    )
+    amounts = {side: total(side) for side in ("source_amount", "raw_amount")}
+    per_table = stack([verdicts, labels(spark, "table_name", TABLES)]).groupBy("table_name")
+    figures = per_table.agg(*named(**counts, **amounts, due=or_zero(F.sum("due"))))
+    first = top(verdicts, EXAMPLES, [F.asc("row_key")], within=["table_name", "problem"])
+    # A row per table, and three per table and problem.
+    tables, examples = together(spark, figures.collect, first.collect)
 
     def first_keys(name: str, problem: str) -> list[str]:
         return sorted(row.row_key for row in examples if (row.table_name, row.problem) == (name, problem))
@@ -145,7 +143,8 @@ def source_checks(spark: SparkSession, source: Tables, raw: Tables, watermark: d
 
 def mart_checks(raw: Tables, marts: Tables) -> list[Check]:
     """The six checks of the facts against raw. Each table is scanned once, for its row count and its total."""
-    tables = {fact: marts(fact) for fact in FACT_SOURCES} | {sources[0]: raw(sources[0]) for sources in FACT_SOURCES.values()}
+    compared = {table for _, *sides in MART_CHECKS.values() for table in sides}
+    tables = {name: raw(name) if name in TABLES else marts(name) for name in sorted(compared)}
     amounts = AMOUNTS | {name: amount() for name, amount in MONEY.items()}
     figures = {row.label: row for row in table_totals(tables, amounts).collect()}
     return [
@@ -186,9 +185,7 @@ def reconcile(
 
     The source is taken as it is now, or as a reader found it at `seen_at`. The report is logged.
     """
-    load = last_load(run)
-    if load is None:
-        raise NoLoadError(f"nothing has been loaded into {run.warehouse.root}")
+    load = require_load(run)
 
     def raw(name: str) -> DataFrame:
         return run.read(raw_table(name))

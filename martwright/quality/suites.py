@@ -139,11 +139,16 @@ BUSINESS_RULE_TESTS = (
 )
 
 ALL_TESTS = (*STAGING_TESTS, *MART_TESTS, *BUSINESS_RULE_TESTS)
+SUITES = {"all": ALL_TESTS, "staging": STAGING_TESTS, "marts": MART_TESTS, "rules": BUSINESS_RULE_TESTS}
 
 
 def run_suite(tests: Sequence[DataTest], inputs: Inputs, star: Star) -> DataFrame:
     """Apply tests to the staging layer over `inputs` and to the marts in `star`."""
-    return run_tests(inputs.spark, tests, lambda model: STAGING[model](inputs.table) if model in STAGING else star[model])
+
+    def model(name: str) -> DataFrame:
+        return STAGING[name](inputs.table) if name in STAGING else star[name]
+
+    return run_tests(inputs.spark, tests, model)
 
 
 def _test_marts(spark: SparkSession, folder: str, tests: Sequence[DataTest]) -> DataFrame:

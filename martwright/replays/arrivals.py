@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,12 @@ from martwright.sources.feeds import LOOKBACK, Feeds, LoadWindow
 from martwright.sources.tables import TABLES
 
 
-def _newest_stamps(feeds: Feeds, tables: Iterable[str], views: Sequence[Column]) -> DataFrame:
+def _newest_stamps(feeds: Feeds, tables: Collection[str], views: Sequence[Column]) -> DataFrame:
     """Per key, `stamps`: its greatest `updated_at` among the rows that each of `views` admits, then among all."""
     versions = stack(
-        feeds.versions(name).select(*named(table_name=name, key=key_parts(TABLES[name].key)), "updated_at", "committed_at")
-        for name in tables
+        feeds.versions(name).select("updated_at", "committed_at", *named(table_name=name, key=key_parts(table.key)))
+        for name, table in TABLES.items()
+        if name in tables
     )
     stamps = [*(F.max(F.when(view, F.col("updated_at"))) for view in views), F.max("updated_at")]
     return versions.groupBy("table_name", "key").agg(F.array(*stamps).alias("stamps"))

@@ -55,7 +55,9 @@ def seller_region_roles(spark: SparkSession, folder: str, roles: Sequence[str] =
     star = RegionalStar(open_star(spark, folder), roles)
     sellers = star["dim_seller"].select(F.col("state").alias("role"), "seller_id")
     sales = star["mart_seller_monthly"].select(F.col("seller_state").alias("role"), "items", "revenue")
-    figures = named(sellers=F.count("seller_id"), items_sold=or_zero(F.sum("items")), seller_revenue=measures.seller_revenue())
+    figures = named(
+        sellers=F.count("seller_id"), items_sold=or_zero(F.sum("items")), seller_revenue=measures.seller_revenue()
+    )
     order_revenue = star.orders("order_status", "gross_revenue").agg(measures.revenue()).scalar()
     by_role = stack([sellers, sales, labels(spark, "role", roles)]).groupBy("role").agg(*figures)
     return by_role.withColumn("order_revenue", order_revenue)

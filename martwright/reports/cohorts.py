@@ -43,5 +43,9 @@ def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("cohort", and_all("cohort"))
         .withColumn("months_since_first", and_all(F.col("months_since_first").cast("string")))
         .groupBy("cohort", "months_since_first")
-        .agg(*named(active_customers=F.sum("active_customers"), cohort_size=F.sum("cohort_size"), retention=measures.retention()))
+        .agg(
+            F.sum("active_customers").alias("active_customers"),
+            F.sum("cohort_size").alias("cohort_size"),
+            measures.retention().alias("retention"),
+        )
     )

@@ -26,7 +26,8 @@ def delivery_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The share of deliveries that were late, and the exact median delivery time in days."""
     by_duration = _delivered(spark, folder, "is_late", "delivery_days").groupBy("delivery_days")
     counts = materialize(by_duration.agg(*named(orders=F.count("*"), late=measures.late_orders())), "durations")
-    cards = counts.agg(*named(delivered_orders=or_zero(F.sum("orders")), late_pct=percent(F.sum("late"), F.sum("orders"))))
+    delivered = F.sum("orders")
+    cards = counts.agg(*named(delivered_orders=or_zero(delivered), late_pct=percent(F.sum("late"), delivered)))
     return cards.withColumn("median_delivery_days", median_of_counts(counts, "delivery_days", "orders"))
 
 
@@ -34,7 +35,8 @@ def approx_median_delivery(spark: SparkSession, folder: str, rank_error: float =
     """The median delivery time by month and overall, in one pass and off by at most `rank_error` in rank."""
     timed = _delivered(spark, folder, "purchased_at", "delivery_days").dropna(subset=["purchased_at"])
     median = F.approx_percentile(F.col("delivery_days").cast("double"), 0.5, round(1 / rank_error))
-    return by_period(timed, calendar_month("purchased_at"), orders=measures.delivered_orders(), median_delivery_days=median)
+    month = calendar_month("purchased_at")
+    return by_period(timed, month, orders=measures.delivered_orders(), median_delivery_days=median)
 
 
 def late_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,8 @@ def late_rate_by_state(spark: SparkSession, folder: str, min_deliveries: int = M
 
 def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
     """On-time rate, delivery time and days late: by purchase month, by customer state and overall."""
-    orders = open_star(spark, folder).orders("purchased_at", "is_delivered", "is_late", "delivery_days", "delay_days", "state")
+    star = open_star(spark, folder)
+    orders = star.orders("purchased_at", "is_delivered", "is_late", "delivery_days", "delay_days", "state")
     axes = {"month": calendar_month("purchased_at"), "state": F.col("state"), ALL: ALL}
     placed = orders.select("*", fan_out({"axis": axis, "label": label} for axis, label in axes.items()))
     figures = named(

@@ -52,7 +52,9 @@ def review_response_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Review requests by the month they were sent, beside the response rate by the month of purchase."""
     star = open_star(spark, folder)
     reviews = lookup(star["fct_reviews"], star.orders("order_id", "purchased_at"), "order_id", "left")
-    both_dates = fan_out({"month": month_of(time), "bought": time == "purchased_at"} for time in ("sent_at", "purchased_at"))
+    both_dates = fan_out(
+        [{"month": month_of("sent_at"), "bought": False}, {"month": month_of("purchased_at"), "bought": True}]
+    )
     bought = F.col("bought")
     figures = named(
         reviews_sent=F.count_if(~bought),

@@ -27,7 +27,8 @@ def revenue_cards(spark: SparkSession, folder: str) -> DataFrame:
     Here the average order value leaves out orders without items, and the repeat share counts the
     buyers who have a valid order that is not their first.
     """
-    orders = open_star(spark, folder).orders("order_id", PERSON, "order_status", "purchased_at", "item_count", "gross_revenue")
+    star = open_star(spark, folder)
+    orders = star.orders("order_id", PERSON, "order_status", "purchased_at", "item_count", "gross_revenue")
     first_is_valid = F.min_by(or_zero(is_valid().cast("int")), F.struct(*nulls_last("purchased_at"), "order_id"))
     people = orders.groupBy(PERSON).agg(
         *named(
@@ -39,12 +40,13 @@ def revenue_cards(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     known = F.isnotnull(PERSON)
+    buyers, returning = F.count_if(known & (F.col("orders") > 0)), F.count_if(known & (F.col("reorders") > 0))
     return people.agg(
         *named(
             revenue=total("revenue"),
             orders=or_zero(F.sum("orders")),
             average_order_value=exact_ratio(F.sum("revenue"), F.sum("with_items"), TOTAL),
-            repeat_share_pct=percent(F.count_if(known & (F.col("reorders") > 0)), F.count_if(known & (F.col("orders") > 0))),
+            repeat_share_pct=percent(returning, buyers),
             repeat_customers=F.count_if(known & (F.col("attempts") > 1)),
         )
     )
@@ -97,8 +99,10 @@ def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
 def top_categories(spark: SparkSession, folder: str, count: int = TOP) -> DataFrame:
     """The product categories with the highest revenue."""
     star = open_star(spark, folder)
-    products = star["fct_order_items"].where(is_valid()).groupBy("product_sk").agg(measures.item_revenue().alias("revenue"))
-    categories = products.join(star["dim_product"], "product_sk").groupBy("category").agg(total("revenue").alias("revenue"))
+    revenue = total("revenue").alias("revenue")
+    sold = star["fct_order_items"].where(is_valid()).withColumnRenamed("item_revenue", "revenue")
+    products = sold.groupBy("product_sk").agg(revenue)
+    categories = products.join(star["dim_product"], "product_sk").groupBy("category").agg(revenue)
     return top(categories, count, [F.desc("revenue"), F.asc("category")])
 
 
@@ -110,7 +114,9 @@ def _under_every_slicer(rows: DataFrame) -> DataFrame:
 def overview_by_slicer(spark: SparkSession, folder: str) -> DataFrame:
     """The overview page's cards for every setting of its year and customer state filters."""
     star = open_star(spark, folder)
-    orders = star.orders("order_id", PERSON, "order_status", "purchased_at", "gross_revenue", "is_delivered", "is_late", "state")
+    orders = star.orders(
+        "order_id", PERSON, "order_status", "purchased_at", "gross_revenue", "is_delivered", "is_late", "state"
+    )
     scores = star["fct_reviews"].groupBy("order_id").agg(*named(points=F.sum("score"), scores=F.count("score")))
     reviewed = orders.join(scores, "order_id", "left").withColumn("year", calendar_year("purchased_at"))
     cards = named(
@@ -128,7 +134,7 @@ def top_categories_by_slicer(spark: SparkSession, folder: str, count: int = TOP)
     """The top categories for every setting of the year and customer state filters, which reach items through orders."""
     star = open_star(spark, folder)
     orders = star.orders("order_id", "order_status", "purchased_at", "state").where(is_valid())
-    sold = lookup(star.items(), orders.select("order_id", "state", calendar_year("purchased_at").alias("year")), "order_id")
+    sold = lookup(star.items(), orders.withColumn("year", calendar_year("purchased_at")), "order_id")
     cell, revenue = ["year", "state", "category"], total("item_revenue").alias("item_revenue")
     cells = lookup(sold, star["dim_product"], "product_sk").groupBy(cell).agg(revenue)
     sliced = _under_every_slicer(cells).groupBy(cell).agg(revenue)

@@ -76,7 +76,9 @@ def seller_detail(spark: SparkSession, folder: str, seller_id: str | None = None
     shown = ["seller_id", "month", "orders", "revenue", "late_orders", "avg_review_score"]
     months = materialize(_months(spark, folder).select(*shown, "delivered_orders"), "sellers")
     totals = months.groupBy("seller_id").agg(
-        *named(total_revenue=measures.seller_revenue(), late_rate=measures.seller_late_rate(), late=F.sum("late_orders"))
+        measures.seller_revenue().alias("total_revenue"),
+        measures.seller_late_rate().alias("late_rate"),
+        F.sum("late_orders").alias("late"),
     )
     candidates = totals if seller_id is None else totals.where(F.col("seller_id") == seller_id)
     chosen = candidates.orderBy(F.desc("late"), "seller_id").first() or dict.fromkeys(totals.columns)
@@ -90,13 +92,13 @@ def seller_detail(spark: SparkSession, folder: str, seller_id: str | None = None
 def seller_month_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's figures for every month in which anybody sold, with zeros where they did not."""
     dated = _months(spark, folder).dropna(subset=["month"]).withColumn("revenue", or_zero("revenue"))
-    sold = materialize(
-        dated.select("seller_id", month_label("month").alias("year_month"), "revenue", "orders", "late_orders"), "sellers"
-    )
+    figures = dated.select("seller_id", month_label("month").alias("year_month"), "revenue", "orders", "late_orders")
+    sold = materialize(figures, "sellers")
     months = F.collect_set("year_month")
     sellers = sold.groupBy("seller_id").agg(months.alias("own")).withColumn("any", sold.agg(months).scalar())
     zeros = named(revenue=F.lit(0).cast(TOTAL), orders=0, late_orders=0)
-    return stack([sold, sellers.select("seller_id", F.explode(F.array_except("any", "own")).alias("year_month"), *zeros)])
+    idle = sellers.select("seller_id", F.explode(F.array_except("any", "own")).alias("year_month"), *zeros)
+    return stack([sold, idle])
 
 
 def seller_state_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +111,8 @@ def seller_state_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def late_rate_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
     """Late deliveries by seller state. An order counts once for each of its sellers."""
     figures = named(
-        delivered_orders=F.sum("delivered_orders"), late_orders=F.sum("late_orders"), late_rate=measures.seller_late_rate()
+        delivered_orders=F.sum("delivered_orders"),
+        late_orders=F.sum("late_orders"),
+        late_rate=measures.seller_late_rate(),
     )
     return _months(spark, folder).groupBy("seller_state").agg(*figures)

@@ -31,7 +31,7 @@ from martwright.reports.relationships import (
     Subject,
     field_name,
 )
-from martwright.reports.trends import revenue_series, with_growth
+from martwright.reports.trends import ACCUMULATED, revenue_series, with_growth
 from martwright.session import materialize
 from martwright.sources.tables import PERSON
 
@@ -63,7 +63,9 @@ AGGREGATES: dict[str, tuple[Subject, Callable[[], Column]]] = {
     "retention": (COHORTS, measures.retention),
 }
 
-MONTHLY_FIELDS = {f"dim_date.{name}" for name in ("year", "quarter", "month", "month_name", "year_month", "month_start")}
+MONTHLY_FIELDS = {
+    f"dim_date.{name}" for name in ("year", "quarter", "month", "month_name", "year_month", "month_start")
+}
 SELLER_FIELDS = {f"mart_seller_monthly.{name}" for name in ("seller_id", "seller_state", "seller_city")}
 
 
@@ -89,7 +91,8 @@ def _repeat_rate(selection: Selection) -> DataFrame:
     person = [*ever.groups(ORDERS), PERSON]
     repeaters = ever.rows(ORDERS).groupBy(person).agg((F.count("*") > 1).alias("repeats"))
     people = selection.rows(ORDERS).select(*groups, PERSON).dropna(subset=[PERSON]).distinct()
-    return lookup(people, repeaters, person).groupBy(groups).agg(ratio(F.count_if("repeats"), F.count("*")).alias("repeat_rate"))
+    rate = ratio(F.count_if("repeats"), F.count("*"))
+    return lookup(people, repeaters, person).groupBy(groups).agg(rate.alias("repeat_rate"))
 
 
 def _trend(selection: Selection) -> DataFrame:
@@ -100,7 +103,7 @@ def _trend(selection: Selection) -> DataFrame:
     figures = named(
         period=F.min("period"),
         **{name: total_or_null(name) for name in ("revenue", "revenue_pm", "revenue_py")},
-        **{name: F.max_by(name, "period") for name in ("revenue_ytd", "running_total", "moving_avg_3m")},
+        **{name: F.max_by(name, "period") for name in ACCUMULATED},
     )
     spans = series.join(days, "period").groupBy(selection.groups(ORDERS)).agg(*figures)
     return with_growth(spans.withColumn("last_order_at", _last_order(selection).scalar()))
@@ -113,7 +116,8 @@ def _seller_rank(selection: Selection) -> DataFrame:
     totals = rivals.rows(SELLER_MONTHS).groupBy(*within, "seller_id").agg(measures.seller_revenue().alias("revenue"))
     ranked = with_rank(materialize(totals, "sellers"), "revenue", {"seller_rank": within})
     sole_seller = F.when(F.min("seller_id") == F.max("seller_id"), F.min("seller_id")).alias("seller_id")
-    return lookup(selection.rows(SELLER_MONTHS).groupBy(groups).agg(sole_seller), ranked, [*within, "seller_id"], "left")
+    chosen = selection.rows(SELLER_MONTHS).groupBy(groups).agg(sole_seller)
+    return lookup(chosen, ranked, [*within, "seller_id"], "left")
 
 
 # Measures that look beyond their own group, with the query that has them as a column.
@@ -122,9 +126,10 @@ COMPARISONS: dict[str, Callable[[Selection], DataFrame]] = {
     "revenue_share": _revenue_share,
     "repeat_rate": _repeat_rate,
     "seller_rank": _seller_rank,
-    **dict.fromkeys(("revenue_pm", "mom", "revenue_py", "yoy", "revenue_ytd", "running_total", "moving_avg_3m"), _trend),
+    **dict.fromkeys(("revenue_pm", "mom", "revenue_py", "yoy", *ACCUMULATED), _trend),
 }
 MEASURES = (*AGGREGATES, *COMPARISONS)
+OVERVIEW = ("revenue", "revenue_share", "yoy", "customers", "item_revenue", "avg_score", "voucher_share")
 
 
 def _parts(selection: Selection, names: Sequence[str]) -> list[DataFrame]:
@@ -137,7 +142,10 @@ def _parts(selection: Selection, names: Sequence[str]) -> list[DataFrame]:
         else:
             comparisons[COMPARISONS[name]].append(name)
 
-    parts = [selection.rows(of).groupBy(selection.groups(of)).agg(*named(**wanted)) for of, wanted in aggregates.items()]
+    parts = [
+        selection.rows(subject).groupBy(selection.groups(subject)).agg(*named(**wanted))
+        for subject, wanted in aggregates.items()
+    ]
     for query, wanted in comparisons.items():
         part = query(selection)
         parts.append(part.select(*(name for name in map(field_name, selection.by) if name in part.columns), *wanted))
@@ -180,7 +188,7 @@ def evaluate(
 def semantic_model_query(
     spark: SparkSession,
     folder: str,
-    names: Sequence[str] = ("revenue", "revenue_share", "yoy", "customers", "item_revenue", "avg_score", "voucher_share"),
+    names: Sequence[str] = OVERVIEW,
     by: Sequence[str] = ("dim_date.year", "dim_customer.state"),
     filters: Mapping[str, Filter] | None = None,
     role: str | None = None,

@@ -20,6 +20,7 @@ ANALYSIS_START = date(2017, 1, 1)
 ANALYSIS_END = date(2018, 8, 31)
 
 TREND_COLUMNS = ("order_status", "purchased_at", "gross_revenue")
+ACCUMULATED = ("revenue_ytd", "running_total", "moving_avg_3m")
 
 
 def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool = False) -> DataFrame:
@@ -40,7 +41,8 @@ def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool =
         return F.when(F.dayofmonth(earlier) == F.dayofmonth(period), F.col("revenues")[earlier])
 
     step = F.make_interval(days=F.lit(1)) if daily else F.make_interval(months=F.lit(1))
-    series = groups.withColumn("period", F.explode(F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), step))).select(
+    calendar = F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), step)
+    series = groups.withColumn("period", F.explode(calendar)).select(
         *within,
         "period",
         "last_order_at",
@@ -76,7 +78,7 @@ def with_growth(series: DataFrame, analysis_start: date = ANALYSIS_START) -> Dat
             "mom": F.when(comparable(1), growth("revenue", "revenue_pm")),
             "revenue_py": last_year,
             "yoy": growth("revenue", last_year),
-            **{name: F.when(begun, F.col(name)) for name in ("revenue_ytd", "running_total", "moving_avg_3m")},
+            **{name: F.when(begun, F.col(name)) for name in ACCUMULATED},
         }
     )
 
@@ -95,7 +97,7 @@ def revenue_growth(spark: SparkSession, folder: str, analysis_start: date = ANAL
 def revenue_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each calendar month's revenue with its year-to-date total, running total and three-month average."""
     months = _monthly(spark, folder, [], ANALYSIS_START)
-    return months.select("month", "revenue", "revenue_ytd", "running_total", "moving_avg_3m")
+    return months.select("month", "revenue", *ACCUMULATED)
 
 
 def sales_trend_by_state(
@@ -103,4 +105,5 @@ def sales_trend_by_state(
 ) -> DataFrame:
     """The trend page for every customer state, over the months from `first` to `last` in which it bought."""
     months = _monthly(spark, folder, ["state"], first).where(F.col("month").between(first, last))
-    return months.dropna(subset=["state", "revenue"]).select("state", "month", "revenue", "revenue_py", "yoy", "revenue_ytd")
+    bought = months.dropna(subset=["state", "revenue"])
+    return bought.select("state", "month", "revenue", "revenue_py", "yoy", "revenue_ytd")

@@ -66,6 +66,10 @@ class Source(Protocol):
         """One row for each key of a table that changed in the window."""
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def feed_schema(name: str) -> str:
     """A feed has its table's columns and `committed_at`, when readers could first see the version."""
     return ddl({**TABLES[name].stamped_columns, "committed_at": TIME})
@@ -85,7 +89,7 @@ class Feeds:
     folder: str
 
     def now(self) -> datetime:
-        return datetime.now(timezone.utc).replace(tzinfo=None)
+        return utc_now()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/src_{name}.parquet"

@@ -26,7 +26,7 @@ from martwright.sources.tables import ddl
 LEASE = timedelta(hours=1)
 MAX_PARTS = 8
 SMALL_PART_ROWS_SETTING = "spark.martwright.smallPartRows"
-DEFAULT_SMALL_PART_ROWS = 1_000_000
+DEFAULT_SMALL_PART_ROWS = 100_000
 
 
 class ConcurrentRunError(RuntimeError):
@@ -91,6 +91,10 @@ class Commit:
             return self.written(name).limit(0)
         return self._current(name, parts).where(F.col("_version") > since).drop("_version")
 
+    def unchanged(self, name: str, since: int) -> DataFrame:
+        """The current rows that are not among the `changes`."""
+        return self._current(name, self._table(name)["parts"]).where(F.col("_version") <= since).drop("_version")
+
     def written(self, name: str) -> DataFrame:
         """A plain scan of a table, in which replaced rows may still be present."""
         return self._scan(name, self._table(name)["parts"]).drop("_version")
@@ -136,7 +140,9 @@ class Run(Commit):
             self.tables[name] = {**table, "parts": self._compacted(name, [*kept, part])}
         return count
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None) -> Upserted:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None
+    ) -> Upserted:
         """Merge those of `rows` (one per key) whose `version` is newer than the stored one.
 
         `floor` is a lower bound on the offered versions. Stored rows below it cannot block anything,

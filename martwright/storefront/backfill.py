@@ -45,7 +45,8 @@ def backfill(run: Run, orders: DataFrame, step: timedelta = TICK, max_ticks: int
     """
     clock = run.state.get(BACKFILLED) or _new_clock(orders, step)
     origin = clock["origin"] and datetime.fromisoformat(clock["origin"])
-    changes = tick_changes(orders, origin, timedelta(seconds=clock["seconds"])).where(F.col("last_tick") > clock["tick"])
+    all_changes = tick_changes(orders, origin, timedelta(seconds=clock["seconds"]))
+    changes = all_changes.where(F.col("last_tick") > clock["tick"])
 
     folder = scratch_folder(run.spark, "ticks")
     changes.withColumn("tick", F.col("last_tick")).hint("rebalance", "tick").write.partitionBy("tick").parquet(folder)

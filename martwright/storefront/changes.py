@@ -17,7 +17,14 @@ from martwright.sources.tables import PERSON, TABLES
 from martwright.storefront.addresses import address_versions
 from martwright.storefront.conform import addressed_orders, typed_reviews
 from martwright.storefront.export import Export
-from martwright.storefront.lifecycle import AS_OF, REACH_TIMES, order_state, review_state, with_reach_times, with_visibility
+from martwright.storefront.lifecycle import (
+    AS_OF,
+    REACH_TIMES,
+    order_state,
+    review_state,
+    with_reach_times,
+    with_visibility,
+)
 from martwright.storefront.records import loaded
 
 DERIVED_FEEDS = ("orders", "order_items", "order_payments", "order_reviews", "customers", "products", "sellers")
@@ -61,13 +68,14 @@ class Timeline:
                 return self._lines(name).withColumnRenamed("purchased_at", "updated_at")
             case "order_reviews":
                 visible = with_visibility(typed_reviews(self._export), self._orders()).dropna(subset=["visible_at"])
-                return _at_each(visible, "visible_at", "answer_shows_at").select(*TABLES[name].key, *review_state(at), at)
+                stages = _at_each(visible, "visible_at", "answer_shows_at")
+                return stages.select("review_id", "order_id", *review_state(at), at)
             case "customers":
                 moves = address_versions(self._orders().dropna(subset=[PERSON]))
                 return moves.withColumns(dict.fromkeys(("address_updated_at", "updated_at"), F.col("valid_from")))
             case "products" | "sellers":
                 (key,) = TABLES[name].key
-                sold = first_sales(self._items(), {name: key}).select(named(**{key: F.col("entity_id")}, updated_at=F.col("appears_at")))
+                sold = first_sales(self._items(), {name: key}).drop("entity").toDF(key, "updated_at")
                 return loaded(self._export.records(), name).join(sold, key)
         raise LookupError(f"the export holds no {name}")
 

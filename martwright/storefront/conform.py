@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.functions.text import read_as, zero_padded
 from martwright.functions.times import day_of, not_before

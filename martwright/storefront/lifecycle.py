@@ -51,7 +51,8 @@ def review_state(at: Column) -> list[Column]:
     def once_answered(name: str) -> Column:
         return F.when(F.col("answer_shows_at") <= at, F.col(name)).alias(name)
 
-    return [*map(once_answered, ("score", "comment_title", "comment_message")), F.col("sent_at"), once_answered("answered_at")]
+    answer = map(once_answered, ("score", "comment_title", "comment_message"))
+    return [*answer, F.col("sent_at"), once_answered("answered_at")]
 
 
 def order_lifecycle_reach(spark: SparkSession, folder: str) -> DataFrame:

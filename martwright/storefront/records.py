@@ -109,7 +109,8 @@ def ingest_report(commit: Commit) -> DataFrame:
         **counts,
         amount=F.when(F.col("dataset").isin(*AMOUNTS), total("amount")),
     )
-    return stack([*map(tallied, HEADERS), set_aside, labels(commit.spark, "dataset", HEADERS)]).groupBy("dataset").agg(*figures)
+    outcomes = stack([*map(tallied, HEADERS), set_aside, labels(commit.spark, "dataset", HEADERS)])
+    return outcomes.groupBy("dataset").agg(*figures)
 
 
 def csv_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ WITH marked AS (
     ) AS moved
     FROM csv_conform_orders WHERE purchased_at IS NOT NULL AND customer_unique_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id) AS version_no
+    SELECT *,
+        count(*) FILTER (moved) OVER (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id) AS version_no
     FROM marked
 )
 SELECT customer_unique_id, version_no, zip_code_prefix, city, state, min(purchased_at) AS valid_from,

@@ -18,7 +18,9 @@ def read_feed(spark: SparkSession, landing: str, name: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
 
 
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str, every: timedelta | None) -> StreamingQuery:
+def each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], None], progress: str, every: timedelta | None
+) -> StreamingQuery:
     """Start calling `apply` on each batch: at the interval `every`, or until the waiting files are done.
 
     Progress is kept in the folder `progress`. After a stop the last batch may come again, so `apply`
@@ -33,11 +35,16 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], progress:
             batch.unpersist()
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", progress).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", progress)
+    return writer.trigger(**trigger).start()
 
 
 def maintain(
-    stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Run, DataFrame], None], every: timedelta | None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    apply: Callable[[Run, DataFrame], None],
+    every: timedelta | None,
 ) -> StreamingQuery:
     """Start keeping a warehouse table current. All that a batch writes is one commit, seen whole or not at all."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import month_of
+from martwright.operators.frames import named
 from martwright.operators.versions import newest, without_copies
 from martwright.sources.feeds import LOOKBACK
 from martwright.sources.files import Folder
@@ -62,7 +63,6 @@ def log_versions(
         fresh.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(f"{output}/versions")
 
     is_late = F.col("committed_at") - F.col("updated_at") > F.lit(lookback)
-    versions = stream.select(
-        *VERSION_KEY, "order_status", "committed_at", is_late.alias("beyond_lookback"), month_of("updated_at").alias("month")
-    )
+    derived = named(beyond_lookback=is_late, month=month_of("updated_at"))
+    versions = stream.select(*VERSION_KEY, "order_status", "committed_at", *derived)
     return each_batch(versions, append, f"{output}/progress", every)

@@ -50,14 +50,18 @@ def apply_changes(run: Run, batch: DataFrame) -> None:
     earlier = [run.read(LIVE_REVENUE), _contributions(run, touched, -1)] if LIVE_REVENUE in run else []
     for_each(run.spark, REMEMBERED, remember)
     months = stack([*earlier, _contributions(run, touched, 1)]).groupBy("month")
-    run.replace(LIVE_REVENUE, months.agg(*named(orders=F.sum("orders"), revenue=total("revenue"))).where("orders > 0"), ["month"])
+    summary = months.agg(*named(orders=F.sum("orders"), revenue=total("revenue")))
+    run.replace(LIVE_REVENUE, summary.where("orders > 0"), ["month"])
 
 
-def keep_revenue(orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def keep_revenue(
+    orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the table `live_revenue`. An item counts once its order has arrived, however late that is."""
     counts_in = F.when(is_valid() & in_calendar("purchased_at"), month_of("purchased_at"))
+    item_key = TABLES["order_items"].key
     changes = [
         orders.select("order_id", "updated_at", *named(table_name="orders", month=counts_in)),
-        items.select("order_id", "order_item_id", "updated_at", *named(table_name="order_items", revenue=item_revenue())),
+        items.select(*item_key, "updated_at", *named(table_name="order_items", revenue=item_revenue())),
     ]
     return maintain(stack(changes), warehouse, LIVE_REVENUE, apply_changes, every)
