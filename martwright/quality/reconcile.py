@@ -20,7 +20,6 @@ from martwright.operators.frames import labels, named, stack
 from martwright.operators.ranking import top
 from martwright.operators.totals import table_totals
 from martwright.plans.build import AMOUNTS
-from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import require_load
 from martwright.session import for_each, materialize, together
 from martwright.sources.feeds import Source
