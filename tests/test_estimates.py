@@ -77,7 +77,7 @@ def test_scores_cover_every_later_order_and_do_not_depend_on_its_outcome(spark,
 
 def test_an_order_gets_a_score_without_history_items_or_address(spark, tmp_path):
     world = tidy_world()
-    times = {"purchased_at": "2018-07-01", "delivered_customer_at": "2018-07-09"}
-    world.version("orders", "2018-07-09", "bare", order_status="delivered", estimated_delivery_date="2018-07-05", **times)
+    arrival = {"delivered_customer_at": "2018-07-09", "estimated_delivery_date": "2018-07-05"}
+    world.version("orders", "2018-07-09", "bare", order_status="delivered", purchased_at="2018-07-01", **arrival)
     (scored,) = late_delivery_model(spark, world.write(tmp_path)).collect()
     assert scored.is_late and 0 <= scored.late_probability <= 1

@@ -21,7 +21,10 @@ COLUMNS = {"note": "string", "flag": "boolean", "day": "date", "time": TIME, "pr
 
 
 def test_files_spell_values_as_report_tools_expect(spark, tmp_path):
-    values = [("", True, "2018-01-02", "2018-01-02T03:04:05", "1.5"), (None, False, None, "2018-01-02T03:04:05.25", None)]
+    values = [
+        ("", True, "2018-01-02", "2018-01-02T03:04:05", "1.5"),
+        (None, False, None, "2018-01-02T03:04:05.25", None),
+    ]
     write_csv(literal_rows(spark, COLUMNS, values), str(tmp_path / "out"))
     (file,) = tmp_path.glob("out/*.csv")
     assert file.read_text().splitlines() == [

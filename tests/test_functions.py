@@ -31,7 +31,8 @@ def check(spark):
 
 
 def test_title_case_starts_a_word_after_anything_but_a_letter_or_digit(check):
-    check(title_case("x"), {"RIVA D'ÁGUA-sol 2a": "Riva D'Água-Sol 2a", " são  joão ": " São  João ", "": "", None: None})
+    cities = {"RIVA D'ÁGUA-sol 2a": "Riva D'Água-Sol 2a", " são  joão ": " São  João ", "": "", None: None}
+    check(title_case("x"), cities)
 
 
 def test_only_spaces_count_as_blank(check):

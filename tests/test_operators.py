@@ -34,10 +34,8 @@ def either_plan(request, configure):
 
 def skewed_events() -> list[tuple]:
     """Key, time and value. Key 0 and the null key hold a third of the rows each."""
-    dice = Random(3)
-    return [
-        (dice.choice([0, None, dice.randint(1, 30)]), time, dice.choice([None, None, 1, 1, 2, 7])) for time in range(300)
-    ]
+    dice, values = Random(3), [None, None, 1, 1, 2, 7]
+    return [(dice.choice([0, None, dice.randint(1, 30)]), time, dice.choice(values)) for time in range(300)]
 
 
 def by_key(events: list[tuple]) -> list[list[tuple]]:
@@ -58,7 +56,8 @@ def test_scans_equal_a_loop_over_each_key(numbers):
             before = [value for value in values[:index] if value is not None]
             so_far = [value for value in values[: index + 1] if value is not None]
             running = sum(so_far), min(so_far, default=None), max(before, default=None), [None, *so_far][-1]
-            expected.append((*event, index + 1, len(group), *running, [None, *values][index], [*values, None][index + 1]))
+            neighbours = [None, *values][index], [*values, None][index + 1]
+            expected.append((*event, index + 1, len(group), *running, *neighbours))
 
     scans = {
         "position": ordered.position(),

@@ -24,7 +24,8 @@ def folder(tmp_path_factory) -> str:
     plain = ["2018-03-05 09:00:00", "2018-03-05 09:30:00", "2018-03-07 16:00:00", "2018-03-19 11:00:00"]
     world.add("export_orders", "plain", "c1", "delivered", *plain)
     world.add("export_orders", "dropped", "c2", "canceled", "2018-03-06 14:00:00", "2018-03-06 15:00:00")
-    world.add("export_orders", "hasty", "c3", "shipped", "2018-05-10 08:00:00", "2018-05-10 12:00:00", "2018-05-10 10:00:00")
+    hasty = ["2018-05-10 08:00:00", "2018-05-10 12:00:00", "2018-05-10 10:00:00"]
+    world.add("export_orders", "hasty", "c3", "shipped", *hasty)
     for customer, zip_code in (("c1", "4100"), ("c2", "77000"), ("c3", "04100")):
         world.add("export_customers", customer, "ana", zip_code, "vila", "SP")
     # Made-up records; the last two are a repeat and a record that is cut short.
@@ -87,12 +88,15 @@ def test_a_backfill_resumes_at_its_clock_and_ends_at_the_export(spark, warehouse
     with warehouse.run() as run:
         backfill(run, orders, timedelta(days=2), max_ticks=2)
     assert warehouse.latest().state[BACKFILLED]["tick"] == 2
-    assert rows(warehouse.read(BACKFILLED), "order_id", "order_status") == [("dropped", "canceled"), ("plain", "shipped")]
+    halfway = dict(rows(warehouse.read(BACKFILLED), "order_id", "order_status"))
+    assert halfway == {"dropped": "canceled", "plain": "shipped"}
 
     with warehouse.run() as run:
         backfill(run, orders)
     final = warehouse.read(BACKFILLED)
-    assert rows(final, "order_id", "order_status", *STAGE_TIMES) == rows(orders, "order_id", "final_status", *STAGE_TIMES)
+    assert rows(final, "order_id", "order_status", *STAGE_TIMES) == rows(
+        orders, "order_id", "final_status", *STAGE_TIMES
+    )
     assert rows(final, "first_tick", "last_tick", "writes") == [(1, 1, 1), (1, 8, 3), (34, 34, 1)]
 
 

@@ -93,13 +93,20 @@ def tidy_world() -> World:
 
 # Moments at which jobs cut, times that a daylight saving change skips, and the ends of the calendar.
 EDGES = [at(day) for day in ("2017-09-01", "2018-01-01", "2018-06-01", "2018-08-01", "2018-09-01", "2019-01-01")]
-ODD_TIMES = [at(day) for day in ("2017-10-15T00:30", "2018-11-04", "2016-01-01", "2020-01-01", "1890-05-05", "2150-03-01")]
+ODD_TIMES = list(map(at, ["2017-10-15T00:30", "2018-11-04", "2016-01-01", "2020-01-01", "1890-05-05", "2150-03-01"]))
 NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0.000001, -0.000001, 0.25, -2, -60, -602, -603, 600)]
 TEXTS = ["", " ", "\t", " são  joão ", "RIVA D'ÁGUA-sol 2a", 'a,"b"', "x\r\ny\n", "\r", "back\\", "#1", "NULL", "😀é😀a"]
 STATES = ["SP", "SP", "SP", "sp", "RJ", "mg", " SP", "", "all"]
 PRICES = ["0.00", "0.01", "-3.50", "10.00", "10.00", "19.99", "9999999999.99"]
 MISSPELT = {
-    TIME: ["2018-02-30 10:00:00", "2018-01-01", "2018-01-01 24:00:00", "2018-01-01 10:00:60", "2018-01-01T10:00:00", " "],
+    TIME: [
+        "2018-02-30 10:00:00",
+        "2018-01-01",
+        "2018-01-01 24:00:00",
+        "2018-01-01 10:00:60",
+        "2018-01-01T10:00:00",
+        " ",
+    ],
     "int": ["+1", "1.0", "1234567890", " 1", "01", "-0", "١"],
     MONEY: ["1.234", ".5", "5.", "1e3", "12,5", "12345678901", "-0.5"],
     TEXT: TEXTS,
@@ -151,7 +158,8 @@ def _add_feeds(world: World, dice: _Dice) -> None:
 
     def review() -> tuple:
         sent = dice.time()
-        return dice.pick([0, 1, 2, 3, 4, 5, 5, 6, None]), dice.pick(TEXTS), dice.pick(TEXTS), dice.maybe(sent), dice.after(sent)
+        score = dice.pick([0, 1, 2, 3, 4, 5, 5, 6, None])
+        return score, dice.pick(TEXTS), dice.pick(TEXTS), dice.maybe(sent), dice.after(sent)
 
     def payment() -> tuple:
         return dice.pick([*PAYMENT_TYPES, "Voucher", ""]), dice.pick([-1, 0, 1, 24, 25]), dice.pick(PRICES)
@@ -160,7 +168,8 @@ def _add_feeds(world: World, dice: _Dice) -> None:
         return dice.maybe(dice.some("k", 14)), *(dice.pick([0, -2, 30, 70_000, 2**31 - 1]) for _ in range(7))
 
     for n in range(12):
-        versions("category_translation", (f"k{n}",), lambda n=n: (dice.pick([f"kind {n}", f"kind {n}", "k13", "Zeta"]),))
+        english = [f"kind {n}", f"kind {n}", "k13", "Zeta"]
+        versions("category_translation", (f"k{n}",), lambda names=english: (dice.pick(names),))
     for n in range(80):
         versions("customers", (f"u{n}",), lambda: (*address(), dice.maybe(dice.time())), count=60 if n == 0 else None)
     for n in range(20):
@@ -204,7 +213,8 @@ def _add_export(world: World, dice: _Dice) -> None:
         records += [(dataset, header), (dataset, ""), (dataset, header)]
         for _ in range(120):
             record = ",".join(field(name, kind) for name, kind in column_types(dataset).items())
-            records.append((dataset, dice.choice([record] * 15 + [record[:-9], record + ",", record + '"', record + "\n"])))
+            damaged = [record[:-9], record + ",", record + '"', record + "\n"]
+            records.append((dataset, dice.choice([record] * 15 + damaged)))
     for record_id, record in enumerate(records):
         world.add("export_records", record_id, *record)
 
