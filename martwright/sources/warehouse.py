@@ -67,14 +67,20 @@ class Commit:
         reader = self.spark.read.schema(f"{self._table(name)['schema']}, _version int")
         return reader.parquet(*(f"{self.warehouse.root}/{part['folder']}" for part in parts))
 
+    def _first_dominates(self, parts: Sequence[dict]) -> bool:
+        """Whether the first part is so much larger than the others that it pays not to move it."""
+        small = int(self.spark.conf.get(SMALL_PART_ROWS_SETTING, str(DEFAULT_SMALL_PART_ROWS)))
+        return parts[0]["rows"] > max(small, 4 * sum(part["rows"] for part in parts[1:]))
+
     def _current(self, name: str, parts: Sequence[dict]) -> DataFrame:
-        first = self._scan(name, parts[:1])
+        key = self._table(name)["key"]
         if len(parts) == 1:
-            return first
-        # While the later parts are small, Spark broadcasts their keys and the big first part is not shuffled.
-        key, later = self._table(name)["key"], self._scan(name, parts[1:])
-        surviving = first.join(later.select(*key), key, "left_anti")
-        return (newest(later, key, "_version") if len(parts) > 2 else later).unionByName(surviving)
+            return self._scan(name, parts)
+        if not self._first_dominates(parts):
+            return newest(self._scan(name, parts), key, "_version")
+        # While the later parts are small, Spark broadcasts their keys and the first is not shuffled.
+        surviving = self._scan(name, parts[:1]).join(self._scan(name, parts[1:]).select(*key), key, "left_anti")
+        return self._current(name, parts[1:]).unionByName(surviving)
 
     def version(self, name: str) -> int:
         """The number of writes that changed a table; 0 if it does not exist."""
@@ -108,37 +114,34 @@ class Run(Commit):
         super().__init__(base.warehouse, base.number, self._committed)
         self._name, self._lease_length = name, lease
 
-    def _write_part(self, name: str, rows: DataFrame, version: int) -> tuple[dict, int]:
-        """Write rows that carry their `_version`; return the part, and how many of its rows are of `version`."""
+    def _write_part(self, name: str, rows: DataFrame, version: int) -> dict:
         folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
-        counts = F.expr("count(*) AS rows"), F.expr(f"count_if(_version = {version}) AS new")
-        rows.observe(seen, *counts).write.parquet(f"{self.warehouse.root}/{folder}")
-        return {"folder": folder, "rows": seen.get["rows"], "version": version}, seen.get["new"]
+        rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(f"{self.warehouse.root}/{folder}")
+        return {"folder": folder, "rows": seen.get["rows"], "version": version}
+
+    def _write_next_part(self, name: str, rows: DataFrame) -> dict:
+        version = self.version(name) + 1
+        return self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version)
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Make `rows` the whole content of a table, and return their number."""
-        version = self.version(name) + 1
-        part, count = self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version)
+        part = self._write_next_part(name, rows)
         self.tables[name] = {"schema": ddl(dict(rows.dtypes)), "key": list(key), "parts": [part]}
-        return count
+        return part["rows"]
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert or update `rows` by their unique, non-null `key`, and return their number.
 
-        Stored parts stay as they are, except that a small last part is folded into the new one, so
-        that frequent merges do not leave a trail of tiny files.
+        Only these rows are written; the files that hold the others stay as they are.
         """
         if name not in self:
             return self.replace(name, rows, key)
         self.require_schema(name, rows)
-        table, version = self.tables[name], self.version(name) + 1
-        kept, new = table["parts"], rows.selectExpr("*", f"{version} AS _version")
-        if kept[-1]["rows"] < int(self.spark.conf.get(SMALL_PART_ROWS_SETTING, str(DEFAULT_SMALL_PART_ROWS))):
-            kept, new = kept[:-1], newest(new.union(self._scan(name, kept[-1:])), key, "_version")
-        part, count = self._write_part(name, new, version)
-        if count:
-            self.tables[name] = {**table, "parts": self._compacted(name, [*kept, part])}
-        return count
+        part = self._write_next_part(name, rows)
+        if part["rows"]:
+            table = self.tables[name]
+            self.tables[name] = {**table, "parts": self._compacted(name, [*table["parts"], part])}
+        return part["rows"]
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None
@@ -163,12 +166,11 @@ class Run(Commit):
             raise SchemaChangeError(f"{name} is stored with ({stored}), not ({offered}); rebuild it in full")
 
     def _compacted(self, name: str, parts: list[dict]) -> list[dict]:
-        """Fold piled-up parts into one. The first is rewritten only once the rest reach half its size."""
+        """Fold piled-up parts into one, leaving the first alone while it is by far the largest."""
         if len(parts) <= MAX_PARTS:
             return parts
-        kept = 1 if 2 * sum(part["rows"] for part in parts[1:]) < parts[0]["rows"] else 0
-        folded, _ = self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])
-        return [*parts[:kept], folded]
+        kept = 1 if self._first_dominates(parts) else 0
+        return [*parts[:kept], self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])]
 
     def alias(self, name: str, as_name: str) -> None:
         """Offer the present content of a table under a second name, without copying it."""

@@ -30,11 +30,11 @@ def test_readers_see_tables_and_state_only_once_committed(warehouse, pairs):
     assert len(warehouse.unused_folders()) == 1
 
 
-@pytest.mark.parametrize("small_part_rows", [0, 6, 1000])
+@pytest.mark.parametrize("small_part_rows", [0, 1000])
 def test_merges_equal_updating_a_dictionary(warehouse, pairs, configure, small_part_rows):
     configure(SMALL_PART_ROWS_SETTING, small_part_rows)
     dice = Random(5)
-    batches = [dict.fromkeys(dice.sample(range(80), size), number) for number, size in enumerate([60] + [3] * 10)]
+    batches = [dict.fromkeys(dice.sample(range(200), size), number) for number, size in enumerate([150] + [3] * 10)]
     with warehouse.run() as run:
         assert [run.merge("t", pairs(batch), ["key"]) for batch in batches] == list(map(len, batches))
         run.commit()
@@ -48,8 +48,7 @@ def test_merges_equal_updating_a_dictionary(warehouse, pairs, configure, small_p
     assert len(stored.tables["t"]["parts"]) <= MAX_PARTS
 
 
-def test_a_merge_leaves_the_files_of_a_large_table_alone(warehouse, pairs, configure):
-    configure(SMALL_PART_ROWS_SETTING, 2)
+def test_a_merge_writes_only_its_own_rows(warehouse, pairs):
     with warehouse.run() as run:
         run.merge("t", pairs({1: 1, 2: 2, 3: 3}), ["key"])
         before = set(run.read("t").inputFiles())
