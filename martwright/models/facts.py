@@ -82,9 +82,9 @@ def measured_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
     return with_payment_total(with_item_totals(with_delivery(orders.drop("customer_id")), items), payments)
 
 
-def _sequence_scans() -> dict[str, Scan]:
+def _sequence_scans(weight: str | None = None) -> dict[str, Scan]:
     return {
-        "customer_order_number": running_total(F.isnotnull("order_id").cast("int")),
+        "customer_order_number": running_total(weight or F.isnotnull("order_id").cast("int")),
         # Undated orders come last, so the least month so far is always the person's first.
         "cohort_month": least_so_far(month_of("purchased_at")),
     }
@@ -99,12 +99,16 @@ def with_sequence(orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return _with_first_flag(scan(orders, PERSON, [*nulls_last("purchased_at"), "order_id"], _sequence_scans(), hot))
 
 
-def with_customer(orders: DataFrame, dim_customer: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add the order's place in the sequence and the key of the address at purchase, in a single sort."""
-    versions = dim_customer.select(PERSON, "valid_from", "valid_to", "customer_sk")
-    return _with_first_flag(
-        as_of_join(orders, versions, PERSON, "purchased_at", hot=hot, then_by=["order_id"], scans=_sequence_scans())
-    )
+def with_customer(
+    orders: DataFrame, dim_customer: DataFrame, hot: HotKeys | None = None, weight: str | None = None
+) -> DataFrame:
+    """Add the order's place in the sequence and the key of the address at purchase, in a single sort.
+
+    With a column `weight`, a row may stand for that many orders.
+    """
+    versions, scans = dim_customer.select(PERSON, "valid_from", "valid_to", "customer_sk"), _sequence_scans(weight)
+    placed = as_of_join(orders, versions, PERSON, "purchased_at", hot=hot, then_by=["order_id"], scans=scans)
+    return _with_first_flag(placed)
 
 
 def orders(measured: DataFrame, dim_customer: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +73,13 @@ class Inputs(ABC):
 class FeedInputs(Inputs):
     """All versions in the change feeds, taken as a single load.
 
-    The `reused` tables are reduced to their newest versions once, for several models to read.
+    For `many_models`, the tables that several facts read are reduced to their newest versions only once.
     """
 
-    def __init__(self, feeds: Feeds, reused: Iterable[str] = ()):
+    def __init__(self, feeds: Feeds, many_models: bool = False):
         super().__init__(feeds.spark)
-        self._feeds, self._reused = feeds, set(reused)
+        self._feeds = feeds
+        self._reused = ("orders", "order_items", "order_payments") if many_models else ()
 
     def addresses(self) -> DataFrame:
         return addresses_from_versions(self._feeds.versions("customers"), self.hot_people("customers"))

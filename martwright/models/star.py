@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martwright.models import dimensions, facts, staging, summaries
 from martwright.models.inputs import FeedInputs, Inputs
 from martwright.operators.skew import lookup
-from martwright.session import Once
+from martwright.operators.totals import table_totals
+from martwright.session import Once, materialize
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import PERSON
 from martwright.sources.warehouse import Warehouse
@@ -29,6 +30,13 @@ MART_KEYS = {
     "mart_customer_cohorts": ("cohort_month", "months_since_first"),
 }
 MARTS = tuple(MART_KEYS)
+# The money column that a mart is totalled by, where it has one.
+AMOUNTS = {
+    "fct_orders": "gross_revenue",
+    "fct_order_items": "item_revenue",
+    "fct_payments": "payment_value",
+    "mart_seller_monthly": "revenue",
+}
 ITEM_VIEW = ("order_id", "order_item_id", "product_sk", "seller_sk", "item_revenue")
 
 
@@ -141,3 +149,17 @@ def open_star(spark: SparkSession, folder: str) -> Star:
         return DerivedStar(FeedInputs(Feeds(spark, folder)))
     commit = warehouse.latest()
     return StoredStar(lambda mart: commit.read(published(mart)))
+
+
+def stored_star(spark: SparkSession, folder: str) -> Star:
+    """Like `open_star`, for jobs that read marts many times: one derived from feeds is written on first use."""
+    if Warehouse(spark, folder).exists():
+        return open_star(spark, folder)
+    inputs = FeedInputs(Feeds(spark, folder), many_models=True)
+    star = StoredStar(lambda mart: materialize(derive(mart, inputs, star), mart))
+    return star
+
+
+def mart_totals(star: Star) -> DataFrame:
+    """The number of rows of each mart, and the total of its money column."""
+    return table_totals({mart: star[mart] for mart in MARTS}, AMOUNTS).withColumnRenamed("label", "mart")

@@ -34,7 +34,9 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
-    return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(sorted(hot - {None})))
+    """Whether the row's key is one of `hot`; never null."""
+    listed = F.col(key).isin(sorted(hot - {None}))
+    return F.isnull(key) | listed if None in hot else F.isnotnull(key) & listed
 
 
 def salted(many: DataFrame, few: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

@@ -7,21 +7,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.inputs import FeedInputs, RawInputs
-from martwright.models.star import MART_KEYS, MARTS, Star, StoredStar, derive, open_star, published
-from martwright.operators.totals import table_totals
+from martwright.models.star import MART_KEYS, MARTS, Star, StoredStar, derive, mart_totals, open_star, published
 from martwright.plans.increments import FACT_SOURCES, Increment
 from martwright.session import for_each
 from martwright.sources.feeds import Feeds
 from martwright.sources.warehouse import Run, Warehouse
 
-# The money column that a mart is totalled by, where it has one.
-AMOUNTS = {
-    "fct_orders": "gross_revenue",
-    "fct_order_items": "item_revenue",
-    "fct_payments": "payment_value",
-    "mart_seller_monthly": "revenue",
-}
-
 
 def _write_marts(run: Run, marts: Iterable[str], write: Callable[[str, Star], None]) -> Star:
     """Write the marts side by side and commit them together.
@@ -51,7 +42,7 @@ def replace_mart(run: Run, mart: str, rows: DataFrame) -> None:
 
 def build_marts(run: Run, feeds: Feeds, marts: Iterable[str] = MARTS) -> Star:
     """Build marts straight from the change feeds, replacing their earlier contents."""
-    inputs = FeedInputs(feeds, reused=("orders", "order_items", "order_payments"))
+    inputs = FeedInputs(feeds, many_models=True)
     return _write_marts(run, marts, lambda mart, star: replace_mart(run, mart, derive(mart, inputs, star)))
 
 
@@ -83,21 +74,6 @@ def publish(run: Run) -> None:
     run.commit()
 
 
-def mart_totals(star: Star) -> DataFrame:
-    """The number of rows of each mart, and the total of its money column."""
-    return table_totals({mart: star[mart] for mart in MARTS}, AMOUNTS).withColumnRenamed("label", "mart")
-
-
-def stored_star(spark: SparkSession, folder: str, marts: Iterable[str] = MARTS) -> Star:
-    """Like `open_star`, but for jobs that read marts many times: from feeds, `marts` are written first."""
-    if Warehouse(spark, folder).exists():
-        return open_star(spark, folder)
-    scratch = Warehouse(spark)
-    with scratch.run() as run:
-        build_marts(run, Feeds(spark, folder), marts)
-    return StoredStar(scratch.latest().read)
-
-
 def build_star_schema(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Full refresh: build and publish all ten marts in the warehouse at `root`, and total what was written."""
     warehouse = Warehouse(spark, root)

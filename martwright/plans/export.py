@@ -7,8 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.star import MARTS, Star, StoredStar, open_star
-from martwright.plans.build import mart_totals, stored_star
+from martwright.models.star import MARTS, Star, StoredStar, mart_totals, open_star, stored_star
 from martwright.session import for_each, scratch_folder
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.feeds import utc_now

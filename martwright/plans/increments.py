@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.times import moment
 from martwright.models import facts, staging
 from martwright.models.inputs import RawInputs
 from martwright.models.star import Star
-from martwright.operators.frames import stack
+from martwright.operators.frames import named, stack
 from martwright.operators.skew import HotKeys, lookup
-from martwright.session import materialize
+from martwright.session import materialize, together
 from martwright.sources.tables import PERSON
 from martwright.sources.warehouse import Run
 
@@ -24,6 +26,10 @@ FACT_SOURCES = {
 }
 
 
+def _sequence_time() -> Column:
+    return F.coalesce("purchased_at", moment(datetime.max))
+
+
 class Increment:
     """What has reached the raw tables after the table versions `seen`, and what it does to the facts."""
 
@@ -60,30 +66,45 @@ class Increment:
             {name: self._changed(name), "orders": self._run.unchanged(orders, since=self._seen[orders])}.__getitem__,
         ]
 
+    def _disturbed_people(self, touched: DataFrame) -> DataFrame:
+        """The people whose orders may have to be placed again, and `_since` which purchase time."""
+        as_stored = self._run.read("fct_orders").join(touched, "order_id", "left_semi")
+        causes = [
+            self._changed("orders").select(PERSON, _sequence_time().alias("_since")),
+            as_stored.select(PERSON, _sequence_time().alias("_since")),
+            self._changed("customers").select(PERSON, moment(datetime.min).alias("_since")),
+        ]
+        return stack(causes).groupBy(PERSON).agg(F.min("_since").alias("_since"))
+
     def _orders(self) -> DataFrame:
-        """Touched orders are measured again, and all orders of the people concerned are placed again.
+        """Touched orders are measured again, and their people's orders are placed again from there on.
 
         A back-filled purchase, a change of person or a late address shifts a person's other orders.
         Those keep their stored totals, and are returned only if their place or address did change.
+        All earlier orders are summed up in one row, so a big customer's past is not sorted at every load.
         """
         lines = ("orders", "order_items", "order_payments")
-        touched = materialize(stack(self._changed(name).select("order_id") for name in lines).distinct(), "touched")
+        touched_ids = stack(self._changed(name).select("order_id") for name in lines).distinct()
+        touched, people, hot = together(
+            self._run.spark,
+            lambda: materialize(touched_ids, "touched"),
+            lambda: materialize(self._disturbed_people(touched_ids), "people"),
+            lambda: self._inputs.hot_people("orders", "customers"),
+        )
 
         def raw(name: str) -> DataFrame:
             return lookup(self._inputs.table(name), touched, "order_id", "left_semi")
 
         measured = facts.measured_orders(staging.orders(raw), staging.order_items(raw), staging.payments(raw))
-        self._run.require_schema("fct_orders", facts.orders(measured, self._star["dim_customer"], HotKeys()))
-
-        stored = self._run.read("fct_orders")
-        concerned = [self._changed("orders"), self._changed("customers"), stored.join(touched, "order_id", "left_semi")]
-        people = materialize(stack(rows.select(PERSON) for rows in concerned).distinct(), "people")
-
-        place = F.struct("customer_sk", *facts.SEQUENCE)
-        untouched = lookup(stored, people, PERSON, "left_semi").join(touched, "order_id", "left_anti")
-        placed = facts.with_customer(
-            stack([measured, untouched.select(*measured.columns, place.alias("_stored_place"))]),
-            lookup(self._star["dim_customer"], people, PERSON, "left_semi"),
-            self._inputs.hot_people("orders", "customers"),
-        )
+        addresses = lookup(self._star["dim_customer"], people, PERSON, "left_semi")
+        self._run.require_schema("fct_orders", facts.orders(measured, addresses, HotKeys()))
+
+        theirs = lookup(self._run.read("fct_orders"), people, PERSON)
+        is_settled, place = _sequence_time() < F.col("_since"), F.struct("customer_sk", *facts.SEQUENCE)
+        past = named(purchased_at=F.min("purchased_at"), _orders=F.count("*"))
+        shiftable = theirs.where(~is_settled).join(touched, "order_id", "left_anti")
+        single = stack([measured, shiftable.select(*measured.columns, place.alias("_stored_place"))])
+        sequence = stack([single.withColumn("_orders", F.lit(1)), theirs.where(is_settled).groupBy(PERSON).agg(*past)])
+
+        placed = facts.with_customer(sequence, addresses, hot, weight="_orders").dropna(subset=["order_id"])
         return placed.where(~place.eqNullSafe(F.col("_stored_place"))).select(*facts.ORDER_COLUMNS)

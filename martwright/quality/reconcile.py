@@ -16,10 +16,10 @@ from martwright.functions.numbers import or_zero, total
 from martwright.functions.times import moment
 from martwright.models.inputs import raw_table
 from martwright.models.rules import item_revenue
+from martwright.models.star import AMOUNTS
 from martwright.operators.frames import labels, named, stack
 from martwright.operators.ranking import top
 from martwright.operators.totals import table_totals
-from martwright.plans.build import AMOUNTS
 from martwright.plans.load import require_load
 from martwright.session import for_each, materialize, together
 from martwright.sources.feeds import Source

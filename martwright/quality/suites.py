@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from martwright.models.inputs import FeedInputs, Inputs
 from martwright.models.rules import INSTALLMENT_RANGE, ORDER_STATUSES, PAYMENT_TYPES, SCORE_RANGE
 from martwright.models.staging import STAGING
-from martwright.models.star import MART_KEYS, DerivedStar, Star
+from martwright.models.star import MART_KEYS, DerivedStar, Star, stored_star
 from martwright.operators.history import history_faults
-from martwright.plans.build import stored_star
 from martwright.quality import conditions
 from martwright.quality.audits import fact_drift, sent_before_purchase
 from martwright.quality.checks import WARN, Assertion, DataTest, ForeignKey, Key, Models, Rule, run_tests
@@ -151,10 +150,6 @@ def run_suite(tests: Sequence[DataTest], inputs: Inputs, star: Star) -> DataFram
     return run_tests(inputs.spark, tests, model)
 
 
-def _test_marts(spark: SparkSession, folder: str, tests: Sequence[DataTest]) -> DataFrame:
-    return run_tests(spark, tests, stored_star(spark, folder, {test.check.model for test in tests}).__getitem__)
-
-
 def staging_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Test the keys, required values, foreign keys, ranges and allowed values of the staging layer."""
     inputs = FeedInputs(Feeds(spark, folder))
@@ -163,9 +158,9 @@ def staging_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Test the keys, the links to dimensions and the value ranges of the star schema."""
-    return _test_marts(spark, folder, MART_TESTS).drop("severity")
+    return run_tests(spark, MART_TESTS, stored_star(spark, folder).__getitem__).drop("severity")
 
 
 def business_rule_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Test the rules that span several columns or tables of the star schema."""
-    return _test_marts(spark, folder, BUSINESS_RULE_TESTS).drop("model", "column_name")
+    return run_tests(spark, BUSINESS_RULE_TESTS, stored_star(spark, folder).__getitem__).drop("model", "column_name")

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio, total_or_null
-from martwright.models.star import MARTS, Star
+from martwright.models.star import MARTS, Star, stored_star
 from martwright.operators.frames import named, stack
 from martwright.operators.ranking import with_rank
 from martwright.operators.skew import lookup
-from martwright.plans.build import stored_star
 from martwright.reports import measures
 from martwright.reports.access import RegionalStar
 from martwright.reports.relationships import (
@@ -32,7 +31,7 @@ from martwright.reports.relationships import (
     field_name,
 )
 from martwright.reports.trends import ACCUMULATED, revenue_series, with_growth
-from martwright.session import materialize
+from martwright.session import for_each, materialize
 from martwright.sources.tables import PERSON
 
 # Measures that are one aggregate over one subject.
@@ -194,4 +193,7 @@ def semantic_model_query(
     role: str | None = None,
 ) -> DataFrame:
     """Evaluate measures on the marts of `folder`; by default, an overview by year and customer state."""
-    return evaluate(stored_star(spark, folder), names, by, filters, role)
+    star = stored_star(spark, folder)
+    # Where the facts have yet to be derived, that is done side by side.
+    for_each(spark, {AGGREGATES[name][0].mart for name in names if name in AGGREGATES}, star.__getitem__)
+    return evaluate(star, names, by, filters, role)

@@ -26,16 +26,8 @@ def each_batch(
     Progress is kept in the folder `progress`. After a stop the last batch may come again, so `apply`
     must be safe to repeat.
     """
-
-    def apply_cached(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            apply(batch)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", progress)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch)).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()
 
 

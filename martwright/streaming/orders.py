@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +25,12 @@ VERSION_LOG_SCHEMA = (
 )
 
 
-def upsert_batch(run: Run, table: str, versions: DataFrame, key: Sequence[str]) -> None:
-    """Apply each key's newest version in a batch, unless a version at least as new is stored."""
-    oldest = versions.agg(F.min("updated_at")).scalar()
-    run.upsert(table, newest(versions, key, "updated_at"), key, "updated_at", floor=oldest)
-
-
 def upsert_orders(stream: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Keep the table `current_orders` at each order's newest version. No version is too late."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        upsert_batch(run, CURRENT_ORDERS, batch, TABLES["orders"].key)
+        offered, oldest = newest(batch, ["order_id"], "updated_at"), batch.agg(F.min("updated_at")).scalar()
+        run.upsert(CURRENT_ORDERS, offered, ["order_id"], "updated_at", floor=oldest)
 
     return maintain(stream.select(*TABLES["orders"].columns, "updated_at"), warehouse, CURRENT_ORDERS, apply, every)
 

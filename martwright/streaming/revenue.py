@@ -11,57 +11,61 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.numbers import total
 from martwright.functions.times import month_of
 from martwright.models.rules import in_calendar, is_valid, item_revenue
-from martwright.operators.frames import named, stack
+from martwright.operators.frames import fan_out, named, stack
 from martwright.operators.skew import lookup
-from martwright.session import for_each
-from martwright.sources.tables import TABLES
-from martwright.sources.warehouse import Commit, Run, Warehouse
+from martwright.session import materialize, together
+from martwright.sources.warehouse import Run, Warehouse
 from martwright.streaming.feeds import maintain
-from martwright.streaming.orders import upsert_batch
 
 LIVE_REVENUE = "live_revenue"
-# What must be remembered of each source table to take its contribution back later.
-REMEMBERED = {"orders": "month", "order_items": "revenue"}
-
-
-def _state(name: str) -> str:
-    return f"{LIVE_REVENUE}_{name}"
-
-
-def _contributions(commit: Commit, touched: DataFrame, sign: int) -> DataFrame:
-    """What each touched order adds to its month at a commit, times `sign`."""
-    orders, items = (lookup(commit.read(_state(name)), touched, "order_id", "left_semi") for name in REMEMBERED)
-    totals = items.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
-    counted = orders.dropna(subset=["month"]).join(totals, "order_id", "left")
-    return counted.select("month", *named(orders=sign, revenue=F.col("revenue") * sign))
+# What is needed to take a contribution back later: the month of each order and the revenue of each item.
+LEDGER = "live_revenue_ledger"
+LEDGER_KEY = ["order_id", "line"]
+
+
+def _old_and_new(run: Run, batch: DataFrame) -> DataFrame:
+    """Every ledger line of the batch's orders, as it was before the batch and as it is with it."""
+    versions = [batch.withColumn("is_stored", F.lit(False))]
+    if LEDGER in run:
+        stored = lookup(run.written(LEDGER), batch.select("order_id").distinct(), "order_id", "left_semi")
+        versions.append(stored.withColumn("is_stored", F.lit(True)))
+    stored_at = F.when(F.col("is_stored"), F.col("updated_at"))
+    old = {f"old_{name}": F.max_by(name, stored_at) for name in ("month", "revenue", "updated_at")}
+    new = {name: F.max_by(name, "updated_at") for name in ("month", "revenue", "updated_at")}
+    return stack(versions).groupBy(LEDGER_KEY).agg(*named(**old, **new))
+
+
+def _adjusted_summary(run: Run, lines: DataFrame) -> DataFrame:
+    """The summary less what each of the lines' orders had contributed, plus what it contributes now."""
+    orders = lines.groupBy("order_id").agg(
+        *named(old_month=F.max("old_month"), old_revenue=total("old_revenue")),
+        *named(month=F.max("month"), revenue=total("revenue")),
+    )
+    taken_back = {"month": F.col("old_month"), "orders": -1, "revenue": -F.col("old_revenue")}
+    added = {"month": F.col("month"), "orders": 1, "revenue": F.col("revenue")}
+    entries = [orders.select(fan_out([taken_back, added])).dropna(subset=["month"])]
+    if LIVE_REVENUE in run:
+        entries.append(run.read(LIVE_REVENUE))
+    months = stack(entries).groupBy("month").agg(*named(orders=F.sum("orders"), revenue=total("revenue")))
+    return months.where("orders > 0")
 
 
 def apply_changes(run: Run, batch: DataFrame) -> None:
-    """Take back what the batch's orders had contributed, store their new state, and add what they contribute now.
-
-    For a batch that comes again the two amounts are equal, so nothing is counted twice.
-    """
-
-    def remember(name: str) -> None:
-        versions = batch.where(F.col("table_name") == name).select(*TABLES[name].key, REMEMBERED[name], "updated_at")
-        upsert_batch(run, _state(name), versions, TABLES[name].key)
-
-    touched = batch.select("order_id").distinct()
-    earlier = [run.read(LIVE_REVENUE), _contributions(run, touched, -1)] if LIVE_REVENUE in run else []
-    for_each(run.spark, REMEMBERED, remember)
-    months = stack([*earlier, _contributions(run, touched, 1)]).groupBy("month")
-    summary = months.agg(*named(orders=F.sum("orders"), revenue=total("revenue")))
-    run.replace(LIVE_REVENUE, summary.where("orders > 0"), ["month"])
+    """Book a batch in the ledger and the summary. One that comes again takes back exactly what it adds."""
+    lines = materialize(_old_and_new(run, batch), "lines")
+    advanced = lines.where("updated_at IS DISTINCT FROM old_updated_at").select(batch.columns)
+    together(
+        run.spark,
+        lambda: run.merge(LEDGER, advanced, LEDGER_KEY),
+        lambda: run.replace(LIVE_REVENUE, _adjusted_summary(run, lines), ["month"]),
+    )
 
 
 def keep_revenue(
     orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table `live_revenue`. An item counts once its order has arrived, however late that is."""
-    counts_in = F.when(is_valid() & in_calendar("purchased_at"), month_of("purchased_at"))
-    item_key = TABLES["order_items"].key
-    changes = [
-        orders.select("order_id", "updated_at", *named(table_name="orders", month=counts_in)),
-        items.select(*item_key, "updated_at", *named(table_name="order_items", revenue=item_revenue())),
-    ]
-    return maintain(stack(changes), warehouse, LIVE_REVENUE, apply_changes, every)
+    heads = named(line="order", month=F.when(is_valid() & in_calendar("purchased_at"), month_of("purchased_at")))
+    lines = named(line=F.col("order_item_id").cast("string"), revenue=item_revenue())
+    changes = stack([orders.select("order_id", "updated_at", *heads), items.select("order_id", "updated_at", *lines)])
+    return maintain(changes, warehouse, LIVE_REVENUE, apply_changes, every)

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.star import MARTS
+from martwright.models.star import MARTS, stored_star
 from martwright.operators.frames import literal_rows
-from martwright.plans.build import stored_star, update_marts
+from martwright.plans.build import update_marts
 from martwright.plans.load import NoLoadError, load_changes
 from martwright.plans.snapshot import snapshot_customers
 from martwright.quality.checks import ForeignKey, Key, Rule, offences, run_tests
