@@ -10,14 +10,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.forecast.late_delivery import TRAINED_UNTIL, late_delivery_model
-from martwright.models.inputs import FeedInputs, RawInputs, raw_table
+from martwright.models.inputs import FeedInputs, RawInputs
 from martwright.models.star import StoredStar, open_star
 from martwright.plans.build import build_marts, publish, update_marts
 from martwright.plans.export import export_marts
-from martwright.plans.load import Load, load_changes, require_load
+from martwright.plans.load import Load, load_changes
 from martwright.plans.refresh import refresh
 from martwright.plans.sample import OTHERS, SEED, write_sample
-from martwright.plans.snapshot import snapshot_customers
+from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.checks import ERROR, WARN, failed_tests
 from martwright.quality.freshness import raw_freshness
 from martwright.quality.reconcile import Check, reconcile
@@ -81,8 +81,7 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 def run_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Add the raw customers' moves to the address history."""
     with Warehouse(spark, args.warehouse).run() as run:
-        load = require_load(run)
-        snapshot_customers(run, run.read(raw_table("customers")), load.load_no)
+        snapshot_raw_customers(run)
 
 
 def run_model(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,8 @@ SPELLINGS = {
     "int": r"-?[0-9]{1,9}",
     "decimal(12,2)": r"-?[0-9]{1,10}(\.[0-9]{1,2})?",
 }
+# A word's first letter, if it starts with one; then the rest of it, and all up to the next word.
+WORD = r"(\p{L}?)([\p{L}\p{N}]*[^\p{L}\p{N}]*)"
 
 
 def read_as(text: ColumnOrName, data_type: str) -> Column:
@@ -29,13 +31,8 @@ def title_case(text: ColumnOrName) -> Column:
 
     Spark's `initcap` starts a word only after a space.
     """
-
-    def capitalised(piece: Column) -> Column:
-        upper_first = F.concat(F.upper(F.substr(piece, F.lit(1), F.lit(1))), F.substr(piece, F.lit(2)))
-        return F.when(piece.rlike(r"\A\p{L}"), upper_first).otherwise(piece)
-
-    pieces = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
-    return F.array_join(F.transform(pieces, capitalised), "")
+    initials, rests = (F.regexp_extract_all(F.lower(text), F.lit(WORD), group) for group in (1, 2))
+    return F.array_join(F.zip_with(initials, rests, lambda initial, rest: F.concat(F.upper(initial), rest)), "")
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import title_case
 from martwright.operators.history import history_from_versions
-from martwright.operators.skew import HotKeys, hot_keys
+from martwright.operators.skew import HotKeys, fits_one_task, hot_keys
 from martwright.session import Once, for_each, materialize
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import PERSON, TABLES
@@ -54,7 +54,7 @@ class Inputs(ABC):
         """The people with too many rows for one task in any of the named tables."""
 
         def probe(name: str) -> HotKeys:
-            return self._once(("hot", name), lambda: hot_keys(self._people(name), PERSON))
+            return self._once(("hot", name), lambda: self._hot_people(name))
 
         return HotKeys().union(*for_each(self.spark, tables, probe).values())
 
@@ -66,8 +66,8 @@ class Inputs(ABC):
     def _rows(self, name: str) -> DataFrame: ...
 
     @abstractmethod
-    def _people(self, name: str) -> DataFrame:
-        """A plain scan in which each person is about as frequent as in the table."""
+    def _hot_people(self, name: str) -> HotKeys:
+        """Probe a plain scan, in which each person is about as frequent as in the table."""
 
 
 class FeedInputs(Inputs):
@@ -88,8 +88,8 @@ class FeedInputs(Inputs):
         rows = self._feeds.current(name).select(*TABLES[name].columns, F.lit(1).alias("load_no"))
         return materialize(rows, name) if name in self._reused else rows
 
-    def _people(self, name: str) -> DataFrame:
-        return self._feeds.versions(name)
+    def _hot_people(self, name: str) -> HotKeys:
+        return hot_keys(self._feeds.versions(name), PERSON)
 
 
 class RawInputs(Inputs):
@@ -116,5 +116,8 @@ class RawInputs(Inputs):
     def _rows(self, name: str) -> DataFrame:
         return self._commit.read(raw_table(name))
 
-    def _people(self, name: str) -> DataFrame:
-        return self._commit.written(self.stored_as(name))
+    def _hot_people(self, name: str) -> HotKeys:
+        stored = self.stored_as(name)
+        if fits_one_task(self.spark, self._commit.rows_written(stored)):
+            return HotKeys()
+        return hot_keys(self._commit.written(stored), PERSON)

@@ -30,6 +30,20 @@ MART_KEYS = {
     "mart_customer_cohorts": ("cohort_month", "months_since_first"),
 }
 MARTS = tuple(MART_KEYS)
+FACTS = ("fct_orders", "fct_order_items", "fct_payments", "fct_reviews")
+# The source tables that each mart reflects, directly or through other marts.
+MART_SOURCES = {
+    "dim_date": (),
+    "dim_customer": ("customers",),
+    "dim_product": ("products", "category_translation"),
+    "dim_seller": ("sellers",),
+    "fct_orders": ("orders", "order_items", "order_payments", "customers"),
+    "fct_order_items": ("order_items", "orders"),
+    "fct_payments": ("order_payments", "orders"),
+    "fct_reviews": ("order_reviews",),
+    "mart_seller_monthly": ("order_items", "orders", "sellers", "order_reviews"),
+    "mart_customer_cohorts": ("orders",),
+}
 # The money column that a mart is totalled by, where it has one.
 AMOUNTS = {
     "fct_orders": "gross_revenue",

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
@@ -19,18 +19,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_task(spark: SparkSession, rows: int) -> bool:
+    """Whether a table of that many rows is too small to have a hot key."""
+    return rows <= _hot_key_rows(spark)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of `key` (null included) with more rows than one task should sort.
+    """The values of `key` (null included) that would hold up a stage if one task had to sort them.
 
-    The answer only picks a plan and never changes a result, so it is estimated from a thin sample
-    of the one column. It holds at most two keys per shuffle partition; a key beyond those has less
-    than half of an average partition's rows and needs no splitting.
+    Such a key has more rows than the setting allows, and more than an average shuffle partition, so
+    there are fewer of them than partitions. The answer only picks a plan and never changes a
+    result, so it is estimated from a thin sample of the one column.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold, partitions = _hot_key_rows(rows.sparkSession), shuffle_partitions(rows)
     fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    biggest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return frozenset(row[key] for row in biggest.take(2 * shuffle_partitions(rows)))
+    sample = rows.select(F.col(key).alias("value")).sample(fraction, seed=0)
+    sizes = sample.rollup("value").agg(F.count("*").alias("size"), F.grouping("value").alias("is_total"))
+    large = sizes.where(F.col("size") > threshold * fraction).orderBy(F.desc("is_total"), F.desc("size"))
+    if not (biggest := large.take(partitions)):
+        return HotKeys()
+    total, *keys = biggest
+    return HotKeys(one.value for one in keys if one.size * partitions > total.size)
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
@@ -58,3 +71,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     aliases = {name: f"_lookup_{name}" for name in ([key] if isinstance(key, str) else key)}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows which agree with a row of `keys` in all of its columns."""
+    return lambda rows: lookup(rows, keys, keys.columns, "left_semi")

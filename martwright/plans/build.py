@@ -7,8 +7,19 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.inputs import FeedInputs, RawInputs
-from martwright.models.star import MART_KEYS, MARTS, Star, StoredStar, derive, mart_totals, open_star, published
-from martwright.plans.increments import FACT_SOURCES, Increment
+from martwright.models.star import (
+    FACTS,
+    MART_KEYS,
+    MART_SOURCES,
+    MARTS,
+    Star,
+    StoredStar,
+    derive,
+    mart_totals,
+    open_star,
+    published,
+)
+from martwright.plans.increments import Increment
 from martwright.session import for_each
 from martwright.sources.feeds import Feeds
 from martwright.sources.warehouse import Run, Warehouse
@@ -49,20 +60,22 @@ def build_marts(run: Run, feeds: Feeds, marts: Iterable[str] = MARTS) -> Star:
 def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) -> Star:
     """Bring marts up to the raw tables: merge affected rows into the facts, and rebuild the others.
 
-    Each fact is committed with the versions of the raw tables that it reflects, so any number of
-    loads may lie between two updates, and a stopped update is simply run again.
+    Each mart is committed with the versions of the raw tables that it reflects. One whose sources
+    did not change is left alone, any number of loads may lie between two updates, and a stopped
+    update is simply run again. After a change to a model's code, update in `full`.
     """
     inputs = RawInputs(run)
 
     def write(mart: str, star: Star) -> None:
-        seen = run.state.get(_progress_of(mart))
-        present = {table: run.version(table) for table in map(inputs.stored_as, FACT_SOURCES.get(mart, ()))}
-        if full or not seen:
-            replace_mart(run, mart, derive(mart, inputs, star))
-        elif present != seen:
+        seen = None if full else run.state.get(_progress_of(mart))
+        present = {table: run.version(table) for table in map(inputs.stored_as, MART_SOURCES[mart])}
+        if seen == present:
+            return
+        if seen and mart in FACTS:
             run.merge(mart, Increment(run, inputs, star, seen).rows(mart), MART_KEYS[mart])
-        if present:
-            run.state[_progress_of(mart)] = present
+        else:
+            replace_mart(run, mart, derive(mart, inputs, star))
+        run.state[_progress_of(mart)] = present
 
     return _write_marts(run, marts, write)
 

@@ -1,4 +1,8 @@
-"""The fact rows that must be merged so that a stored fact again equals a full rebuild."""
+"""The fact rows that must be merged so that a stored fact again equals a full rebuild.
+
+Stored tables are cut down to the keys that a change concerns as soon as they are scanned, so the
+rows that get shuffled grow with the change and not with the warehouse.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +14,17 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
 from martwright.models import facts, staging
-from martwright.models.inputs import RawInputs
+from martwright.models.inputs import RawInputs, raw_table
 from martwright.models.star import Star
 from martwright.operators.frames import named, stack
-from martwright.operators.skew import HotKeys, lookup
+from martwright.operators.skew import HotKeys, among, lookup
 from martwright.session import materialize, together
-from martwright.sources.tables import PERSON
+from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Run
 
-FACT_SOURCES = {
-    "fct_orders": ("orders", "order_items", "order_payments", "customers"),
-    "fct_order_items": ("order_items", "orders"),
-    "fct_payments": ("order_payments", "orders"),
-    "fct_reviews": ("order_reviews",),
-}
-
 
 def _sequence_time() -> Column:
+    """The time by which an order is placed among its person's orders; undated ones come last."""
     return F.coalesce("purchased_at", moment(datetime.max))
 
 
@@ -37,15 +35,14 @@ class Increment:
         self._run, self._inputs, self._star, self._seen = run, inputs, star, seen
 
     def rows(self, fact: str) -> DataFrame:
+        """The new and changed rows of a fact."""
         match fact:
             case "fct_orders":
                 return self._orders()
             case "fct_order_items":
-                pairings = self._affected_lines("order_items")
-                return stack(facts.order_items(staging.order_items(raw), staging.orders(raw)) for raw in pairings)
+                return facts.order_items(staging.order_items(self._affected), self._orders_of("order_items"))
             case "fct_payments":
-                pairings = self._affected_lines("order_payments")
-                return stack(facts.payments(staging.payments(raw), staging.orders(raw)) for raw in pairings)
+                return facts.payments(staging.payments(self._affected), self._orders_of("order_payments"))
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
         raise LookupError(f"{fact} is not maintained by merging")
@@ -54,37 +51,26 @@ class Increment:
         stored = self._inputs.stored_as(name)
         return self._run.changes(stored, since=self._seen.get(stored, 0))
 
-    def _affected_lines(self, name: str) -> list[staging.Tables]:
-        """What to join for items or payments: all lines with the changed orders, and changed lines with the others.
+    def _changed_or_of(self, name: str, order_ids: DataFrame) -> DataFrame:
+        """The rows of a table that changed, and those that did not but belong to one of `order_ids`."""
+        stored = raw_table(name)
+        return stack([self._changed(name), self._run.unchanged(stored, self._seen[stored], only=among(order_ids))])
+
+    def _affected(self, lines: str) -> DataFrame:
+        """The items or payments that changed, or whose order did.
 
         Following the order keeps copied statuses from freezing, and picks up lines that arrived first.
-        In both joins one side is a change, which Spark broadcasts while it is small.
         """
-        orders = self._inputs.stored_as("orders")
-        return [
-            {name: self._inputs.table(name), "orders": self._changed("orders")}.__getitem__,
-            {name: self._changed(name), "orders": self._run.unchanged(orders, since=self._seen[orders])}.__getitem__,
-        ]
+        return self._changed_or_of(lines, self._changed("orders").select("order_id"))
 
-    def _disturbed_people(self, touched: DataFrame) -> DataFrame:
-        """The people whose orders may have to be placed again, and `_since` which purchase time."""
-        as_stored = self._run.read("fct_orders").join(touched, "order_id", "left_semi")
-        causes = [
-            self._changed("orders").select(PERSON, _sequence_time().alias("_since")),
-            as_stored.select(PERSON, _sequence_time().alias("_since")),
-            self._changed("customers").select(PERSON, moment(datetime.min).alias("_since")),
-        ]
-        return stack(causes).groupBy(PERSON).agg(F.min("_since").alias("_since"))
+    def _orders_of(self, lines: str) -> DataFrame:
+        """The orders that the affected items or payments may belong to."""
+        return self._changed_or_of("orders", self._changed(lines).select("order_id").distinct())
 
     def _orders(self) -> DataFrame:
-        """Touched orders are measured again, and their people's orders are placed again from there on.
-
-        A back-filled purchase, a change of person or a late address shifts a person's other orders.
-        Those keep their stored totals, and are returned only if their place or address did change.
-        All earlier orders are summed up in one row, so a big customer's past is not sorted at every load.
-        """
-        lines = ("orders", "order_items", "order_payments")
-        touched_ids = stack(self._changed(name).select("order_id") for name in lines).distinct()
+        """Orders whose own row, item or payment changed are measured again, and then placed among their person's."""
+        tables = ("orders", "order_items", "order_payments")
+        touched_ids = stack(self._changed(name).select("order_id") for name in tables).distinct()
         touched, people, hot = together(
             self._run.spark,
             lambda: materialize(touched_ids, "touched"),
@@ -93,13 +79,31 @@ class Increment:
         )
 
         def raw(name: str) -> DataFrame:
-            return lookup(self._inputs.table(name), touched, "order_id", "left_semi")
+            return self._run.read(raw_table(name), only=among(touched)).select(*TABLES[name].columns, "load_no")
 
         measured = facts.measured_orders(staging.orders(raw), staging.order_items(raw), staging.payments(raw))
+        return self._placed(measured, touched, people, hot)
+
+    def _disturbed_people(self, touched: DataFrame) -> DataFrame:
+        """The people whose orders may have to be placed again, and `_since` which purchase time."""
+        causes = [
+            self._changed("orders").select(PERSON, _sequence_time().alias("_since")),
+            self._run.read("fct_orders", only=among(touched)).select(PERSON, _sequence_time().alias("_since")),
+            self._changed("customers").select(PERSON, moment(datetime.min).alias("_since")),
+        ]
+        return stack(causes).groupBy(PERSON).agg(F.min("_since").alias("_since"))
+
+    def _placed(self, measured: DataFrame, touched: DataFrame, people: DataFrame, hot: HotKeys) -> DataFrame:
+        """The `measured` orders with their place and address, and the stored orders that these shift.
+
+        A back-filled purchase, a change of person or a late address moves a person's other orders.
+        Those keep their stored totals, and are returned only if their place or address did change.
+        All earlier orders are summed up in one row, so a big customer's past is not sorted at every load.
+        """
         addresses = lookup(self._star["dim_customer"], people, PERSON, "left_semi")
         self._run.require_schema("fct_orders", facts.orders(measured, addresses, HotKeys()))
 
-        theirs = lookup(self._run.read("fct_orders"), people, PERSON)
+        theirs = self._run.read("fct_orders", only=lambda orders: lookup(orders, people, PERSON))
         is_settled, place = _sequence_time() < F.col("_since"), F.struct("customer_sk", *facts.SEQUENCE)
         past = named(purchased_at=F.min("purchased_at"), _orders=F.count("*"))
         shiftable = theirs.where(~is_settled).join(touched, "order_id", "left_anti")

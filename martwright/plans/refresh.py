@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from martwright.models.inputs import RawInputs, raw_table
+from martwright.models.inputs import RawInputs
 from martwright.plans.build import publish, update_marts
 from martwright.plans.load import Load, last_load, load_changes
-from martwright.plans.snapshot import snapshot_customers
+from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.checks import ERROR, WARN, failed_tests
 from martwright.quality.reconcile import Check, reconcile
 from martwright.quality.suites import ALL_TESTS, run_suite
@@ -51,7 +51,7 @@ def refresh(
         load = last_load(run)
         if load is None or load.started_at != started_at:
             load = load_changes(run, source, started_at, lookback, safety_lag)
-        snapshot_customers(run, run.read(raw_table("customers")), load.load_no)
+        snapshot_raw_customers(run)
         star = update_marts(run)
 
         failed = failed_tests(run_suite(ALL_TESTS, RawInputs(run), star))

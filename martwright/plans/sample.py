@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import row_key
 from martwright.operators.frames import named, stack
-from martwright.operators.skew import lookup
+from martwright.operators.skew import among
 from martwright.operators.versions import without_copies
 from martwright.session import for_each, job_scratch, materialize, scratch_folder
 from martwright.sources.feeds import Feeds
@@ -37,7 +37,7 @@ def write_sample(feeds: Feeds, sample: Feeds, others: int = OTHERS, seed: int =
 
     def copy(name: str, kept: DataFrame | None) -> int:
         versions, seen = feeds.versions(name), Observation()
-        chosen = versions if kept is None else lookup(versions, kept, kept.columns, "left_semi")
+        chosen = versions if kept is None else versions.transform(among(kept))
         distinct = without_copies(chosen, [*TABLES[name].key, "updated_at"])
         distinct.observe(seen, F.count("*").alias("rows")).write.parquet(sample.path(name))
         return seen.get["rows"]
@@ -47,7 +47,7 @@ def write_sample(feeds: Feeds, sample: Feeds, others: int = OTHERS, seed: int =
 
     with job_scratch(feeds.spark):
         people = materialize(sampled_people(feeds.versions("customers"), others, seed), "people")
-        orders = materialize(lookup(feeds.current("orders"), people, PERSON, "left_semi").select("order_id"), "orders")
+        orders = materialize(feeds.current("orders").transform(among(people)).select("order_id"), "orders")
         of_orders = dict.fromkeys(("orders", "order_items", "order_payments", "order_reviews"), orders)
         counts = copy_all({"category_translation": None, "customers": people, **of_orders})
         items = sample.current("order_items")

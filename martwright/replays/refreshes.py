@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import total
 from martwright.functions.times import moment
+from martwright.models.star import FACTS
 from martwright.operators.frames import named, stack
 from martwright.operators.versions import newest
 from martwright.plans.build import build_marts
-from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import land
 from martwright.plans.refresh import refresh
 from martwright.quality.reconcile import last_report, log_report, mart_checks, reconcile
@@ -69,6 +69,6 @@ def reconcile_raw_marts(spark: SparkSession, folder: str, root: str | None = Non
     """Build the four facts, and check their row counts and money against the newest source rows."""
     warehouse, feeds = Warehouse(spark, root), Feeds(spark, folder)
     with warehouse.run() as run:
-        build_marts(run, feeds, FACT_SOURCES)
+        build_marts(run, feeds, FACTS)
         log_report(run, mart_checks(feeds.current, run.read), watermark=None)
     return last_report(warehouse).drop("table_name", "examples")

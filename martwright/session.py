@@ -17,16 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
+# Batch jobs want throughput rather than short pauses, and a heap that need not be grown page by page.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=15",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.driver.defaultJavaOptions": " ".join(JVM_OPTIONS),
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every sort, aggregate and broadcast starts by clearing a page, however few rows a load brings.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Every refresh runs the same few hundred generated classes; keep them all, in one class loader.
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every refresh runs the same few hundred generated classes; compile each once, and keep them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

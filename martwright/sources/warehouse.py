@@ -10,23 +10,27 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import timedelta
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.versions import flag_newer, newest
+from martwright.operators.versions import flag_newer, without_replaced
 from martwright.session import job_scratch, scratch_folder
 from martwright.sources.files import Folder
 from martwright.sources.tables import ddl
 
 LEASE = timedelta(hours=1)
+# Beyond this many parts, a merge folds the newest ones together. It spares a part that has
+# `SIZE_STEP` times the rows of all later ones, so a large table is rewritten only as it grows.
 MAX_PARTS = 8
-SMALL_PART_ROWS_SETTING = "spark.martwright.smallPartRows"
-DEFAULT_SMALL_PART_ROWS = 100_000
+SIZE_STEP = 4
+
+# Picks some rows of a table, one by one, and may add columns to them: a filter or a lookup.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentRunError(RuntimeError):
@@ -42,6 +46,20 @@ class Upserted(NamedTuple):
     applied: int
 
 
+class Part(TypedDict):
+    """A folder of Parquet files, and the version of the table that it brings about."""
+
+    folder: str
+    rows: int
+    version: int
+
+
+class StoredTable(TypedDict):
+    schema: str
+    key: list[str]
+    parts: list[Part]
+
+
 class Commit:
     """The tables and the job state at one commit. Later commits do not affect what it reads.
 
@@ -51,44 +69,38 @@ class Commit:
 
     def __init__(self, warehouse: Warehouse, number: int, content: dict[str, Any]):
         self.warehouse, self.spark, self.number = warehouse, warehouse.spark, number
-        self.tables: dict[str, dict] = dict(content.get("tables", {}))
+        self.tables: dict[str, StoredTable] = dict(content.get("tables", {}))
         self.state: dict[str, Any] = dict(content.get("state", {}))
         self.lease: dict | None = content.get("lease")
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def _table(self, name: str) -> dict:
+    def _table(self, name: str) -> StoredTable:
         if name not in self:
             raise LookupError(f"the warehouse at {self.warehouse.root} has no table {name}")
         return self.tables[name]
 
-    def _scan(self, name: str, parts: Sequence[dict]) -> DataFrame:
+    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._table(name)['schema']}, _version int")
         return reader.parquet(*(f"{self.warehouse.root}/{part['folder']}" for part in parts))
 
-    def _first_dominates(self, parts: Sequence[dict]) -> bool:
-        """Whether the first part is so much larger than the others that it pays not to move it."""
-        small = int(self.spark.conf.get(SMALL_PART_ROWS_SETTING, str(DEFAULT_SMALL_PART_ROWS)))
-        return parts[0]["rows"] > max(small, 4 * sum(part["rows"] for part in parts[1:]))
-
-    def _current(self, name: str, parts: Sequence[dict]) -> DataFrame:
-        key = self._table(name)["key"]
+    def _current(self, name: str, parts: Sequence[Part], only: Narrowing | None = None) -> DataFrame:
+        rows = only(self._scan(name, parts)) if only else self._scan(name, parts)
         if len(parts) == 1:
-            return self._scan(name, parts)
-        if not self._first_dominates(parts):
-            return newest(self._scan(name, parts), key, "_version")
-        # While the later parts are small, Spark broadcasts their keys and the first is not shuffled.
-        surviving = self._scan(name, parts[:1]).join(self._scan(name, parts[1:]).select(*key), key, "left_anti")
-        return self._current(name, parts[1:]).unionByName(surviving)
+            return rows
+        return without_replaced(rows, self._scan(name, parts[1:]), self._table(name)["key"], "_version")
 
     def version(self, name: str) -> int:
         """The number of writes that changed a table; 0 if it does not exist."""
         return self.tables[name]["parts"][-1]["version"] if name in self else 0
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._current(name, self._table(name)["parts"]).drop("_version")
+    def read(self, name: str, only: Narrowing | None = None) -> DataFrame:
+        """The current rows of a table.
+
+        `only` is applied straight after the scan, so the rows that it leaves out are never shuffled.
+        """
+        return self._current(name, self._table(name)["parts"], only).drop("_version")
 
     def changes(self, name: str, since: int) -> DataFrame:
         """The current rows that were written after the table's version `since`. Older parts are not read."""
@@ -97,14 +109,23 @@ class Commit:
             return self.written(name).limit(0)
         return self._current(name, parts).where(F.col("_version") > since).drop("_version")
 
-    def unchanged(self, name: str, since: int) -> DataFrame:
+    def unchanged(self, name: str, since: int, only: Narrowing | None = None) -> DataFrame:
         """The current rows that are not among the `changes`."""
-        return self._current(name, self._table(name)["parts"]).where(F.col("_version") <= since).drop("_version")
+        current = self._current(name, self._table(name)["parts"], only)
+        return current.where(F.col("_version") <= since).drop("_version")
 
     def written(self, name: str) -> DataFrame:
         """A plain scan of a table, in which replaced rows may still be present."""
         return self._scan(name, self._table(name)["parts"]).drop("_version")
 
+    def rows_written(self, name: str) -> int:
+        """The number of rows in `written`, known without reading them."""
+        return _rows(self._table(name)["parts"])
+
+
+def _rows(parts: Sequence[Part]) -> int:
+    return sum(part["rows"] for part in parts)
+
 
 class Run(Commit):
     """The one run that may write. It reads its own writes; others see them after `commit`."""
@@ -114,12 +135,12 @@ class Run(Commit):
         super().__init__(base.warehouse, base.number, self._committed)
         self._name, self._lease_length = name, lease
 
-    def _write_part(self, name: str, rows: DataFrame, version: int) -> dict:
+    def _write_part(self, name: str, rows: DataFrame, version: int) -> Part:
         folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
         rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(f"{self.warehouse.root}/{folder}")
         return {"folder": folder, "rows": seen.get["rows"], "version": version}
 
-    def _write_next_part(self, name: str, rows: DataFrame) -> dict:
+    def _write_next_part(self, name: str, rows: DataFrame) -> Part:
         version = self.version(name) + 1
         return self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version)
 
@@ -140,7 +161,8 @@ class Run(Commit):
         part = self._write_next_part(name, rows)
         if part["rows"]:
             table = self.tables[name]
-            self.tables[name] = {**table, "parts": self._compacted(name, [*table["parts"], part])}
+            self.tables[name] = {**table, "parts": [*table["parts"], part]}
+            self._limit_parts(name)
         return part["rows"]
 
     def upsert(
@@ -161,16 +183,26 @@ class Run(Commit):
         return Upserted(seen.get["rows"], applied)
 
     def require_schema(self, name: str, rows: DataFrame) -> None:
+        """Raise `SchemaChangeError` unless `rows` have exactly the stored columns and types."""
         stored, offered = self._table(name)["schema"], ddl(dict(rows.dtypes))
         if stored != offered:
             raise SchemaChangeError(f"{name} is stored with ({stored}), not ({offered}); rebuild it in full")
 
-    def _compacted(self, name: str, parts: list[dict]) -> list[dict]:
-        """Fold piled-up parts into one, leaving the first alone while it is by far the largest."""
+    def compact(self, name: str, spared: int = 0) -> None:
+        """Fold the parts after the first `spared` into one. The table's rows and version stay as they are."""
+        table = self._table(name)
+        kept, folded = table["parts"][:spared], table["parts"][spared:]
+        if len(folded) > 1:
+            part = self._write_part(name, self._current(name, folded), self.version(name))
+            self.tables[name] = {**table, "parts": [*kept, part]}
+
+    def _limit_parts(self, name: str) -> None:
+        parts, spared = self.tables[name]["parts"], 0
         if len(parts) <= MAX_PARTS:
-            return parts
-        kept = 1 if self._first_dominates(parts) else 0
-        return [*parts[:kept], self._write_part(name, self._current(name, parts[kept:]), parts[-1]["version"])]
+            return
+        while spared < MAX_PARTS - 1 and parts[spared]["rows"] > SIZE_STEP * _rows(parts[spared + 1 :]):
+            spared += 1
+        self.compact(name, spared)
 
     def alias(self, name: str, as_name: str) -> None:
         """Offer the present content of a table under a second name, without copying it."""

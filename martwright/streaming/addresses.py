@@ -11,19 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.models.inputs import ADDRESS
 from martwright.operators.frames import stack
 from martwright.operators.history import history_from_versions
-from martwright.operators.skew import lookup
+from martwright.operators.skew import among
 from martwright.session import materialize
 from martwright.sources.tables import PERSON
-from martwright.sources.warehouse import Commit, Run, Warehouse
+from martwright.sources.warehouse import Commit, Narrowing, Run, Warehouse
 from martwright.streaming.feeds import maintain
 
 LIVE_ADDRESSES = "live_addresses"
 VERSION_KEY = [PERSON, "updated_at"]
 
 
-def _standing(commit: Commit) -> DataFrame:
+def _standing(commit: Commit, only: Narrowing | None = None) -> DataFrame:
     # A version that was displaced stays behind as a row without dates.
-    return commit.read(LIVE_ADDRESSES).dropna(subset=["valid_from"])
+    return commit.read(LIVE_ADDRESSES, only).dropna(subset=["valid_from"])
 
 
 def read_addresses(commit: Commit) -> DataFrame:
@@ -42,7 +42,7 @@ def apply_versions(run: Run, batch: DataFrame) -> None:
         run.replace(LIVE_ADDRESSES, history_from_versions(versions, PERSON, "updated_at", "valid_from"), VERSION_KEY)
         return
 
-    before = materialize(lookup(_standing(run), versions.select(PERSON).distinct(), PERSON, "left_semi"), "addresses")
+    before = materialize(_standing(run, only=among(versions.select(PERSON).distinct())), "addresses")
     after = history_from_versions(stack([versions, before.drop("valid_to")]), PERSON, "updated_at", "valid_from")
     interval = F.struct("valid_from", "valid_to")
     paired = after.join(before.select(*VERSION_KEY, interval.alias("stored")), VERSION_KEY, "full")

@@ -7,19 +7,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.star import MART_KEYS, MARTS
+from martwright.models.star import MART_KEYS, MART_SOURCES, MARTS
 from martwright.plans.build import build_marts, update_marts
-from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import load_batch
 from martwright.replays.facts import MartsDifferError, incremental_equals_full, maintain, require_equal_marts
 from martwright.sources.feeds import Feeds, commit_batches
-from martwright.sources.warehouse import SMALL_PART_ROWS_SETTING, SchemaChangeError
+from martwright.sources.warehouse import SchemaChangeError
 from martwright.sql_twins import sql_twins
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.worlds import at, tidy_world
 
 CUTS = [at("2017-02-01")]
-SOURCES = FACT_SOURCES["fct_orders"]
+SOURCES = MART_SOURCES["fct_orders"]
 
 
 @pytest.fixture
@@ -71,8 +70,7 @@ def test_a_fact_stored_with_other_columns_is_not_merged_into(warehouse, feeds, f
             update_marts(run, [fact])
 
 
-def test_maintained_marts_equal_a_rebuild_on_awkward_data(spark, awkward, configure):
-    configure(SMALL_PART_ROWS_SETTING, 300)
+def test_maintained_marts_equal_a_rebuild_on_awkward_data(spark, awkward):
     proof = incremental_equals_full(spark, awkward)
     _, totals = run_sql(awkward, sql_twins()["build_star_schema"])
     assert_same_rows(rows(proof, "mart", "row_count", "matches"), [(mart, count, True) for mart, count, _ in totals])

@@ -47,6 +47,12 @@ def test_hot_keys_include_null(numbers, configure):
     assert hot_keys(numbers("key time value", skewed_events()), "key") == {0, None}
 
 
+def test_a_large_key_is_not_hot_among_its_equals(numbers, configure):
+    configure(HOT_KEY_ROWS_SETTING, 5)
+    assert hot_keys(numbers("key", [(n % 20,) for n in range(300)]), "key") == set()
+    assert hot_keys(numbers("key", [(None,)] * 300), "key") == {None}
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_scans_equal_a_loop_over_each_key(numbers):
     expected = []

@@ -12,7 +12,7 @@ from martwright.models.star import MARTS, stored_star
 from martwright.operators.frames import literal_rows
 from martwright.plans.build import update_marts
 from martwright.plans.load import NoLoadError, load_changes
-from martwright.plans.snapshot import snapshot_customers
+from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.checks import ForeignKey, Key, Rule, offences, run_tests
 from martwright.quality.reconcile import Check, last_report, reconcile, reconcile_log
 from martwright.quality.suites import BUSINESS_RULE_TESTS, MART_TESTS, STAGING_TESTS
@@ -82,7 +82,7 @@ def test_reconciliation_needs_a_load(warehouse, feeds):
 def test_reconciliation_names_each_kind_of_damage_and_logs_every_report(warehouse, feeds):
     with warehouse.run() as run:
         load = load_changes(run, feeds, at("2017-02-01"))
-        snapshot_customers(run, run.read("raw_customers"), load.load_no)
+        snapshot_raw_customers(run)
         update_marts(run)
         assert all(check.ok for check in reconcile(run, feeds))
 

@@ -9,9 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from martwright.models.star import open_star
+from martwright.models.star import MARTS, open_star
 from martwright.plans import refresh as refresh_job
-from martwright.plans.increments import FACT_SOURCES
 from martwright.plans.load import load_log
 from martwright.plans.refresh import refresh
 from martwright.quality.reconcile import reconcile_log
@@ -94,5 +93,5 @@ def test_a_stopped_refresh_is_finished_by_a_retry_and_a_second_retry_adds_nothin
     finished, first = refresh(warehouse, feeds, start), warehouse.latest()
     assert finished.status == "ok"
     assert refresh(warehouse, feeds, start) == finished
-    assert all(warehouse.latest().tables[name] == first.tables[name] for name in ("snap_customers", *FACT_SOURCES))
+    assert all(warehouse.latest().tables[name] == first.tables[name] for name in ("snap_customers", *MARTS))
     assert (load_log(warehouse).count(), reconcile_log(warehouse).count()) == (len(TABLES), 32)

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.operators.frames import literal_rows
 from martwright.session import job_scratch, materialize, scratch_folder
-from martwright.sources.warehouse import MAX_PARTS, SMALL_PART_ROWS_SETTING, ConcurrentRunError, SchemaChangeError
+from martwright.sources.warehouse import MAX_PARTS, ConcurrentRunError, SchemaChangeError
 from tests.comparing import rows
 
 
@@ -30,11 +30,12 @@ def test_readers_see_tables_and_state_only_once_committed(warehouse, pairs):
     assert len(warehouse.unused_folders()) == 1
 
 
-@pytest.mark.parametrize("small_part_rows", [0, 1000])
-def test_merges_equal_updating_a_dictionary(warehouse, pairs, configure, small_part_rows):
-    configure(SMALL_PART_ROWS_SETTING, small_part_rows)
+@pytest.mark.parametrize(
+    "sizes, spared", [([150] + [3] * 10, True), ([60] * 11, False)], ids=["small changes", "large changes"]
+)
+def test_merges_equal_updating_a_dictionary(warehouse, pairs, sizes, spared):
     dice = Random(5)
-    batches = [dict.fromkeys(dice.sample(range(200), size), number) for number, size in enumerate([150] + [3] * 10)]
+    batches = [dict.fromkeys(dice.sample(range(200), size), number) for number, size in enumerate(sizes)]
     with warehouse.run() as run:
         assert [run.merge("t", pairs(batch), ["key"]) for batch in batches] == list(map(len, batches))
         run.commit()
@@ -45,7 +46,26 @@ def test_merges_equal_updating_a_dictionary(warehouse, pairs, configure, small_p
     assert rows(stored.changes("t", since=4)) == [pair for pair in expected if pair[1] >= 4]
     assert rows(stored.unchanged("t", since=4)) == [pair for pair in expected if pair[1] < 4]
     assert stored.changes("t", since=stored.version("t")).isEmpty()
-    assert len(stored.tables["t"]["parts"]) <= MAX_PARTS
+    parts = stored.tables["t"]["parts"]
+    assert len(parts) <= MAX_PARTS
+    assert (parts[0]["version"] == 1) == spared
+
+
+def test_a_narrowed_read_does_not_revive_a_replaced_row(warehouse, pairs):
+    with warehouse.run() as run:
+        run.merge("t", pairs({1: 5, 2: 5, 3: 6}), ["key"])
+        run.merge("t", pairs({2: 6, 3: 5}), ["key"])
+        assert rows(run.read("t", only=lambda table: table.where("value = 5"))) == [(1, 5), (3, 5)]
+
+
+def test_compaction_keeps_the_rows_and_what_counts_as_changed(warehouse, pairs):
+    with warehouse.run() as run:
+        run.merge("t", pairs({1: 1, 2: 2}), ["key"])
+        run.merge("t", pairs({2: 9}), ["key"])
+        run.compact("t")
+        assert (run.version("t"), run.rows_written("t")) == (2, 2)
+        assert rows(run.written("t")) == [(1, 1), (2, 9)]
+        assert rows(run.changes("t", since=1)) == [(2, 9)]
 
 
 def test_a_merge_writes_only_its_own_rows(warehouse, pairs):
