@@ -50,6 +50,12 @@ def grants(spark: SparkSession, folder: str) -> DataFrame:
     return listed.dropna().select(named(email=F.lower("email"), seller_state=F.upper("state"))).distinct()
 
 
+def as_seen_by(email: str, star: Star, granted: DataFrame) -> Star:
+    """The marts as they look to one user of the access list. Somebody who is not on it sees no seller."""
+    own = granted.where(F.col("email") == F.lower(F.lit(email)))
+    return RegionalStar(star, [row.seller_state for row in own.collect()])
+
+
 def seller_region_roles(spark: SparkSession, folder: str, roles: Sequence[str] = ROLES) -> DataFrame:
     """What each role sees: its own sellers' figures, and the revenue of all orders."""
     star = RegionalStar(open_star(spark, folder), roles)

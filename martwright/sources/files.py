@@ -20,6 +20,9 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(self._root, name)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import timedelta
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.versions import flag_newer, without_replaced
-from martwright.session import job_scratch, scratch_folder
+from martwright.session import for_each, job_scratch, scratch_folder
 from martwright.sources.files import Folder
 from martwright.sources.tables import ddl
 
@@ -280,6 +281,18 @@ class Warehouse:
         finally:
             run.release()
 
+    def compact(self) -> None:
+        """Fold every table into one part, so that reading it is a plain scan. Aliases go on sharing their files."""
+        with self.run() as run:
+            sharing = defaultdict(list)
+            for name, table in run.tables.items():
+                sharing[tuple(part["folder"] for part in table["parts"])].append(name)
+            for_each(self.spark, (names[0] for names in sharing.values()), run.compact)
+            for name, *aliases in sharing.values():
+                for alias in aliases:
+                    run.alias(name, alias)
+            run.commit()
+
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never committed, for a retention policy to expire.
 

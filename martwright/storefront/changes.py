@@ -1,4 +1,4 @@
-"""A change feed derived from the static export."""
+"""Change feeds derived from the static export, on which every job of the warehouse can then run."""
 
 from __future__ import annotations
 
@@ -9,79 +9,25 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import row_key
 from martwright.functions.times import within
-from martwright.models.first_sales import first_sales
-from martwright.operators.frames import named, stack
-from martwright.operators.skew import lookup
-from martwright.session import Once, for_each, materialize
-from martwright.sources.tables import PERSON, TABLES
-from martwright.storefront.addresses import address_versions
-from martwright.storefront.conform import addressed_orders, typed_reviews
+from martwright.operators.frames import labels, named, stack
+from martwright.plans.build import build_star_schema
+from martwright.session import for_each, job_scratch, scratch_folder
+from martwright.sources.feeds import Feeds
+from martwright.sources.tables import TABLES
 from martwright.storefront.export import Export
-from martwright.storefront.lifecycle import (
-    AS_OF,
-    REACH_TIMES,
-    order_state,
-    review_state,
-    with_reach_times,
-    with_visibility,
-)
-from martwright.storefront.records import loaded
-
-DERIVED_FEEDS = ("orders", "order_items", "order_payments", "order_reviews", "customers", "products", "sellers")
-
-
-def _at_each(rows: DataFrame, *times: str) -> DataFrame:
-    """One row for each distinct non-null moment among `times`, as `updated_at`."""
-    return rows.withColumn("updated_at", F.explode(F.array_distinct(F.array(*times)))).dropna(subset=["updated_at"])
-
-
-class Timeline:
-    """The versions that the storefront's database went through, in business time.
-
-    Items and payments appear with their order, products and sellers with their first sale, and a
-    customer changes with each new address. Rows that cannot be dated never appear.
-    """
-
-    def __init__(self, export: Export):
-        self._export, self._once = export, Once()
-
-    def _orders(self) -> DataFrame:
-        placed = addressed_orders(self._export).dropna(subset=["purchased_at"])
-        return self._once("orders", lambda: materialize(placed, "orders"))
-
-    def _lines(self, name: str) -> DataFrame:
-        purchases = self._orders().select("order_id", "purchased_at")
-        return lookup(loaded(self._export.records(), name), purchases, "order_id")
-
-    def _items(self) -> DataFrame:
-        return self._once("items", lambda: materialize(self._lines("order_items"), "items"))
-
-    def _versions(self, name: str) -> DataFrame:
-        at = F.col("updated_at")
-        match name:
-            case "orders":
-                stages = _at_each(with_reach_times(self._orders()), *REACH_TIMES)
-                return stages.select("order_id", "customer_id", PERSON, *order_state(at), "estimated_delivery_date", at)
-            case "order_items":
-                return self._items().withColumnRenamed("purchased_at", "updated_at")
-            case "order_payments":
-                return self._lines(name).withColumnRenamed("purchased_at", "updated_at")
-            case "order_reviews":
-                visible = with_visibility(typed_reviews(self._export), self._orders()).dropna(subset=["visible_at"])
-                stages = _at_each(visible, "visible_at", "answer_shows_at")
-                return stages.select("review_id", "order_id", *review_state(at), at)
-            case "customers":
-                moves = address_versions(self._orders().dropna(subset=[PERSON]))
-                return moves.withColumns(dict.fromkeys(("address_updated_at", "updated_at"), F.col("valid_from")))
-            case "products" | "sellers":
-                (key,) = TABLES[name].key
-                sold = first_sales(self._items(), {name: key}).drop("entity").toDF(key, "updated_at")
-                return loaded(self._export.records(), name).join(sold, key)
-        raise LookupError(f"the export holds no {name}")
-
-    def versions(self, name: str) -> DataFrame:
-        """Every version of a table's rows: the business columns, and `updated_at`, from when they showed."""
-        return self._versions(name).select(*TABLES[name].columns, "updated_at")
+from martwright.storefront.lifecycle import AS_OF
+from martwright.storefront.timeline import Timeline
+
+# The translations are there from the start, and are no change.
+TRADING_TABLES = tuple(name for name in TABLES if name != "category_translation")
+
+
+def write_feeds(export: Export, output: str | None = None) -> Feeds:
+    """Write the export's history as the eight change feeds, in the new folder `output`."""
+    timeline, feeds = Timeline(export), Feeds(export.spark, output or scratch_folder(export.spark, "feeds"))
+    with job_scratch(export.spark):
+        for_each(export.spark, TABLES, lambda name: timeline.feed(name).write.parquet(feeds.path(name)))
+    return feeds
 
 
 def changes_between(
@@ -94,9 +40,27 @@ def changes_between(
         changed = timeline.versions(name).where(within("updated_at", after, until))
         return changed.select(named(table_name=name, row_key=row_key(TABLES[name].key)))
 
-    return stack(for_each(spark, DERIVED_FEEDS, changed_keys).values()).distinct()
+    return stack(for_each(spark, TRADING_TABLES, changed_keys).values()).distinct()
 
 
 def storefront_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every state that each exported order passed through, in the shape of the order table's change feed."""
     return Timeline(Export(spark, folder)).versions("orders")
+
+
+def storefront_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the export as change feeds, and show how many rows each inserts and updates, and over what time."""
+    feeds = write_feeds(Export(spark, folder), output)
+    stamps = [feeds.versions(name).select("created_at", "updated_at", *named(table_name=name)) for name in TABLES]
+    figures = named(
+        inserts=F.count_if(F.col("updated_at") == F.col("created_at")),
+        updates=F.count_if(F.col("updated_at") > F.col("created_at")),
+        first_change_at=F.min("updated_at"),
+        last_change_at=F.max("updated_at"),
+    )
+    return stack([*stamps, labels(spark, "table_name", TABLES)]).groupBy("table_name").agg(*figures)
+
+
+def storefront_star_schema(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build and publish the storefront's own ten marts in the warehouse at `root`, and total what was written."""
+    return build_star_schema(spark, write_feeds(Export(spark, folder)).folder, root)

@@ -1,0 +1,48 @@
+"""Taking in an export as the storefront delivers it: a folder of CSV files, one or more per dataset."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.operators.frames import named, stack
+from martwright.session import for_each
+from martwright.sources.tables import TEXT, ddl
+from martwright.storefront.export import CUSTOMER_FIELDS, ORDER_FIELDS, TRANSLATION_FIELDS, Export
+from martwright.storefront.records import HEADERS
+
+# The datasets that are staged field by field. The others stay whole records until they are ingested.
+FIELDS = {"orders": ORDER_FIELDS, "customers": CUSTOMER_FIELDS, "category_translation": TRANSLATION_FIELDS}
+# Only free text holds line breaks. Such a file cannot be split among tasks; all others can.
+MULTILINE = ("order_reviews",)
+QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _read(spark: SparkSession, folder: str, dataset: str, fields: Iterable[str], **options: str) -> DataFrame:
+    """The files whose names hold the dataset's words, such as `shop_order_items_2018.csv`. Headers must match."""
+    files = f"{folder}/*{dataset.replace('_', '*')}*.csv"
+    reader = spark.read.schema(ddl(dict.fromkeys(fields, TEXT))).options(**QUOTING, **options)
+    return reader.csv(files, header=True, enforceSchema=False, multiLine=dataset in MULTILINE)
+
+
+def _records(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """A dataset's records as text. One with the wrong number of fields stays as it is, for `ingest` to reject."""
+    fields = HEADERS[dataset].split(",")
+    rows = _read(spark, folder, dataset, [*fields, "_malformed"], columnNameOfCorruptRecord="_malformed")
+    record = F.coalesce("_malformed", F.to_csv(F.struct(*fields), {**QUOTING, "quoteAll": "true"}))
+    return rows.select(named(dataset=dataset, record=record))
+
+
+def stage_delivery(folder: str, export: Export) -> None:
+    """Write the CSV files in `folder` as the tables of a new `export`. No value is interpreted yet.
+
+    A missing dataset, a wrong header or a malformed order, customer or translation fails the job.
+    """
+    spark = export.spark
+    tables = {name: _read(spark, folder, name, fields, mode="FAILFAST") for name, fields in FIELDS.items()}
+    records = stack(_records(spark, folder, dataset) for dataset in HEADERS)
+    # Given out during the scan, the ids rise through each file and come out the same if a task is retried.
+    tables["records"] = records.select(F.monotonically_increasing_id().alias("record_id"), "*")
+    for_each(spark, tables, lambda name: tables[name].write.parquet(export.path(name)))

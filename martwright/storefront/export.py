@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.frames import literal_rows
+from martwright.sources.files import Folder
 from martwright.sources.tables import PERSON, TEXT, ddl
 
 # Exported field names, and what the warehouse calls them.
@@ -26,6 +28,10 @@ CUSTOMER_FIELDS = {
     "customer_city": "city",
     "customer_state": "state",
 }
+TRANSLATION_FIELDS = {
+    "product_category_name": "category_name",
+    "product_category_name_english": "category_name_english",
+}
 ZIP_WIDTH = 5
 
 
@@ -36,8 +42,11 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/export_{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/export_{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def raw_orders(self) -> DataFrame:
         return self._read("orders", ddl(dict.fromkeys(ORDER_FIELDS, TEXT)))
@@ -45,5 +54,12 @@ class Export:
     def raw_customers(self) -> DataFrame:
         return self._read("customers", ddl(dict.fromkeys(CUSTOMER_FIELDS, TEXT)))
 
+    def raw_translations(self) -> DataFrame:
+        """The English names of the categories. An export may come without them."""
+        columns = dict.fromkeys(TRANSLATION_FIELDS, TEXT)
+        if not Folder(self.spark, self.path("category_translation")).exists():
+            return literal_rows(self.spark, columns, [])
+        return self._read("category_translation", ddl(columns))
+
     def records(self) -> DataFrame:
         return self._read("records", "record_id bigint, dataset string, record string")

@@ -1,16 +1,3 @@
-WITH lines AS (
-    SELECT dataset, typed, purchased_at FROM first_records JOIN csv_conform_orders ON order_id = typed[1]
-    WHERE dataset IN ('order_items', 'order_payments')
-), mentions AS (
-    SELECT unnest(['products', 'sellers']) AS entity, unnest(typed[3:4]) AS entity_id, purchased_at
-    FROM lines WHERE dataset = 'order_items'
-)
-SELECT DISTINCT table_name, row_key FROM (
-    SELECT 'orders', order_id, event_at FROM order_events
-    UNION ALL SELECT dataset, typed[1] || '|' || typed[2], purchased_at FROM lines
-    UNION ALL SELECT 'order_reviews', review_id || '|' || order_id, unnest([visible_at, shown_at]) FROM review_moments
-    UNION ALL SELECT 'customers', customer_unique_id, valid_from FROM address_history
-    UNION ALL SELECT entity, entity_id, min(purchased_at)
-    FROM mentions JOIN first_records ON dataset = entity AND typed[1] = entity_id GROUP BY ALL
-) AS changes(table_name, row_key, changed_at)
+SELECT DISTINCT table_name, row_key
+FROM row_changes
 WHERE changed_at > '2018-08-01' AND changed_at <= '2018-09-01'

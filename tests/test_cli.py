@@ -1,19 +1,29 @@
 from __future__ import annotations
 
+import shlex
 from decimal import Decimal
 
 import pytest
 
-from martwright.cli import main
-from martwright.models.star import MARTS
+from martwright.cli import JOBS, build_parser, main
+from martwright.models.star import MARTS, published
+from martwright.reports.catalog import DASHBOARDS
+from martwright.streaming.orders import CURRENT_ORDERS
 from tests.comparing import rows
-from tests.worlds import tidy_world
+from tests.worlds import tidy_world, write_table
 
 
 @pytest.fixture
 def job(warehouse):
     """Run a job on the test's warehouse, and return its exit code."""
-    return lambda line: main([*line.split(), "--warehouse", warehouse.root])
+    return lambda line: main([*shlex.split(line), "--warehouse", warehouse.root])
+
+
+@pytest.mark.parametrize("name", [job.name for job in JOBS])
+def test_every_job_explains_itself(name, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        build_parser().parse_args([name, "--help"])
+    assert capsys.readouterr().out.startswith(f"usage: martwright {name}")
 
 
 def test_the_steps_run_one_by_one_and_warnings_do_not_fail_them(spark, job, tmp_path):
@@ -27,15 +37,20 @@ def test_the_steps_run_one_by_one_and_warnings_do_not_fail_them(spark, job, tmp_
         "test",
         "publish",
         f"reconcile --source {feeds}",
+        "status",
         "freshness",
         f"export --output {tmp_path}/csv",
         f"measure revenue --by dim_customer.city --where dim_date.year=2016,2017 --output {tmp_path}/answer",
+        f"report payments top_sellers --output {tmp_path}/reports",
     ]
     assert [job(step) for step in steps] == [0] * len(steps)
 
     export = tmp_path / "csv" / (tmp_path / "csv" / "CURRENT").read_text()
     assert {folder.name for folder in export.iterdir()} == set(MARTS)
     assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [("Vila Nova", Decimal("40.00"))]
+    reports = {"top_sellers", *(report.__name__ for report in DASHBOARDS["payments"])}
+    assert {folder.name for folder in (tmp_path / "reports").iterdir()} == reports
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/payment_mix")) == [("boleto", 3, Decimal("40.00"))]
 
 
 def test_failed_tests_and_checks_end_with_exit_code_one(job, tmp_path, caplog):
@@ -47,3 +62,38 @@ def test_failed_tests_and_checks_end_with_exit_code_one(job, tmp_path, caplog):
     assert "stg_order_items relationships order_id" in caplog.text
     assert (job("test --suite staging"), job("test --suite marts")) == (1, 0)
     assert (job(f"reconcile --source {feeds}"), job(f"reconcile --source {feeds} --raw-only")) == (1, 0)
+
+
+def test_sql_sees_only_the_sellers_of_the_role_or_user(spark, job, tmp_path):
+    world = tidy_world()
+    # A made-up user, who may see the state of the only seller.
+    world.add("user_region", "Lead@x.invalid", "sp")
+    feeds = world.write(tmp_path / "feeds")
+    assert (job(f"model --feeds {feeds}"), job("publish")) == (0, 0)
+
+    query = "SELECT count(*) AS items, (SELECT count(*) FROM fct_orders) AS orders FROM fct_order_items"
+    expected = {"": 2, "--role SP": 2, "--role RJ": 0, "--user lead@X.invalid": 2, "--user other@x.invalid": 0}
+    for number, (viewer, items) in enumerate(expected.items()):
+        assert job(f"sql '{query}' {viewer} --grants {feeds} --output {tmp_path}/{number}") == 0
+        assert rows(spark.read.parquet(f"{tmp_path}/{number}")) == [(items, 2)]
+
+
+def test_compaction_changes_no_rows_and_does_not_publish(warehouse, job, tmp_path, capsys):
+    feeds = tidy_world().write(tmp_path / "feeds")
+    steps = [f"refresh --source {feeds} --at 2017-01-15", f"load --source {feeds} --at 2017-02-01", "model"]
+    assert [job(step) for step in steps] == [0, 0, 0]
+    before = warehouse.latest()
+
+    assert job("compact") == 0
+    after = warehouse.latest()
+    assert all(len(table["parts"]) == 1 for table in after.tables.values())
+    assert rows(after.read("fct_orders")) == rows(before.read("fct_orders"))
+    assert rows(after.read(published("fct_orders")), "order_id") == [("o1",)]
+    assert f"{warehouse.root}/{before.tables['raw_orders']['parts'][0]['folder']}" in capsys.readouterr().out
+
+
+def test_a_stream_job_works_off_the_files_that_have_landed(warehouse, tmp_path):
+    landed = tmp_path / "feeds" / "src_orders.parquet" / "monday.parquet"
+    write_table(landed, "src_orders", tidy_world().tables["src_orders"])
+    assert main(["stream", "orders", "--feeds", f"{tmp_path}/feeds", "--output", warehouse.root]) == 0
+    assert rows(warehouse.read(CURRENT_ORDERS), "order_id") == [("o1",), ("o2",)]

@@ -1,0 +1,108 @@
+"""From a folder of CSV files to reconciled marts. The files are made up, and one record is cut short on purpose."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from decimal import Decimal
+from itertools import islice
+from pathlib import Path
+
+import pytest
+
+from martwright.cli import main
+from martwright.replays.proof import refresh_in_steps, refresh_times
+from martwright.reports.sales import revenue_by_customer_state, top_categories
+from martwright.sources.feeds import Feeds
+from martwright.sources.tables import TABLES
+from martwright.sql_twins import sql_twins
+from martwright.storefront.changes import storefront_star_schema, write_feeds
+from martwright.storefront.conform import csv_conform_reviews
+from martwright.storefront.delivery import FIELDS, stage_delivery
+from martwright.storefront.export import Export
+from martwright.storefront.records import HEADERS, loaded, rejected
+from tests.comparing import assert_matches_sql, rows, run_sql
+from tests.worlds import at
+
+RECORDS = {
+    "orders": [
+        "o1,c1,delivered,2018-03-05 09:00:00,2018-03-05 09:30:00,2018-03-07 16:00:00,2018-04-19 11:00:00,",
+        "o2,c2,canceled,2018-03-06 14:00:00,2018-04-06 15:00:00,,,2018-03-30 00:00:00",
+        '"o3",c3,shipped,2018-04-10 08:00:00,2018-04-10 12:00:00,2018-04-10 10:00:00,,2018-04-30 00:00:00',
+    ],
+    "customers": ['c1,ana,4100,"vila, alta",SP', "c2,bo,77000,porto,MG", "c3,ana,20000,praia,RJ"],
+    "category_translation": ["cozinha,kitchen"],
+    "order_items": ["o1,1,kettle,shop,,5.00,1.00", "o2,1,kettle,shop,,7.00,1.00", "o3,1,kettle,shop,,20.5,2"],
+    "order_payments": ["o1,1,boleto,1,6.00", "o2,1,voucher,1,8.00", "o3,1,credit_card,3,22.50"],
+    "order_reviews": ['r1,o1,4,," so ""so"",\nback\\ é😀 ",2018-04-20 00:00:00,2018-04-22 10:00:00'],
+    "products": ["kettle,cozinha,6,40,1,900,20,20,20"],
+    "sellers": ["shop,123,vila,SP", "shop,999,elsewhere,RJ", "cut,1"],
+}
+
+
+def deliver(folder: Path, **headers: str) -> str:
+    """Write each dataset as a file under its usual header, or the one given."""
+    headers = HEADERS | {name: ",".join(fields) for name, fields in FIELDS.items()} | headers
+    for name, records in RECORDS.items():
+        (folder / f"shop_{name}_2018.csv").write_bytes("\n".join([headers[name], *records, ""]).encode())
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def export(spark, tmp_path_factory) -> Export:
+    files, staged = deliver(tmp_path_factory.mktemp("csv")), str(tmp_path_factory.mktemp("export"))
+    assert main(["stage", "--csv", files, "--export", staged]) == 0
+    return Export(spark, staged)
+
+
+@pytest.fixture(scope="module")
+def feeds(spark, export, tmp_path_factory) -> Feeds:
+    output = str(tmp_path_factory.mktemp("feeds"))
+    assert main(["feeds", "--export", export.folder, "--output", output]) == 0
+    return Feeds(spark, output)
+
+
+def test_free_text_survives_staging(spark, export):
+    comments = rows(csv_conform_reviews(spark, export.folder), "comment_title", "comment_message")
+    assert comments == [(None, ' so "so",\nback\\ é😀 ')]
+
+
+def test_the_first_record_in_a_file_wins_and_a_short_one_is_rejected_as_written(export):
+    assert rows(loaded(export.records(), "sellers"), "zip_code_prefix", "repeats") == [("00123", 1)]
+    assert rows(rejected(export.records()), "dataset", "record") == [("sellers", "cut,1")]
+
+
+def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
+    files = deliver(tmp_path, sellers="seller_id,seller_city,seller_zip_code_prefix,seller_state")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        stage_delivery(files, Export(spark, str(tmp_path / "export")))
+
+
+def test_refreshes_are_planned_until_the_last_change_is_loaded(feeds):
+    assert refresh_times(feeds) == [at("2018-04-04 09:00"), at("2018-05-04 09:00")]
+    # A refresh at the very moment of the last change would stop short of it.
+    assert len(refresh_times(feeds, at("2018-04-22 10:00") - at("2018-03-05 09:00"))) == 2
+    with pytest.raises(ValueError, match="positive"):
+        refresh_times(feeds, timedelta(0))
+
+
+def test_a_replay_of_the_delivery_resumes_after_a_stop_and_passes_every_check(spark, warehouse, feeds):
+    (first,) = islice(refresh_in_steps(warehouse, feeds), 1)
+    assert first.status == "ok"
+    assert rows(revenue_by_customer_state(spark, warehouse.root), "state", "revenue") == [("MG", 8), ("SP", 6)]
+
+    assert main(["replay", "--feeds", feeds.folder, "--warehouse", warehouse.root]) == 0
+    by_state = rows(revenue_by_customer_state(spark, warehouse.root), "state", "revenue")
+    assert by_state == [("RJ", Decimal("22.50")), ("SP", 6)]
+    assert rows(top_categories(spark, warehouse.root)) == [(1, "kitchen", Decimal("28.50"))]
+
+
+def test_feeds_from_an_awkward_export_identify_each_version_and_yield_the_right_marts(spark, awkward, tmp_path):
+    derived = write_feeds(Export(spark, awkward), str(tmp_path)).folder
+    for name, table in TABLES.items():
+        key = ", ".join(table.key)
+        faulty = f"""
+            SELECT {key} FROM src_{name} GROUP BY ALL
+            HAVING count(*) != count(DISTINCT updated_at) OR list(DISTINCT created_at) != [min(updated_at)]
+        """
+        assert run_sql(derived, faulty)[1] == []
+    assert_matches_sql(storefront_star_schema(spark, awkward), derived, sql_twins()["build_star_schema"])

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.star import MART_KEYS, MART_SOURCES, MARTS
+from martwright.models.inputs import FeedInputs
+from martwright.models.star import FACTS, MART_KEYS, MART_SOURCES, MARTS, DerivedStar
 from martwright.plans.build import build_marts, update_marts
 from martwright.plans.load import load_batch
-from martwright.replays.facts import MartsDifferError, incremental_equals_full, maintain, require_equal_marts
+from martwright.quality.equivalence import MartsDifferError, require_equal_marts
+from martwright.replays.facts import incremental_equals_full, maintain
 from martwright.sources.feeds import Feeds, commit_batches
-from martwright.sources.warehouse import SchemaChangeError
+from martwright.sources.tables import TABLES
+from martwright.sources.warehouse import MAX_PARTS, SchemaChangeError
 from martwright.sql_twins import sql_twins
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.worlds import at, tidy_world
@@ -59,6 +64,30 @@ def test_one_update_catches_up_with_several_loads(warehouse, feeds):
         assert all(rows(merged[fact]) == rows(rebuilt[fact]) for fact in facts)
 
 
+def test_only_the_marts_that_reflect_a_changed_table_are_written(spark, warehouse, tmp_path):
+    world = tidy_world()
+    world.version("sellers", "2017-03-01", "shop", "20000", "praia", "rj")
+    stored = maintain(warehouse, Feeds(spark, world.write(tmp_path / "feeds")), CUTS, TABLES, MARTS)
+    assert [mart for mart in MARTS if stored.version(mart) > 1] == ["dim_seller", "mart_seller_monthly"]
+    assert rows(stored.read("mart_seller_monthly"), "seller_state") == [("RJ",)]
+
+
+@pytest.mark.parametrize("mart", MARTS)
+def test_a_mart_declares_exactly_the_tables_that_it_reads(feeds, mart):
+    files = DerivedStar(FeedInputs(feeds))[mart].inputFiles()
+    assert {Path(file).stem.removeprefix("src_") for file in files} == set(MART_SOURCES[mart])
+
+
+def test_facts_merged_at_random_moments_equal_a_rebuild(spark, warehouse, awkward):
+    # Enough batches for the raw tables and the facts to be compacted on the way.
+    cuts = [at("2016-10-01") + timedelta(days=day) for day in Random(11).sample(range(830), MAX_PARTS + 1)]
+    feeds = Feeds(spark, awkward)
+    stored, rebuilt = maintain(warehouse, feeds, cuts, TABLES, FACTS), DerivedStar(FeedInputs(feeds))
+    for fact in FACTS:
+        assert len(stored.tables[fact]["parts"]) < stored.version(fact)
+        assert rows(stored.read(fact).drop("load_no")) == rows(rebuilt[fact].drop("load_no"))
+
+
 @pytest.mark.parametrize("fact", ["fct_orders", "fct_payments"])
 def test_a_fact_stored_with_other_columns_is_not_merged_into(warehouse, feeds, fact):
     first, second = commit_batches(CUTS)
