@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from martwright.sources.database import Database
 from martwright.sources.feeds import LOOKBACK, SAFETY_LAG, Feeds, Source
 
+# JDBC options may also be Spark settings under this prefix, which keeps a password off the command line.
+JDBC_SETTINGS = "spark.martwright.jdbc."
+
 Option = Callable[[ArgumentParser], object]
 
 
@@ -67,6 +70,8 @@ WINDOW = (
 
 def source_of(spark: SparkSession, args: Namespace) -> Source:
     """The source that the options in `SOURCE` name."""
-    if args.source.startswith("jdbc:"):
-        return Database(spark, args.source, dict(args.jdbc_option), args.connections)
-    return Feeds(spark, args.source)
+    if not args.source.startswith("jdbc:"):
+        return Feeds(spark, args.source)
+    settings = spark.conf.getAll
+    preset = {name.removeprefix(JDBC_SETTINGS): settings[name] for name in settings if name.startswith(JDBC_SETTINGS)}
+    return Database(spark, args.source, preset | dict(args.jdbc_option), args.connections)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.cli.options import AT, FEEDS, OUTPUT, SOURCE, WAREHOUSE, WINDOW, Job, folder, option, source_of, span
 from martwright.models.inputs import FeedInputs, RawInputs
 from martwright.models.star import StoredStar
 from martwright.plans.build import build_marts, publish, update_marts
-from martwright.plans.load import Load, load_changes, load_log, require_load
+from martwright.plans.load import Load, load_changes, require_load
 from martwright.plans.refresh import Refresh, refresh
 from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.checks import ERROR, WARN, failed_tests
@@ -30,7 +30,7 @@ from martwright.streaming.revenue import keep_revenue
 
 log = logging.getLogger(__name__)
 
-# More than any log entry or report has.
+# More than there are tables, marts or checks.
 SHOWN_ROWS = 100
 
 
@@ -108,8 +108,7 @@ def run_reconcile(spark: SparkSession, args: Namespace) -> bool:
 def run_status(spark: SparkSession, args: Namespace) -> None:
     """Show the newest load, and the checks that failed in the newest reconciliation."""
     warehouse = Warehouse(spark, args.warehouse)
-    newest = F.col("load_no") == require_load(warehouse.latest()).load_no
-    load_log(warehouse).where(newest).show(SHOWN_ROWS, truncate=False)
+    print(json.dumps(require_load(warehouse.latest()).to_entry(), indent=2))
     last_report(warehouse).where("NOT ok").show(SHOWN_ROWS, truncate=False)
 
 

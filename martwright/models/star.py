@@ -30,7 +30,13 @@ MART_KEYS = {
     "mart_customer_cohorts": ("cohort_month", "months_since_first"),
 }
 MARTS = tuple(MART_KEYS)
-FACTS = ("fct_orders", "fct_order_items", "fct_payments", "fct_reviews")
+# Each fact, and the column that ties it to the calendar.
+FACTS = {
+    "fct_orders": "purchase_date_key",
+    "fct_order_items": "purchase_date_key",
+    "fct_payments": "purchase_date_key",
+    "fct_reviews": "sent_date_key",
+}
 # The source tables that each mart reflects, directly or through other marts.
 MART_SOURCES = {
     "dim_date": (),

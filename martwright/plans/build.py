@@ -46,8 +46,12 @@ def _progress_of(fact: str) -> str:
 
 
 def replace_mart(run: Run, mart: str, rows: DataFrame) -> None:
-    """Write a mart in full, and forget how far earlier merges into it had come."""
-    run.replace(mart, rows, MART_KEYS[mart])
+    """Write a mart in full, and forget how far earlier merges into it had come.
+
+    Each file of a fact is in date order. That takes no shuffle, and a report on some months then
+    skips the other months' pages by their statistics.
+    """
+    run.replace(mart, rows.sortWithinPartitions(FACTS[mart]) if mart in FACTS else rows, MART_KEYS[mart])
     run.state.pop(_progress_of(mart), None)
 
 

@@ -156,7 +156,7 @@ def log_report(run: Run, checks: Sequence[Check], watermark: datetime | None, re
     """Append checks and their overall verdict to the stored log, unless its last report has this `report_id`."""
     report_id = report_id or uuid.uuid4().hex
     if run.state.get("last_report") != report_id:
-        run.state["last_report"] = report_id
+        run.state.update(last_report=report_id, last_report_commit=run.number + 1)
         report = {
             "report_id": report_id,
             "watermark": watermark and watermark.isoformat(),
@@ -166,15 +166,16 @@ def log_report(run: Run, checks: Sequence[Check], watermark: datetime | None, re
         run.commit(reconciliation=report)
 
 
-def reconcile_log(warehouse: Warehouse) -> DataFrame:
-    """All stored reports, with one row per check."""
-    return warehouse.log("reconciliation", LOG_SCHEMA).select("report_id", "watermark", "report_ok", F.inline("checks"))
+def reconcile_log(warehouse: Warehouse, commit_number: int | None = None) -> DataFrame:
+    """All stored reports, or that of one commit, with one row per check."""
+    reports = warehouse.log("reconciliation", LOG_SCHEMA, commit_number)
+    return reports.select("report_id", "watermark", "report_ok", F.inline("checks"))
 
 
 def last_report(warehouse: Warehouse) -> DataFrame:
-    """The checks of the newest stored report."""
-    is_last = F.col("report_id") == warehouse.latest().state.get("last_report")
-    return reconcile_log(warehouse).where(is_last).drop("report_id", "watermark", "report_ok")
+    """The checks of the newest stored report; no rows if there is none."""
+    newest = reconcile_log(warehouse, warehouse.latest().state.get("last_report_commit"))
+    return newest.drop("report_id", "watermark", "report_ok")
 
 
 def reconcile(

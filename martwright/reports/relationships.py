@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.star import Star
+from martwright.operators.frames import labels, stack
 from martwright.operators.skew import lookup
 
 # A filter is the values to keep, or a function from the column to a condition.
@@ -40,17 +41,6 @@ class Subject:
     def is_reached_by(self, path: str) -> bool:
         return path.startswith(f"{self.mart}.") or any(link.parent.is_reached_by(path) for link in self.links)
 
-    def with_fields(self, star: Star, paths: Sequence[str]) -> DataFrame:
-        """The mart's rows with the given fields. Only the tables that hold those are joined."""
-        own = {field_name(path): F.col(path.partition(".")[2]) for path in paths if path.startswith(f"{self.mart}.")}
-        rows = star[self.mart].withColumns(own)
-        for link in self.links:
-            passing = [path for path in paths if link.parent.is_reached_by(path)]
-            if passing or link.lends:
-                wanted = [F.col(link.key).alias(link.column), *link.lends, *map(field_name, passing)]
-                rows = lookup(rows, link.parent.with_fields(star, passing).select(wanted), link.column, "left")
-        return rows
-
 
 DAYS = Subject("dim_date")
 PURCHASE_DAY = Link("purchase_date_key", DAYS, "date_key")
@@ -90,8 +80,31 @@ class Selection:
     def rows(self, subject: Subject) -> DataFrame:
         """The subject's rows that pass the filters which reach it, with its grouping columns."""
         reaching = self.only(subject.is_reached_by)
-        rows = subject.with_fields(self.star, reaching.paths)
-        for path, allowed in reaching.filters.items():
+        return reaching._filtered(reaching._with_fields(subject))
+
+    def _filtered(self, rows: DataFrame) -> DataFrame:
+        for path, allowed in self.filters.items():
             value = F.col(field_name(path))
             rows = rows.where(allowed(value) if callable(allowed) else value.isin(list(allowed)))
         return rows
+
+    def _with_fields(self, subject: Subject) -> DataFrame:
+        """The subject's rows with all fields of the selection. Only the tables that hold those are joined."""
+        own = (path for path in self.paths if path.startswith(f"{subject.mart}."))
+        rows = self.star[subject.mart].withColumns({field_name(path): F.col(path.partition(".")[2]) for path in own})
+        for link in subject.links:
+            passing = self.only(link.parent.is_reached_by)
+            if link.parent is DAYS and passing.filters:
+                rows = rows.where(passing._spans(link))
+            if passing.paths or link.lends:
+                wanted = [F.col(link.key).alias(link.column), *link.lends, *map(field_name, passing.paths)]
+                rows = lookup(rows, passing._with_fields(link.parent).select(wanted), link.column, "left")
+        return rows
+
+    def _spans(self, link: Link) -> Column:
+        """The calendar's filters as a range of the linking column, which Spark can hand to the scan."""
+        # A row without a day of the calendar meets the filters with nulls, and some filters pass those.
+        no_day = labels(self.star[DAYS.mart].sparkSession, "_no_day", [1])
+        days = self._filtered(stack([self._with_fields(DAYS), no_day]))
+        first, last, passes_no_day = days.agg(F.min(link.key), F.max(link.key), F.count("_no_day")).first()
+        return F.lit(True) if passes_no_day else F.col(link.column).between(first, last)

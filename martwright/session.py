@@ -66,10 +66,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _job_scratch.get() or _shared_root(spark).rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the shared folder named by `spark.checkpoint.dir`."""
-    root = _job_scratch.get() or _shared_root(spark)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -78,13 +81,13 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
 
     For jobs whose results are stored elsewhere: a DataFrame materialized inside is unreadable after.
     """
-    folder = scratch_folder(spark, "job")
-    token = _job_scratch.set(folder)
-    try:
-        yield
-    finally:
-        _job_scratch.reset(token)
-        Folder(spark, folder).remove()
+    root = _scratch_root(spark)
+    with Folder(spark, root).temporary("job") as name:
+        token = _job_scratch.set(f"{root}/{name}")
+        try:
+            yield
+        finally:
+            _job_scratch.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,14 +15,18 @@ class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
 
+    def _is_mounted(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
@@ -31,34 +38,53 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or [])
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._path(name), True)
+    @contextmanager
+    def _draft(self, text: str) -> Iterator[JavaObject]:
+        """A hidden file that holds all of `text`, and is gone after the block."""
+        draft = self._path(f".draft-{uuid.uuid4().hex}")
         try:
-            stream.write(text.encode())
+            with closing(self._fs.create(draft)) as stream:
+                stream.write(text.encode())
+            yield draft
         finally:
-            stream.close()
+            self._fs.delete(draft, False)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a file appear complete under `name`. A reader finds its earlier text or the new one."""
+        with self._draft(text) as draft:
+            if self._is_mounted():
+                os.replace(_local(draft), _local(self._path(name)))
+                return
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            files.rename(draft, self._path(name), options)
 
     def create_once(self, name: str, text: str) -> bool:
         """Make a file appear complete under `name`; return False if that name is taken."""
-        draft_name = f".draft-{uuid.uuid4().hex}"
-        self.write_text(draft_name, text)
-        draft, target = self._path(draft_name), self._path(name)
-        try:
-            if self._fs.getUri().getScheme() != "file":
-                return not self._fs.exists(target) and self._fs.rename(draft, target)
-            # A POSIX rename would replace a rival's file; a hard link refuses to.
-            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        with self._draft(text) as draft:
+            if not self._is_mounted():
+                return not self.has(name) and self._fs.rename(draft, self._path(name))
+            try:
+                # A POSIX rename would replace a rival's file; a hard link refuses to.
+                os.link(_local(draft), _local(self._path(name)))
+            except FileExistsError:
+                return False
             return True
-        except FileExistsError:
-            return False
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a subfolder under a new name, give that name to the block, and remove the subfolder after it."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        try:
+            yield name
         finally:
-            self._fs.delete(draft, False)
+            self._fs.delete(self._path(name), True)
+
 
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
+def _local(path: JavaObject) -> str:
+    return path.toUri().getPath()

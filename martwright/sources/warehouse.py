@@ -24,7 +24,8 @@ from martwright.session import for_each, job_scratch, scratch_folder
 from martwright.sources.files import Folder
 from martwright.sources.tables import ddl
 
-LEASE = timedelta(hours=1)
+LEASE_MINUTES_SETTING = "spark.martwright.leaseMinutes"
+DEFAULT_LEASE_MINUTES = 60
 # Beyond this many parts, a merge folds the newest ones together. It spares a part that has
 # `SIZE_STEP` times the rows of all later ones, so a large table is rewritten only as it grows.
 MAX_PARTS = 8
@@ -258,18 +259,21 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.latest().read(name)
 
-    def log(self, kind: str, schema: str) -> DataFrame:
-        """The log entries of one kind in all commits, read with the given schema."""
-        commits = self.spark.read.schema(f"log struct<{kind} struct<{schema}>>").json(f"{self.root}/commits")
+    def log(self, kind: str, schema: str, number: int | None = None) -> DataFrame:
+        """The log entries of one kind, read with the given schema, in all commits or in the one with `number`."""
+        files = f"{self.root}/commits/{_commit_file(number) if number else ''}"
+        commits = self.spark.read.schema(f"log struct<{kind} struct<{schema}>>").json(files)
         return commits.where(f"log.{kind} IS NOT NULL").select(f"log.{kind}.*")
 
     @contextmanager
-    def run(self, name: str | None = None, lease: timedelta = LEASE) -> Iterator[Run]:
+    def run(self, name: str | None = None) -> Iterator[Run]:
         """Hold the warehouse for one run; raise `ConcurrentRunError` while another run holds it.
 
-        The hold of a killed run lapses `lease` after its last commit, and a retry under the same
-        `name` takes over at once. If the earlier run is alive after all, its next commit is refused.
+        The hold of a killed run lapses one lease after its last commit, so the lease must outlast
+        the longest step. A retry under the same `name` takes over at once. If the earlier run is
+        alive after all, its next commit is refused.
         """
+        lease = timedelta(minutes=float(self.spark.conf.get(LEASE_MINUTES_SETTING, str(DEFAULT_LEASE_MINUTES))))
         name, base = name or uuid.uuid4().hex, self.latest()
         if base.lease and base.lease["run"] != name and base.lease["until"] > time.time():
             raise ConcurrentRunError(f"run {base.lease['run']} is writing to {self.root}")

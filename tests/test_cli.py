@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.cli import JOBS, build_parser, main
+from martwright.cli.options import source_of
 from martwright.models.star import MARTS, published
 from martwright.reports.catalog import DASHBOARDS
 from martwright.streaming.orders import CURRENT_ORDERS
@@ -26,6 +27,14 @@ def test_every_job_explains_itself(name, capsys):
     assert capsys.readouterr().out.startswith(f"usage: martwright {name}")
 
 
+def test_jdbc_options_come_from_the_settings_and_the_command_line(spark, configure):
+    # Made-up credentials for a database that does not exist.
+    configure("spark.martwright.jdbc.password", "not a secret")
+    configure("spark.martwright.jdbc.user", "nobody")
+    args = build_parser().parse_args("load --warehouse w --source jdbc:none:shop --jdbc-option user=loader".split())
+    assert source_of(spark, args).options == {"password": "not a secret", "user": "loader"}
+
+
 def test_the_steps_run_one_by_one_and_warnings_do_not_fail_them(spark, job, tmp_path):
     world = tidy_world()
     world.sale("undated", "ana", "2017-01-30", "4.50", order_status="delivered")

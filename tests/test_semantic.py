@@ -122,3 +122,23 @@ def test_requests_without_an_answer_are_refused(star):
         evaluate(star, ["profit"])
     with pytest.raises(ValueError, match="dim_product.category"):
         evaluate(star, ["revenue"], ["dim_product.category"])
+
+
+def test_a_filter_on_the_calendar_reaches_the_scan_of_the_fact(star, capsys):
+    evaluate(star, ["revenue"], filters={"dim_date.year_month": ["2017-03", "2017-05"]}).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(purchase_date_key,20170301), LessThanOrEqual(purchase_date_key,20170531)" in plan
+
+
+@pytest.mark.parametrize(
+    "allowed, condition",
+    [
+        (["2017-03", "2017-05"], "month_label IN ('2017-03', '2017-05')"),
+        (["1999-01"], "false"),
+        (lambda month: month.isNull() | (month == "2017-03"), "coalesce(month_label = '2017-03', true)"),
+    ],
+    ids=["with a gap", "no day", "orders without a day"],
+)
+def test_narrowing_the_scan_loses_no_order(star, sql, allowed, condition):
+    found = rows(evaluate(star, ["orders"], filters={"dim_date.year_month": allowed}))
+    assert found == sql(f"SELECT count(*) FROM {{order_figures}} WHERE valid AND {condition}")

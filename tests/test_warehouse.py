@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -8,7 +7,7 @@ import pytest
 
 from martwright.operators.frames import literal_rows
 from martwright.session import job_scratch, materialize, scratch_folder
-from martwright.sources.warehouse import MAX_PARTS, ConcurrentRunError, SchemaChangeError
+from martwright.sources.warehouse import LEASE_MINUTES_SETTING, MAX_PARTS, ConcurrentRunError, SchemaChangeError
 from tests.comparing import rows
 
 
@@ -91,9 +90,10 @@ def test_runs_do_not_overlap(warehouse):
         pass
 
 
-@pytest.mark.parametrize("successor, lease", [("nightly", timedelta(hours=1)), ("other", timedelta(0))])
-def test_a_run_that_was_taken_over_cannot_commit(warehouse, successor, lease):
-    with warehouse.run("nightly", lease) as stalled, warehouse.run(successor) as run:
+@pytest.mark.parametrize("successor, lease_minutes", [("nightly", 60), ("other", 0)])
+def test_a_run_that_was_taken_over_cannot_commit(warehouse, configure, successor, lease_minutes):
+    configure(LEASE_MINUTES_SETTING, lease_minutes)
+    with warehouse.run("nightly") as stalled, warehouse.run(successor) as run:
         run.state["by"] = "successor"
         run.commit()
         with pytest.raises(ConcurrentRunError):
