@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from martwright.models.star import Star, open_star
+from martwright.models.star import FACTS, Star, open_star
 from martwright.plans.build import build_star_schema
 from martwright.reports import delivery, sales, sellers
 from martwright.reports.access import RegionalStar
@@ -124,6 +125,13 @@ def test_requests_without_an_answer_are_refused(star):
         evaluate(star, ["revenue"], ["dim_product.category"])
 
 
+@pytest.mark.parametrize("fact", FACTS)
+def test_the_files_of_a_fact_are_in_date_order(star, fact):
+    for file in star[fact].inputFiles():
+        days = pq.read_table(file)[FACTS[fact]].drop_null().to_pylist()
+        assert days and days == sorted(days)
+
+
 def test_a_filter_on_the_calendar_reaches_the_scan_of_the_fact(star, capsys):
     evaluate(star, ["revenue"], filters={"dim_date.year_month": ["2017-03", "2017-05"]}).explain("formatted")
     plan = capsys.readouterr().out
