@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 from martwright.cli.options import OUTPUT, WAREHOUSE, Job, folder, span
 from martwright.storefront.backfill import TICK, backfill_in_ticks
 from martwright.storefront.changes import storefront_feeds
-from martwright.storefront.delivery import stage_delivery
+from martwright.storefront.csv_folder import stage_csv_folder
 from martwright.storefront.export import Export
 from martwright.storefront.records import csv_ingest
 
 
 def run_stage(spark: SparkSession, args: Namespace) -> None:
     """Turn a storefront's CSV files into the tables of an export."""
-    stage_delivery(args.csv, Export(spark, args.export))
+    stage_csv_folder(args.csv, Export(spark, args.export))
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
@@ -37,7 +37,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 EXPORT = folder("--export", "the export's tables")
 
 JOBS = (
-    Job("stage", run_stage, [folder("--csv", "the delivered CSV files"), EXPORT]),
+    Job("stage", run_stage, [folder("--csv", "the storefront's CSV files"), EXPORT]),
     Job("ingest", run_ingest, [EXPORT, WAREHOUSE]),
     Job("feeds", run_feeds, [EXPORT, OUTPUT]),
     Job("backfill", run_backfill, [EXPORT, WAREHOUSE, span("--step", "days", "the length of a period", TICK)]),

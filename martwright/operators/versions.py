@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,11 +40,16 @@ def without_replaced(rows: DataFrame, updates: DataFrame, key: Sequence[str], ve
     return rows.join(later, F.expr(" AND ".join(conditions)), "left_anti")
 
 
+def with_key_in(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the stored rows whose whole `key` occurs in `batch`, however often it does."""
+    return lambda stored: stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def flag_newer(offered: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Add `is_newer`: the offered row's key is not stored, or stored only with strictly older versions.
 
     Writing just those rows makes a load safe to repeat, and safe to receive out of order.
     """
     held = stored.groupBy(*key).agg(F.max(version).alias("_held"))
-    is_newer = F.col("_held").isNull() | (F.col(version) > F.col("_held"))
-    return offered.join(held, list(key), "left").select(*offered.columns, is_newer.alias("is_newer"))
+    is_newer = f"_held IS NULL OR {version} > _held AS is_newer"
+    return offered.join(held, list(key), "left").selectExpr(*offered.columns, is_newer)

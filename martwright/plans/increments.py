@@ -71,11 +71,12 @@ class Increment:
         """Orders whose own row, item or payment changed are measured again, and then placed among their person's."""
         tables = ("orders", "order_items", "order_payments")
         touched_ids = stack(self._changed(name).select("order_id") for name in tables).distinct()
-        touched, people, hot = together(
+        touched, people, hot, _ = together(
             self._run.spark,
             lambda: materialize(touched_ids, "touched"),
             lambda: materialize(self._disturbed_people(touched_ids), "people"),
             lambda: self._inputs.hot_people("orders", "customers"),
+            lambda: self._star["dim_customer"],
         )
 
         def raw(name: str) -> DataFrame:

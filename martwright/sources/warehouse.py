@@ -16,7 +16,7 @@ from contextlib import contextmanager, suppress
 from datetime import timedelta
 from typing import Any, NamedTuple, TypedDict
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.versions import flag_newer, without_replaced
@@ -167,20 +167,17 @@ class Run(Commit):
             self._limit_parts(name)
         return part["rows"]
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], version: str, floor: Column | None = None
-    ) -> Upserted:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str, rivals: Narrowing) -> Upserted:
         """Merge those of `rows` (one per key) whose `version` is newer than the stored one.
 
-        `floor` is a lower bound on the offered versions. Stored rows below it cannot block anything,
-        so the scan skips them and the cost follows the size of the change, not that of the table.
+        `rivals` must keep every stored row that has an offered key at the same or a later version.
+        No other can block anything, so the cost follows the size of the change, not that of the table.
         """
         if name not in self:
             applied = self.replace(name, rows, key)
             return Upserted(applied, applied)
-        rivals = self.written(name) if floor is None else self.written(name).where(F.col(version) >= floor)
         seen = Observation()
-        flagged = flag_newer(rows, rivals, key, version).observe(seen, F.count("*").alias("rows"))
+        flagged = flag_newer(rows, rivals(self.written(name)), key, version).observe(seen, F.count("*").alias("rows"))
         applied = self.merge(name, flagged.where("is_newer").drop("is_newer"), key)
         return Upserted(seen.get["rows"], applied)
 

@@ -1,4 +1,4 @@
-"""Taking in an export as the storefront delivers it: a folder of CSV files, one or more per dataset."""
+"""Taking in an export as the storefront sends it: a folder of CSV files, one or more per dataset."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def _records(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return rows.select(named(dataset=dataset, record=record))
 
 
-def stage_delivery(folder: str, export: Export) -> None:
+def stage_csv_folder(folder: str, export: Export) -> None:
     """Write the CSV files in `folder` as the tables of a new `export`. No value is interpreted yet.
 
     A missing dataset, a wrong header or a malformed order, customer or translation fails the job.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import month_of
 from martwright.operators.frames import named
-from martwright.operators.versions import newest, without_copies
+from martwright.operators.versions import newest, with_key_in, without_copies
 from martwright.sources.feeds import LOOKBACK
 from martwright.sources.files import Folder
 from martwright.sources.tables import TABLES
-from martwright.sources.warehouse import Run, Warehouse
+from martwright.sources.warehouse import Narrowing, Run, Warehouse
 from martwright.streaming.feeds import each_batch, maintain
 
 CURRENT_ORDERS = "current_orders"
@@ -25,12 +26,18 @@ VERSION_LOG_SCHEMA = (
 )
 
 
+def _rivals_of(batch: DataFrame, key: Sequence[str]) -> Narrowing:
+    """The stored rows with a key of the batch. Files that are older than all of the batch are skipped unread."""
+    is_recent = F.col("updated_at") >= batch.agg(F.min("updated_at")).scalar()
+    return lambda stored: stored.where(is_recent).transform(with_key_in(batch, key))
+
+
 def upsert_orders(stream: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Keep the table `current_orders` at each order's newest version. No version is too late."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        offered, oldest = newest(batch, ["order_id"], "updated_at"), batch.agg(F.min("updated_at")).scalar()
-        run.upsert(CURRENT_ORDERS, offered, ["order_id"], "updated_at", floor=oldest)
+        key = ["order_id"]
+        run.upsert(CURRENT_ORDERS, newest(batch, key, "updated_at"), key, "updated_at", _rivals_of(batch, key))
 
     return maintain(stream.select(*TABLES["orders"].columns, "updated_at"), warehouse, CURRENT_ORDERS, apply, every)
 
@@ -53,7 +60,7 @@ def log_versions(
         if Folder(batch.sparkSession, output).has("versions"):
             months = batch.agg(F.collect_set("month")).first()[0]
             logged = read_version_log(batch.sparkSession, output).where(F.col("month").isin(months))
-            fresh = fresh.join(logged, VERSION_KEY, "left_anti")
+            fresh = fresh.join(logged.transform(_rivals_of(batch, VERSION_KEY)), VERSION_KEY, "left_anti")
         fresh.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(f"{output}/versions")
 
     is_late = F.col("committed_at") - F.col("updated_at") > F.lit(lookback)

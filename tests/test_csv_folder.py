@@ -17,7 +17,7 @@ from martwright.sources.tables import TABLES
 from martwright.sql_twins import sql_twins
 from martwright.storefront.changes import storefront_star_schema, write_feeds
 from martwright.storefront.conform import csv_conform_reviews
-from martwright.storefront.delivery import FIELDS, stage_delivery
+from martwright.storefront.csv_folder import FIELDS, stage_csv_folder
 from martwright.storefront.export import Export
 from martwright.storefront.records import HEADERS, loaded, rejected
 from tests.comparing import assert_matches_sql, rows, run_sql
@@ -39,7 +39,7 @@ RECORDS = {
 }
 
 
-def deliver(folder: Path, **headers: str) -> str:
+def write_files(folder: Path, **headers: str) -> str:
     """Write each dataset as a file under its usual header, or the one given."""
     headers = HEADERS | {name: ",".join(fields) for name, fields in FIELDS.items()} | headers
     for name, records in RECORDS.items():
@@ -49,7 +49,7 @@ def deliver(folder: Path, **headers: str) -> str:
 
 @pytest.fixture(scope="module")
 def export(spark, tmp_path_factory) -> Export:
-    files, staged = deliver(tmp_path_factory.mktemp("csv")), str(tmp_path_factory.mktemp("export"))
+    files, staged = write_files(tmp_path_factory.mktemp("csv")), str(tmp_path_factory.mktemp("export"))
     assert main(["stage", "--csv", files, "--export", staged]) == 0
     return Export(spark, staged)
 
@@ -72,9 +72,9 @@ def test_the_first_record_in_a_file_wins_and_a_short_one_is_rejected_as_written(
 
 
 def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
-    files = deliver(tmp_path, sellers="seller_id,seller_city,seller_zip_code_prefix,seller_state")
+    files = write_files(tmp_path, sellers="seller_id,seller_city,seller_zip_code_prefix,seller_state")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        stage_delivery(files, Export(spark, str(tmp_path / "export")))
+        stage_csv_folder(files, Export(spark, str(tmp_path / "export")))
 
 
 def test_refreshes_are_planned_until_the_last_change_is_loaded(feeds):
@@ -85,7 +85,7 @@ def test_refreshes_are_planned_until_the_last_change_is_loaded(feeds):
         refresh_times(feeds, timedelta(0))
 
 
-def test_a_replay_of_the_delivery_resumes_after_a_stop_and_passes_every_check(spark, warehouse, feeds):
+def test_a_replay_of_the_files_resumes_after_a_stop_and_passes_every_check(spark, warehouse, feeds):
     (first,) = islice(refresh_in_steps(warehouse, feeds), 1)
     assert first.status == "ok"
     assert rows(revenue_by_customer_state(spark, warehouse.root), "state", "revenue") == [("MG", 8), ("SP", 6)]

@@ -17,7 +17,7 @@ from martwright.operators.history import as_of_join, history_faults, history_fro
 from martwright.operators.quantiles import median_of_counts
 from martwright.operators.ranking import top, with_rank
 from martwright.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, hot_keys
-from martwright.operators.versions import flag_newer, newest
+from martwright.operators.versions import flag_newer, newest, without_replaced
 from tests.comparing import assert_same_rows, rows
 
 
@@ -155,6 +155,12 @@ def test_only_strictly_newer_versions_are_flagged(numbers):
     assert rows(flagged, "key", "is_newer") == [(1, False), (2, False), (3, True), (4, True)]
 
 
+def test_a_row_is_replaced_only_by_a_later_version_of_its_whole_key(numbers):
+    stored = numbers("head line version", [(1, 1, 1), (1, 2, 1), (1, 1, 2), (2, 1, 3)])
+    updates = numbers("head line version", [(1, 1, 2), (2, 1, 2), (2, 1, 3)])
+    assert rows(without_replaced(stored, updates, ["head", "line"], "version")) == [(1, 1, 2), (1, 2, 1), (2, 1, 3)]
+
+
 def test_fingerprints_ignore_order_but_nothing_else(spark):
     base = [("a", None, "1"), ("b", "c", "1")]
     variants = {

@@ -36,6 +36,13 @@ def test_a_load_filters_in_the_scan(spark, marketplace, plan):
     assert "GreaterThan(updated_at" in pushed and "LessThanOrEqual(committed_at" in pushed
 
 
+def test_a_table_with_few_changes_is_read_without_a_shuffle(spark, warehouse, plan):
+    with warehouse.run() as run:
+        for count in (1000, 10, 5):
+            run.merge("t", spark.range(count), ["id"])
+        assert "hashpartitioning" not in plan(run.read("t"))
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, marketplace, plan):
     read = " ".join(re.findall(r"ReadSchema: (.*)", plan(revenue_by_month(spark, marketplace))))
     needed = {"order_id", "order_item_id", "updated_at", "order_status", "purchased_at", "price", "freight_value"}
