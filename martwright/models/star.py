@@ -81,7 +81,10 @@ class Star(ABC):
 
 
 def derive(mart: str, inputs: Inputs, star: Star) -> DataFrame:
-    """A mart in full, from `inputs` and from the marts in `star` that it reads."""
+    """A mart in full, from `inputs` and from the marts in `star` that it reads.
+
+    The summaries need only what an order's own row tells, so they do not wait for the order fact.
+    """
     raw = inputs.table
     match mart:
         case "dim_date":
@@ -103,10 +106,10 @@ def derive(mart: str, inputs: Inputs, star: Star) -> DataFrame:
         case "fct_reviews":
             return facts.reviews(staging.reviews(raw))
         case "mart_seller_monthly":
-            orders = star.orders("order_id", "order_status", "purchased_at", "is_delivered", "is_late")
+            orders = facts.with_delivery(staging.orders(raw))
             return summaries.seller_monthly(star.items(), orders, star["dim_seller"], star["fct_reviews"])
         case "mart_customer_cohorts":
-            return summaries.customer_cohorts(star.orders(PERSON, "order_status", "purchased_at"))
+            return summaries.customer_cohorts(staging.orders(raw))
     raise LookupError(f"there is no mart {mart}; choose from {', '.join(MARTS)}")
 
 

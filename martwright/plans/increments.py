@@ -17,7 +17,7 @@ from martwright.models import facts, staging
 from martwright.models.inputs import RawInputs, raw_table
 from martwright.models.star import Star
 from martwright.operators.frames import named, stack
-from martwright.operators.skew import HotKeys, among, lookup
+from martwright.operators.skew import among, lookup
 from martwright.session import materialize, together
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Run
@@ -28,6 +28,16 @@ def _sequence_time() -> Column:
     return F.coalesce("purchased_at", moment(datetime.max))
 
 
+def _place() -> Column:
+    """What an order takes from its person's other orders and addresses."""
+    return F.struct("customer_sk", *facts.SEQUENCE)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows picked from a scan of a whole table would otherwise be written as one tiny file per task."""
+    return rows.hint("rebalance")
+
+
 class Increment:
     """What has reached the raw tables after the table versions `seen`, and what it does to the facts."""
 
@@ -40,9 +50,9 @@ class Increment:
             case "fct_orders":
                 return self._orders()
             case "fct_order_items":
-                return facts.order_items(staging.order_items(self._affected), self._orders_of("order_items"))
+                return _gathered(facts.order_items(staging.order_items(self._affected), self._orders_of("order_items")))
             case "fct_payments":
-                return facts.payments(staging.payments(self._affected), self._orders_of("order_payments"))
+                return _gathered(facts.payments(staging.payments(self._affected), self._orders_of("order_payments")))
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
         raise LookupError(f"{fact} is not maintained by merging")
@@ -68,22 +78,31 @@ class Increment:
         return self._changed_or_of("orders", self._changed(lines).select("order_id").distinct())
 
     def _orders(self) -> DataFrame:
-        """Orders whose own row, item or payment changed are measured again, and then placed among their person's."""
+        """The orders whose own row, item or payment changed, and those whose place or address changed with that."""
         tables = ("orders", "order_items", "order_payments")
         touched_ids = stack(self._changed(name).select("order_id") for name in tables).distinct()
-        touched, people, hot, _ = together(
+        (touched, measured), people, hot, dim_customer = together(
             self._run.spark,
-            lambda: materialize(touched_ids, "touched"),
+            lambda: self._measured(touched_ids),
             lambda: materialize(self._disturbed_people(touched_ids), "people"),
             lambda: self._inputs.hot_people("orders", "customers"),
             lambda: self._star["dim_customer"],
         )
+        addresses = lookup(dim_customer, people, PERSON, "left_semi")
+        placed = facts.with_customer(self._to_place(measured, touched, people), addresses, hot, weight="_orders")
+        differs = F.isnotnull("order_id") & ~_place().eqNullSafe(F.col("_stored_place"))
+        return placed.where(differs).select(*facts.ORDER_COLUMNS)
+
+    def _measured(self, touched_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ids, written down so that Spark knows whether to broadcast them, and those orders' own figures."""
+        touched = materialize(touched_ids, "touched")
 
         def raw(name: str) -> DataFrame:
             return self._run.read(raw_table(name), only=among(touched)).select(*TABLES[name].columns, "load_no")
 
         measured = facts.measured_orders(staging.orders(raw), staging.order_items(raw), staging.payments(raw))
-        return self._placed(measured, touched, people, hot)
+        self._run.require_columns("fct_orders", measured)
+        return touched, measured
 
     def _disturbed_people(self, touched: DataFrame) -> DataFrame:
         """The people whose orders may have to be placed again, and `_since` which purchase time."""
@@ -94,22 +113,16 @@ class Increment:
         ]
         return stack(causes).groupBy(PERSON).agg(F.min("_since").alias("_since"))
 
-    def _placed(self, measured: DataFrame, touched: DataFrame, people: DataFrame, hot: HotKeys) -> DataFrame:
-        """The `measured` orders with their place and address, and the stored orders that these shift.
+    def _to_place(self, measured: DataFrame, touched: DataFrame, people: DataFrame) -> DataFrame:
+        """The `measured` orders and their people's other orders, each row standing for `_orders` of them.
 
-        A back-filled purchase, a change of person or a late address moves a person's other orders.
-        Those keep their stored totals, and are returned only if their place or address did change.
-        All earlier orders are summed up in one row, so a big customer's past is not sorted at every load.
+        A back-filled purchase, a change of person or a late address may move a person's later orders.
+        Those come with their stored totals and their `_stored_place`. All earlier orders are summed
+        up in one row, so a big customer's past is not sorted at every load.
         """
-        addresses = lookup(self._star["dim_customer"], people, PERSON, "left_semi")
-        self._run.require_schema("fct_orders", facts.orders(measured, addresses, HotKeys()))
-
         theirs = self._run.read("fct_orders", only=lambda orders: lookup(orders, people, PERSON))
-        is_settled, place = _sequence_time() < F.col("_since"), F.struct("customer_sk", *facts.SEQUENCE)
+        is_settled = _sequence_time() < F.col("_since")
+        later = theirs.where(~is_settled).join(touched, "order_id", "left_anti")
+        single = stack([measured, later.select(*measured.columns, _place().alias("_stored_place"))])
         past = named(purchased_at=F.min("purchased_at"), _orders=F.count("*"))
-        shiftable = theirs.where(~is_settled).join(touched, "order_id", "left_anti")
-        single = stack([measured, shiftable.select(*measured.columns, place.alias("_stored_place"))])
-        sequence = stack([single.withColumn("_orders", F.lit(1)), theirs.where(is_settled).groupBy(PERSON).agg(*past)])
-
-        placed = facts.with_customer(sequence, addresses, hot, weight="_orders").dropna(subset=["order_id"])
-        return placed.where(~place.eqNullSafe(F.col("_stored_place"))).select(*facts.ORDER_COLUMNS)
+        return stack([single.withColumn("_orders", F.lit(1)), theirs.where(is_settled).groupBy(PERSON).agg(*past)])

@@ -159,7 +159,7 @@ class Run(Commit):
         """
         if name not in self:
             return self.replace(name, rows, key)
-        self.require_schema(name, rows)
+        self._require_schema(name, rows)
         part = self._write_next_part(name, rows)
         if part["rows"]:
             table = self.tables[name]
@@ -181,8 +181,12 @@ class Run(Commit):
         applied = self.merge(name, flagged.where("is_newer").drop("is_newer"), key)
         return Upserted(seen.get["rows"], applied)
 
-    def require_schema(self, name: str, rows: DataFrame) -> None:
-        """Raise `SchemaChangeError` unless `rows` have exactly the stored columns and types."""
+    def require_columns(self, name: str, rows: DataFrame) -> None:
+        """Raise `SchemaChangeError` unless the table is stored with each column of `rows`, in the same type."""
+        if lacking := dict(sorted(set(rows.dtypes) - set(self.written(name).dtypes))):
+            raise SchemaChangeError(f"{name} is stored without ({ddl(lacking)}); rebuild it in full")
+
+    def _require_schema(self, name: str, rows: DataFrame) -> None:
         stored, offered = self._table(name)["schema"], ddl(dict(rows.dtypes))
         if stored != offered:
             raise SchemaChangeError(f"{name} is stored with ({stored}), not ({offered}); rebuild it in full")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import named, stack
 from martwright.session import for_each
+from martwright.sources.files import Folder
 from martwright.sources.tables import TEXT, ddl
 from martwright.storefront.export import CUSTOMER_FIELDS, ORDER_FIELDS, TRANSLATION_FIELDS, Export
 from martwright.storefront.records import HEADERS
@@ -22,7 +23,10 @@ QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 
 def _read(spark: SparkSession, folder: str, dataset: str, fields: Iterable[str], **options: str) -> DataFrame:
     """The files whose names hold the dataset's words, such as `shop_order_items_2018.csv`. Headers must match."""
-    files = f"{folder}/*{dataset.replace('_', '*')}*.csv"
+    pattern = f"*{dataset.replace('_', '*')}*.csv"
+    files = [f"{folder}/{name}" for name in Folder(spark, folder).names(pattern)]
+    if not files:
+        raise FileNotFoundError(f"{folder} has no file like {pattern}")
     reader = spark.read.schema(ddl(dict.fromkeys(fields, TEXT))).options(**QUOTING, **options)
     return reader.csv(files, header=True, enforceSchema=False, multiLine=dataset in MULTILINE)
 

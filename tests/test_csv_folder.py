@@ -77,6 +77,11 @@ def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
         stage_csv_folder(files, Export(spark, str(tmp_path / "export")))
 
 
+def test_a_folder_that_lacks_a_dataset_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="orders"):
+        stage_csv_folder(str(tmp_path), Export(spark, str(tmp_path / "export")))
+
+
 def test_refreshes_are_planned_until_the_last_change_is_loaded(feeds):
     assert refresh_times(feeds) == [at("2018-04-04 09:00"), at("2018-05-04 09:00")]
     # A refresh at the very moment of the last change would stop short of it.

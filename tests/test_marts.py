@@ -48,6 +48,7 @@ def test_late_arrivals_move_the_orders_that_they_affect_and_no_others(warehouse,
     ]
     merged_items = stored.changes("fct_order_items", since=1)
     assert rows(merged_items, "order_id", "order_status") == [("o0", "approved"), ("o4", "shipped")]
+    assert len(merged_items.inputFiles()) == 1
 
     repeated = maintain(warehouse, feeds, CUTS, SOURCES, ["fct_orders", "fct_order_items"])
     assert all(repeated.tables[fact] == stored.tables[fact] for fact in ("fct_orders", "fct_order_items"))
