@@ -52,11 +52,16 @@ def is_hot(key: str, hot: HotKeys) -> Column:
     return F.isnull(key) | listed if None in hot else F.isnotnull(key) & listed
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of all columns. Spark hashes no maps, so a column that holds one counts as its JSON text."""
+    return F.xxhash64(F.lit(seed), *(F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes))
+
+
 def salted(many: DataFrame, few: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Add the column `SALT` to both: it scatters the hot keys' rows in `many`, and `few` has a copy for each value."""
     salts, scatter = shuffle_partitions(many), is_hot(key, hot)
     return (
-        many.withColumn(SALT, F.when(scatter, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)),
+        many.withColumn(SALT, F.when(scatter, F.pmod(row_hash(many), F.lit(salts))).otherwise(0)),
         few.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(scatter, salts - 1).otherwise(0)))),
     )
 
@@ -73,6 +78,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """A `lookup` that deals the rows of each hot key out over all tasks, whatever adaptive execution decides.
+
+    Of several key columns, the first tells which rows are hot. `hot` names its hot values; by default
+    `rows` is probed for them, which reads that column once more.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = hot_keys(rows, keys[0]) if hot is None else hot
+    if not hot:
+        return lookup(rows, table, keys, how)
+    return lookup(*salted(rows, table, keys[0], hot), [*keys, SALT], how).drop(SALT)
+
+
 def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows which agree with a row of `keys` in all of its columns."""
     return lambda rows: lookup(rows, keys, keys.columns, "left_semi")

@@ -90,6 +90,22 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
             _job_scratch.reset(token)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let `settings` hold for the session during the block, and put back what was set before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into shared scratch space.
 

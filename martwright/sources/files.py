@@ -30,6 +30,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
