@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from re import _compiler, _parser
 
 import numpy as np
@@ -160,11 +160,11 @@ def _determinised(graph: _Graph, accepting: Sequence[int]) -> Automaton:
     memberships = [[byte in members for members in alphabets] for byte in range(256)]
     _, examples, classes = np.unique(memberships, axis=0, return_index=True, return_inverse=True)
 
-    subsets = [graph.closure([0])]
+    subsets, closure = [graph.closure([0])], cache(graph.closure)
     numbers, transitions = {subsets[0]: 0}, []
     for subset in subsets:
         moves = [move for node in subset for move in graph.moves[node]]
-        targets = [graph.closure(end for members, end in moves if byte in members) for byte in examples.tolist()]
+        targets = [closure(frozenset([end for members, end in moves if byte in members])) for byte in examples.tolist()]
         for target in targets:
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)

@@ -40,7 +40,7 @@ class Rule:
 RULES = (
     Rule("assign", r"[A-Za-z0-9+/_.=-]+", 8, before=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
-    Rule("hex", r"[0-9a-f]{32,}"),
+    Rule("hex", r"[0-9a-f]{12,}", 32),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 40),
     Rule("bearer", r"[\w.~+/-]+=*", 24, before=r"Bearer +"),
