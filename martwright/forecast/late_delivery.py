@@ -2,7 +2,8 @@
 
 An order is late when its delivery takes longer than the estimate allows. So the model learns how
 much slower or faster than usual deliveries are to each state, from each seller and in each month of
-the year, and a logistic regression weighs those paces against the time allowed.
+the year, and a logistic regression weighs those paces against the time allowed. An order with
+several sellers has the pace of the slowest.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from martwright.functions.numbers import or_zero
 from martwright.functions.times import day_of, moment, seconds_between
 from martwright.models.star import Star, open_star
 from martwright.operators.frames import fan_out, labels, named, stack
-from martwright.operators.skew import lookup
-from martwright.operators.versions import earliest
+from martwright.operators.skew import spread_lookup
 from martwright.session import materialize, scratch_folder
 from martwright.sources.files import Folder
 from martwright.sources.tables import TIME
@@ -37,6 +37,8 @@ FACTORS = ("state", "seller", "season")
 FEATURES = ["allowed", *(f"{factor}_pace" for factor in FACTORS)]
 # A pace is drawn toward the usual one as if by this many ordinary deliveries.
 PRIOR_DELIVERIES = 5
+# Durations are held between a few hours and a year, so that one absurd date cannot tilt the model.
+PLAUSIBLE_DAYS = (0.25, 365.0)
 SECONDS_PER_DAY = 86_400
 
 
@@ -51,46 +53,53 @@ class Quality:
     area_under_roc: float | None
 
 
-def _log_days(days: Column) -> Column:
-    # Held between a few hours and a year, so that one absurd date cannot tilt the model.
-    return F.log(F.least(F.greatest(days.cast("double"), F.lit(0.25)), F.lit(365.0)))
+def deliveries(star: Star, plausible_days: tuple[float, float] = PLAUSIBLE_DAYS) -> DataFrame:
+    """The delivered orders with an estimate: what was known at purchase, then `is_late` and the log days it `took`.
 
+    An order has a row for each of its sellers, or one without a seller if it has no items.
+    """
+
+    def log_days(days: Column) -> Column:
+        shortest, longest = map(F.lit, plausible_days)
+        return F.log(F.least(F.greatest(days.cast("double"), shortest), longest))
 
-def deliveries(star: Star) -> DataFrame:
-    """The delivered orders with an estimate: what was known at purchase, then `is_late` and the log days it `took`."""
     orders = star.orders(
         "order_id", "purchased_at", "estimated_delivery_date", "state", "is_delivered", "is_late", "delivery_days"
     )
-    first_items = earliest(star.items(), ["order_id"], "order_item_id").select("order_id", "seller_sk")
     days_allowed = seconds_between("purchased_at", F.col("estimated_delivery_date").cast(TIME)) / SECONDS_PER_DAY + 1
     derived = named(
         seller=F.col("seller_sk"),
         season=F.month(day_of("purchased_at")).cast("string"),
-        allowed=_log_days(days_allowed),
+        allowed=log_days(days_allowed),
         # Decimal, so that sums of it do not depend on the order in which tasks finish.
-        took=_log_days(F.col("delivery_days")).cast("decimal(8,6)"),
+        took=log_days(F.col("delivery_days")).cast("decimal(8,6)"),
     )
     return (
         orders.where("is_delivered")
         .dropna(subset=["purchased_at", "estimated_delivery_date"])
-        .join(first_items, "order_id", "left")
+        .join(star.items().select("order_id", "seller_sk").distinct(), "order_id", "left")
         .select("order_id", "purchased_at", "state", "is_late", *derived)
     )
 
 
-def _with_paces(orders: DataFrame, paces: DataFrame, in_training: bool) -> DataFrame:
-    """Add each factor's pace: 0, the usual one, for a missing or unseen value.
+def _levels(orders: DataFrame) -> DataFrame:
+    """Each order once for every `level` of a `factor` that it has: its state, its season and each of its sellers."""
+    each = fan_out({"factor": factor, "level": F.col(factor)} for factor in FACTORS)
+    return orders.select(*(name for name in orders.columns if name not in FACTORS), each).distinct()
+
+
+def _with_paces(levels: DataFrame, paces: DataFrame, in_training: bool) -> DataFrame:
+    """One row per order, with each factor's slowest pace: 0, the usual one, for a missing or unseen level.
 
     A training order is left out of its own paces, or the regression would trust them too much.
     """
-    for factor in FACTORS:
-        known = paces.where(F.col("factor") == factor).drop("factor").withColumnRenamed("level", factor)
-        excess, count = F.col("total_excess"), F.col("deliveries")
-        if in_training:
-            excess, count = excess - F.col("excess"), count - 1
-        pace = or_zero(excess.cast("double") / (count + PRIOR_DELIVERIES))
-        orders = lookup(orders, known, factor, "left").select(*orders.columns, pace.alias(f"{factor}_pace"))
-    return orders
+    excess, count = F.col("total_excess"), F.col("deliveries")
+    if in_training:
+        excess, count = excess - F.col("excess"), count - 1
+    pace = or_zero(excess.cast("double") / (count + PRIOR_DELIVERIES))
+    slowest = (F.max(F.when(F.col("factor") == factor, pace)).alias(f"{factor}_pace") for factor in FACTORS)
+    paced = spread_lookup(levels, paces, ["level", "factor"], "left")
+    return paced.groupBy(levels.drop("factor", "level").columns).agg(*slowest)
 
 
 @dataclass(frozen=True)
@@ -102,16 +111,16 @@ class LateDeliveryModel:
     def train(cls, past: DataFrame, folder: str) -> LateDeliveryModel:
         """Learn from `past` deliveries, and store the model in the new folder `folder`."""
         spark = past.sparkSession
-        past = past.withColumn("excess", F.col("took") - past.agg(F.sum("took") / F.count("took")).scalar())
-        each_factor = fan_out({"factor": factor, "level": F.col(factor)} for factor in FACTORS)
-        levels = past.select("excess", each_factor).dropna()
-        paces = levels.groupBy("factor", "level").agg(*named(deliveries=F.count("*"), total_excess=F.sum("excess")))
+        usual = past.select("order_id", "took").distinct().agg(F.sum("took") / F.count("took")).scalar()
+        levels = materialize(_levels(past).withColumn("excess", F.col("took") - usual), "levels")
+        totals = named(deliveries=F.count("*"), total_excess=F.sum("excess"))
+        paces = levels.dropna(subset=["level"]).groupBy("factor", "level").agg(*totals)
         paces.write.parquet(f"{folder}/paces")
         paces = spark.read.schema(paces.schema).parquet(f"{folder}/paces")
 
         # A featherweight example of each outcome lets the fit succeed on a history that lacks one.
         anchors = labels(spark, "label", [0, 1]).select("label", *named(weight=1e-6, **dict.fromkeys(FEATURES, 0.0)))
-        examples = _with_paces(past, paces, in_training=True).select(
+        examples = _with_paces(levels, paces, in_training=True).select(
             *FEATURES, *named(label=F.col("is_late").cast("int"), weight=1.0)
         )
         stages = [
@@ -127,10 +136,11 @@ class LateDeliveryModel:
         return cls(spark.read.parquet(f"{folder}/paces"), PipelineModel.load(f"{folder}/regression"))
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Add `late_probability`, from the time allowed and the factors alone."""
-        scored = self.regression.transform(_with_paces(orders, self.paces, in_training=False))
+        """Each order once, with its `late_probability` from the time allowed and the factors alone."""
+        levels = materialize(_levels(orders), "levels")
+        scored = self.regression.transform(_with_paces(levels, self.paces, in_training=False))
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-        return scored.select(*orders.columns, probability.alias("late_probability"))
+        return scored.select(*orders.drop(*FACTORS).columns, probability.alias("late_probability"))
 
 
 def quality(scored: DataFrame) -> Quality:

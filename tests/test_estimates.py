@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import fmean
 
 import pytest
@@ -14,7 +14,7 @@ from martwright.reports.delivery import approx_median_delivery
 from martwright.reports.sketches import approx_distinct_customers
 from martwright.sql_twins import sql_twins
 from tests.comparing import rows, run_sql
-from tests.worlds import awkward_world, tidy_world
+from tests.worlds import World, awkward_world, tidy_world
 
 ORDERS = f"({sql_twins()['order_figures']})"
 
@@ -81,3 +81,22 @@ def test_an_order_gets_a_score_without_history_items_or_address(spark, tmp_path)
     world.version("orders", "2018-07-09", "bare", order_status="delivered", purchased_at="2018-07-01", **arrival)
     (scored,) = late_delivery_model(spark, world.write(tmp_path)).collect()
     assert scored.is_late and 0 <= scored.late_probability <= 1
+
+
+def test_a_slow_second_seller_raises_an_orders_score(spark, tmp_path):
+    world = World()
+
+    def deliver(order_id: str, day: datetime, days: int, *sellers: str) -> None:
+        arrival, estimate = day + timedelta(days=days), (day + timedelta(days=10)).date()
+        dates = {"purchased_at": day, "delivered_customer_at": arrival, "estimated_delivery_date": estimate}
+        world.version("orders", arrival, order_id, order_status="delivered", **dates)
+        for line, seller in enumerate(sellers, start=1):
+            world.version("order_items", day, order_id, line, "kettle", seller)
+
+    for number in range(30):
+        deliver(f"quick {number}", datetime(2018, 1, 1), 3, "quick")
+        deliver(f"slow {number}", datetime(2018, 1, 1), 20, "slow")
+    deliver("alone", TRAINED_UNTIL, 3, "quick")
+    deliver("shared", TRAINED_UNTIL, 3, "quick", "quick", "slow")
+    scores = dict(rows(late_delivery_model(spark, world.write(tmp_path)), "order_id", "late_probability"))
+    assert scores["alone"] < 0.1 and scores["shared"] > 0.9
