@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.keys import surrogate_key
 from martwright.functions.times import date_key, moment, month_label, month_of
 from martwright.models.inputs import ADDRESS, Inputs
-from martwright.models.rules import CALENDAR_END, CALENDAR_START
+from martwright.models.rules import calendar_range
 from martwright.operators.frames import named
 from martwright.operators.history import as_of_join
 from martwright.operators.ordered import group_size, position, scan
@@ -22,8 +22,9 @@ from martwright.sources.tables import PERSON
 LONG_AGO = datetime(1900, 1, 1)
 
 
-def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
-    """One row per day. Weekdays run from 1 (Monday) to 7."""
+def calendar(spark: SparkSession) -> DataFrame:
+    """One row per day of the calendar's years. Weekdays run from 1 (Monday) to 7."""
+    first, last = calendar_range(spark)
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
     return spark.range((last - first).days + 1, numPartitions=1).select(
         named(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
@@ -19,9 +20,9 @@ INSTALLMENT_RANGE = (0, 24)
 # Orders in these statuses never became a sale.
 VOID_STATUSES = ("canceled", "unavailable")
 
-# The days that the calendar dimension covers, and with it every report by month or year.
-CALENDAR_START = date(2016, 1, 1)
-CALENDAR_END = date(2019, 12, 31)
+# The years that the calendar dimension covers, and with it every report by month or year.
+CALENDAR_YEARS_SETTING = "spark.martwright.calendarYears"
+DEFAULT_CALENDAR_YEARS = "2016-2019"
 
 
 def is_valid() -> Column:
@@ -38,5 +39,13 @@ def item_revenue() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
-def in_calendar(time: ColumnOrName) -> Column:
-    return day_of(time).between(CALENDAR_START, CALENDAR_END)
+def calendar_range(spark: SparkSession) -> tuple[date, date]:
+    """The calendar's first and last day."""
+    setting = spark.conf.get(CALENDAR_YEARS_SETTING, DEFAULT_CALENDAR_YEARS)
+    if not (years := re.fullmatch(r"(\d{4})-(\d{4})", setting)) or years[1] > years[2]:
+        raise ValueError(f"{CALENDAR_YEARS_SETTING} must be like {DEFAULT_CALENDAR_YEARS}, not {setting}")
+    return date(int(years[1]), 1, 1), date(int(years[2]), 12, 31)
+
+
+def in_calendar(spark: SparkSession, time: ColumnOrName) -> Column:
+    return day_of(time).between(*calendar_range(spark))

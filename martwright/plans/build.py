@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.inputs import FeedInputs, RawInputs
+from martwright.models.rules import calendar_range
 from martwright.models.star import (
     FACTS,
     MART_KEYS,
@@ -73,6 +74,8 @@ def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) ->
     def write(mart: str, star: Star) -> None:
         seen = None if full else run.state.get(_progress_of(mart))
         present = {table: run.version(table) for table in map(inputs.stored_as, MART_SOURCES[mart])}
+        if mart == "dim_date":
+            present["years"] = [day.year for day in calendar_range(run.spark)]
         if seen == present:
             return
         if seen and mart in FACTS:

@@ -35,13 +35,14 @@ def approx_median_delivery(spark: SparkSession, folder: str, rank_error: float =
     """The median delivery time by month and overall, in one pass and off by at most `rank_error` in rank."""
     timed = _delivered(spark, folder, "purchased_at", "delivery_days").dropna(subset=["purchased_at"])
     median = F.approx_percentile(F.col("delivery_days").cast("double"), 0.5, round(1 / rank_error))
-    month = calendar_month("purchased_at")
+    month = calendar_month(spark, "purchased_at")
     return by_period(timed, month, orders=measures.delivered_orders(), median_delivery_days=median)
 
 
 def late_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The share of late deliveries and the mean delivery time by purchase month."""
-    orders = _delivered(spark, folder, "purchased_at", "is_late", "delivery_days").where(in_calendar("purchased_at"))
+    delivered = _delivered(spark, folder, "purchased_at", "is_late", "delivery_days")
+    orders = delivered.where(in_calendar(spark, "purchased_at"))
     return orders.groupBy(month_of("purchased_at").alias("month")).agg(
         *named(
             delivered_orders=measures.delivered_orders(),
@@ -62,7 +63,7 @@ def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
     """On-time rate, delivery time and days late: by purchase month, by customer state and overall."""
     star = open_star(spark, folder)
     orders = star.orders("purchased_at", "is_delivered", "is_late", "delivery_days", "delay_days", "state")
-    axes = {"month": calendar_month("purchased_at"), "state": F.col("state"), ALL: ALL}
+    axes = {"month": calendar_month(spark, "purchased_at"), "state": F.col("state"), ALL: ALL}
     placed = orders.select("*", fan_out({"axis": axis, "label": label} for axis, label in axes.items()))
     figures = named(
         delivered_orders=measures.delivered_orders(),

@@ -39,7 +39,7 @@ def payment_gap_by_month(spark: SparkSession, folder: str) -> DataFrame:
     gap = F.col("payment_value") - F.col("gross_revenue")
     return by_period(
         orders.where(is_valid()),
-        calendar_month("purchased_at"),
+        calendar_month(spark, "purchased_at"),
         revenue=measures.revenue(),
         paid=measures.payment_value(),
         overpaid_orders=F.count_if(gap > 0),

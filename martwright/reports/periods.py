@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
@@ -13,14 +13,14 @@ from martwright.operators.frames import labels, named, stack
 ALL = "all"
 
 
-def calendar_month(time: ColumnOrName) -> Column:
+def calendar_month(spark: SparkSession, time: ColumnOrName) -> Column:
     """The month as yyyy-MM; null outside the calendar."""
-    return F.when(in_calendar(time), month_label(time))
+    return F.when(in_calendar(spark, time), month_label(time))
 
 
-def calendar_year(time: ColumnOrName) -> Column:
+def calendar_year(spark: SparkSession, time: ColumnOrName) -> Column:
     """The year as text; null outside the calendar."""
-    return F.when(in_calendar(time), F.year(day_of(time)).cast("string"))
+    return F.when(in_calendar(spark, time), F.year(day_of(time)).cast("string"))
 
 
 def and_all(label: ColumnOrName) -> Column:

@@ -40,7 +40,7 @@ def review_score_by_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """The mean review score of all, late and on-time orders, by purchase month and overall."""
     return by_period(
         _scored(spark, folder, "purchased_at", "is_delivered", "is_late"),
-        calendar_month("purchased_at"),
+        calendar_month(spark, "purchased_at"),
         reviews=F.count("score"),
         avg_score=measures.avg_score(),
         avg_score_late=measures.avg_score_late(),
@@ -61,4 +61,4 @@ def review_response_by_month(spark: SparkSession, folder: str) -> DataFrame:
         reviews_of_purchases=F.count_if(bought),
         response_rate=ratio(F.count_if(bought & F.col("is_answered")), F.count_if(bought)),
     )
-    return reviews.select("is_answered", both_dates).where(in_calendar("month")).groupBy("month").agg(*figures)
+    return reviews.select("is_answered", both_dates).where(in_calendar(spark, "month")).groupBy("month").agg(*figures)

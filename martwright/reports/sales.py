@@ -55,7 +55,8 @@ def revenue_cards(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and number of valid orders by purchase month."""
     orders = open_star(spark, folder).orders("order_status", "purchased_at", "gross_revenue")
-    months = orders.where(is_valid() & in_calendar("purchased_at")).groupBy(month_of("purchased_at").alias("month"))
+    sales = orders.where(is_valid() & in_calendar(spark, "purchased_at"))
+    months = sales.groupBy(month_of("purchased_at").alias("month"))
     return months.agg(*named(revenue=measures.revenue(), orders=measures.orders()))
 
 
@@ -74,7 +75,7 @@ def sales_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
     return by_period(
         orders.where(is_valid()),
-        calendar_month("purchased_at"),
+        calendar_month(spark, "purchased_at"),
         revenue=measures.revenue(),
         orders=measures.orders(),
         average_order_value=measures.average_order_value(),
@@ -89,7 +90,7 @@ def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Of the people who ordered in a month, the share with more than one order ever, of any status."""
     orders = open_star(spark, folder).orders(PERSON, "purchased_at").dropna(subset=[PERSON])
     # A person's set holds at most the calendar's months, however many orders they have.
-    periods = F.array_append(F.collect_set(calendar_month("purchased_at")), ALL)
+    periods = F.array_append(F.collect_set(calendar_month(spark, "purchased_at")), ALL)
     people = orders.groupBy(PERSON).agg(*named(repeats=F.count("*") > 1, periods=periods))
     visits = stack([people.select(F.explode("periods").alias("period"), "repeats"), labels(spark, "period", [ALL])])
     counts = visits.groupBy("period").agg(*named(customers=F.count("repeats"), repeat_customers=F.count_if("repeats")))
@@ -118,7 +119,7 @@ def overview_by_slicer(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", PERSON, "order_status", "purchased_at", "gross_revenue", "is_delivered", "is_late", "state"
     )
     scores = star["fct_reviews"].groupBy("order_id").agg(*named(points=F.sum("score"), scores=F.count("score")))
-    reviewed = orders.join(scores, "order_id", "left").withColumn("year", calendar_year("purchased_at"))
+    reviewed = orders.join(scores, "order_id", "left").withColumn("year", calendar_year(spark, "purchased_at"))
     cards = named(
         revenue=measures.revenue(),
         orders=measures.orders(),
@@ -134,7 +135,7 @@ def top_categories_by_slicer(spark: SparkSession, folder: str, count: int = TOP)
     """The top categories for every setting of the year and customer state filters, which reach items through orders."""
     star = open_star(spark, folder)
     orders = star.orders("order_id", "order_status", "purchased_at", "state").where(is_valid())
-    sold = lookup(star.items(), orders.withColumn("year", calendar_year("purchased_at")), "order_id")
+    sold = lookup(star.items(), orders.withColumn("year", calendar_year(spark, "purchased_at")), "order_id")
     cell, revenue = ["year", "state", "category"], total("item_revenue").alias("item_revenue")
     cells = lookup(sold, star["dim_product"], "product_sk").groupBy(cell).agg(revenue)
     sliced = _under_every_slicer(cells).groupBy(cell).agg(revenue)

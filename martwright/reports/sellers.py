@@ -60,7 +60,7 @@ def top_sellers(spark: SparkSession, folder: str, count: int = TOP) -> DataFrame
 
 def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All sellers ranked by revenue, for each year and overall."""
-    periods = _months(spark, folder).withColumn("period", and_all(calendar_year("month")))
+    periods = _months(spark, folder).withColumn("period", and_all(calendar_year(spark, "month")))
     totals = periods.groupBy("period", "seller_id", "seller_state").agg(
         *named(revenue=measures.seller_revenue(), late_rate=measures.seller_late_rate())
     )

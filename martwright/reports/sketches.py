@@ -21,7 +21,7 @@ SKETCH_BITS = 14
 
 def monthly_sketches(orders: DataFrame) -> DataFrame:
     """Per month, the number of valid orders by known people and a sketch of those people."""
-    counted = orders.where(is_valid() & in_calendar("purchased_at") & F.isnotnull(PERSON))
+    counted = orders.where(is_valid() & in_calendar(orders.sparkSession, "purchased_at") & F.isnotnull(PERSON))
     # The sketch would skip an empty string, but not its hash.
     buyers = F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_BITS)
     return counted.groupBy(month_of("purchased_at").alias("month")).agg(*named(orders=F.count("*"), buyers=buyers))
@@ -29,7 +29,7 @@ def monthly_sketches(orders: DataFrame) -> DataFrame:
 
 def combine(sketches: DataFrame) -> DataFrame:
     """Orders and estimated distinct buyers for each month, each year and 'all'."""
-    periods = F.explode(F.array(month_label("month"), calendar_year("month"), F.lit(ALL)))
+    periods = F.explode(F.array(month_label("month"), calendar_year(spark, "month"), F.lit(ALL)))
     customers = or_zero(F.hll_sketch_estimate(F.hll_union_agg("buyers")))
     spans = stack([sketches.withColumn("period", periods), labels(sketches.sparkSession, "period", [ALL])])
     return spans.groupBy("period").agg(*named(orders=or_zero(F.sum("orders")), customers=customers))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import TOTAL, growth, ratio
 from martwright.functions.times import day_of, month_index, month_of
-from martwright.models.rules import CALENDAR_END, CALENDAR_START, in_calendar
+from martwright.models.rules import calendar_range, in_calendar
 from martwright.models.star import open_star
 from martwright.operators.frames import named
 from martwright.reports import measures
@@ -29,10 +29,11 @@ def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool =
     Revenue is null in a period without valid orders. Orders are totalled by period first, so the
     maps and windows here are as long as the calendar, whatever the number of orders.
     """
-    period, revenue = F.col("period"), F.col("revenue")
-    periods = orders.groupBy(
-        *within, F.when(in_calendar("purchased_at"), (day_of if daily else month_of)("purchased_at")).alias("period")
-    ).agg(*named(revenue=F.when(measures.orders() > 0, measures.revenue()), last_order_at=F.max("purchased_at")))
+    spark, period, revenue = orders.sparkSession, F.col("period"), F.col("revenue")
+    purchased = F.when(in_calendar(spark, "purchased_at"), (day_of if daily else month_of)("purchased_at"))
+    periods = orders.groupBy(*within, purchased.alias("period")).agg(
+        *named(revenue=F.when(measures.orders() > 0, measures.revenue()), last_order_at=F.max("purchased_at"))
+    )
     revenues = F.map_from_entries(F.collect_list(F.when(period.isNotNull(), F.struct(period, revenue))))
     groups = periods.groupBy(*within).agg(*named(revenues=revenues, last_order_at=F.max("last_order_at")))
 
@@ -41,7 +42,7 @@ def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool =
         return F.when(F.dayofmonth(earlier) == F.dayofmonth(period), F.col("revenues")[earlier])
 
     step = F.make_interval(days=F.lit(1)) if daily else F.make_interval(months=F.lit(1))
-    calendar = F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), step)
+    calendar = F.sequence(*map(F.lit, calendar_range(spark)), step)
     series = groups.withColumn("period", F.explode(calendar)).select(
         *within,
         "period",

@@ -65,7 +65,8 @@ def keep_revenue(
     orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table `live_revenue`. An item counts once its order has arrived, however late that is."""
-    heads = named(line="order", month=F.when(is_valid() & in_calendar("purchased_at"), month_of("purchased_at")))
+    counts = is_valid() & in_calendar(warehouse.spark, "purchased_at")
+    heads = named(line="order", month=F.when(counts, month_of("purchased_at")))
     lines = named(line=F.col("order_item_id").cast("string"), revenue=item_revenue())
     changes = stack([orders.select("order_id", "updated_at", *heads), items.select("order_id", "updated_at", *lines)])
     return maintain(changes, warehouse, LIVE_REVENUE, apply_changes, every)

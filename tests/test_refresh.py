@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from martwright.models.rules import CALENDAR_YEARS_SETTING
 from martwright.models.star import MARTS, open_star
 from martwright.plans import refresh as refresh_job
 from martwright.plans.load import load_log
@@ -16,6 +17,8 @@ from martwright.plans.refresh import refresh
 from martwright.quality.reconcile import reconcile_log
 from martwright.replays.refreshes import warehouse_refresh
 from martwright.replays.schedule import REFRESH_STARTS
+from martwright.reports.sales import revenue_by_month
+from martwright.reports.trends import revenue_to_date
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import TABLES
 from martwright.sql_twins import sql_twins
@@ -95,3 +98,15 @@ def test_a_stopped_refresh_is_finished_by_a_retry_and_a_second_retry_adds_nothin
     assert refresh(warehouse, feeds, start) == finished
     assert all(warehouse.latest().tables[name] == first.tables[name] for name in ("snap_customers", *MARTS))
     assert (load_log(warehouse).count(), reconcile_log(warehouse).count()) == (len(TABLES), 32)
+
+
+def test_a_longer_calendar_lets_later_orders_through(spark, warehouse, configure, tmp_path):
+    world = tidy_world()
+    world.sale("recent", "ana", "2024-05-17", "8.00")
+    feeds = Feeds(spark, world.write(tmp_path / "feeds"))
+    assert "fct_orders relationships purchase_date_key" in refresh(warehouse, feeds, at("2024-06-01")).test_errors
+
+    configure(CALENDAR_YEARS_SETTING, "2017-2024")
+    assert refresh(warehouse, feeds, at("2024-06-02")).status == "ok"
+    assert rows(revenue_by_month(spark, warehouse.root))[-1] == (date(2024, 5, 1), 8, 1)
+    assert (date(2024, 5, 1), 43.5) in rows(revenue_to_date(spark, warehouse.root), "month", "running_total")
