@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.cli.options import AT, FEEDS, OUTPUT, SOURCE, WAREHOUSE, WINDOW, Job, folder, option, source_of, span
 from martwright.models.inputs import FeedInputs, RawInputs
 from martwright.models.star import StoredStar
+from martwright.plans import load
 from martwright.plans.build import build_marts, publish, update_marts
-from martwright.plans.load import Load, load_changes, require_load
+from martwright.plans.history import logged_jobs
+from martwright.plans.load import Load, require_load
 from martwright.plans.refresh import Refresh, refresh
 from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.checks import ERROR, WARN, failed_tests
@@ -34,9 +36,9 @@ log = logging.getLogger(__name__)
 SHOWN_ROWS = 100
 
 
-def _report_load(load: Load) -> None:
-    extracted, applied = sum(load.extracted.values()), sum(load.applied.values())
-    log.info("load %d reached %s: %d rows extracted, %d applied", load.load_no, load.watermark_to, extracted, applied)
+def _report_load(done: Load) -> None:
+    extracted, applied = sum(done.extracted.values()), sum(done.applied.values())
+    log.info("load %d reached %s: %d rows extracted, %d applied", done.load_no, done.watermark_to, extracted, applied)
 
 
 def _report_tests(errors: Sequence[str], warnings: Sequence[str]) -> bool:
@@ -66,8 +68,9 @@ def run_refresh(spark: SparkSession, args: Namespace) -> bool:
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load the source's changes into the raw tables."""
-    with Warehouse(spark, args.warehouse).run() as run:
-        _report_load(load_changes(run, source_of(spark, args), args.at, args.lookback, args.safety_lag))
+    window = {"lookback": args.lookback, "safety_lag": args.safety_lag}
+    loaded = load.run_load(Warehouse(spark, args.warehouse), source_of(spark, args), args.at, **window)
+    _report_load(require_load(loaded))
 
 
 def run_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +115,11 @@ def run_status(spark: SparkSession, args: Namespace) -> None:
     last_report(warehouse).where("NOT ok").show(SHOWN_ROWS, truncate=False)
 
 
+def run_history(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest loads and reconciliations, newest first."""
+    logged_jobs(Warehouse(spark, args.warehouse)).orderBy("entry_no", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
 def run_freshness(spark: SparkSession, args: Namespace) -> None:
     """Show how long ago each raw table last received a row."""
     raw_freshness(Warehouse(spark, args.warehouse).latest(), args.at or utc_now()).show(SHOWN_ROWS, truncate=False)
@@ -172,6 +180,7 @@ JOBS = (
     Job("publish", run_publish, [WAREHOUSE]),
     Job("reconcile", run_reconcile, [WAREHOUSE, *SOURCE, AT, RAW_ONLY]),
     Job("status", run_status, [WAREHOUSE]),
+    Job("history", run_history, [WAREHOUSE]),
     Job("freshness", run_freshness, [WAREHOUSE, AT]),
     Job("compact", run_compact, [WAREHOUSE]),
     Job("verify", run_verify, [WAREHOUSE]),

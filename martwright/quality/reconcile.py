@@ -22,7 +22,7 @@ from martwright.operators.ranking import top
 from martwright.operators.totals import table_totals
 from martwright.plans.load import require_load
 from martwright.session import for_each, materialize, together
-from martwright.sources.feeds import Source
+from martwright.sources.feeds import Source, utc_now
 from martwright.sources.tables import TABLES
 from martwright.sources.warehouse import Run, Warehouse
 
@@ -41,7 +41,8 @@ MART_CHECKS = {
 }
 LOG_SCHEMA = (
     "report_id string, watermark timestamp_ntz, report_ok boolean, checks array<struct<table_name string,"
-    " check_name string, source_value decimal(22,2), target_value decimal(22,2), ok boolean, examples array<string>>>"
+    " check_name string, source_value decimal(22,2), target_value decimal(22,2), ok boolean, examples array<string>>>,"
+    " run_at timestamp_ntz"
 )
 
 Tables = Callable[[str], DataFrame]
@@ -159,6 +160,7 @@ def log_report(run: Run, checks: Sequence[Check], watermark: datetime | None, re
         run.state.update(last_report=report_id, last_report_commit=run.number + 1)
         report = {
             "report_id": report_id,
+            "run_at": utc_now().isoformat(),
             "watermark": watermark and watermark.isoformat(),
             "report_ok": all(check.ok for check in checks),
             "checks": [check.to_entry() for check in checks],
@@ -169,13 +171,13 @@ def log_report(run: Run, checks: Sequence[Check], watermark: datetime | None, re
 def reconcile_log(warehouse: Warehouse, commit_number: int | None = None) -> DataFrame:
     """All stored reports, or that of one commit, with one row per check."""
     reports = warehouse.log("reconciliation", LOG_SCHEMA, commit_number)
-    return reports.select("report_id", "watermark", "report_ok", F.inline("checks"))
+    return reports.select("report_id", "run_at", "watermark", "report_ok", F.inline("checks"))
 
 
 def last_report(warehouse: Warehouse) -> DataFrame:
     """The checks of the newest stored report; no rows if there is none."""
     newest = reconcile_log(warehouse, warehouse.latest().state.get("last_report_commit"))
-    return newest.drop("report_id", "watermark", "report_ok")
+    return newest.drop("report_id", "run_at", "watermark", "report_ok")
 
 
 def reconcile(

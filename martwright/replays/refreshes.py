@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from martwright.models.star import FACTS
 from martwright.operators.frames import named, stack
 from martwright.operators.versions import newest
 from martwright.plans.build import build_marts
-from martwright.plans.load import land
+from martwright.plans.history import logged_jobs
+from martwright.plans.load import land, run_load
 from martwright.plans.refresh import refresh
 from martwright.quality.reconcile import last_report, log_report, mart_checks, reconcile
-from martwright.replays.schedule import BATCH_CUTS, REFRESH_STARTS
+from martwright.replays.loads import run_dying_load
+from martwright.replays.schedule import AUDITED_STARTS, BATCH_CUTS, REFRESH_STARTS
 from martwright.sources.feeds import Feeds, LoadWindow
 from martwright.sources.tables import TABLES
 from martwright.sources.warehouse import Warehouse
@@ -72,3 +74,25 @@ def reconcile_raw_marts(spark: SparkSession, folder: str, root: str | None = Non
         build_marts(run, feeds, FACTS)
         log_report(run, mart_checks(feeds.current, run.read), watermark=None)
     return last_report(warehouse).drop("table_name", "examples")
+
+
+def run_history(
+    spark: SparkSession,
+    folder: str,
+    starts: Sequence[datetime] = AUDITED_STARTS,
+    dying: Collection[datetime] = AUDITED_STARTS[1:2],
+    root: str | None = None,
+) -> DataFrame:
+    """Load and then reconcile at each of `starts`, and show the audit trail that this leaves.
+
+    The `dying` loads stop before their commit and are not retried. They leave no entry, and block no later job.
+    """
+    warehouse, feeds = Warehouse(spark, root), Feeds(spark, folder)
+    for start in starts:
+        if start in dying:
+            run_dying_load(warehouse, folder, start)
+        else:
+            run_load(warehouse, feeds, start)
+        with warehouse.run() as run:
+            reconcile(run, feeds, seen_at=start, marts=False)
+    return logged_jobs(warehouse).drop("finished_at")

@@ -8,5 +8,8 @@ LOAD_STARTS = (datetime(2017, 9, 1), datetime(2018, 9, 1), datetime(2019, 1, 1))
 # Whole refreshes start at these.
 REFRESH_STARTS = (datetime(2017, 9, 1), datetime(2018, 1, 1), datetime(2019, 1, 1))
 
+# Loads that are each followed by a reconciliation start at these.
+AUDITED_STARTS = (datetime(2018, 9, 1), datetime(2018, 10, 1), datetime(2019, 1, 1))
+
 # Cut at these commit times, a feed arrives in three batches.
 BATCH_CUTS = (datetime(2017, 9, 1), datetime(2018, 9, 1))

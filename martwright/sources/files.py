@@ -48,8 +48,10 @@ class Folder:
     def _draft(self, text: str) -> Iterator[JavaObject]:
         """A hidden file that holds all of `text`, and is gone after the block."""
         draft = self._path(f".draft-{uuid.uuid4().hex}")
+        # On a mounted disk Hadoop would add a checksum file, which the draft's link or move leaves behind.
+        files = self._fs.getRawFileSystem() if self._is_mounted() else self._fs
         try:
-            with closing(self._fs.create(draft)) as stream:
+            with closing(files.create(draft)) as stream:
                 stream.write(text.encode())
             yield draft
         finally:
@@ -78,6 +80,16 @@ class Folder:
                 return False
             return True
 
+    def move(self, name: str, to: str) -> None:
+        """Give an entry another path within this folder, which must be free."""
+        self._fs.mkdirs(self._path(to).getParent())
+        if self.has(to) or not self._fs.rename(self._path(name), self._path(to)):
+            raise OSError(f"could not move {self._path(name)} to {to}")
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller made earlier in this run, under a name that nobody else can have chosen."""
+        self._fs.delete(self._path(name), True)
+
     @contextmanager
     def temporary(self, label: str) -> Iterator[str]:
         """Make a subfolder under a new name, give that name to the block, and remove the subfolder after it."""
@@ -86,7 +98,7 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._path(name), True)
+            self.discard(name)
 
 
 def _local(path: JavaObject) -> str:

@@ -8,6 +8,7 @@ run that stops early leaves nothing that they can see, and nothing to repair.
 from __future__ import annotations
 
 import json
+import random
 import time
 import uuid
 from collections import defaultdict
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from martwright.operators.versions import flag_newer, without_replaced
 from martwright.session import for_each, job_scratch, scratch_folder
 from martwright.sources.files import Folder
+from martwright.sources.lease import Lease, held_until, kept_alive, new_lease
 from martwright.sources.tables import ddl
 
 LEASE_MINUTES_SETTING = "spark.martwright.leaseMinutes"
-DEFAULT_LEASE_MINUTES = 60
+DEFAULT_LEASE_MINUTES = 0.5
+FIRST_PAUSE_SECONDS, LONGEST_PAUSE_SECONDS = 0.05, 1.0
 # Beyond this many parts, a merge folds the newest ones together. It spares a part that has
 # `SIZE_STEP` times the rows of all later ones, so a large table is rewritten only as it grows.
 MAX_PARTS = 8
@@ -73,7 +76,7 @@ class Commit:
         self.warehouse, self.spark, self.number = warehouse, warehouse.spark, number
         self.tables: dict[str, StoredTable] = dict(content.get("tables", {}))
         self.state: dict[str, Any] = dict(content.get("state", {}))
-        self.lease: dict | None = content.get("lease")
+        self.lease: Lease | None = content.get("lease")
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -132,10 +135,10 @@ def _rows(parts: Sequence[Part]) -> int:
 class Run(Commit):
     """The one run that may write. It reads its own writes; others see them after `commit`."""
 
-    def __init__(self, base: Commit, name: str, lease: timedelta):
+    def __init__(self, base: Commit, lease: Lease):
         self._committed = {"tables": base.tables, "state": base.state}
         super().__init__(base.warehouse, base.number, self._committed)
-        self._name, self._lease_length = name, lease
+        self.lease = lease
 
     def _write_part(self, name: str, rows: DataFrame, version: int) -> Part:
         folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
@@ -212,10 +215,9 @@ class Run(Commit):
         self.tables[as_name] = self._table(name)
 
     def commit(self, **log: dict) -> None:
-        """Publish the tables, the state and any log entries (by kind) in one step, and renew the lease."""
+        """Publish the tables, the state and any log entries (by kind) in one step."""
         content = {"tables": dict(self.tables), "state": dict(self.state)}
-        lease = {"run": self._name, "until": time.time() + self._lease_length.total_seconds()}
-        self._append({**content, "lease": lease, "log": log})
+        self._append({**content, "lease": self.lease, "log": log})
         self._committed = content
 
     def release(self) -> None:
@@ -238,7 +240,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark, self.root = spark, str(root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self.commits = Folder(spark, f"{self.root}/commits")
+        self.commits, self._heartbeats = (Folder(spark, f"{self.root}/{name}") for name in ("commits", "heartbeats"))
 
     def exists(self) -> bool:
         return self.commits.has(_commit_file(1))
@@ -266,22 +268,35 @@ class Warehouse:
         commits = self.spark.read.schema(f"log struct<{kind} struct<{schema}>>").json(files)
         return commits.where(f"log.{kind} IS NOT NULL").select(f"log.{kind}.*")
 
-    @contextmanager
-    def run(self, name: str | None = None) -> Iterator[Run]:
-        """Hold the warehouse for one run; raise `ConcurrentRunError` while another run holds it.
+    def hold(self, name: str, lease: timedelta, patience: timedelta = timedelta(0)) -> Run:
+        """Take the warehouse for the length of `lease`. Nothing renews or releases that hold; `run` does both.
 
-        The hold of a killed run lapses one lease after its last commit, so the lease must outlast
-        the longest step. A retry under the same `name` takes over at once. If the earlier run is
-        alive after all, its next commit is refused.
+        If another run has it, watch that run's heartbeat. A dead run's hold lapses within one lease and is then taken
+        over. A live one is waited for as long as `patience` allows, and then `ConcurrentRunError` is raised. A retry
+        under the same `name` takes over at once; should the earlier run be alive after all, its next commit is refused.
         """
+        give_up_at, pause, first_seen = time.time() + patience.total_seconds(), FIRST_PAUSE_SECONDS, None
+        while True:
+            base = self.latest()
+            until = held_until(base.lease, self._heartbeats) if base.lease and base.lease["run"] != name else 0
+            first_seen = first_seen or until
+            if until <= time.time():
+                with suppress(ConcurrentRunError):
+                    run = Run(base, new_lease(name, lease))
+                    run.commit()
+                    return run
+            elif until != first_seen and time.time() >= give_up_at:
+                raise ConcurrentRunError(f"run {base.lease['run']} is writing to {self.root}")
+            time.sleep(random.uniform(pause / 2, pause))
+            pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
+
+    @contextmanager
+    def run(self, name: str | None = None, patience: timedelta = timedelta(0)) -> Iterator[Run]:
+        """Take the warehouse as `hold` does, and keep it for as long as the block, and this process, last."""
         lease = timedelta(minutes=float(self.spark.conf.get(LEASE_MINUTES_SETTING, str(DEFAULT_LEASE_MINUTES))))
-        name, base = name or uuid.uuid4().hex, self.latest()
-        if base.lease and base.lease["run"] != name and base.lease["until"] > time.time():
-            raise ConcurrentRunError(f"run {base.lease['run']} is writing to {self.root}")
-        run = Run(base, name, lease)
-        run.commit()
+        run = self.hold(name or uuid.uuid4().hex, lease, patience)
         try:
-            with job_scratch(self.spark):
+            with kept_alive(run.lease, lease, self._heartbeats), job_scratch(self.spark):
                 yield run
         finally:
             run.release()

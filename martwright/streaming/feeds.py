@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.sources.feeds import feed_schema
 from martwright.sources.warehouse import Run, Warehouse
 
+# How long a batch waits for another stream's batch, or for a refresh, to finish with the warehouse.
+PATIENCE = timedelta(hours=6)
+
 
 def read_feed(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The versions of a source table, as Parquet files of them appear in the folder `landing`."""
@@ -41,7 +44,7 @@ def maintain(
     """Start keeping a warehouse table current. All that a batch writes is one commit, seen whole or not at all."""
 
     def commit_batch(batch: DataFrame) -> None:
-        with Warehouse(batch.sparkSession, warehouse.root).run(f"stream to {table}") as run:
+        with Warehouse(batch.sparkSession, warehouse.root).run(f"stream to {table}", PATIENCE) as run:
             apply(run, batch)
             run.commit()
 

@@ -47,6 +47,7 @@ def test_the_steps_run_one_by_one_and_warnings_do_not_fail_them(spark, job, tmp_
         "publish",
         f"reconcile --source {feeds}",
         "status",
+        "history",
         "freshness",
         f"export --output {tmp_path}/csv",
         f"measure revenue --by dim_customer.city --where dim_date.year=2016,2017 --output {tmp_path}/answer",

@@ -1,14 +1,20 @@
 from __future__ import annotations
 
+import os
+import signal
+import subprocess
+import sys
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from martwright.plans.load import Load, last_load, load_changes, load_log
+from martwright.plans.load import Load, last_load, load_changes, load_log, load_name, run_load
 from martwright.quality.freshness import raw_freshness
 from martwright.replays.loads import FailingFeeds, SourceLostError
 from martwright.sources.feeds import Feeds, LoadWindow, WatermarkError
+from martwright.sources.tables import TABLES
+from martwright.sources.warehouse import ConcurrentRunError, Warehouse
 from tests.comparing import rows
 from tests.worlds import at, tidy_world
 
@@ -69,3 +75,26 @@ def test_a_load_that_fails_halfway_shows_nothing_and_needs_no_repair(warehouse,
 
     assert load(warehouse, feeds, "2017-03-01").watermark_from == first.watermark_to
     assert rows(load_log(warehouse).where("table_name = 'orders'"), "load_no", "applied") == [(1, 2), (2, 2)]
+
+
+def test_a_killed_load_is_retried_at_once_and_ends_as_an_unbroken_one(spark, warehouse, feeds, tmp_path):
+    unbroken, start = Warehouse(spark, str(tmp_path / "unbroken")), at("2017-03-01")
+    for each in (warehouse, unbroken):
+        run_load(each, feeds, at("2017-02-01"))
+
+    command = [sys.executable, "-m", "tests.stalling_load", warehouse.root, feeds.folder, start.isoformat()]
+    project = Path(__file__).parents[1]
+    with subprocess.Popen(command, cwd=project, stdout=subprocess.PIPE, text=True, start_new_session=True) as child:
+        try:
+            assert "stalled\n" in child.stdout
+            with pytest.raises(ConcurrentRunError):
+                run_load(warehouse, feeds, at("2017-03-02"))
+        finally:
+            os.killpg(child.pid, signal.SIGKILL)
+    assert warehouse.latest().lease["run"] == load_name(start)
+
+    retried, expected = (run_load(each, feeds, start) for each in (warehouse, unbroken))
+    for name in TABLES:
+        assert rows(retried.read(f"raw_{name}").drop("run_id")) == rows(expected.read(f"raw_{name}").drop("run_id"))
+    assert last_load(retried).applied == last_load(expected).applied
+    assert last_load(retried).began_at < last_load(retried).finished_at < last_load(expected).began_at

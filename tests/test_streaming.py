@@ -80,6 +80,14 @@ def test_monthly_revenue(warehouse, awkward, landed, drain_with_a_crash):
     assert_matches_sql(warehouse.read(LIVE_REVENUE), awkward, sql_twins()["stream_monthly_revenue"])
 
 
+def test_two_streams_take_turns_on_one_warehouse(warehouse, awkward, landed):
+    orders, customers = landed("orders"), landed("customers")
+    for query in (upsert_orders(orders, warehouse), keep_addresses(customers, warehouse)):
+        query.awaitTermination()
+    assert_matches_sql(warehouse.read(CURRENT_ORDERS), awkward, sql_twins()["stream_upsert_orders"])
+    assert_matches_sql(read_addresses(warehouse.latest()), awkward, sql_twins()["stream_customer_history"])
+
+
 def test_a_month_whose_only_order_is_canceled_disappears(spark, warehouse, tmp_path: Path):
     def deliver(number: int, world: World) -> list[tuple]:
         for name in ("orders", "order_items"):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -90,6 +92,22 @@ def test_runs_do_not_overlap(warehouse):
         pass
 
 
+def test_a_live_run_keeps_its_hold_through_a_step_that_outlasts_the_lease(warehouse, configure):
+    configure(LEASE_MINUTES_SETTING, 3 / 60)
+    with warehouse.run() as run:
+        time.sleep(4)
+        with pytest.raises(ConcurrentRunError), warehouse.run():
+            pass
+        run.commit()
+    assert list(Path(warehouse.root, "heartbeats").iterdir()) == []
+
+
+def test_the_hold_of_a_dead_run_is_waited_out(warehouse):
+    dead = warehouse.hold("dead", timedelta(seconds=1))
+    with warehouse.run():
+        assert time.time() >= dead.lease["until"]
+
+
 @pytest.mark.parametrize("successor, lease_minutes", [("nightly", 60), ("other", 0)])
 def test_a_run_that_was_taken_over_cannot_commit(warehouse, configure, successor, lease_minutes):
     configure(LEASE_MINUTES_SETTING, lease_minutes)
