@@ -151,6 +151,11 @@ def _parts(selection: Selection, names: Sequence[str]) -> list[DataFrame]:
     return parts
 
 
+def _has_field(star: Star, path: str) -> bool:
+    mart, _, column = path.partition(".")
+    return mart in MARTS and column in star[mart].columns
+
+
 def evaluate(
     star: Star,
     names: Sequence[str],
@@ -166,7 +171,7 @@ def evaluate(
     """
     selection = Selection(RegionalStar(star, [role]) if role else star, by, filters or {})
     unknown = [name for name in names if name not in MEASURES]
-    unknown += [path for path in selection.paths if path.partition(".")[0] not in MARTS]
+    unknown += [path for path in selection.paths if not _has_field(star, path)]
     if unknown:
         raise LookupError(f"no such measure or field: {', '.join(unknown)}")
 
@@ -181,7 +186,7 @@ def evaluate(
             table = lookup(table, part, shared, "left")
         else:
             table = table.withColumns({name: part.select(name).scalar() for name in part.columns})
-    return table.select(*groups, *names)
+    return (table.dropna(how="all", subset=list(names)) if groups else table).select(*groups, *names)
 
 
 def semantic_model_query(

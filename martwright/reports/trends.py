@@ -38,8 +38,12 @@ def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool =
     groups = periods.groupBy(*within).agg(*named(revenues=revenues, last_order_at=F.max("last_order_at")))
 
     def revenue_before(months: int) -> Column:
+        """A day is compared with the same day of the earlier month, and a last day also with any days after that."""
         earlier = F.add_months(period, -months)
-        return F.when(F.dayofmonth(earlier) == F.dayofmonth(period), F.col("revenues")[earlier])
+        days = F.sequence(earlier, F.when(period == F.last_day(period), F.last_day(earlier)).otherwise(earlier))
+        known = F.array_compact(F.transform(days, lambda day: F.col("revenues")[day]))
+        total = F.aggregate(known, F.lit(0).cast(TOTAL), lambda so_far, more: (so_far + more).cast(TOTAL))
+        return F.when((F.dayofmonth(earlier) == F.dayofmonth(period)) & (F.size(known) > 0), total)
 
     step = F.make_interval(days=F.lit(1)) if daily else F.make_interval(months=F.lit(1))
     calendar = F.sequence(*map(F.lit, calendar_range(spark)), step)
@@ -47,7 +51,7 @@ def revenue_series(orders: DataFrame, within: Sequence[str] = (), daily: bool =
         *within,
         "period",
         "last_order_at",
-        *named(revenue=revenue_before(0), revenue_pm=revenue_before(1), revenue_py=revenue_before(12)),
+        *named(revenue=F.col("revenues")[period], revenue_pm=revenue_before(1), revenue_py=revenue_before(12)),
     )
 
     so_far = Window.partitionBy(*within).orderBy(period)

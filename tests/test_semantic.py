@@ -11,7 +11,7 @@ from martwright.models.star import FACTS, Star, open_star
 from martwright.plans.build import build_star_schema
 from martwright.reports import delivery, sales, sellers
 from martwright.reports.access import RegionalStar
-from martwright.reports.semantic import MEASURES, evaluate
+from martwright.reports.semantic import MEASURES, OVERVIEW, evaluate, semantic_model_query
 from martwright.sql_twins import sql_twins
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 
@@ -86,6 +86,20 @@ def test_trends_work_for_quarters_and_for_days(star, sql):
     assert rows(day) == [(revenue("2018-04-09", "2018-04-09"), revenue("2018-01-01", "2018-05-09"))]
 
 
+def test_a_month_has_the_same_trends_whether_chosen_whole_or_by_its_days(star):
+    names = ["revenue_pm", "mom", "revenue_py", "yoy", "revenue_ytd", "running_total", "moving_avg_3m"]
+    by_days = evaluate(star, names, [MONTH], {"dim_date.date": lambda day: day.isNotNull()})
+    assert_same_rows(rows(by_days), rows(evaluate(star, names, [MONTH])))
+
+
+def test_the_default_overview_has_the_years_and_states_with_data(spark, awkward):
+    found = semantic_model_query(spark, awkward).collect()
+    assert all(any(row[name] is not None for name in OVERVIEW) for row in found)
+    cells = f"SELECT year::INT, state, revenue, customers FROM ({sql_twins()['overview_by_slicer']})"
+    _, expected = run_sql(awkward, f"{cells} WHERE year != 'all' AND state != 'all'")
+    assert expected and set(expected) <= {(*row[:2], row.revenue, row.customers) for row in found}
+
+
 def test_reviews_are_dated_by_sending_or_by_purchase(star, sql):
     found = evaluate(star, ["reviews_sent", "response_rate"], [MONTH], {YEAR: [2017]})
     expected = sql("SELECT month, reviews_sent, response_rate FROM {review_response_by_month} WHERE year(month) = 2017")
@@ -121,6 +135,8 @@ def test_all_measures_can_be_asked_for_at_once(star):
 def test_requests_without_an_answer_are_refused(star):
     with pytest.raises(LookupError, match="profit"):
         evaluate(star, ["profit"])
+    with pytest.raises(LookupError, match="dim_seller.nope"):
+        evaluate(star, ["revenue"], filters={"dim_seller.nope": ["SP"]})
     with pytest.raises(ValueError, match="dim_product.category"):
         evaluate(star, ["revenue"], ["dim_product.category"])
 
