@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,9 @@ from martwright.plans.export import export_marts
 from martwright.plans.sample import OTHERS, SEED, write_sample
 from martwright.reports.access import RegionalStar, as_seen_by, grants
 from martwright.reports.catalog import DASHBOARDS, REPORTS, register_views, reports_named
+from martwright.reports.sellers import seller_detail
 from martwright.reports.semantic import MEASURES, evaluate
+from martwright.reports.slicers import SlicedStar
 from martwright.session import for_each
 from martwright.sources.feeds import Feeds
 
@@ -31,8 +34,12 @@ def _visible_marts(spark: SparkSession, args: Namespace) -> Star:
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Write reports, or all reports of a dashboard, as Parquet under their names."""
-    reports = reports_named(*args.reports)
-    for_each(spark, reports, lambda name: reports[name](spark, args.warehouse).write.parquet(f"{args.output}/{name}"))
+    star, reports = _visible_marts(spark, args), reports_named(*args.reports)
+    if args.year is not None or args.customer_state is not None:
+        star = SlicedStar(star, args.year, args.customer_state)
+    if seller_detail.__name__ in reports:
+        reports[seller_detail.__name__] = partial(seller_detail, seller_id=args.seller)
+    for_each(spark, reports, lambda name: reports[name](spark, star).write.parquet(f"{args.output}/{name}"))
 
 
 def run_measure(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +78,12 @@ def _role_or_user(parser: ArgumentParser) -> None:
 
 VIEWER = (_role_or_user, folder("--grants", "where the access list lies; by default, the warehouse", required=False))
 REPORT_NAMES = (*DASHBOARDS, *REPORTS)
-REPORT = option("reports", nargs="+", choices=REPORT_NAMES, metavar="REPORT", help=", ".join(REPORT_NAMES))
+REPORT = (
+    option("reports", nargs="+", choices=REPORT_NAMES, metavar="REPORT", help=", ".join(REPORT_NAMES)),
+    option("--year", type=int, help="show only this year"),
+    option("--customer-state", metavar="STATE", help="show only the orders of customers in this state"),
+    option("--seller", metavar="ID", help="the seller of seller_detail; by default, the one with most late orders"),
+)
 MEASURE = (
     option("measures", nargs="+", choices=MEASURES, metavar="MEASURE", help=", ".join(MEASURES)),
     option("--by", action="append", default=[], metavar="MART.COLUMN", help="a field to group by"),
@@ -84,7 +96,7 @@ SAMPLE = (
 )
 
 JOBS = (
-    Job("report", run_report, [WAREHOUSE, OUTPUT, REPORT]),
+    Job("report", run_report, [WAREHOUSE, OUTPUT, *REPORT, *VIEWER]),
     Job("measure", run_measure, [WAREHOUSE, OUTPUT, *MEASURE, *VIEWER]),
     Job("sql", run_sql, [WAREHOUSE, OUTPUT, option("query"), *VIEWER]),
     Job("export", run_export, [WAREHOUSE, OUTPUT, *VIEWER]),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName
 from martwright.models import dimensions, facts, staging, summaries
 from martwright.models.inputs import FeedInputs, Inputs
 from martwright.operators.skew import lookup
@@ -79,6 +80,18 @@ class Star(ABC):
     def items(self) -> DataFrame:
         """The items' keys and revenue, for joining to orders. Items of unknown orders may be present."""
 
+    def in_year(self, time: ColumnOrName) -> Column:
+        """Whether a time passes the filter for a year, where these marts are under one."""
+        return F.lit(True)
+
+    def all_years(self) -> Star:
+        """The marts without any filter for a year, for figures that look beyond it."""
+        return self
+
+    def unsliced(self) -> Star:
+        """The marts without any of a page's filters. What a viewer may not see stays hidden."""
+        return self
+
 
 def derive(mart: str, inputs: Inputs, star: Star) -> DataFrame:
     """A mart in full, from `inputs` and from the marts in `star` that it reads.
@@ -165,8 +178,13 @@ def _narrowed(rows: DataFrame, wanted: set[str]) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name in wanted))
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The published marts if `folder` is a warehouse, else marts derived from the change feeds in it."""
+def open_star(spark: SparkSession, folder: str | Star) -> Star:
+    """The published marts if `folder` is a warehouse, else marts derived from the change feeds in it.
+
+    Every report opens its folder here, so in its place it also takes marts that were narrowed for a viewer or a page.
+    """
+    if isinstance(folder, Star):
+        return folder
     warehouse = Warehouse(spark, folder)
     if not warehouse.exists():
         return DerivedStar(FeedInputs(Feeds(spark, folder)))

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import or_zero
 from martwright.models.star import Star, open_star
 from martwright.operators.frames import labels, named, stack
-from martwright.operators.skew import lookup
+from martwright.operators.ranking import with_rank
+from martwright.operators.skew import hot_keys, spread_lookup
 from martwright.reports import measures
+from martwright.reports.periods import and_all, calendar_year
+from martwright.reports.sellers import seller_totals
+from martwright.session import materialize
 
 # A role is named after the seller state that it may see.
 ROLES = ("SP", "RJ", "MG")
@@ -41,7 +45,7 @@ class RegionalStar(Star):
         return self._of_own_sellers(self._star.items())
 
     def _of_own_sellers(self, items: DataFrame) -> DataFrame:
-        return lookup(items, self["dim_seller"].select("seller_sk"), "seller_sk", "left_semi")
+        return spread_lookup(items, self["dim_seller"].select("seller_sk"), "seller_sk", "left_semi")
 
 
 def grants(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +84,24 @@ def user_region_access(spark: SparkSession, folder: str, grants_folder: str | No
     )
     visible = grants(spark, grants_folder or folder).join(states, "seller_state").groupBy("email", "month")
     return visible.agg(*named(sellers=F.sum("sellers"), items_sold=F.sum("items"), revenue=measures.seller_revenue()))
+
+
+def restricted_seller_report(
+    spark: SparkSession, folder: str, roles: Sequence[str] = ROLES, grants_folder: str | None = None
+) -> DataFrame:
+    """The seller scorecard as every role and user gets it, for each year and for 'all'.
+
+    A seller's figures and rank within their state are the same for everybody who may see that state, so they are
+    worked out once. Only `revenue_rank`, which spans a viewer's states, is taken per viewer.
+    """
+    years = open_star(spark, folder)["mart_seller_monthly"].withColumn("year", and_all(calendar_year(spark, "month")))
+    totals = materialize(seller_totals(years, ["year"], months=F.count("*")), "sellers")
+    in_states = with_rank(totals, "revenue", {"state_rank": ["year", "seller_state"]})
+
+    of_roles = labels(spark, "viewer", roles).select("*", *named(viewer_kind="role", seller_state=F.upper("viewer")))
+    of_users = grants(spark, grants_folder or folder).toDF("viewer", "seller_state").select("*", *named(viewer_kind="user"))
+    seen = spread_lookup(in_states, stack([of_roles, of_users]), "seller_state", hot=hot_keys(totals, "seller_state"))
+    page = ["viewer_kind", "viewer", "year"]
+    figures = ["months", "revenue", "orders", "late_rate", "avg_review_score", "revenue_rank", "state_rank"]
+    ranked = with_rank(materialize(seen, "visible-sellers"), "revenue", {"revenue_rank": page})
+    return ranked.select(*page, "seller_id", "seller_state", *figures, "late_flag", "score_flag")

@@ -9,7 +9,7 @@ from martwright.functions.numbers import exact_ratio, ratio
 from martwright.functions.times import month_of
 from martwright.models.rules import in_calendar
 from martwright.models.star import open_star
-from martwright.operators.frames import fan_out, named
+from martwright.operators.frames import named, stack
 from martwright.operators.skew import lookup
 from martwright.reports import measures
 from martwright.reports.periods import by_period, calendar_month
@@ -51,9 +51,12 @@ def review_score_by_punctuality(spark: SparkSession, folder: str) -> DataFrame:
 def review_response_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Review requests by the month they were sent, beside the response rate by the month of purchase."""
     star = open_star(spark, folder)
-    reviews = lookup(star["fct_reviews"], star.orders("order_id", "purchased_at"), "order_id", "left")
-    both_dates = fan_out(
-        [{"month": month_of("sent_at"), "bought": False}, {"month": month_of("purchased_at"), "bought": True}]
+    # Counted by the day sent, a review follows the calendar and not its order.
+    sent = star.unsliced()["fct_reviews"].where(star.in_year("sent_at"))
+    of_purchases = lookup(star.unsliced()["fct_reviews"], star.orders("order_id", "purchased_at"), "order_id")
+    both_dates = stack(
+        reviews.select("is_answered", *named(month=month_of(time), bought=reviews is of_purchases))
+        for reviews, time in ((sent, "sent_at"), (of_purchases, "purchased_at"))
     )
     bought = F.col("bought")
     figures = named(
@@ -61,4 +64,4 @@ def review_response_by_month(spark: SparkSession, folder: str) -> DataFrame:
         reviews_of_purchases=F.count_if(bought),
         response_rate=ratio(F.count_if(bought & F.col("is_answered")), F.count_if(bought)),
     )
-    return reviews.select("is_answered", both_dates).where(in_calendar(spark, "month")).groupBy("month").agg(*figures)
+    return both_dates.where(in_calendar(spark, "month")).groupBy("month").agg(*figures)

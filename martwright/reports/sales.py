@@ -88,9 +88,11 @@ def sales_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Of the people who ordered in a month, the share with more than one order ever, of any status."""
-    orders = open_star(spark, folder).orders(PERSON, "purchased_at").dropna(subset=[PERSON])
+    star = open_star(spark, folder)
+    orders, shown = star.all_years().orders(PERSON, "purchased_at").dropna(subset=[PERSON]), star.in_year("purchased_at")
     # A person's set holds at most the calendar's months, however many orders they have.
-    periods = F.array_append(F.collect_set(calendar_month(spark, "purchased_at")), ALL)
+    months = F.collect_set(F.when(shown, calendar_month(spark, "purchased_at")))
+    periods = F.when(F.bool_or(shown), F.array_append(months, ALL))
     people = orders.groupBy(PERSON).agg(*named(repeats=F.count("*") > 1, periods=periods))
     visits = stack([people.select(F.explode("periods").alias("period"), "repeats"), labels(spark, "period", [ALL])])
     counts = visits.groupBy("period").agg(*named(customers=F.count("repeats"), repeat_customers=F.count_if("repeats")))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import TOTAL, mean, or_zero, total_or_null
@@ -26,11 +27,12 @@ def _months(spark: SparkSession, folder: str) -> DataFrame:
     return open_star(spark, folder)["mart_seller_monthly"]
 
 
-def seller_totals(months: DataFrame) -> DataFrame:
+def seller_totals(months: DataFrame, within: Sequence[str] = (), **more: Column) -> DataFrame:
     """Each seller over all their months. The score is the plain mean of the monthly scores."""
     score = F.col("avg_review_score")
-    return months.groupBy("seller_id", "seller_state", "seller_city").agg(
+    return months.groupBy(*within, "seller_id", "seller_state", "seller_city").agg(
         *named(
+            **more,
             revenue=measures.seller_revenue(),
             orders=F.sum("orders"),
             delivered_orders=F.sum("delivered_orders"),

@@ -89,8 +89,12 @@ def with_growth(series: DataFrame, analysis_start: date = ANALYSIS_START) -> Dat
 
 
 def _monthly(spark: SparkSession, folder: str, within: Sequence[str], analysis_start: date) -> DataFrame:
-    series = revenue_series(open_star(spark, folder).orders(*TREND_COLUMNS, *within), within)
-    return with_growth(series, analysis_start).withColumnRenamed("period", "month")
+    star = open_star(spark, folder)
+    series = revenue_series(star.all_years().orders(*TREND_COLUMNS, *within), within)
+    if star.unsliced() is not star and not within:
+        last_order = star.unsliced().orders("purchased_at").agg(F.max("purchased_at"))
+        series = series.withColumn("last_order_at", last_order.scalar())
+    return with_growth(series, analysis_start).where(star.in_year("period")).withColumnRenamed("period", "month")
 
 
 def revenue_growth(spark: SparkSession, folder: str, analysis_start: date = ANALYSIS_START) -> DataFrame:

@@ -7,11 +7,15 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.cli import main
 from martwright.models.star import FACTS, Star, open_star
 from martwright.plans.build import build_star_schema
-from martwright.reports import delivery, sales, sellers
+from martwright.reports import delivery, reviews, sales, sellers, trends
 from martwright.reports.access import RegionalStar
+from martwright.reports.catalog import REPORTS
 from martwright.reports.semantic import MEASURES, OVERVIEW, evaluate, semantic_model_query
+from martwright.reports.slicers import SlicedStar
+from martwright.session import for_each
 from martwright.sql_twins import sql_twins
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 
@@ -52,6 +56,43 @@ def test_the_drill_through_takes_any_seller(spark, root, sql):
     assert sellers.seller_detail(spark, root, "nobody").isEmpty()
 
 
+def test_a_role_and_a_year_hold_for_the_scorecard_and_the_drill_through(spark, root, sql, tmp_path):
+    page = "FROM {restricted_seller_report} WHERE viewer_kind = 'role' AND viewer = 'SP' AND year = '2018'"
+    ((seller, *detail),) = sql(f"SELECT seller_id, revenue, revenue_rank, months {page} ORDER BY months DESC, 1 LIMIT 1")
+    options = f"--role SP --year 2018 --customer-state RJ --seller {seller} --warehouse {root} --output {tmp_path}"
+    assert main(["report", "sellers", *options.split()]) == 0
+
+    shown = ["seller_id", "seller_state", "revenue", "orders", "revenue_rank"]
+    scorecard, months = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("seller_scorecard", "seller_detail"))
+    assert_same_rows(rows(scorecard, *shown), sql(f"SELECT {', '.join(shown)} {page}"))
+    assert rows(months.groupBy("total_revenue", "revenue_rank").count()) == [tuple(detail)]
+
+
+def test_every_report_runs_for_a_user_without_grants_under_both_slicers(spark, star, sql):
+    seen = SlicedStar(RegionalStar(star, []), 2018, "rj")
+    found = for_each(spark, REPORTS, lambda name: rows(REPORTS[name](spark, seen)))
+    cards = sql("SELECT revenue, orders FROM {overview_by_slicer} WHERE year = '2018' AND state = 'RJ'")
+    assert [row[:2] for row in found["revenue_cards"]] == cards
+    assert found["seller_scorecard"] == found["seller_detail"] == found["top_categories"] == []
+
+
+@pytest.mark.parametrize(
+    "report, columns",
+    [
+        (trends.revenue_growth, ["revenue_pm", "revenue_py", "yoy", "last_order_at"]),
+        (reviews.review_response_by_month, ["reviews_sent", "response_rate"]),
+    ],
+)
+def test_sliced_reports_look_past_the_slicers_where_their_measures_do(spark, star, report, columns):
+    expected = evaluate(star, columns, [MONTH], {YEAR: [2018], STATE: ["RJ"]})
+    assert_same_rows(rows(report(spark, SlicedStar(star, 2018, "RJ")), "month", *columns), rows(expected))
+
+
+def test_a_year_does_not_make_repeat_customers_new(spark, star):
+    ((overall,),) = rows(evaluate(star, ["repeat_rate"], filters={YEAR: [2018]}))
+    assert dict(rows(sales.repeat_customer_rate(spark, SlicedStar(star, 2018)), "period", "repeat_rate"))["all"] == overall
+
+
 def test_filters_reach_reviews_through_their_orders(star, sql):
     names = ["revenue", "orders", "average_order_value", "customers", "on_time_rate", "avg_score"]
     found = evaluate(star, names, [STATE], {YEAR: [2018], STATE: ["SP", "RJ"]})
