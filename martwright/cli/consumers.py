@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from martwright.cli.options import FEEDS, OUTPUT, WAREHOUSE, Job, assignments, folder, option
 from martwright.forecast.late_delivery import TRAINED_UNTIL, late_delivery_model
 from martwright.models.star import Star, open_star
-from martwright.plans.export import export_marts
+from martwright.plans.export import EVERYBODY, export_marts
 from martwright.plans.sample import OTHERS, SEED, write_sample
 from martwright.reports.access import RegionalStar, as_seen_by, grants
 from martwright.reports.catalog import DASHBOARDS, REPORTS, register_views, reports_named
@@ -56,7 +56,8 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export the published marts as CSV."""
-    export_marts(spark, _visible_marts(spark, args), args.output)
+    viewer = args.role if args.user is None else args.user
+    export_marts(spark, _visible_marts(spark, args), args.output, audience=EVERYBODY if viewer is None else viewer.lower())
 
 
 def run_forecast(spark: SparkSession, args: Namespace) -> None:

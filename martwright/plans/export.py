@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -14,7 +15,8 @@ from martwright.sources.feeds import utc_now
 from martwright.sources.files import Folder
 from martwright.sources.tables import PERSON, TEXT, TIME
 
-POINTER = "CURRENT"
+RECORD, SUPERSEDED = "_export.json", "_superseded"
+EVERYBODY = "everybody"
 
 # What the report tools take from the customer dimension.
 REPORT_CUSTOMER_COLUMNS = {
@@ -29,20 +31,38 @@ REPORT_CUSTOMER_COLUMNS = {
 }
 
 
-def export_marts(spark: SparkSession, star: Star, output: str, marts: Iterable[str] = MARTS) -> None:
-    """Write each mart to `<output>/<export>/<mart>`, then name that export in the file `<output>/CURRENT`.
+def export_marts(
+    spark: SparkSession, star: Star, output: str, marts: Iterable[str] = MARTS, audience: str = EVERYBODY
+) -> None:
+    """Write each mart to `<output>/<mart>`, in place of its earlier export.
 
-    The last step replaces the earlier export for all marts at once. A tool therefore never mixes
-    two exports or meets half of one, and may finish reading the export that it started on.
+    All marts are written aside first, so a failed export leaves the earlier one whole. `_export.json` says that the
+    export is `complete`, except for the moment in which the folders change places. The earlier folders are kept under
+    `_superseded`; nothing is deleted. A folder that no export wrote is never touched, and an output serves one
+    `audience`, so that a restricted export cannot end up beside a wider one.
     """
-    export = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    for_each(spark, marts, lambda mart: write_csv(star[mart], f"{output}/{export}/{mart}"))
-    Folder(spark, output).write_text(POINTER, export)
+    folder, marts = Folder(spark, output), list(marts)
+    earlier = json.loads(folder.read_text(RECORD)) if folder.has(RECORD) else {"audience": audience, "marts": []}
+    if earlier["audience"] != audience:
+        raise PermissionError(f"{output} holds an export for {earlier['audience']}; give {audience} another folder")
+    if foreign := [mart for mart in marts if folder.has(mart) and mart not in earlier["marts"]]:
+        raise FileExistsError(f"{output} has folders that no export wrote: {', '.join(foreign)}")
+
+    name = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    record = {"export": name, "audience": audience, "marts": sorted({*marts, *earlier["marts"]})}
+    with folder.temporary("_draft") as draft:
+        for_each(spark, marts, lambda mart: write_csv(star[mart], f"{output}/{draft}/{mart}"))
+        folder.write_text(RECORD, json.dumps(record | {"complete": False}))
+        for mart in marts:
+            if folder.has(mart):
+                folder.move(mart, f"{SUPERSEDED}/before-{name}/{mart}")
+            folder.move(f"{draft}/{mart}", mart)
+        folder.write_text(RECORD, json.dumps(record | {"complete": True}))
 
 
 def import_mart(spark: SparkSession, output: str, mart: str, columns: Mapping[str, str]) -> DataFrame:
-    """The named `columns` of a mart in the current export, as the declared types."""
-    return read_csv(spark, f"{output}/{Folder(spark, output).read_text(POINTER)}/{mart}", columns)
+    """The named `columns` of an exported mart, as the declared types."""
+    return read_csv(spark, f"{output}/{mart}", columns)
 
 
 def export_marts_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

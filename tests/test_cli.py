@@ -55,8 +55,7 @@ def test_the_steps_run_one_by_one_and_warnings_do_not_fail_them(spark, job, tmp_
     ]
     assert [job(step) for step in steps] == [0] * len(steps)
 
-    export = tmp_path / "csv" / (tmp_path / "csv" / "CURRENT").read_text()
-    assert {folder.name for folder in export.iterdir()} == set(MARTS)
+    assert {entry.name for entry in (tmp_path / "csv").iterdir()} == {*MARTS, "_export.json"}
     assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [("Vila Nova", Decimal("40.00"))]
     reports = {"top_sellers", *(report.__name__ for report in DASHBOARDS["payments"])}
     assert {folder.name for folder in (tmp_path / "reports").iterdir()} == reports

@@ -61,6 +61,20 @@ def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
     with pytest.raises(KeyError):
         export(dim_date=1)
     assert rows(import_mart(spark, str(tmp_path), "dim_date", {"id": "int"})) == [(0,), (1,)]
+    assert rows(spark.read.csv(f"{tmp_path}/dim_seller", header=True)) == [("0",), ("1",)]
+    assert {entry.name for entry in tmp_path.iterdir()} == {"dim_date", "dim_seller", "_export.json", "_superseded"}
+
+
+def test_an_export_spares_foreign_folders_and_serves_one_audience(spark, tmp_path):
+    star, foreign = StoredStar(lambda mart: spark.range(1)), tmp_path / "dim_seller" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("somebody else's")
+    export_marts(spark, star, str(tmp_path), ["dim_date"])
+    with pytest.raises(FileExistsError, match="dim_seller"):
+        export_marts(spark, star, str(tmp_path), ["dim_date", "dim_seller"])
+    with pytest.raises(PermissionError):
+        export_marts(spark, star, str(tmp_path), ["dim_date"], audience="sp")
+    assert foreign.read_text() == "somebody else's"
 
 
 def test_a_sample_keeps_all_movers_and_makes_no_new_orphans(spark, marketplace, tmp_path):
