@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 from martwright.cli.options import OUTPUT, WAREHOUSE, Job, folder, span
 from martwright.storefront.backfill import TICK, backfill_in_ticks
 from martwright.storefront.changes import storefront_feeds
-from martwright.storefront.csv_folder import stage_csv_folder
+from martwright.storefront.csv_folder import stage_csv_folder, staging_report
 from martwright.storefront.export import Export
 from martwright.storefront.records import csv_ingest
 
 
 def run_stage(spark: SparkSession, args: Namespace) -> None:
-    """Turn a storefront's CSV files into the tables of an export."""
-    stage_csv_folder(args.csv, Export(spark, args.export))
+    """Turn a storefront's CSV files into the tables of an export, and account for their records."""
+    export = Export(spark, args.export)
+    stage_csv_folder(args.csv, export)
+    staging_report(export).show(truncate=False)
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:

@@ -20,12 +20,16 @@ def split_record(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(NEXT_FIELD), 1)
 
 
-def is_whole(record: ColumnOrName, fields: ColumnOrName, count: int) -> Column:
+def is_whole(record: ColumnOrName, fields: ColumnOrName, count: Column | int) -> Column:
     """Whether `fields` are `count` in number and make up all of the record."""
     return (F.size(fields) == count) & (F.array_join(fields, ",") == column(record))
 
 
+def unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def field_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return empty_to_null(unquoted(field))

@@ -2,51 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import named, stack
-from martwright.session import for_each
+from martwright.functions.csv_records import is_whole, split_record, unquoted
+from martwright.functions.numbers import or_zero
+from martwright.operators.frames import labels, named, stack
+from martwright.operators.ordered import running_total, scan
+from martwright.operators.skew import spread_lookup
+from martwright.session import for_each, materialize
+from martwright.sources.csv_records import as_records, read_lines
 from martwright.sources.files import Folder
-from martwright.sources.tables import TEXT, ddl
 from martwright.storefront.export import CUSTOMER_FIELDS, ORDER_FIELDS, TRANSLATION_FIELDS, Export
 from martwright.storefront.records import HEADERS
 
 # The datasets that are staged field by field. The others stay whole records until they are ingested.
 FIELDS = {"orders": ORDER_FIELDS, "customers": CUSTOMER_FIELDS, "category_translation": TRANSLATION_FIELDS}
-# Only free text holds line breaks. Such a file cannot be split among tasks; all others can.
-MULTILINE = ("order_reviews",)
-QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DATASETS = {name: list(fields) for name, fields in FIELDS.items()} | {
+    name: header.split(",") for name, header in HEADERS.items()
+}
 
 
-def _read(spark: SparkSession, folder: str, dataset: str, fields: Iterable[str], **options: str) -> DataFrame:
-    """The files whose names hold the dataset's words, such as `shop_order_items_2018.csv`. Headers must match."""
+def _lines(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """The lines of the files, or folders of files, whose names hold the dataset's words: `shop_order_items_2018.csv`."""
     pattern = f"*{dataset.replace('_', '*')}*.csv"
-    files = [f"{folder}/{name}" for name in Folder(spark, folder).names(pattern)]
-    if not files:
+    if not (paths := [f"{folder}/{name}" for name in Folder(spark, folder).names(pattern)]):
         raise FileNotFoundError(f"{folder} has no file like {pattern}")
-    reader = spark.read.schema(ddl(dict.fromkeys(fields, TEXT))).options(**QUOTING, **options)
-    return reader.csv(files, header=True, enforceSchema=False, multiLine=dataset in MULTILINE)
+    return read_lines(spark, paths).withColumn("dataset", F.lit(dataset))
+
+
+def _header() -> Column:
+    return F.map_from_arrays(F.lit(list(DATASETS)), F.lit(list(DATASETS.values())))[F.col("dataset")]
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the record's `fields` as written, or null unless it has exactly those of its dataset."""
+    split = records.withColumn("fields", F.explode(F.array(split_record("record"))))
+    return split.withColumn("fields", F.when(is_whole("record", "fields", F.size(_header())), F.col("fields")))
 
 
-def _records(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """A dataset's records as text. One with the wrong number of fields stays as it is, for `ingest` to reject."""
-    fields = HEADERS[dataset].split(",")
-    rows = _read(spark, folder, dataset, [*fields, "_malformed"], columnNameOfCorruptRecord="_malformed")
-    record = F.coalesce("_malformed", F.to_csv(F.struct(*fields), {**QUOTING, "quoteAll": "true"}))
-    return rows.select(named(dataset=dataset, record=record))
+def _numbered(records: DataFrame) -> DataFrame:
+    """The records after the headers, with a `record_id` that rises through the files in the order of their names."""
+    files = records.groupBy("dataset", "file").agg(
+        *named(record=F.min_by("record", "place"), header_place=F.min("place"), places=F.max("place") + 1)
+    )
+    files = materialize(files, "files")
+    if wrong := _with_fields(files).where(~F.transform("fields", unquoted).eqNullSafe(_header())).first():
+        raise ValueError(f"the CSV header does not conform in {wrong.file}: {wrong.record[:300]}")
+    ends = scan(files.withColumn("all", F.lit(0)), "all", ["file", "dataset"], {"end": running_total("places")})
+    placed = spread_lookup(records, ends.drop("record"), ["file", "dataset"]).where("place > header_place")
+    return placed.select((F.col("end") - F.col("places") + F.col("place")).alias("record_id"), "dataset", "record")
 
 
 def stage_csv_folder(folder: str, export: Export) -> None:
     """Write the CSV files in `folder` as the tables of a new `export`. No value is interpreted yet.
 
-    A missing dataset, a wrong header or a malformed order, customer or translation fails the job.
+    Malformed records of every dataset are kept as written, among the export's records. A missing dataset or a wrong
+    header fails the job.
     """
     spark = export.spark
-    tables = {name: _read(spark, folder, name, fields, mode="FAILFAST") for name, fields in FIELDS.items()}
-    records = stack(_records(spark, folder, dataset) for dataset in HEADERS)
-    # Given out during the scan, the ids rise through each file and come out the same if a task is retried.
-    tables["records"] = records.select(F.monotonically_increasing_id().alias("record_id"), "*")
-    for_each(spark, tables, lambda name: tables[name].write.parquet(export.path(name)))
+    records = _numbered(materialize(as_records(stack(_lines(spark, folder, name) for name in DATASETS)), "records"))
+    is_tabular = F.col("dataset").isin(*FIELDS)
+    tabular = _with_fields(records.where(is_tabular))
+
+    def table(name: str) -> DataFrame:
+        if name == "records":
+            return stack([records.where(~is_tabular), tabular.where("fields IS NULL").drop("fields")])
+        fields = (F.col("fields")[place] for place in range(len(FIELDS[name])))
+        values = tabular.where(F.col("dataset") == name).dropna(subset=["fields"])
+        return values.select(*(F.when(field != "", unquoted(field)) for field in fields)).toDF(*FIELDS[name])
+
+    for_each(spark, [*FIELDS, "records"], lambda name: table(name).write.parquet(export.path(name)))
+
+
+def staging_report(export: Export) -> DataFrame:
+    """For each dataset its `records`, the `malformed` ones, and what the fields of the others hold."""
+    tables = zip(FIELDS, (export.raw_orders(), export.raw_customers(), export.raw_translations()))
+    tabular = [rows.select(named(dataset=name, values=F.array(*rows.columns))) for name, rows in tables]
+    whole = _with_fields(export.records()).select("dataset", F.transform("fields", unquoted).alias("values"))
+    records = stack([*tabular, whole]).withColumn("is_sound", F.isnotnull("values"))
+
+    text = F.array_join("values", "")
+    figures = named(
+        records=F.count("is_sound"),
+        malformed=F.count_if(~F.col("is_sound")),
+        multiline=F.count_if(text.rlike("[\r\n]")),
+        empty_fields=or_zero(F.sum(F.array_size(F.filter("values", lambda value: or_zero(F.length(value)) == 0)))),
+        characters=or_zero(F.sum(F.length(text))),
+    )
+    return stack([records, labels(export.spark, "dataset", DATASETS)]).groupBy("dataset").agg(*figures)

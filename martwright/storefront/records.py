@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_records import field_value, is_whole, split_record
@@ -44,51 +45,64 @@ def column_types(dataset: str) -> dict[str, str]:
     return {name: "int" if kind.endswith("int") else kind for name, kind in TABLES[dataset].columns.items()}
 
 
-def parsed(records: DataFrame, dataset: str) -> DataFrame:
-    """A dataset's records without headers: typed columns, the number of `unreadable` fields, and `accepted`."""
-    types = column_types(dataset)
-    own = records.where((F.col("dataset") == dataset) & (F.col("record") != HEADERS[dataset]))
+def parsed(records: DataFrame, datasets: Collection[str] = HEADERS) -> DataFrame:
+    """The datasets' records without headers: each with its `fields`, and whether it is `accepted`."""
+
+    def is_sound(dataset: str) -> Column:
+        types = column_types(dataset)
+        keyed = (read_as(_text(dataset, name), types[name]).isNotNull() for name in TABLES[dataset].key)
+        return F.when(F.col("dataset") == dataset, reduce(and_, keyed, is_whole("record", "fields", len(types))))
+
+    header = F.coalesce(*(F.when(F.col("dataset") == dataset, HEADERS[dataset]) for dataset in datasets))
+    own = records.where(F.col("dataset").isin(*datasets) & (F.col("record") != header))
     # Coming out of a generator, the split is done once per record instead of once in every filter.
     split = own.withColumn("fields", F.explode(F.array(split_record("record"))))
-    texts = split.withColumns({name: field_value(F.get("fields", index)) for index, name in enumerate(types)})
+    return split.withColumn("accepted", F.coalesce(*map(is_sound, datasets)))
+
+
+def _text(dataset: str, name: str) -> Column:
+    return field_value(F.get("fields", list(TABLES[dataset].columns).index(name)))
+
 
+def _first_of_each_key(verdicts: DataFrame, dataset: str) -> DataFrame:
+    types, key = column_types(dataset), TABLES[dataset].key
+    own = verdicts.where((F.col("dataset") == dataset) & F.col("accepted"))
+    texts = own.select("record_id", *(_text(dataset, name).alias(name) for name in types))
     typed = {name: read_as(name, data_type) for name, data_type in types.items()}
     lost = [(F.isnotnull(name) & typed[name].isNull()).cast("int") for name in types if types[name] != "string"]
-    keyed = [typed[name].isNotNull() for name in TABLES[dataset].key]
-    verdicts = named(
-        unreadable=reduce(add, lost, F.lit(0)), accepted=reduce(and_, keyed, is_whole("record", "fields", len(types)))
-    )
-    return texts.select("record_id", "dataset", "record", *named(**typed), *verdicts)
+    if "zip_code_prefix" in typed:
+        typed["zip_code_prefix"] = zero_padded("zip_code_prefix", ZIP_WIDTH)
+    rows = texts.select(*named(**typed), "record_id", reduce(add, lost, F.lit(0)).alias("unreadable"))
+    first = F.min_by(F.struct(*rows.drop(*key).columns), "record_id")
+    return rows.groupBy(*key).agg(*named(first=first, repeats=F.count("*") - 1)).select(*key, "first.*", "repeats")
+
+
+def _set_aside(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("NOT accepted").select("record_id", "dataset", "record")
 
 
 def loaded(records: DataFrame, dataset: str) -> DataFrame:
-    """The first accepted record of each key, with its `record_id` and the number of later `repeats`."""
-    key, columns = TABLES[dataset].key, [*TABLES[dataset].columns, "record_id", "unreadable"]
-    first = F.min_by(F.struct(*(name for name in columns if name not in key)), "record_id")
-    rows = (
-        parsed(records, dataset)
-        .where("accepted")
-        .groupBy(*key)
-        .agg(*named(first=first, repeats=F.count("*") - 1))
-        .select(*key, "first.*", "repeats")
-    )
-    if "zip_code_prefix" in columns:
-        return rows.withColumn("zip_code_prefix", zero_padded("zip_code_prefix", ZIP_WIDTH))
-    return rows
+    """The first accepted record of each key, typed, with its `record_id`, `unreadable` fields and later `repeats`."""
+    return _first_of_each_key(parsed(records, [dataset]), dataset)
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """The records that are malformed, have the wrong number of fields, or lack a readable key."""
-    return stack(parsed(records, dataset).where("NOT accepted").select(*records.columns) for dataset in HEADERS)
+    return _set_aside(parsed(records))
 
 
 def ingest(run: Run, records: DataFrame) -> None:
-    """Write one typed table per dataset and one of rejected records, and commit them together."""
+    """Write one typed table per dataset and one of rejected records, and commit them together.
+
+    The records are scanned and split once, into a folder per dataset and verdict, from which each table takes its own.
+    """
+    needed = parsed(records).withColumn("record", F.when(~F.col("accepted"), F.col("record")))
+    verdicts = materialize(needed, "parsed", partition_by=["dataset", "accepted"])
 
     def write(dataset: str) -> int:
         if dataset == REJECTED:
-            return run.replace(stored_name(REJECTED), rejected(records), ["record_id"])
-        return run.replace(stored_name(dataset), loaded(records, dataset), TABLES[dataset].key)
+            return run.replace(stored_name(REJECTED), _set_aside(verdicts), ["record_id"])
+        return run.replace(stored_name(dataset), _first_of_each_key(verdicts, dataset), TABLES[dataset].key)
 
     for_each(run.spark, [REJECTED, *HEADERS], write)
     run.commit()

@@ -10,5 +10,7 @@ SELECT DISTINCT * FROM (
     UNION ALL SELECT 'customers', customer_unique_id, valid_from FROM address_history
     UNION ALL SELECT entity, entity_id, min(purchased_at)
     FROM mentions JOIN first_records ON dataset = entity AND typed[1] = entity_id GROUP BY ALL
+    UNION ALL SELECT 'category_translation', product_category_name, (SELECT min(purchased_at) FROM csv_conform_orders)
+    FROM export_category_translation
 ) AS changes(table_name, row_key, changed_at)
 WHERE changed_at IS NOT NULL

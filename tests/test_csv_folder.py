@@ -6,12 +6,15 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import islice
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from martwright.cli import main
+from martwright.operators.skew import HOT_KEY_ROWS_SETTING
 from martwright.replays.proof import refresh_in_steps, refresh_times
 from martwright.reports.sales import revenue_by_customer_state, top_categories
+from martwright.sources.csv_records import as_records, read_lines
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import TABLES
 from martwright.sql_twins import sql_twins
@@ -71,6 +74,19 @@ def test_the_first_record_in_a_file_wins_and_a_short_one_is_rejected_as_written(
     assert rows(rejected(export.records()), "dataset", "record") == [("sellers", "cut,1")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_is_cut_into_the_same_records_however_many_tasks_read_it(spark, configure, tmp_path, line_end):
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    configure(HOT_KEY_ROWS_SETTING, 10)
+    dice = Random(3)
+    fields = ["", "plain", 'stray"quote', '"a\nb"', '"\n"', '",\r\n,""\n\n"', '"""\n"""', '"\r"', '"é\\"', '"x\n,"']
+    records = [",".join(dice.choices(fields, k=dice.randint(2, 4))) for _ in range(100)]
+    (tmp_path / "one.csv").write_bytes(line_end.join(records).encode())
+    lines = read_lines(spark, [str(tmp_path)])
+    assert lines.select("split").distinct().count() > 5
+    assert rows(as_records(lines), "place", "record") == list(enumerate(records))
+
+
 def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
     files = write_files(tmp_path, sellers="seller_id,seller_city,seller_zip_code_prefix,seller_state")
     with pytest.raises(Exception, match="CSV header does not conform"):

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from martwright.models.rules import ORDER_STATUSES, PAYMENT_TYPES
 from martwright.sources.tables import MONEY, TABLES, TEXT, TIME
-from martwright.storefront.export import CUSTOMER_FIELDS, ORDER_FIELDS
+from martwright.storefront.export import CUSTOMER_FIELDS, ORDER_FIELDS, TRANSLATION_FIELDS
 from martwright.storefront.records import HEADERS, column_types
 
 ARROW_TYPES = {
@@ -30,6 +30,7 @@ COLUMNS = {
     **{f"src_{name}": {**table.stamped_columns, "committed_at": TIME} for name, table in TABLES.items()},
     "export_orders": dict.fromkeys(ORDER_FIELDS, TEXT),
     "export_customers": dict.fromkeys(CUSTOMER_FIELDS, TEXT),
+    "export_category_translation": dict.fromkeys(TRANSLATION_FIELDS, TEXT),
     "export_records": {"record_id": "bigint", "dataset": TEXT, "record": TEXT},
     "user_region": {"email": TEXT, "state": TEXT},
 }
@@ -228,4 +229,6 @@ def awkward_world(seed: int = 1) -> World:
         world.add("user_region", dice.pick(["a@x.invalid", "A@X.invalid", "b@x.invalid"]), dice.pick(STATES))
     for rows in world.tables.values():
         dice.shuffle(rows)
+    for name, english in [*zip(TEXTS, [None, *TEXTS])] * 2:
+        world.add("export_category_translation", name, english)
     return world
