@@ -33,7 +33,7 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def without_replaced(rows: DataFrame, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The rows whose key has no greater `version` in `updates`, which holds a few versions of a key at most.
 
-    Only the keys of `updates` are read. While those are small, Spark broadcasts them and `rows` stay in place.
+    Only the keys of `updates` are read. Where those are broadcast, `rows` stay in place.
     """
     later = updates.selectExpr(*(f"{name} AS _later_{name}" for name in (*key, version)))
     conditions = [*(f"{name} = _later_{name}" for name in key), f"{version} < _later_{version}"]

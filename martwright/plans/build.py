@@ -20,8 +20,9 @@ from martwright.models.star import (
     open_star,
     published,
 )
-from martwright.plans.increments import Increment
+from martwright.plans.increments import FOUND_BY, Increment
 from martwright.session import for_each
+from martwright.sources.buckets import Layout
 from martwright.sources.feeds import Feeds
 from martwright.sources.warehouse import Run, Warehouse
 
@@ -52,7 +53,8 @@ def replace_mart(run: Run, mart: str, rows: DataFrame) -> None:
     Each file of a fact is in date order. That takes no shuffle, and a report on some months then
     skips the other months' pages by their statistics.
     """
-    run.replace(mart, rows.sortWithinPartitions(FACTS[mart]) if mart in FACTS else rows, MART_KEYS[mart])
+    layout = Layout(FOUND_BY.get(mart, ()), [FACTS[mart]] if mart in FACTS else ())
+    run.replace(mart, rows.sortWithinPartitions(FACTS[mart]) if mart in FACTS else rows, MART_KEYS[mart], layout)
     run.state.pop(_progress_of(mart), None)
 
 
@@ -88,7 +90,8 @@ def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) ->
 
 
 def publish(run: Run) -> None:
-    """Release the present version of all ten marts to readers, in one step."""
+    """Release the present version of all ten marts to readers, in one step. Each is then read without a shuffle."""
+    for_each(run.spark, FACTS, run.settle)
     for mart in MARTS:
         run.alias(mart, published(mart))
     run.commit()

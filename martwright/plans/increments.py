@@ -1,7 +1,7 @@
 """The fact rows that must be merged so that a stored fact again equals a full rebuild.
 
-Stored tables are cut down to the keys that a change concerns as soon as they are scanned, so the
-rows that get shuffled grow with the change and not with the warehouse.
+Only the buckets that hold a change's keys are opened, and their rows are cut down to those keys as
+soon as they are scanned. So the rows that get shuffled grow with the change and not with the warehouse.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from martwright.models import facts, staging
 from martwright.models.inputs import RawInputs, raw_table
 from martwright.models.star import Star
 from martwright.operators.frames import named, stack
-from martwright.operators.skew import among, lookup
+from martwright.operators.skew import HotKeys, lookup, spread_lookup
 from martwright.session import materialize, together
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Run
 
+# The columns by which an increment looks up stored facts.
+FOUND_BY = {"fct_orders": ("order_id", PERSON), "fct_payments": ("order_id",)}
+
 
 def _sequence_time() -> Column:
     """The time by which an order is placed among its person's orders; undated ones come last."""
@@ -52,7 +55,7 @@ class Increment:
             case "fct_order_items":
                 return _gathered(facts.order_items(staging.order_items(self._affected), self._orders_of("order_items")))
             case "fct_payments":
-                return _gathered(facts.payments(staging.payments(self._affected), self._orders_of("order_payments")))
+                return _gathered(self._payments())
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
         raise LookupError(f"{fact} is not maintained by merging")
@@ -64,7 +67,7 @@ class Increment:
     def _changed_or_of(self, name: str, order_ids: DataFrame) -> DataFrame:
         """The rows of a table that changed, and those that did not but belong to one of `order_ids`."""
         stored = raw_table(name)
-        return stack([self._changed(name), self._run.unchanged(stored, self._seen[stored], only=among(order_ids))])
+        return stack([self._changed(name), self._run.unchanged(stored, self._seen[stored], of=order_ids)])
 
     def _affected(self, lines: str) -> DataFrame:
         """The items or payments that changed, or whose order did.
@@ -77,6 +80,13 @@ class Increment:
         """The orders that the affected items or payments may belong to."""
         return self._changed_or_of("orders", self._changed(lines).select("order_id").distinct())
 
+    def _payments(self) -> DataFrame:
+        """A payment takes only the purchase day from its order, so most changes of an order leave it as it is."""
+        affected = facts.payments(staging.payments(self._affected), self._orders_of("order_payments"))
+        self._run.require_columns("fct_payments", affected)
+        stored = self._run.rows_of("fct_payments", self._changed("orders").select("order_id"))
+        return lookup(affected, stored, affected.columns, "left_anti")
+
     def _orders(self) -> DataFrame:
         """The orders whose own row, item or payment changed, and those whose place or address changed with that."""
         tables = ("orders", "order_items", "order_payments")
@@ -89,7 +99,7 @@ class Increment:
             lambda: self._star["dim_customer"],
         )
         addresses = lookup(dim_customer, people, PERSON, "left_semi")
-        placed = facts.with_customer(self._to_place(measured, touched, people), addresses, hot, weight="_orders")
+        placed = facts.with_customer(self._to_place(measured, touched, people, hot), addresses, hot, weight="_orders")
         differs = F.isnotnull("order_id") & ~_place().eqNullSafe(F.col("_stored_place"))
         return placed.where(differs).select(*facts.ORDER_COLUMNS)
 
@@ -98,7 +108,7 @@ class Increment:
         touched = materialize(touched_ids, "touched")
 
         def raw(name: str) -> DataFrame:
-            return self._run.read(raw_table(name), only=among(touched)).select(*TABLES[name].columns, "load_no")
+            return self._run.rows_of(raw_table(name), touched).select(*TABLES[name].columns, "load_no")
 
         measured = facts.measured_orders(staging.orders(raw), staging.order_items(raw), staging.payments(raw))
         self._run.require_columns("fct_orders", measured)
@@ -108,21 +118,25 @@ class Increment:
         """The people whose orders may have to be placed again, and `_since` which purchase time."""
         causes = [
             self._changed("orders").select(PERSON, _sequence_time().alias("_since")),
-            self._run.read("fct_orders", only=among(touched)).select(PERSON, _sequence_time().alias("_since")),
+            self._run.rows_of("fct_orders", touched).select(PERSON, _sequence_time().alias("_since")),
             self._changed("customers").select(PERSON, moment(datetime.min).alias("_since")),
         ]
         return stack(causes).groupBy(PERSON).agg(F.min("_since").alias("_since"))
 
-    def _to_place(self, measured: DataFrame, touched: DataFrame, people: DataFrame) -> DataFrame:
+    def _to_place(self, measured: DataFrame, touched: DataFrame, people: DataFrame, hot: HotKeys) -> DataFrame:
         """The `measured` orders and their people's other orders, each row standing for `_orders` of them.
 
         A back-filled purchase, a change of person or a late address may move a person's later orders.
         Those come with their stored totals and their `_stored_place`. All earlier orders are summed
         up in one row, so a big customer's past is not sorted at every load.
         """
-        theirs = self._run.read("fct_orders", only=lambda orders: lookup(orders, people, PERSON))
-        is_settled = _sequence_time() < F.col("_since")
-        later = theirs.where(~is_settled).join(touched, "order_id", "left_anti")
-        single = stack([measured, later.select(*measured.columns, _place().alias("_stored_place"))])
-        past = named(purchased_at=F.min("purchased_at"), _orders=F.count("*"))
-        return stack([single.withColumn("_orders", F.lit(1)), theirs.where(is_settled).groupBy(PERSON).agg(*past)])
+
+        def of_people(orders: DataFrame) -> DataFrame:
+            return spread_lookup(orders, people, PERSON, hot=hot)
+
+        theirs = self._run.read("fct_orders", of_people, near=people).join(touched, "order_id", "left_anti")
+        own = F.struct(*measured.drop(PERSON, "purchased_at").columns, _place().alias("_stored_place"))
+        stored = theirs.groupBy(PERSON, F.when(_sequence_time() >= F.col("_since"), own).alias("_later")).agg(
+            *named(purchased_at=F.min("purchased_at"), _orders=F.count("*"))
+        )
+        return stack([measured.withColumn("_orders", F.lit(1)), stored.select("*", "_later.*").drop("_later")])

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from martwright.models.inputs import ADDRESS, SNAPSHOT, raw_table, tidy_address
 from martwright.operators.history import snapshot_changes
-from martwright.operators.skew import among
 from martwright.plans.load import require_load
 from martwright.sources.tables import PERSON
-from martwright.sources.warehouse import Narrowing, Run
+from martwright.sources.warehouse import Run
 
 PROGRESS = f"source_of_{SNAPSHOT}"
 
 
-def snapshot_customers(run: Run, customers: DataFrame, snapshot_no: int, only: Narrowing | None = None) -> int:
+def snapshot_customers(run: Run, customers: DataFrame, snapshot_no: int, are_few: bool = False) -> int:
     """Bring the stored address history up to `customers` (one row per person); return the rows written.
 
     Versions are dated by `address_updated_at`, the purchase from which an address holds, so they
     line up with orders. Of two moves between snapshots only the second is seen. A move's closed and
-    new version are one write, and a repeated snapshot writes nothing. Where `customers` are few,
-    `only` can pick their part of the history.
+    new version are one write, and a repeated snapshot writes nothing. Where `customers` `are_few`,
+    only their part of the history is read.
     """
     current = customers.select(PERSON, *ADDRESS, "address_updated_at", F.lit(snapshot_no).alias("snapshot_no"))
-    history = run.read(SNAPSHOT, only) if SNAPSHOT in run else None
+    history = None
+    if SNAPSHOT in run:
+        history = run.rows_of(SNAPSHOT, customers.select(PERSON)) if are_few else run.read(SNAPSHOT)
     changes = snapshot_changes(history, tidy_address(current), PERSON, "address_updated_at")
     return run.merge(SNAPSHOT, changes, [PERSON, "valid_from"])
 
@@ -33,7 +34,7 @@ def snapshot_raw_customers(run: Run) -> int:
     """Snapshot the raw customers that were loaded since the last snapshot, and commit; return the rows written."""
     load, customers = require_load(run), raw_table("customers")
     changed = run.changes(customers, since=run.state.get(PROGRESS, 0))
-    written = snapshot_customers(run, changed, load.load_no, only=among(changed.select(PERSON)))
+    written = snapshot_customers(run, changed, load.load_no, are_few=True)
     run.state[PROGRESS] = run.version(customers)
     run.commit()
     return written

@@ -40,6 +40,9 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or [])
 
+    def has_any(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -20,8 +20,10 @@ from typing import Any, NamedTuple, TypedDict
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import among
 from martwright.operators.versions import flag_newer, without_replaced
 from martwright.session import for_each, job_scratch, scratch_folder
+from martwright.sources.buckets import Layout
 from martwright.sources.files import Folder
 from martwright.sources.lease import Lease, held_until, kept_alive, new_lease
 from martwright.sources.tables import ddl
@@ -33,6 +35,8 @@ FIRST_PAUSE_SECONDS, LONGEST_PAUSE_SECONDS = 0.05, 1.0
 # `SIZE_STEP` times the rows of all later ones, so a large table is rewritten only as it grows.
 MAX_PARTS = 8
 SIZE_STEP = 4
+# Up to this many changed keys are sent to every task, so that the table itself is read without a shuffle.
+BROADCAST_KEYS = 500_000
 
 # Picks some rows of a table, one by one, and may add columns to them: a filter or a lookup.
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -52,16 +56,18 @@ class Upserted(NamedTuple):
 
 
 class Part(TypedDict):
-    """A folder of Parquet files, and the version of the table that it brings about."""
+    """A folder of Parquet files, in `buckets` if it is large, and the version of the table that it brings about."""
 
     folder: str
     rows: int
     version: int
+    buckets: int
 
 
 class StoredTable(TypedDict):
     schema: str
     key: list[str]
+    layout: list[list[str]]
     parts: list[Part]
 
 
@@ -86,26 +92,49 @@ class Commit:
             raise LookupError(f"the warehouse at {self.warehouse.root} has no table {name}")
         return self.tables[name]
 
-    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+    def _layout(self, name: str) -> Layout:
+        return Layout(*self._table(name).get("layout", ()))
+
+    def _folders(self, name: str, part: Part, near: DataFrame | None) -> list[str]:
+        folder = f"{self.warehouse.root}/{part['folder']}"
+        if near is None or part.get("buckets", 1) == 1:
+            return [folder]
+        pattern = self._layout(name).folders_with(near, part["buckets"])
+        return [f"{folder}/{pattern}"] if Folder(self.spark, folder).has_any(pattern) else []
+
+    def _scan(self, name: str, parts: Sequence[Part], near: DataFrame | None = None) -> DataFrame:
+        folders = [folder for part in parts for folder in self._folders(name, part, near)]
+        if not folders:
+            return self._scan(name, parts[-1:]).limit(0)
         reader = self.spark.read.schema(f"{self._table(name)['schema']}, _version int")
-        return reader.parquet(*(f"{self.warehouse.root}/{part['folder']}" for part in parts))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
-    def _current(self, name: str, parts: Sequence[Part], only: Narrowing | None = None) -> DataFrame:
-        rows = only(self._scan(name, parts)) if only else self._scan(name, parts)
+    def _current(
+        self, name: str, parts: Sequence[Part], only: Narrowing | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        rows, key = self._scan(name, parts, near), self._table(name)["key"]
+        rows = only(rows) if only else rows
         if len(parts) == 1:
             return rows
-        return without_replaced(rows, self._scan(name, parts[1:]), self._table(name)["key"], "_version")
+        # A later version shares the key's bucket, but may have moved to another bucket of any other column.
+        later = self._scan(name, parts[1:], near if near is not None and set(near.columns) <= set(key) else None)
+        return without_replaced(rows, F.broadcast(later) if _are_few(parts[1:]) else later, key, "_version")
 
     def version(self, name: str) -> int:
         """The number of writes that changed a table; 0 if it does not exist."""
         return self.tables[name]["parts"][-1]["version"] if name in self else 0
 
-    def read(self, name: str, only: Narrowing | None = None) -> DataFrame:
+    def read(self, name: str, only: Narrowing | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows of a table.
 
-        `only` is applied straight after the scan, so the rows that it leaves out are never shuffled.
+        `only` is applied straight after the scan, so the rows that it leaves out are never shuffled. If all that it
+        keeps agree with a row of `near`, pass those keys too, and only their buckets are opened.
         """
-        return self._current(name, self._table(name)["parts"], only).drop("_version")
+        return self._current(name, self._table(name)["parts"], only, near).drop("_version")
+
+    def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys` in all of its columns."""
+        return self.read(name, among(keys), keys)
 
     def changes(self, name: str, since: int) -> DataFrame:
         """The current rows that were written after the table's version `since`. Older parts are not read."""
@@ -114,9 +143,9 @@ class Commit:
             return self.written(name).limit(0)
         return self._current(name, parts).where(F.col("_version") > since).drop("_version")
 
-    def unchanged(self, name: str, since: int, only: Narrowing | None = None) -> DataFrame:
-        """The current rows that are not among the `changes`."""
-        current = self._current(name, self._table(name)["parts"], only)
+    def unchanged(self, name: str, since: int, of: DataFrame | None = None) -> DataFrame:
+        """The current rows that are not among the `changes`: all of them, or those `of` some keys."""
+        current = self._current(name, self._table(name)["parts"], None if of is None else among(of), of)
         return current.where(F.col("_version") <= since).drop("_version")
 
     def written(self, name: str) -> DataFrame:
@@ -132,6 +161,10 @@ def _rows(parts: Sequence[Part]) -> int:
     return sum(part["rows"] for part in parts)
 
 
+def _are_few(changes: Sequence[Part]) -> bool:
+    return _rows(changes) <= BROADCAST_KEYS
+
+
 class Run(Commit):
     """The one run that may write. It reads its own writes; others see them after `commit`."""
 
@@ -140,20 +173,31 @@ class Run(Commit):
         super().__init__(base.warehouse, base.number, self._committed)
         self.lease = lease
 
-    def _write_part(self, name: str, rows: DataFrame, version: int) -> Part:
-        folder, seen = f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
-        rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(f"{self.warehouse.root}/{folder}")
-        return {"folder": folder, "rows": seen.get["rows"], "version": version}
-
-    def _write_next_part(self, name: str, rows: DataFrame) -> Part:
+    def _write_part(self, name: str, rows: DataFrame, version: int, layout: Layout) -> Part:
+        """How many buckets the rows need is known only once they are written, so a large part is written twice."""
+        root, seen = self.warehouse.root, Observation()
+        folder, laid_out = (f"{name}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}" for _ in range(2))
+        rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(f"{root}/{folder}")
+        count = seen.get["rows"]
+        if (buckets := layout.buckets_for(self.spark, count)) > 1:
+            layout.write(self.spark.read.parquet(f"{root}/{folder}"), f"{root}/{laid_out}", buckets)
+            Folder(self.spark, root).discard(folder)
+            folder = laid_out
+        return {"folder": folder, "rows": count, "version": version, "buckets": buckets}
+
+    def _write_next_part(self, name: str, rows: DataFrame, layout: Layout) -> Part:
         version = self.version(name) + 1
-        return self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version)
+        return self._write_part(name, rows.selectExpr("*", f"{version} AS _version"), version, layout)
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> int:
         """Make `rows` the whole content of a table, and return their number."""
-        part = self._write_next_part(name, rows)
-        self.tables[name] = {"schema": ddl(dict(rows.dtypes)), "key": list(key), "parts": [part]}
-        return part["rows"]
+        self.tables[name] = {
+            "schema": ddl(dict(rows.dtypes)),
+            "key": list(key),
+            "layout": list(map(list, layout)),
+            "parts": [self._write_next_part(name, rows, layout)],
+        }
+        return self.rows_written(name)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert or update `rows` by their unique, non-null `key`, and return their number.
@@ -161,9 +205,9 @@ class Run(Commit):
         Only these rows are written; the files that hold the others stay as they are.
         """
         if name not in self:
-            return self.replace(name, rows, key)
+            return self.replace(name, rows, key, Layout(found_by=key[:1], sorted_by=key))
         self._require_schema(name, rows)
-        part = self._write_next_part(name, rows)
+        part = self._write_next_part(name, rows, self._layout(name))
         if part["rows"]:
             table = self.tables[name]
             self.tables[name] = {**table, "parts": [*table["parts"], part]}
@@ -177,7 +221,7 @@ class Run(Commit):
         No other can block anything, so the cost follows the size of the change, not that of the table.
         """
         if name not in self:
-            applied = self.replace(name, rows, key)
+            applied = self.merge(name, rows, key)
             return Upserted(applied, applied)
         seen = Observation()
         flagged = flag_newer(rows, rivals(self.written(name)), key, version).observe(seen, F.count("*").alias("rows"))
@@ -199,9 +243,14 @@ class Run(Commit):
         table = self._table(name)
         kept, folded = table["parts"][:spared], table["parts"][spared:]
         if len(folded) > 1:
-            part = self._write_part(name, self._current(name, folded), self.version(name))
+            part = self._write_part(name, self._current(name, folded), self.version(name), self._layout(name))
             self.tables[name] = {**table, "parts": [*kept, part]}
 
+    def settle(self, name: str) -> None:
+        """Fold a table if it has too many changes to be read without a shuffle."""
+        if not _are_few(self._table(name)["parts"][1:]):
+            self.compact(name)
+
     def _limit_parts(self, name: str) -> None:
         parts, spared = self.tables[name]["parts"], 0
         if len(parts) <= MAX_PARTS:

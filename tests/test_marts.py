@@ -5,18 +5,21 @@ from __future__ import annotations
 from datetime import date, timedelta
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.models.inputs import FeedInputs
 from martwright.models.star import FACTS, MART_KEYS, MART_SOURCES, MARTS, DerivedStar
+from martwright.operators.frames import labels
 from martwright.plans.build import build_marts, update_marts
 from martwright.plans.load import load_batch
 from martwright.quality.equivalence import MartsDifferError, require_equal_marts
 from martwright.replays.facts import incremental_equals_full, maintain
+from martwright.sources.buckets import BUCKET_ROWS_SETTING
 from martwright.sources.feeds import Feeds, commit_batches
-from martwright.sources.tables import TABLES
+from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import MAX_PARTS, SchemaChangeError
 from martwright.sql_twins import sql_twins
 from tests.comparing import assert_same_rows, rows, run_sql
@@ -65,6 +68,39 @@ def test_one_update_catches_up_with_several_loads(warehouse, feeds):
         assert all(rows(merged[fact]) == rows(rebuilt[fact]) for fact in facts)
 
 
+def test_a_one_order_load_opens_few_stored_files_and_rewrites_no_payment(spark, warehouse, configure, tmp_path):
+    configure(BUCKET_ROWS_SETTING, 4)
+    world = tidy_world()
+    for number in range(250):
+        world.sale(f"sale {number}", f"person {number % 100}", "2017-01-15")
+    world.version("orders", "2017-03-01", "sale 7", "for sale 7", "person 8", "shipped", "2017-01-15")
+    feeds, facts = Feeds(spark, world.write(tmp_path / "feeds")), ["fct_orders", "fct_order_items", "fct_payments"]
+
+    first, second = commit_batches(CUTS)
+    with warehouse.run() as run:
+        load_batch(run, feeds, first, 1, SOURCES)
+        update_marts(run, facts)
+        load_batch(run, feeds, second, 2, SOURCES)
+
+        # All files but those in the buckets of the order and its two people are made unreadable for the update.
+        tables = ["raw_orders", "raw_order_items", "raw_order_payments", "fct_orders", "fct_payments"]
+        keys = [labels(spark, "order_id", ["sale 7"]), labels(spark, PERSON, ["person 7", "person 8"])]
+        reads = [*(run.rows_of(table, keys[0]) for table in tables), run.rows_of("fct_orders", keys[1])]
+        needed = {file for read in reads for file in read.inputFiles()}
+        others = {file for table in tables for file in run.read(table).inputFiles()} - needed
+        contents = {file: file.read_bytes() for file in (Path(urlparse(other).path) for other in others)}
+        assert len(others) > 5 * len(needed)
+        for file in contents:
+            file.write_text("unreadable")
+        update_marts(run, facts)
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+        rebuilt = DerivedStar(FeedInputs(feeds))
+        assert all(rows(run.read(fact).drop("load_no")) == rows(rebuilt[fact].drop("load_no")) for fact in facts)
+        assert [run.version(fact) for fact in facts] == [2, 2, 1]
+
+
 def test_only_the_marts_that_reflect_a_changed_table_are_written(spark, warehouse, tmp_path):
     world = tidy_world()
     world.version("sellers", "2017-03-01", "shop", "20000", "praia", "rj")

@@ -7,12 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from martwright.models.star import MARTS, open_star
 from martwright.operators.skew import lookup
+from martwright.plans.build import publish
 from martwright.plans.single_models import order_address_at_purchase
 from martwright.reports.sales import revenue_by_month
 from martwright.reports.sellers import late_rate_by_seller_state, seller_month_trend
 from martwright.reports.trends import sales_trend_by_state
 from martwright.sources.feeds import Feeds, LoadWindow
+from martwright.sources.warehouse import BROADCAST_KEYS
 from martwright.storefront.conform import csv_conform_reviews
 from tests.worlds import at
 
@@ -36,13 +39,25 @@ def test_a_load_filters_in_the_scan(spark, marketplace, plan):
     assert "GreaterThan(updated_at" in pushed and "LessThanOrEqual(committed_at" in pushed
 
 
-def test_a_table_with_few_changes_is_read_without_a_shuffle(spark, warehouse, plan):
+def test_a_table_with_few_changes_is_read_without_a_shuffle(spark, warehouse, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     with warehouse.run() as run:
         for count in (1000, 10, 5):
             run.merge("t", spark.range(count), ["id"])
         assert "hashpartitioning" not in plan(run.read("t"))
 
 
+def test_a_published_mart_is_read_without_a_shuffle_however_much_changed(spark, warehouse, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with warehouse.run() as run:
+        for mart in MARTS:
+            run.merge(mart, spark.range(1), ["id"])
+        run.merge("fct_orders", spark.range(BROADCAST_KEYS + 1), ["id"])
+        assert "hashpartitioning" in plan(run.read("fct_orders"))
+        publish(run)
+    assert "Exchange" not in plan(open_star(spark, warehouse.root)["fct_orders"])
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, marketplace, plan):
     read = " ".join(re.findall(r"ReadSchema: (.*)", plan(revenue_by_month(spark, marketplace))))
     needed = {"order_id", "order_item_id", "updated_at", "order_status", "purchased_at", "price", "freight_value"}
