@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName
 from martwright.models import dimensions, facts, staging, summaries
 from martwright.models.inputs import FeedInputs, Inputs
-from martwright.operators.skew import lookup
+from martwright.operators.skew import spread_lookup
 from martwright.operators.totals import table_totals
 from martwright.session import Once, materialize
 from martwright.sources.feeds import Feeds
@@ -138,7 +138,7 @@ class StoredStar(Star):
     def orders(self, *columns: str) -> DataFrame:
         orders = self["fct_orders"].withColumn("has_address", F.isnotnull("customer_sk"))
         if "state" in columns:
-            orders = lookup(orders, self["dim_customer"].select("customer_sk", "state"), "customer_sk", "left")
+            orders = spread_lookup(orders, self["dim_customer"].select("customer_sk", "state"), "customer_sk", "left")
         return orders.select(*columns)
 
     def items(self) -> DataFrame:

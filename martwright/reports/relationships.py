@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.models.star import Star
 from martwright.operators.frames import labels, stack
-from martwright.operators.skew import lookup
+from martwright.operators.skew import HotKeys, hot_keys, spread_lookup
 
 # A filter is the values to keep, or a function from the column to a condition.
 Filter = Collection[object] | Callable[[Column], Column]
@@ -98,7 +98,9 @@ class Selection:
                 rows = rows.where(passing._spans(link))
             if passing.paths or link.lends:
                 wanted = [F.col(link.key).alias(link.column), *link.lends, *map(field_name, passing.paths)]
-                rows = lookup(rows, passing._with_fields(link.parent).select(wanted), link.column, "left")
+                # The calendar is small enough to be broadcast. Other parents meet their children in a shuffle.
+                hot = HotKeys() if link.parent is DAYS else hot_keys(self.star[subject.mart], link.column)
+                rows = spread_lookup(rows, passing._with_fields(link.parent).select(wanted), link.column, "left", hot)
         return rows
 
     def _spans(self, link: Link) -> Column:

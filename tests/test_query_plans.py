@@ -6,14 +6,17 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.models.star import MARTS, open_star
-from martwright.operators.skew import lookup
+from martwright.operators.ordered import position, scan
+from martwright.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, spread_lookup
 from martwright.plans.build import publish
 from martwright.plans.single_models import order_address_at_purchase
 from martwright.reports.sales import revenue_by_month
 from martwright.reports.sellers import late_rate_by_seller_state, seller_month_trend
 from martwright.reports.trends import sales_trend_by_state
+from martwright.session import job_scratch, scratch_folder
 from martwright.sources.feeds import Feeds, LoadWindow
 from martwright.sources.warehouse import BROADCAST_KEYS
 from martwright.storefront.conform import csv_conform_reviews
@@ -89,3 +92,20 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure, plan):
     joined = lookup(lines, heads, "key").groupBy("key").max("value", "count")
     assert len(joined.collect()) == 13_334
     assert "skew=true" in plan(joined)
+
+
+def test_a_spread_lookup_splits_a_hot_key_without_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure(HOT_KEY_ROWS_SETTING, 1000)
+    lines = spark.range(80_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    joined = spread_lookup(lines, spark.range(40_000).toDF("key"), "key", "left")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([10_000] * 8, rel=0.1) and sum(sizes) == 80_000
+
+
+def test_a_scan_writes_only_the_rows_of_hot_keys_to_scratch_space(spark):
+    with job_scratch(spark):
+        scan(spark.range(300).selectExpr("id % 3 AS key", "id"), "key", ["id"], {"place": position()}, HotKeys({0}))
+        scratch = spark.read.parquet(scratch_folder(spark, "any").rpartition("/")[0], recursiveFileLookup=True)
+        assert {row.key for row in scratch.collect()} == {0}
