@@ -15,6 +15,8 @@ from martwright.session import for_each
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
+_RULES = "_rules"
+
 Models = Callable[[str], DataFrame]
 
 
@@ -66,7 +68,8 @@ class _Tallies:
 
     A subject is a set of values, such as the order ids. Its slot 0 counts the rows that own a value,
     and each further slot counts rows that claim it. A key is broken by several owners, and a foreign
-    key by a claim without an owner. A row that breaks a rule claims a value that nobody owns.
+    key by a claim without an owner. A model's rules share one subject: a row that breaks any of them
+    claims the list of their numbers, which nobody owns. So a sound row costs one entry, however many rules it passes.
     """
 
     def __init__(self, checks: Mapping[str, Rule | Key | ForeignKey]):
@@ -74,6 +77,8 @@ class _Tallies:
         self.labels: dict[tuple, list[str | None]] = {}
         # Per model, the SQL for the value that its rows give to each subject and slot.
         self.values: dict[str, dict[tuple[int, int], list[str]]] = defaultdict(dict)
+        self.rules = [label for label, check in checks.items() if isinstance(check, Rule)]
+        verdicts = defaultdict(list)
         for label, check in checks.items():
             match check:
                 case Key(model, columns):
@@ -81,7 +86,9 @@ class _Tallies:
                 case ForeignKey(model, column, parent, parent_column):
                     self._claim(model, column, self._own(parent, [parent_column]), label)
                 case Rule(model, offends):
-                    self._claim(model, f"if({offends}, '', NULL)", (label,), label)
+                    verdicts[model].append(f"if({offends}, '{self.rules.index(label)}', NULL)")
+        for model, numbers in verdicts.items():
+            self._claim(model, f"nullif(concat_ws(' ', {', '.join(numbers)}), '')", (model,), _RULES)
         width = max((len(check.columns) for check in checks.values() if isinstance(check, Key)), default=1)
         self.parts = [f"part_{number}" for number in range(width)]
 
@@ -122,6 +129,8 @@ def offences(spark: SparkSession, models: Models, checks: Mapping[str, Rule | Ke
     tallies = _Tallies(checks)
     entries = for_each(spark, tallies.values, lambda model: models(model).selectExpr(tallies.entries(model)))
     label = F.get(F.get(F.lit(list(tallies.labels.values())), "subject"), "slot")
+    value, of_rules = F.concat_ws(SEPARATOR, *tallies.parts), label == _RULES
+    broken = F.transform(F.split(value, " "), lambda number: F.get(F.lit([*tallies.rules, ""]), number.cast("int")))
     return (
         stack(entries.values())
         .dropna(subset=tallies.parts[:1])
@@ -129,8 +138,12 @@ def offences(spark: SparkSession, models: Models, checks: Mapping[str, Rule | Ke
         .agg(tallies.offending_rows().alias("offending"))
         .where("array_max(offending) > 0")
         .select("*", F.posexplode("offending").alias("slot", "rows"))
-        .select(label.alias("label"), F.concat_ws(SEPARATOR, *tallies.parts).alias("value"), "rows")
-        .where("rows > 0 AND label IS NOT NULL")
+        .where((F.col("rows") > 0) & label.isNotNull())
+        .select(
+            F.explode(F.when(of_rules, broken).otherwise(F.array(label))).alias("label"),
+            F.when(of_rules, "").otherwise(value).alias("value"),
+            "rows",
+        )
     )
 
 
