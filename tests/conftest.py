@@ -48,15 +48,21 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def marketplace() -> str:
     """The folder of a realistic marketplace with about 2,000 orders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_marketplace() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
