@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies. Wordless texts are no copies."""
+    """Keep one row, with the smallest id, of each group of copies and near copies. Wordless texts are no copies."""
     return jaccard.drop_near_duplicates(docs)
 
 

@@ -74,8 +74,8 @@ class Automaton:
     @cached_property
     def _for_walking(self) -> tuple[list[list[int] | None], list[bool]]:
         """The transitions by byte, with None for the state that leads nowhere, and which states accept."""
-        rows = self.transitions[:, self.classes].tolist()
-        return [None if set(row) == {state} else row for state, row in enumerate(rows)], self.accepts.any(axis=1).tolist()
+        rows = enumerate(self.transitions[:, self.classes].tolist())
+        return [None if set(row) == {state} else row for state, row in rows], self.accepts.any(axis=1).tolist()
 
 
 def matcher(pattern: str) -> Automaton:

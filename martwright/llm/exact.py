@@ -75,12 +75,14 @@ def _collisions(texts: DataFrame, id_bits: int) -> DataFrame:
     """The chunks that share their digest with a different chunk, each with a `variant` that tells them apart."""
     # A plain explode would have Spark chunk each text twice, the first time to skip those without chunks.
     chunks = texts.select(F.explode_outer("chunks").alias("chunk")).dropna()
-    distinct = chunks.distinct().withColumn("digest", _digest(F.col("chunk"), id_bits))
-    shared = materialize(distinct.groupBy("digest").count().where(F.col("count") > 1), "shared-digests")
+    digested = chunks.withColumn("digest", _digest(F.col("chunk"), id_bits))
+    holders = chunks.distinct().groupBy(_digest(F.col("chunk"), id_bits).alias("digest")).count()
+    shared = materialize(holders.where(F.col("count") > 1), "shared-digests")
     if shared.isEmpty():
         return chunks.limit(0).withColumn("variant", F.lit(0))
+    colliding = digested.join(shared, "digest", "left_semi").distinct()
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
-    return materialize(distinct.join(shared, "digest", "left_semi").select("chunk", variant.alias("variant")), "variants")
+    return materialize(colliding.select("chunk", variant.alias("variant")), "variants")
 
 
 def _recipes(texts: DataFrame, collisions: DataFrame, id_bits: int) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import component_roots
@@ -42,7 +42,7 @@ def near_duplicate_components(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, group_members: int = GROUP_MEMBERS
 ) -> DataFrame:
-    """Keep one row of each component, with all its columns: that with the least id, or one of them if it is repeated."""
+    """Keep one row of each component, with all its columns: that with the least id, or any of its repeats."""
     verdicts = _verdicts(docs, width, percent, group_members)
     judged = spread_lookup(boxed(docs, key=document_key()), verdicts, "key", "left")
     single = judged.where(F.isnull("stays"))
@@ -71,7 +71,7 @@ def near_duplicate_links(
     )
 
 
-def _last_of(one: str, other: str):
+def _last_of(one: str, other: str) -> Column:
     return F.when(F.isnotnull(one) & F.isnotnull(other), F.greatest(one, other))
 
 

@@ -47,7 +47,9 @@ class LanguageModel:
     transitions: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, phrases_per_language: int = 6000, steps: int = 80, seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, phrases_per_language: int = 6000, steps: int = 80, seed: int = 0
+) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`.
 
     The driver fits the model on a seeded sample of at most `phrases_per_language` phrases of up to 400 characters,

@@ -37,7 +37,8 @@ def fit_quality_model(
     of all. The `prior` is estimated unless it is given. Null ids, and trusted ids without a document, take no part.
     With nothing to learn from, the model scores every text at the prior, by default one half.
     """
-    positives, unlabelled = (_sampled_signals(docs, ids, sample_size, seed + n) for n, ids in enumerate([trusted, docs]))
+    positives = _sampled_signals(docs, trusted, sample_size, seed)
+    unlabelled = _sampled_signals(docs, docs, sample_size, seed + 1)
     random = np.random.default_rng(seed)
     prior = estimate_prior(positives, unlabelled, random) if prior is None else prior
     return QualityModel(prior, fit_classifier(positives, unlabelled, prior, random) if len(positives) else None)

@@ -48,7 +48,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", _in_fold(0, 5).alias("held_out"))
     trusted = read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~_in_fold(0, 5))
     scored = quality.score_quality(docs, quality.fit_quality_model(docs.where(~F.col("held_out")), trusted))
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return scored.select("doc_id", "held_out", "score", predicted.alias("predicted"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

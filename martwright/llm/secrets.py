@@ -38,7 +38,7 @@ class Rule:
 
 # Assigned credentials, access key ids and long hexadecimal strings, then the published shapes of other common keys.
 RULES = (
-    Rule("assign", r"[A-Za-z0-9+/_.=-]+", 8, before=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""),
+    Rule("assign", r"[A-Za-z0-9+/_.=-]+", 8, before="(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{12,}", 32),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+-----END [A-Z ]*PRIVATE KEY-----"),

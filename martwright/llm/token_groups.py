@@ -4,7 +4,7 @@ Similar sets are partitioned into groups of bounded size, and each group stores
 set's overlap with that union bounds its overlap with every member, so a group is opened only for the sets whose bound
 reaches the threshold. The matrix is sparse and is read by token, so groups that share no rare token never meet.
 
-A set is a row of `node` (its id), `size` and `tokens`. Two sets *link* if their Jaccard similarity is `percent` or more.
+A set is a row of `node` (its id), `size` and `tokens`. Two sets *link* if their Jaccard similarity reaches `percent`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import named
 from martwright.operators.skew import spread_lookup
 from martwright.session import materialize
 
@@ -126,7 +127,7 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
 
     def matrix(tokens: str) -> DataFrame:
         cells = groups.select(F.explode(tokens).alias("token"), "clan", "smallest", "largest")
-        return cells.groupBy("token", "clan").agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
+        return cells.groupBy("token", "clan").agg(*named(smallest=F.min("smallest"), largest=F.max("largest")))
 
     smaller = matrix("rarest").toDF("token", "other", "other_smallest", "other_largest")
     met = spread_lookup(materialize(matrix("rare"), "matrix"), smaller, "token").where(

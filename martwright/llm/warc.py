@@ -40,7 +40,9 @@ _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCon
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _OUTCOMES = "source string, archive string, records long, error string"
 _INDEX = "offset long, length long, record_type string, record_id string, url string"
-_RECORDS = "archive string, offset long, record_type string, record_id string, fields map<string,string>, payload binary"
+_RECORDS = (
+    "archive string, offset long, record_type string, record_id string, fields map<string, string>, payload binary"
+)
 
 
 @stepwise
@@ -112,10 +114,11 @@ def page_digests(records: DataFrame) -> DataFrame:
     They are null if that response is not among the records.
     """
     fields = F.col("fields")
+    holder = F.when(F.col("record_type") == "revisit", fields["warc-refers-to"]).otherwise(F.col("record_id"))
     stored = records.where(F.col("record_type").isin("response", "revisit")).select(
         fields["page-id"].try_cast("long").alias("page_id"),
         "record_type",
-        F.when(F.col("record_type") == "revisit", fields["warc-refers-to"]).otherwise(F.col("record_id")).alias("holder"),
+        holder.alias("holder"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
@@ -197,7 +200,8 @@ def _normalise_file(source: str, archive: str, level: int) -> int:
             member = zlib.compressobj(level, wbits=_GZIP_FRAME)
             length = sum(members.write(member.compress(piece)) for piece in warc_records.copy_record(stream, header))
             length += members.write(member.flush())
-            entry = {"offset": offset, "length": length, **_identity(header), "url": header.fields.get("warc-target-uri")}
+            url = header.fields.get("warc-target-uri")
+            entry = {"offset": offset, "length": length, **_identity(header), "url": url}
             sidecar.write(f"{json.dumps(entry)}\n".encode())
             offset, records = offset + length, records + 1
     return records

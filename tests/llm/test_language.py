@@ -71,7 +71,7 @@ def test_code_switched_text_comes_apart_at_the_switches(spark, model):
 def test_odd_rows_have_defined_results(spark, model):
     found = identify_language(documents(spark, [*odd_documents(), (1, "12 + 3 😀 — ́")]), model)
     verdicts = rows(found, "doc_id", "lang_pred", "score")
-    assert [row for row in verdicts if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (None, 1, 9001, 9002, 9003)]
+    assert [row for row in verdicts if row[1] == "und"] == [(one, "und", 0) for one in (None, 1, 9001, 9002, 9003)]
     assert (9004, "north", pytest.approx(1, abs=0.01)) in verdicts and all(0 <= score <= 1 for *_, score in verdicts)
     assert len(verdicts) == len(odd_documents()) + 1
     assert_extras_pass(found, "lang_pred", "score", "spans")

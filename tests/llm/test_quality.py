@@ -28,7 +28,7 @@ def test_a_negative_risk_is_raised_instead_of_lowered():
 
 def crawl(ids: range) -> list[tuple]:
     # Every fourth text is deliberately spoilt for the test.
-    spoilers = (lambda words: " | ".join(words), lambda words: text(words[:3] * 30), lambda words: "!! ".join(words).upper())
+    spoilers = (" | ".join, lambda words: text(words[:3] * 30), lambda words: "!! ".join(words).upper())
     return [(n, spoilers[n % 3](prose(n, 60)) if n % 4 == 0 else f"{text(prose(n, 30 + n % 50))}.") for n in ids]
 
 

@@ -47,8 +47,8 @@ def test_held_out_languages_are_right(spark, corpus):
 
 
 def test_held_out_quality_is_right_for_both_labels(spark, corpus):
-    found = queries.document_quality(spark, corpus).where("held_out").join(read_table(spark, corpus, "labels"), "doc_id")
-    (_, of_bad), (_, of_good) = rows(found.groupBy("quality").avg("predicted"))
+    found = queries.document_quality(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id")
+    (_, of_bad), (_, of_good) = rows(found.where("held_out").groupBy("quality").avg("predicted"))
     assert of_bad < 0.15 and of_good > 0.95
 
 
@@ -63,7 +63,8 @@ def test_secrets_are_listed_and_digested(spark, corpus, texts):
 
 def test_contamination_equals_a_search_for_every_item(spark, corpus):
     plain = r"SELECT *, trim(regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g')) AS words FROM"
-    search = f"SELECT doc_id, item_id FROM ({plain} documents) d JOIN ({plain} benchmark) b ON contains(d.words, b.words)"
+    pairs = f"({plain} documents) AS d JOIN ({plain} benchmark) AS b ON contains(d.words, b.words)"
+    search = f"SELECT doc_id, item_id FROM {pairs}"
     found = queries.benchmark_contamination(spark, corpus).select("doc_id", F.explode("item_ids"))
     assert rows(found) == sorted(run_sql(corpus, search)[1]) != []
 

@@ -56,7 +56,8 @@ def test_every_occurrence_is_located_and_the_earliest_is_first(spark):
     passage = prose("passage", 55)
     docs = [(2, text(passage, prose(2, 9), passage)), (1, text(prose(1, 4), passage)), (3, text(prose(3, 80)))]
     found = locate_repeats(documents(spark, docs))
-    assert rows(found, "doc_id", "start", "end", "is_first") == [(1, 4, 59, True), (2, 0, 55, False), (2, 64, 119, False)]
+    expected = [(1, 4, 59, True), (2, 0, 55, False), (2, 64, 119, False)]
+    assert rows(found, "doc_id", "start", "end", "is_first") == expected
     assert len(set(rows(found, "passage"))) == 1
 
 

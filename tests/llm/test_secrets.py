@@ -17,7 +17,8 @@ from tests.llm.corpora import assert_extras_pass, documents, odd_documents
 FRAGMENTS = [
     *"token TOKEN Secret passwd password api_key apikey toKen ſecret = : ' \" AKIA EXAMPLE0 - . / @ é 😀 x".split(),
     *(" ", "  ", "\n", "0123456789abcdef", "deadbeef" * 4, "ghp_", "eyJ", ".eyJ", "://", "Bearer ", "xoxb-", "AIza"),
-    *("sk_live_", "-----BEGIN FAKE PRIVATE KEY-----", "\nZmFrZQ==\n-----END FAKE PRIVATE KEY-----", "://user:", "token="),
+    *("sk_live_", "-----BEGIN FAKE PRIVATE KEY-----", "\nZmFrZQ==\n-----END FAKE PRIVATE KEY-----"),
+    *("://user:", "token="),
 ]
 
 
@@ -32,14 +33,15 @@ def by_backtracking(content: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def scan():
-    scanner = Scanner(RULES)
-    return lambda texts: [[tuple(span.values()) for span in spans] for spans in scanner.scan(pa.array(texts)).to_pylist()]
+    scan = Scanner(RULES).scan
+    return lambda texts: [[tuple(span.values()) for span in spans] for spans in scan(pa.array(texts)).to_pylist()]
 
 
 def test_the_automaton_finds_what_the_patterns_find(scan):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 60))) for _ in range(6000)]
-    texts += ["eyJ" + "a" * 20 + ".eyJ" + "b" * 20 + ".c", "secret" + " " * 3000 + "= " + "f" * 5000, "token=", "abcdefghij"]
+    texts += ["eyJ" + "a" * 20 + ".eyJ" + "b" * 20 + ".c", "secret" + " " * 3000 + "= " + "f" * 5000]
+    texts += ["token=", "abcdefghij"]
     expected = [by_backtracking(content) for content in texts]
     assert {kind for spans in expected for kind, _, _ in spans} == {rule.kind for rule in RULES}
     assert scan(texts) == expected
