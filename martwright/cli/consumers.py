@@ -57,7 +57,8 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export the published marts as CSV."""
     viewer = args.role if args.user is None else args.user
-    export_marts(spark, _visible_marts(spark, args), args.output, audience=EVERYBODY if viewer is None else viewer.lower())
+    audience = EVERYBODY if viewer is None else viewer.lower()
+    export_marts(spark, _visible_marts(spark, args), args.output, audience=audience)
 
 
 def run_forecast(spark: SparkSession, args: Namespace) -> None:

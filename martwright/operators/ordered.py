@@ -143,7 +143,8 @@ def scan(
 
     # Only the hot keys' rows go to scratch space: once to be sampled for the range boundaries, and once in their
     # slices, since those boundaries differ from one evaluation to the next.
-    ranged = materialize(rows.where(is_hot(key, hot)), "hot-rows").repartitionByRange(shuffle_partitions(rows), key, *order)
+    hot_rows = materialize(rows.where(is_hot(key, hot)), "hot-rows")
+    ranged = hot_rows.repartitionByRange(shuffle_partitions(rows), key, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     # At most one row per slice plus one per hot key, whatever the size of the data.
     carries = F.broadcast(_carries(sliced, key, order, scans))

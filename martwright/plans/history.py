@@ -19,7 +19,7 @@ def logged_jobs(warehouse: Warehouse) -> DataFrame:
     """
 
     def over_tables(counts: str) -> Column:
-        return F.aggregate(F.map_values(counts), F.lit(0).cast("long"), lambda total, count: total + count).alias(counts)
+        return F.aggregate(F.map_values(counts), F.lit(0).cast("long"), lambda total, more: total + more).alias(counts)
 
     loads = warehouse.log("load", load.LOG_SCHEMA).select(
         *named(kind="load", watermark=F.col("watermark_to")), "finished_at", *map(over_tables, ("extracted", "applied"))
@@ -29,5 +29,6 @@ def logged_jobs(warehouse: Warehouse) -> DataFrame:
         "watermark", *named(kind="reconcile", finished_at=F.col("run_at"), failed_checks=failed, ok=F.col("report_ok"))
     )
     jobs = stack([loads, reports])
-    numbered = scan(jobs.withColumn("_all", F.lit(0)), "_all", ["finished_at", "watermark", "kind"], {"_no": position()})
+    order = ["finished_at", "watermark", "kind"]
+    numbered = scan(jobs.withColumn("_all", F.lit(0)), "_all", order, {"_no": position()})
     return numbered.select(F.col("_no").cast("int").alias("entry_no"), *jobs.columns)

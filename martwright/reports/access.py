@@ -99,7 +99,8 @@ def restricted_seller_report(
     in_states = with_rank(totals, "revenue", {"state_rank": ["year", "seller_state"]})
 
     of_roles = labels(spark, "viewer", roles).select("*", *named(viewer_kind="role", seller_state=F.upper("viewer")))
-    of_users = grants(spark, grants_folder or folder).toDF("viewer", "seller_state").select("*", *named(viewer_kind="user"))
+    granted = grants(spark, grants_folder or folder)
+    of_users = granted.select("seller_state", *named(viewer=F.col("email"), viewer_kind="user"))
     seen = spread_lookup(in_states, stack([of_roles, of_users]), "seller_state", hot=hot_keys(totals, "seller_state"))
     page = ["viewer_kind", "viewer", "year"]
     figures = ["months", "revenue", "orders", "late_rate", "avg_review_score", "revenue_rank", "state_rank"]

@@ -89,7 +89,8 @@ def sales_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Of the people who ordered in a month, the share with more than one order ever, of any status."""
     star = open_star(spark, folder)
-    orders, shown = star.all_years().orders(PERSON, "purchased_at").dropna(subset=[PERSON]), star.in_year("purchased_at")
+    orders = star.all_years().orders(PERSON, "purchased_at").dropna(subset=[PERSON])
+    shown = star.in_year("purchased_at")
     # A person's set holds at most the calendar's months, however many orders they have.
     months = F.collect_set(F.when(shown, calendar_month(spark, "purchased_at")))
     periods = F.when(F.bool_or(shown), F.array_append(months, ALL))

@@ -1,5 +1,6 @@
 WITH viewers AS (
-    SELECT 'role' AS viewer_kind, state AS viewer, state AS seller_state FROM (VALUES ('SP'), ('RJ'), ('MG')) AS roles(state)
+    SELECT 'role' AS viewer_kind, state AS viewer, state AS seller_state
+    FROM (VALUES ('SP'), ('RJ'), ('MG')) AS roles(state)
     UNION
     SELECT 'user', lower(email), upper(state) FROM user_region WHERE email IS NOT NULL
 ), months AS (

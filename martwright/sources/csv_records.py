@@ -40,8 +40,11 @@ def as_records(lines: DataFrame) -> DataFrame:
     the same throughout a file are kept.
     """
     of_file = lines.drop("split", "line").columns
-    opens, stays_open = (F.col("line").rlike(pattern).cast("int") for pattern in (_OPEN_FROM_OUTSIDE, _OPEN_FROM_INSIDE))
-    judged = named(line_id=F.monotonically_increasing_id(), opens=opens, stays_open=stays_open)
+    judged = named(
+        line_id=F.monotonically_increasing_id(),
+        opens=F.col("line").rlike(_OPEN_FROM_OUTSIDE).cast("int"),
+        stays_open=F.col("line").rlike(_OPEN_FROM_INSIDE).cast("int"),
+    )
     lines = materialize(lines.select("*", *judged), "lines")
     hot = hot_keys(lines, "file")
 

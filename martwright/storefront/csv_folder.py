@@ -24,7 +24,7 @@ DATASETS = {name: list(fields) for name, fields in FIELDS.items()} | {
 
 
 def _lines(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """The lines of the files, or folders of files, whose names hold the dataset's words: `shop_order_items_2018.csv`."""
+    """The lines of the files or folders whose names hold the dataset's words: `shop_order_items_2018.csv`."""
     pattern = f"*{dataset.replace('_', '*')}*.csv"
     if not (paths := [f"{folder}/{name}" for name in Folder(spark, folder).names(pattern)]):
         raise FileNotFoundError(f"{folder} has no file like {pattern}")

@@ -58,7 +58,7 @@ def test_the_drill_through_takes_any_seller(spark, root, sql):
 
 def test_a_role_and_a_year_hold_for_the_scorecard_and_the_drill_through(spark, root, sql, tmp_path):
     page = "FROM {restricted_seller_report} WHERE viewer_kind = 'role' AND viewer = 'SP' AND year = '2018'"
-    ((seller, *detail),) = sql(f"SELECT seller_id, revenue, revenue_rank, months {page} ORDER BY months DESC, 1 LIMIT 1")
+    ((seller, *detail),) = sql(f"SELECT seller_id, revenue, revenue_rank, months {page} ORDER BY 4 DESC, 1 LIMIT 1")
     options = f"--role SP --year 2018 --customer-state RJ --seller {seller} --warehouse {root} --output {tmp_path}"
     assert main(["report", "sellers", *options.split()]) == 0
 
@@ -90,7 +90,8 @@ def test_sliced_reports_look_past_the_slicers_where_their_measures_do(spark, sta
 
 def test_a_year_does_not_make_repeat_customers_new(spark, star):
     ((overall,),) = rows(evaluate(star, ["repeat_rate"], filters={YEAR: [2018]}))
-    assert dict(rows(sales.repeat_customer_rate(spark, SlicedStar(star, 2018)), "period", "repeat_rate"))["all"] == overall
+    rates = sales.repeat_customer_rate(spark, SlicedStar(star, 2018))
+    assert dict(rows(rates, "period", "repeat_rate"))["all"] == overall
 
 
 def test_filters_reach_reviews_through_their_orders(star, sql):
