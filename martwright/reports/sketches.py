@@ -29,7 +29,7 @@ def monthly_sketches(orders: DataFrame) -> DataFrame:
 
 def combine(sketches: DataFrame) -> DataFrame:
     """Orders and estimated distinct buyers for each month, each year and 'all'."""
-    periods = F.explode(F.array(month_label("month"), calendar_year(spark, "month"), F.lit(ALL)))
+    periods = F.explode(F.array(month_label("month"), calendar_year(sketches.sparkSession, "month"), F.lit(ALL)))
     customers = or_zero(F.hll_sketch_estimate(F.hll_union_agg("buyers")))
     spans = stack([sketches.withColumn("period", periods), labels(sketches.sparkSession, "period", [ALL])])
     return spans.groupBy("period").agg(*named(orders=or_zero(F.sum("orders")), customers=customers))
