@@ -27,7 +27,7 @@ def _months(spark: SparkSession, folder: str) -> DataFrame:
     return open_star(spark, folder)["mart_seller_monthly"]
 
 
-def seller_totals(months: DataFrame, within: Sequence[str] = (), **more: Column) -> DataFrame:
+def seller_totals(months: DataFrame, /, within: Sequence[str] = (), **more: Column) -> DataFrame:
     """Each seller over all their months. The score is the plain mean of the monthly scores."""
     score = F.col("avg_review_score")
     return months.groupBy(*within, "seller_id", "seller_state", "seller_city").agg(
