@@ -2,9 +2,10 @@
 
 Documents and items are cut into passages and placed in one latent space. Wherever a document's passage points the
 same way as an item's, the words around it are checked against the item: by their longest common subsequence, which
-tolerates changed, added and dropped words, and by whether they give the item's answer. Case and punctuation are ignored.
+tolerates changed, added and dropped words, and by whether they give its answer. Case and punctuation are ignored.
 
-The corpus is only ever streamed. The benchmark is the query set, and goes to the tasks in blocks of bounded size.
+The corpus is only ever streamed. The benchmark is the query set, and goes to the tasks in blocks of bounded size. Each
+block has a space of its own, with enough dimensions to tell its passages apart, and takes three passes over the corpus.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.latent import LatentSpace, Passages, fit_latent_space
+from martwright.llm.latent import Collection, Passages, fit_latent_space
 from martwright.llm.tables import boxed, document_key, stepwise, text_or_empty, unboxed
 from martwright.llm.words import Words, map_texts
 from martwright.operators.frames import stack
 from martwright.operators.skew import lookup
 from martwright.session import materialize
 
+_PASSAGES_PER_DIMENSION, _LEAST_RANK, _MOST_RANK = 3, 64, 640
 _COSINES_AT_ONCE = 1 << 18
 _LEAKS = "key string, doc_id long, item_id long, cosine double, overlap double, answer_found boolean"
 
@@ -42,9 +44,8 @@ class Criteria:
     closing_words: int = 6
     least_words: int = 8
     passage_words: int = 24
-    rank: int = 128
-    least_cosine: float = 0.5
-    block_bytes: int = 4 << 20
+    least_cosine: float = 0.35
+    block_bytes: int = 200_000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -83,23 +84,28 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     texts = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"), answer.alias("answer"))
-    space = fit_latent_space(texts.select("text"), items.select("text"), criteria.passage_words, criteria.rank)
+    corpus = Collection(texts, criteria.passage_words)
 
     size = F.sum(F.octet_length("text") + F.octet_length("answer") + 8)
     blocks = items.agg(F.ceil(size / criteria.block_bytes)).first()[0] or 1
     block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    searches = (_Search(space, items.where(block == number).toArrow(), criteria) for number in range(blocks))
+    searches = (_Search(corpus, items.where(block == number), criteria) for number in range(blocks))
     return stack([materialize(map_texts(texts, search.leaks, _LEAKS), "leaks") for search in searches])
 
 
 class _Search:
-    """One block of items, ready to be held against any documents."""
+    """One block of items in its space, ready to be held against the documents."""
 
-    def __init__(self, space: LatentSpace, items: pa.Table, criteria: Criteria):
+    def __init__(self, corpus: Collection, block: DataFrame, criteria: Criteria):
+        items = block.toArrow()
+        passages = Passages(items["text"].combine_chunks(), corpus.width, corpus.width)
+        rank = min(max(len(passages.terms) // _PASSAGES_PER_DIMENSION, _LEAST_RANK), _MOST_RANK)
+        space = fit_latent_space(corpus, Collection(block, corpus.width), rank)
         self.space, self.criteria, self.item_ids = space, criteria, items["item_id"].combine_chunks()
-        passages = Passages(items["text"].combine_chunks(), space.width, space.width)
         usable = passages.words.counts[passages.owners] >= criteria.least_words
-        self.directions = space.directions(passages)[usable]
+        images = space.images(passages)[usable]
+        # The space keeps only part of a passage's length. This scale gives a copy of the passage cosine 1 all the same.
+        self.directions = images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-9)
         self.items, self.offsets = passages.owners[usable], passages.starts[usable]
         self.questions = np.split(passages.hashes, passages.words.firsts[1:])
         answers = Words.folded(items["answer"].combine_chunks())
@@ -124,18 +130,19 @@ class _Search:
 
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         overlaps, answered, cosines = ([evidence[field] for evidence in best.values()] for field in range(3))
-        return rows["key"].take(owners), rows["doc_id"].take(owners), self.item_ids.take(items), cosines, overlaps, answered
+        documents = rows.select(["key", "doc_id"]).take(owners)
+        return *documents.columns, self.item_ids.take(items), cosines, overlaps, answered
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """For each close pair of passages: the row, the item, the word at which the item would start, and the cosine."""
-        directions = self.space.directions(passages)
+        """For each close pair of passages: the row, the item, where the item would start, and the cosine."""
+        images = self.space.images(passages)
         height = _COSINES_AT_ONCE // (len(self.directions) + 1) + 64
-        for top in range(0, len(directions) if len(self.directions) else 0, height):
-            cosines = (directions[top : top + height] @ self.directions.T).ravel()
+        for top in range(0, len(images) if len(self.directions) else 0, height):
+            cosines = (images[top : top + height] @ self.directions.T).ravel()
             close = np.flatnonzero(cosines >= self.criteria.least_cosine)
             ours, theirs = top + close // len(self.directions), close % len(self.directions)
-            starts = passages.starts[ours] - self.offsets[theirs]
-            yield from zip(*(part.tolist() for part in (passages.owners[ours], self.items[theirs], starts, cosines[close])))
+            rows, starts = passages.owners[ours], passages.starts[ours] - self.offsets[theirs]
+            yield from zip(rows.tolist(), self.items[theirs].tolist(), starts.tolist(), cosines[close].tolist())
 
 
 def word_places(words: Sequence[int]) -> dict[int, int]:

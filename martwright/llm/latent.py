@@ -22,6 +22,7 @@ from martwright.operators.skew import shuffle_partitions
 # Words are hashed to terms from 1 up to this. Term 0 and column 0 stand for nothing, and pad short passages.
 _TERMS = 1 << 18
 _OVERSAMPLING = 8
+_TELLING_PASSAGES = 1000
 # Rows that are added up at a time, so that the sums stay in the processor's cache.
 _CACHED_ROWS = 256
 
@@ -48,53 +49,64 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Term `t` weighs `idf[t]` and is column `columns[t]` of the matrix. `basis` has a row per column, times its idf."""
+    """Term `t` weighs `idf[t]` and is column `columns[t]`. `basis` has a row per column, times its idf."""
 
     width: int
     idf: np.ndarray
     columns: np.ndarray
     basis: np.ndarray
 
-    def directions(self, passages: Passages) -> np.ndarray:
-        """Each passage as a unit vector in the space, or as zero if it has none of the vocabulary."""
-        vectors = _row_sums(self.basis, self.columns[passages.terms])
-        return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-12))[:, None]
+    def images(self, passages: Passages) -> np.ndarray:
+        """Each passage's TF-IDF vector, of unit length, projected into the space."""
+        return _row_sums(self.basis, self.columns[passages.terms]) / self.lengths(passages)[:, None]
+
+    def lengths(self, passages: Passages) -> np.ndarray:
+        return np.linalg.norm(self.idf[passages.terms], axis=1)
+
+
+class Collection:
+    """The passages of a table's `text`: their number, and how many of them have each term from 1 on."""
+
+    def __init__(self, texts: DataFrame, width: int):
+        self.texts, self.width = texts.select("text"), width
+        counts = _summed(self.texts, partial(_count_terms, width), (_TERMS,), np.int64)
+        self.size, self.counts = int(counts[0]), counts[1:]
+
+    def weighted(self) -> DataFrame:
+        """The texts, with a `weight` that makes all their passages count as one."""
+        return self.texts.withColumn("weight", F.lit(1 / max(self.size, 1)))
 
 
 def fit_latent_space(
-    corpus: DataFrame,
-    queries: DataFrame,
-    width: int,
+    corpus: Collection,
+    queries: Collection,
     rank: int,
     query_terms: int = 28_000,
     common_terms: int = 2_000,
     power_iterations: int = 1,
     seed: int = 0,
 ) -> LatentSpace:
-    """The `rank` leading right singular vectors over all passages of the `text` of both tables.
+    """The `rank` leading right singular vectors over all passages of both collections.
 
     The queries together weigh as much as the corpus, or the space would have no directions for what sets them apart.
     The vocabulary is their most frequent `query_terms` and the corpus's most frequent `common_terms`.
     """
-    counts = [_summed(texts, partial(_count_terms, width), (_TERMS,), np.int64) for texts in (corpus, queries)]
-    (corpus_size, query_size), (in_corpus, in_queries) = zip(*((count[0], count[1:]) for count in counts))
-    idf = np.append(0, np.log((corpus_size + query_size + 1) / (in_corpus + in_queries + 0.5))).astype(np.float32)
-    vocabulary = np.union1d(_most_frequent(in_queries, query_terms), _most_frequent(in_corpus, common_terms)) + 1
+    shares = (corpus.counts + queries.counts + 0.5) / (corpus.size + queries.size + 1)
+    # A query's term is common only if the queries say so too, or one that is copied all over the corpus would fade.
+    in_queries = queries.counts / max(queries.size, _TELLING_PASSAGES)
+    idf = np.append(0, -np.log(np.minimum(shares, in_queries, out=shares, where=in_queries > 0))).astype(np.float32)
+    frequent = _most_frequent(queries.counts, query_terms), _most_frequent(corpus.counts, common_terms)
+    vocabulary = np.union1d(*frequent) + 1
     columns = np.zeros(_TERMS, np.min_scalar_type(len(vocabulary)))
     columns[vocabulary] = np.arange(len(vocabulary)) + 1
 
     def spanned_by(vectors: np.ndarray) -> LatentSpace:
         basis = np.pad(vectors * idf[vocabulary, None], ((1, 0), (0, 0)))
-        return LatentSpace(width, idf, columns, np.ascontiguousarray(basis, np.float32))
-
-    weighted = [
-        texts.select("text", F.lit(1 / max(int(size), 1)).alias("weight"))
-        for texts, size in ((corpus, corpus_size), (queries, query_size))
-    ]
+        return LatentSpace(corpus.width, idf, columns, np.ascontiguousarray(basis, np.float32))
 
     def times_gram(vectors: np.ndarray) -> np.ndarray:
-        trial = spanned_by(vectors)
-        product = _summed(weighted[0].union(weighted[1]), partial(_gram_product, trial), trial.basis.shape, np.float32)
+        trial, texts = spanned_by(vectors), corpus.weighted().union(queries.weighted())
+        product = _summed(texts, partial(_gram_product, trial), trial.basis.shape, np.float32)
         return product[1:].astype(np.float64) * idf[vocabulary, None]
 
     sketch = np.random.default_rng(seed).normal(size=(len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))))
@@ -128,8 +140,8 @@ def _gram_product(space: LatentSpace, rows: pa.RecordBatch, total: np.ndarray) -
     """Add these rows' part of `A'A basis`, but for the idf of the result's rows. Passages have unit length."""
     passages = Passages(rows["text"], space.width, space.width)
     columns = space.columns[passages.terms]
-    scales = rows["weight"].to_numpy()[passages.owners] / (space.idf[passages.terms] ** 2).sum(axis=1)
-    images = _row_sums(space.basis, columns) * scales[:, None].astype(np.float32)
+    scales = rows["weight"].to_numpy()[passages.owners] / space.lengths(passages)
+    images = space.images(passages) * scales[:, None].astype(np.float32)
 
     cells = np.flatnonzero(columns)
     by_column = cells[np.argsort(columns.ravel()[cells], kind="stable")]
