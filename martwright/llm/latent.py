@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ _OVERSAMPLING = 8
 _TELLING_PASSAGES = 1000
 # Rows that are added up at a time, so that the sums stay in the processor's cache.
 _CACHED_ROWS = 256
+# The fan-in of the tree that sums the tasks' arrays. The driver gets half as many.
+_TOTALS_PER_TASK = 8
 
 
 class Passages:
@@ -194,7 +195,8 @@ def _summed(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None],
         parts = (np.frombuffer(part.as_buffer(), kind).reshape(shape) for batch in batches for part in batch["total"])
         return packed(sum(parts, np.zeros(shape, kind)))
 
-    totals = rows.mapInArrow(of_texts, "total binary")
-    for tasks in (isqrt(shuffle_partitions(rows)), 1):
+    totals, tasks = rows.mapInArrow(of_texts, "total binary"), max(shuffle_partitions(rows), _TOTALS_PER_TASK**2 // 2)
+    while tasks > _TOTALS_PER_TASK // 2:
+        tasks = -(-tasks // _TOTALS_PER_TASK)
         totals = totals.repartition(tasks).mapInArrow(of_totals, "total binary")
     return sum((np.frombuffer(row.total, kind).reshape(shape) for row in totals.collect()), np.zeros(shape, kind))
