@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.skew import among
 from martwright.operators.versions import flag_newer, without_replaced
-from martwright.session import for_each, job_scratch, scratch_folder
+from martwright.session import Once, for_each, job_scratch, scratch_folder
 from martwright.sources.buckets import Layout
 from martwright.sources.files import Folder
 from martwright.sources.lease import Lease, held_until, kept_alive, new_lease
@@ -37,6 +37,7 @@ MAX_PARTS = 8
 SIZE_STEP = 4
 # Up to this many changed keys are sent to every task, so that the table itself is read without a shuffle.
 BROADCAST_KEYS = 500_000
+IN_BUCKETS_OR_NOT = {"recursiveFileLookup": True}
 
 # Picks some rows of a table, one by one, and may add columns to them: a filter or a lookup.
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -83,6 +84,7 @@ class Commit:
         self.tables: dict[str, StoredTable] = dict(content.get("tables", {}))
         self.state: dict[str, Any] = dict(content.get("state", {}))
         self.lease: Lease | None = content.get("lease")
+        self._once = Once()
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -106,8 +108,9 @@ class Commit:
         folders = [folder for part in parts for folder in self._folders(name, part, near)]
         if not folders:
             return self._scan(name, parts[-1:]).limit(0)
-        reader = self.spark.read.schema(f"{self._table(name)['schema']}, _version int")
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        schema = f"{self._table(name)['schema']}, _version int"
+        # A part never changes, so its files need to be listed only once.
+        return self._once(tuple(folders), lambda: self.spark.read.schema(schema).parquet(*folders, **IN_BUCKETS_OR_NOT))
 
     def _current(
         self, name: str, parts: Sequence[Part], only: Narrowing | None = None, near: DataFrame | None = None
