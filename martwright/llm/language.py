@@ -52,7 +52,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`.
 
-    The driver fits the model on a seeded sample of at most `phrases_per_language` phrases of up to 400 characters,
+    One process fits the model, on a seeded sample of at most `phrases_per_language` phrases of up to 400 characters,
     drawn from anywhere in the texts. Without any such row, the model knows no language.
     """
     phrases = _sample_phrases(docs, phrases_per_language, seed)

@@ -1,7 +1,7 @@
 """Latent semantic analysis of passages, by a distributed randomised SVD (Halko, Martinsson and Tropp, 2011).
 
 The TF-IDF matrix `A` has a row per passage and is never stored. Each pass over the texts multiplies a thin matrix by
-`A'A`, and the tasks' products are summed in a tree. What reaches the driver is bounded by the vocabulary and the rank.
+`A'A`, and the tasks' products are summed in a tree. What is collected is bounded by the vocabulary and the rank.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _OVERSAMPLING = 8
 _TELLING_PASSAGES = 1000
 # Rows that are added up at a time, so that the sums stay in the processor's cache.
 _CACHED_ROWS = 256
-# The fan-in of the tree that sums the tasks' arrays. The driver gets half as many.
+# The fan-in of the tree that sums the tasks' arrays. At most half as many are collected.
 _TOTALS_PER_TASK = 8
 
 

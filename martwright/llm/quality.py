@@ -33,7 +33,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what sets the documents whose `doc_id` is in `trusted` apart from `docs` at large.
 
-    The driver fits the model on the signals of a seeded sample: at most `sample_size` trusted documents, and as many
+    One process fits the model, on the signals of a seeded sample: at most `sample_size` trusted documents, and as many
     of all. The `prior` is estimated unless it is given. Null ids, and trusted ids without a document, take no part.
     With nothing to learn from, the model scores every text at the prior, by default one half.
     """

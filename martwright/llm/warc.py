@@ -70,7 +70,8 @@ def write_archives(
     originals = materialize(originals.where(F.col("copies") > 1).drop("copies"), "originals")
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder, file_bytes, date)
-    return spread_lookup(rows, originals, "digest", "left").mapInArrow(write, "archive string, records long")
+    in_order = spread_lookup(rows, originals, "digest", "left").sortWithinPartitions("page_id", "digest", "url")
+    return in_order.mapInArrow(write, "archive string, records long")
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
@@ -163,7 +164,7 @@ def _page_record(page: dict, date: str) -> bytes:
 
 
 def _write_partition(folder: str, file_bytes: int, date: str, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """Files are named after the partition, so a repeated task replaces those of its earlier attempt."""
+    """Files are named after the partition and its rows are sorted, so every attempt at a task writes the same ones."""
     records = (_page_record(page, date) for page in _rows(batches))
     for number, first in zip(count(), records):
         archive = f"{folder}/pages-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import plain_sql, queries
+from martwright.llm.__main__ import main
 from martwright.llm.tables import read_table
 from tests.comparing import assert_matches_sql, rows, run_sql
 from tests.llm.test_secrets import by_backtracking
@@ -32,8 +33,9 @@ def texts(corpus) -> dict[int, str]:
     return dict(run_sql(corpus, "SELECT doc_id, text FROM documents")[1])
 
 
-def test_shards_hold_every_whole_text(spark, corpus, texts):
-    found = queries.document_shards(spark, corpus).collect()
+def test_shards_from_the_command_line_hold_every_whole_text(spark, corpus, texts, tmp_path):
+    assert main(["document_shards", corpus, f"{tmp_path}/report"]) == 0
+    found = spark.read.parquet(f"{tmp_path}/report").collect()
     expected = {doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in found} == expected
     assert {row.shard for row in found} == set(range(24)) and all(row.grown_shard in (row.shard, 24) for row in found)

@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from martwright.llm import warc, warc_records
+from martwright.llm.__main__ import main
 from martwright.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.comparing import ordered, rows
 from tests.llm.corpora import documents
@@ -73,6 +74,7 @@ def test_foreign_archives_are_copied_exactly_and_damaged_ones_are_reported(spark
     assert (info.payload, info.fields["x-folded"]) == (b"info", "one two")
     with pytest.raises(FileExistsError):
         warc.normalise_archives(spark, str(tmp_path / "crawl"), str(tmp_path / "out"))
+    assert main(["normalise_archives", str(tmp_path / "crawl"), str(tmp_path / "again")]) == 1
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
