@@ -7,6 +7,7 @@ below zero by memorising, so it is kept non-negative (Kiryo, Niu, du Plessis and
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ import numpy as np
 
 _HIDDEN_UNITS = 16
 _STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 400, 2048, 0.02, 1e-3
+_RANKER_DECAY = 2
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -39,7 +41,7 @@ class Network:
 
 def fit_classifier(positives: np.ndarray, unlabelled: np.ndarray, prior: float, random: np.random.Generator) -> Network:
     """Minimise the non-negative risk under the logistic loss, whose minimiser is the probability of being positive."""
-    return _fit(positives, unlabelled, partial(risk_slopes, prior), random)
+    return _fit(positives, unlabelled, partial(risk_slopes, prior), random, _WEIGHT_DECAY)
 
 
 def risk_slopes(prior: float, on_positives: np.ndarray, on_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,18 +64,21 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.ran
 
     A classifier ranks examples that it has not seen by how much they resemble the positives. The top of that ranking
     holds no negatives, so there the unlabelled are as frequent as the positives times the prior. Of all cuts, the one
-    with the least upper confidence bound on that ratio is used. Fewer than two examples of a kind give one half.
+    with the least upper confidence bound on that ratio is used. Too few examples to split give one half.
     """
-    if min(len(positives), len(unlabelled)) < 2:
+    # Split by content, since a positive may also be among the unlabelled and must not be on both sides.
+    halves = [[examples[_side(examples) == side] for examples in (positives, unlabelled)] for side in (0, 1)]
+    if not all(len(examples) for half in halves for examples in half):
         return 0.5
 
     def tell_apart(on_positives: np.ndarray, on_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (on_positives - 1) / len(on_positives), on_unlabelled / len(on_unlabelled)
 
-    halves = [_fit(positives[half::2], unlabelled[half::2], tell_apart, random) for half in (0, 1)]
+    # The two kinds mostly look alike, so with few examples there is much noise to fit and the weights are held tighter.
+    rankers = [_fit(*half, tell_apart, random, _WEIGHT_DECAY + _RANKER_DECAY / len(half[0])) for half in halves]
     ranked = [
-        np.sort(np.concatenate([halves[1 - half].probability(examples[half::2]) for half in (0, 1)]))
-        for examples in (positives, unlabelled)
+        np.sort(np.concatenate([ranker.probability(half[kind]) for ranker, half in zip(rankers, halves[::-1])]))
+        for kind in (0, 1)
     ]
     of_positives, of_unlabelled = (1 - np.searchsorted(scores, ranked[0]) / len(scores) for scores in ranked)
     uncertainty = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in ranked)
@@ -81,11 +86,17 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.ran
     return float(np.clip(of_unlabelled[best] / of_positives[best], 0.01, 0.99))
 
 
+def _side(examples: np.ndarray) -> np.ndarray:
+    return np.array([zlib.crc32(example.tobytes()) % 2 for example in examples])
+
+
 def _with_bias(values: np.ndarray) -> np.ndarray:
     return np.column_stack([values, np.ones(len(values))])
 
 
-def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, random: np.random.Generator) -> Network:
+def _fit(
+    positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, random: np.random.Generator, decay: float
+) -> Network:
     """Adam on batches of both kinds, with a learning rate that falls to zero."""
     both = np.concatenate([positives, unlabelled])
     inner = random.normal(0, 0.5 / np.sqrt(both.shape[1]), (both.shape[1] + 1, _HIDDEN_UNITS))
@@ -103,7 +114,7 @@ def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, random:
         by_hidden = np.outer(by_logit, network.outer[:-1]) * (1 - hidden[:, :-1] ** 2)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, slope, mean, square in zip(parameters, (inputs.T @ by_hidden, by_logit @ hidden), means, squares):
-            slope = slope + _WEIGHT_DECAY * values
+            slope = slope + decay * values
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
