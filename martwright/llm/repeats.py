@@ -21,11 +21,11 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martwright.llm.tables import stepwise, text_or_empty
-from martwright.llm.words import Words, map_texts, ranges, run_hashes
+from martwright.llm.words import Words, as_lists, map_texts, ranges, run_hashes
 from martwright.operators.skew import lookup, spread_lookup
 from martwright.session import materialize
 
@@ -95,7 +95,7 @@ def _stretches(texts: DataFrame, width: int, busy_seed: int) -> DataFrame:
     routes = recurring.groupBy("handle").agg(F.collect_set(F.struct("seed", "home")).alias("routes"))
 
     routed = spread_lookup(texts, materialize(routes, "routes"), "handle")
-    columns = "home long, doc_id long, handle long, start long, text string"
+    columns = "home long, text string, places array<struct<doc_id: long, handle: long, start: long>>"
     stretches = map_texts(routed, partial(_cut_stretches, width), columns)
     # With copies side by side, their windows are mostly added up before they are shuffled.
     by_home = stretches.hint("rebalance", "home").sortWithinPartitions("home")
@@ -108,7 +108,8 @@ def _passages(stretches: DataFrame, width: int) -> DataFrame:
     All windows of a passage occur in the same stretches, and the least of those supplies the text.
     """
     columns = "home long, window long, times long, stretch long, place long, least_next int, most_next int"
-    windows = map_texts(stretches.select("home", "stretch", "text"), partial(_count_windows, width), columns)
+    weighted = stretches.select("home", "stretch", "text", F.size("places").cast("long").alias("copies"))
+    windows = map_texts(weighted, partial(_count_windows, width), columns)
     counted = windows.groupBy("home", "window").agg(
         F.sum("times").alias("times"),
         F.min("stretch").alias("stretch"),
@@ -116,24 +117,22 @@ def _passages(stretches: DataFrame, width: int) -> DataFrame:
         (F.min("least_next") != F.max("most_next")).alias("forks"),
     )
     confirmed = counted.where(F.col("times") > 1).groupBy("stretch")
-    recurring = materialize(confirmed.agg(F.collect_list(F.struct("place", "times", "forks")).alias("windows")), "windows")
-    marked = stretches.select("stretch", "home", "text").join(recurring, "stretch")
+    recurring = confirmed.agg(F.collect_list(F.struct("place", "times", "forks")).alias("windows"))
+    marked = stretches.select("stretch", "home", "text").join(materialize(recurring, "windows"), "stretch")
     passages = map_texts(marked, partial(_cut_passages, width), "home long, words long, text string")
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
 
 def _run_automata(passages: DataFrame, stretches: DataFrame, shard_bytes: int) -> DataFrame:
     """Steps 3 and 4. A much-copied passage brings its shard a great deal of text, which is scanned in several parts."""
-
-    def needed(most_bytes: int) -> Column:
-        return F.ceil(F.sum(F.octet_length("text")) / most_bytes)
-
-    shard = F.pmod(F.xxhash64("home"), F.lit(passages.agg(needed(shard_bytes)).first()[0] or 1)).alias("shard")
-    loads = stretches.groupBy(shard).agg(needed(shard_bytes * STRETCH_BYTES_PER_SHARD_BYTE).alias("parts"))
+    size = F.octet_length("text").cast("long")
+    shards = passages.agg(F.ceil(F.sum(size) / shard_bytes)).first()[0] or 1
+    shard, load = F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard"), F.sum(size * F.size("places"))
+    loads = stretches.groupBy(shard).agg(F.ceil(load / (shard_bytes * STRETCH_BYTES_PER_SHARD_BYTE)).alias("parts"))
     divided = materialize(loads.where(F.col("parts") > 1), "divided-shards")
     parts = F.coalesce("parts", F.lit(1))
 
-    def dealt(rows: DataFrame, part: Column):
+    def dealt(rows: DataFrame, part: Column) -> GroupedData:
         sharded = lookup(rows.select("*", shard), divided, "shard", "left")
         return sharded.select(*rows.columns, shard, part.alias("part")).groupBy("shard", "part")
 
@@ -183,9 +182,13 @@ def _cut_stretches(width: int, rows: pa.RecordBatch) -> tuple:
 
     opening = _group_starts(windows - np.arange(len(windows)), homes, words.owners[windows])
     starts, lengths = windows[opening], np.diff(opening, append=len(windows)) + width - 1
+    # Equal stretches, such as the windows of a busy seed, travel as one text with all their places.
+    texts = words.joined(ranges(starts, lengths), lengths).dictionary_encode()
+    _, examples, copies = np.unique(texts.indices, return_index=True, return_counts=True)
+    starts = starts[np.argsort(texts.indices.to_numpy(), kind="stable")]
     owners = words.owners[starts]
-    texts = words.joined(ranges(starts, lengths), lengths)
-    return homes[opening], rows["doc_id"].take(owners), rows["handle"].take(owners), starts - words.firsts[owners], texts
+    places = rows.select(["doc_id", "handle"]).take(owners).append_column("start", starts - words.firsts[owners])
+    return homes[opening[examples]], texts.dictionary, as_lists(places.to_struct_array(), copies)
 
 
 def _group_starts(*keys: np.ndarray) -> np.ndarray:
@@ -208,7 +211,7 @@ def _count_windows(width: int, rows: pa.RecordBatch) -> tuple:
     return (
         rows["home"].take(owners),
         windows[firsts],
-        np.diff(groups, append=len(starts)),
+        np.add.reduceat(rows["copies"].to_numpy()[words.owners[starts]], groups),
         rows["stretch"].take(owners),
         firsts - words.firsts[owners],
         np.minimum.reduceat(np.where(goes_on, following, 0), groups),
@@ -240,15 +243,17 @@ def _locate(passages: pa.Table, stretches: pa.Table) -> pa.Table:
     automaton.make_automaton()
 
     found = []
-    for row, (start, text) in enumerate(zip(stretches["start"], stretches["text"]) if len(automaton) else ()):
-        spaced, end, counted = f" {text} ", start.as_py(), 1
+    for row, text in enumerate(stretches["text"] if len(automaton) else ()):
+        spaced, end, counted = f" {text} ", 0, 1
         for last_space, (passage, words) in automaton.iter(spaced):
             end += spaced.count(" ", counted, last_space + 1)
             counted = last_space + 1
             found.append((row, passage, end - words, end))
-    rows, passage, start, end = np.array(found, np.int64).reshape(-1, 4).T
-    places = {name: stretches[name].take(rows) for name in ("doc_id", "handle")}
-    return pa.table({**places, "passage": passage, "start": start, "end": end})
+    found = np.array(found, np.int64).reshape(-1, 4)
+    places, matches = _flattened(stretches["places"].combine_chunks().take(found[:, 0]))
+    (doc_id, handle, offset), (_, passage, start, end) = places.flatten(), found[matches].T
+    columns = [doc_id, handle, passage, start + offset, end + offset]
+    return pa.table(columns, names=["doc_id", "handle", "passage", "start", "end"])
 
 
 def _cut_out(rows: pa.RecordBatch) -> tuple:
