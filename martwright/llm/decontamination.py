@@ -10,7 +10,7 @@ block has a space of its own, with enough dimensions to tell its passages apart,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,12 +37,14 @@ class Criteria:
     A document leaks an item if one place in it has `least_overlap` of the item's words in order, or only
     `least_overlap_with_answer` but the answer too. An item without an `answer` is taken as a text to complete, whose
     answer is its last `closing_words`. Items of fewer than `least_words` would match by chance and are ignored.
+    One of more than `section_words` is judged by sections of that length, so a leaked part of it is enough.
     """
 
     least_overlap: float = 0.7
     least_overlap_with_answer: float = 0.5
     closing_words: int = 6
     least_words: int = 8
+    section_words: int = 64
     passage_words: int = 24
     least_cosine: float = 0.35
     block_bytes: int = 200_000
@@ -114,49 +116,48 @@ class _Search:
     def leaks(self, rows: pa.RecordBatch) -> tuple:
         passages = Passages(rows["text"], self.space.width, max(self.space.width // 2, 1))
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        places: dict[int, Mapping[int, int]] = {}
-        for row, item, start, cosine in self._candidates(passages):
-            question, given = self.questions[item], self.answers[item]
-            answer = given if len(given) else question[-self.criteria.closing_words :]
-            slack = self.space.width + len(question) // 4
+        for row, start, theirs, cosine in self._candidates(passages):
             words = passages.hashes[passages.words.firsts[row] :][: passages.words.counts[row]]
-            around = words[max(start - slack, 0) : start + len(question) + len(given) + slack]
-            if item not in places:
-                places[item] = word_places(question.tolist())
-            overlap = common_subsequence(places[item], len(question), around.tolist()) / len(question)
-            answered = answer.tobytes() in around.tobytes()
+            overlap, answered = self._evidence(words, start, theirs)
             if overlap >= (self.criteria.least_overlap_with_answer if answered else self.criteria.least_overlap):
-                best[row, item] = max(best.get((row, item), ()), (overlap, answered, cosine))
+                leak = row, self.items[theirs]
+                best[leak] = max(best.get(leak, ()), (overlap, answered, cosine))
 
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         overlaps, answered, cosines = ([evidence[field] for evidence in best.values()] for field in range(3))
         documents = rows.select(["key", "doc_id"]).take(owners)
         return *documents.columns, self.item_ids.take(items), cosines, overlaps, answered
 
+    def _evidence(self, words: np.ndarray, start: int, theirs: int) -> tuple[float, bool]:
+        """Lay an item's passage on a document's `words` at `start`: the overlap there, and whether the answer is."""
+        question, given = self.questions[self.items[theirs]], self.answers[self.items[theirs]]
+        offset, length = self.offsets[theirs], min(self.criteria.section_words, len(question))
+        first = min(max(offset - (length - self.space.width) // 2, 0), len(question) - length)
+        aligned, slack = start - offset + first, self.space.width + length // 4
+        around = words[max(aligned - slack, 0) : aligned + length + len(given) + slack]
+        answer = given if len(given) else question[-self.criteria.closing_words :]
+        common = common_subsequence(question[first : first + length].tolist(), around.tolist())
+        return common / length, answer.tobytes() in around.tobytes()
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """For each close pair of passages: the row, the item, where the item would start, and the cosine."""
+        """For each close pair: the row and first word of the document's passage, the item's passage, and the cosine."""
         images = self.space.images(passages)
         height = _COSINES_AT_ONCE // (len(self.directions) + 1) + 64
         for top in range(0, len(images) if len(self.directions) else 0, height):
             cosines = (images[top : top + height] @ self.directions.T).ravel()
             close = np.flatnonzero(cosines >= self.criteria.least_cosine)
             ours, theirs = top + close // len(self.directions), close % len(self.directions)
-            rows, starts = passages.owners[ours], passages.starts[ours] - self.offsets[theirs]
-            yield from zip(rows.tolist(), self.items[theirs].tolist(), starts.tolist(), cosines[close].tolist())
+            pairs = passages.owners[ours], passages.starts[ours], theirs, cosines[close]
+            yield from zip(*(part.tolist() for part in pairs))
 
 
-def word_places(words: Sequence[int]) -> dict[int, int]:
-    """For each word, a bit mask of the positions at which it stands."""
+def common_subsequence(words: Sequence[int], others: Sequence[int]) -> int:
+    """The length of the longest common subsequence, with a row of the table per integer (Allison and Dix, 1986)."""
     places: dict[int, int] = {}
     for position, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << position
-    return places
-
-
-def common_subsequence(places: Mapping[int, int], length: int, others: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a row of the table per integer (Allison and Dix, 1986)."""
-    every = row = (1 << length) - 1
+    every = row = (1 << len(words)) - 1
     for matches in filter(None, map(places.get, others)):
         matches &= row
         row = (row + matches | row - matches) & every
-    return length - row.bit_count()
+    return len(words) - row.bit_count()

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.decontamination import Criteria, common_subsequence, drop_leaks, find_leaks, flag_leaks, word_places
+from martwright.llm.decontamination import Criteria, common_subsequence, drop_leaks, find_leaks, flag_leaks
 from martwright.llm.latent import Collection, Passages, fit_latent_space
 from tests.comparing import rows
 from tests.llm.corpora import assert_extras_pass, documents, edited, odd_documents, prose, text
@@ -25,7 +25,7 @@ def test_the_bit_parallel_subsequence_equals_the_table(one, other):
         above, row = row, [0]
         for place, theirs in enumerate(other):
             row.append(above[place] + 1 if word == theirs else max(row[-1], above[place + 1]))
-    assert common_subsequence(word_places(one), len(one), other) == row[-1]
+    assert common_subsequence(one, other) == row[-1]
 
 
 def test_the_distributed_svd_finds_the_leading_directions_of_the_dense_one(spark):
@@ -78,6 +78,12 @@ def test_the_answer_decides_a_loose_match_and_odd_rows_are_defined(spark):
     assert_extras_pass(flagged, "contaminated", "overlap")
 
 
+def test_a_part_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark):
+    essay = prose("essay", 3000)
+    docs = [(length, text(prose(1, 40), essay[1234 : 1234 + length], prose(2, 40))) for length in (15, 60)]
+    assert rows(drop_leaks(documents(spark, docs), documents(spark, [(1, text(essay))], ITEMS)), "doc_id") == [(15,)]
+
+
 @pytest.mark.parametrize("docs, items", [([], []), ([], [(1, text(prose(1, 20)))]), ([(1, "some text")], [])])
 def test_empty_tables_leak_nothing(spark, docs, items):
     assert rows(drop_leaks(documents(spark, docs), documents(spark, items, ITEMS)), "doc_id", "text") == docs
