@@ -23,6 +23,9 @@ from martwright.session import materialize
 
 # The knapsack is left room for this many documents of average length, so that it has sums to choose from.
 _ROOM_DOCUMENTS = 16
+_FITTED = "source string, size long, documents long, source_size long, target double, passes long, quota long"
+
+Weights = DataFrame | Mapping[str | None, float]
 
 
 def word_count() -> Column:
@@ -39,7 +42,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def plan_mix(
     docs: DataFrame,
-    weights: DataFrame | Mapping[str | None, float],
+    weights: Weights,
     volume: float = 1.0,
     most_copies: int = 2,
     size: Column | None = None,
@@ -69,16 +72,14 @@ def plan_mix(
     def fit(source: pa.Table) -> pa.Table:
         return _fit_source(source.sort_by("size"), seed)
 
-    fitted = budgets.select("*", F.lit(0).cast("long").alias("passes"), F.lit(0).cast("long").alias("quota")).schema
-    quotas = budgets.groupBy("source").applyInArrow(fit, fitted.toNullable())
+    quotas = budgets.groupBy("source").applyInArrow(fit, _FITTED)
     ranked = numbered(rows, sizes.join(quotas.withColumn("group", F.struct("source", "size")), "group"), "rank")
     copies = F.col("passes") + (F.col("rank") < F.col("quota")).cast("long")
     return unboxed(ranked.withColumn("copies", copies), "size", "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], **options) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, size: Column | None = None, **options: float) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as often as `plan_mix` takes it under the same options."""
-    size = options.pop("size", None)
     known = {name: F.col(name) for name in ("doc_id", "text", "source")}
     inputs = boxed(docs, size=word_count() if size is None else size, **known)
     planned = plan_mix(inputs, weights, size=F.col("size"), **options)
