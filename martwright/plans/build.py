@@ -65,7 +65,7 @@ def build_marts(run: Run, feeds: Feeds, marts: Iterable[str] = MARTS) -> Star:
 
 
 def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) -> Star:
-    """Bring marts up to the raw tables: merge affected rows into the facts, and rebuild the others.
+    """Bring marts up to the raw tables: merge affected rows into facts and dimensions, and rebuild the summaries.
 
     Each mart is committed with the versions of the raw tables that it reflects. One whose sources
     did not change is left alone, any number of loads may lie between two updates, and a stopped
@@ -80,8 +80,8 @@ def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) ->
             present["years"] = [day.year for day in calendar_range(run.spark)]
         if seen == present:
             return
-        if seen and mart in FACTS:
-            run.merge(mart, Increment(run, inputs, star, seen).rows(mart), MART_KEYS[mart])
+        if seen and (changed := Increment(run, inputs, star, seen).rows(mart)) is not None:
+            run.merge(mart, changed, MART_KEYS[mart])
         else:
             replace_mart(run, mart, derive(mart, inputs, star))
         run.state[_progress_of(mart)] = present
@@ -91,7 +91,7 @@ def update_marts(run: Run, marts: Iterable[str] = MARTS, full: bool = False) ->
 
 def publish(run: Run) -> None:
     """Release the present version of all ten marts to readers, in one step. Each is then read without a shuffle."""
-    for_each(run.spark, FACTS, run.settle)
+    for_each(run.spark, MARTS, run.settle)
     for mart in MARTS:
         run.alias(mart, published(mart))
     run.commit()

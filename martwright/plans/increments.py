@@ -1,4 +1,4 @@
-"""The fact rows that must be merged so that a stored fact again equals a full rebuild.
+"""The rows that must be merged so that a stored fact or dimension again equals a full rebuild.
 
 Only the buckets that hold a change's keys are opened, and their rows are cut down to those keys as
 soon as they are scanned. So the rows that get shuffled grow with the change and not with the warehouse.
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
-from martwright.models import facts, staging
-from martwright.models.inputs import RawInputs, raw_table
+from martwright.models import dimensions, facts, staging
+from martwright.models.inputs import SNAPSHOT, RawInputs, raw_table
 from martwright.models.star import Star
 from martwright.operators.frames import named, stack
 from martwright.operators.skew import HotKeys, lookup, spread_lookup
@@ -22,8 +22,8 @@ from martwright.session import materialize, together
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Run
 
-# The columns by which an increment looks up stored facts.
-FOUND_BY = {"fct_orders": ("order_id", PERSON), "fct_payments": ("order_id",)}
+# The columns by which an increment looks up stored marts.
+FOUND_BY = {"fct_orders": ("order_id", PERSON), "fct_payments": ("order_id",), "dim_customer": (PERSON,)}
 
 
 def _sequence_time() -> Column:
@@ -42,14 +42,25 @@ def _gathered(rows: DataFrame) -> DataFrame:
 
 
 class Increment:
-    """What has reached the raw tables after the table versions `seen`, and what it does to the facts."""
+    """What has reached the raw tables after the table versions `seen`, and what it does to the marts."""
 
     def __init__(self, run: Run, inputs: RawInputs, star: Star, seen: Mapping[str, int]):
         self._run, self._inputs, self._star, self._seen = run, inputs, star, seen
 
-    def rows(self, fact: str) -> DataFrame:
-        """The new and changed rows of a fact."""
-        match fact:
+    def rows(self, mart: str) -> DataFrame | None:
+        """The new and changed rows of a mart, or None if it has to be rebuilt.
+
+        A merge removes no row, and summaries lose rows when orders are canceled. So does an address history that is
+        derived from all versions, when a late one displaces others. A new translation concerns a whole category.
+        """
+        match mart:
+            case "dim_customer" if SNAPSHOT in self._seen and self._inputs.stored_as("customers") == SNAPSHOT:
+                addresses = self._run.rows_of(SNAPSHOT, self._changed("customers").select(PERSON))
+                return dimensions.customers(addresses, self._inputs.hot_people("customers"))
+            case "dim_product" if not self._has_changed("category_translation"):
+                return dimensions.products(staging.products(self._changed_products))
+            case "dim_seller":
+                return dimensions.sellers(staging.sellers(self._changed))
             case "fct_orders":
                 return self._orders()
             case "fct_order_items":
@@ -58,7 +69,13 @@ class Increment:
                 return _gathered(self._payments())
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
-        raise LookupError(f"{fact} is not maintained by merging")
+        return None
+
+    def _has_changed(self, name: str) -> bool:
+        return self._run.version(raw_table(name)) != self._seen[raw_table(name)]
+
+    def _changed_products(self, name: str) -> DataFrame:
+        return self._changed(name) if name == "products" else self._inputs.table(name)
 
     def _changed(self, name: str) -> DataFrame:
         stored = self._inputs.stored_as(name)
@@ -91,14 +108,14 @@ class Increment:
         """The orders whose own row, item or payment changed, and those whose place or address changed with that."""
         tables = ("orders", "order_items", "order_payments")
         touched_ids = stack(self._changed(name).select("order_id") for name in tables).distinct()
-        (touched, measured), people, hot, dim_customer = together(
+        (touched, measured), people, hot, _ = together(
             self._run.spark,
             lambda: self._measured(touched_ids),
             lambda: materialize(self._disturbed_people(touched_ids), "people"),
             lambda: self._inputs.hot_people("orders", "customers"),
             lambda: self._star["dim_customer"],
         )
-        addresses = lookup(dim_customer, people, PERSON, "left_semi")
+        addresses = self._run.rows_of("dim_customer", people.select(PERSON))
         placed = facts.with_customer(self._to_place(measured, touched, people, hot), addresses, hot, weight="_orders")
         differs = F.isnotnull("order_id") & ~_place().eqNullSafe(F.col("_stored_place"))
         return placed.where(differs).select(*facts.ORDER_COLUMNS)

@@ -14,7 +14,8 @@ from martwright.models.inputs import FeedInputs
 from martwright.models.star import FACTS, MART_KEYS, MART_SOURCES, MARTS, DerivedStar
 from martwright.operators.frames import labels
 from martwright.plans.build import build_marts, update_marts
-from martwright.plans.load import load_batch
+from martwright.plans.load import load_batch, load_changes
+from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.equivalence import MartsDifferError, require_equal_marts
 from martwright.replays.facts import incremental_equals_full, maintain
 from martwright.sources.buckets import BUCKET_ROWS_SETTING
@@ -90,14 +91,15 @@ def test_a_one_order_load_opens_few_stored_files_and_rewrites_no_payment(spark,
         others = {file for table in tables for file in run.read(table).inputFiles()} - needed
         contents = {file: file.read_bytes() for file in (Path(urlparse(other).path) for other in others)}
         assert len(others) > 5 * len(needed)
-        for file in contents:
-            file.write_text("unreadable")
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
         update_marts(run, facts)
         for file, content in contents.items():
             file.write_bytes(content)
 
         rebuilt = DerivedStar(FeedInputs(feeds))
-        assert all(rows(run.read(fact).drop("load_no")) == rows(rebuilt[fact].drop("load_no")) for fact in facts)
+        for fact in facts:
+            assert rows(run.read(fact).drop("load_no")) == rows(rebuilt[fact].drop("load_no"))
         assert [run.version(fact) for fact in facts] == [2, 2, 1]
 
 
@@ -109,6 +111,25 @@ def test_only_the_marts_that_reflect_a_changed_table_are_written(spark, warehous
     assert rows(stored.read("mart_seller_monthly"), "seller_state") == [("RJ",)]
 
 
+def test_dimensions_merge_their_changes_and_equal_a_rebuild(spark, warehouse, tmp_path):
+    world = tidy_world()
+    world.version("customers", "2017-02-10", "ana", "20000", "praia", "RJ", "2017-02-09")
+    world.version("products", "2017-02-10", "pan", "cozinha")
+    world.version("sellers", "2017-02-10", "stall", "20000", "praia", "rj")
+    world.version("category_translation", "2017-03-10", "cozinha", "cookware")
+    feeds, marts = Feeds(spark, world.write(tmp_path / "feeds")), ["dim_customer", "dim_product", "dim_seller"]
+    written = []
+    with warehouse.run() as run:
+        for start in ("2017-02-01", "2017-03-01", "2017-04-01"):
+            versions = {mart: run.version(mart) for mart in marts}
+            load_changes(run, feeds, at(start))
+            snapshot_raw_customers(run)
+            update_marts(run, marts)
+            written.append([run.changes(mart, versions[mart]).count() for mart in marts])
+    assert written == [[2, 1, 1], [2, 1, 1], [0, 2, 0]]
+    assert all(rows(warehouse.read(mart)) == rows(DerivedStar(FeedInputs(feeds))[mart]) for mart in marts)
+
+
 @pytest.mark.parametrize("mart", MARTS)
 def test_a_mart_declares_exactly_the_tables_that_it_reads(feeds, mart):
     files = DerivedStar(FeedInputs(feeds))[mart].inputFiles()
