@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.latent import Collection, Passages, fit_latent_space
+from martwright.llm.latent import Collection, LatentSpace, Passages, fit_latent_space
 from martwright.llm.tables import boxed, document_key, stepwise, text_or_empty, unboxed
 from martwright.llm.words import Words, map_texts
 from martwright.operators.frames import stack
@@ -91,18 +91,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     size = F.sum(F.octet_length("text") + F.octet_length("answer") + 8)
     blocks = items.agg(F.ceil(size / criteria.block_bytes)).first()[0] or 1
     block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    searches = (_Search(corpus, items.where(block == number), criteria) for number in range(blocks))
+    searches = (_search_for(corpus, items.where(block == number), criteria) for number in range(blocks))
     return stack([materialize(map_texts(texts, search.leaks, _LEAKS), "leaks") for search in searches])
 
 
+def _search_for(corpus: Collection, block: DataFrame, criteria: Criteria) -> _Search:
+    items = Collection(block, corpus.width)
+    rank = min(max(items.size // _PASSAGES_PER_DIMENSION, _LEAST_RANK), _MOST_RANK)
+    return _Search(fit_latent_space(corpus, items, rank), block.toArrow(), criteria)
+
+
 class _Search:
     """One block of items in its space, ready to be held against the documents."""
 
-    def __init__(self, corpus: Collection, block: DataFrame, criteria: Criteria):
-        items = block.toArrow()
-        passages = Passages(items["text"].combine_chunks(), corpus.width, corpus.width)
-        rank = min(max(len(passages.terms) // _PASSAGES_PER_DIMENSION, _LEAST_RANK), _MOST_RANK)
-        space = fit_latent_space(corpus, Collection(block, corpus.width), rank)
+    def __init__(self, space: LatentSpace, items: pa.Table, criteria: Criteria):
+        passages = Passages(items["text"].combine_chunks(), space.width, space.width)
         self.space, self.criteria, self.item_ids = space, criteria, items["item_id"].combine_chunks()
         usable = passages.words.counts[passages.owners] >= criteria.least_words
         images = space.images(passages)[usable]

@@ -5,3 +5,9 @@ import pytest
 def corpus(marketplace: str) -> str:
     """The folder of a realistic corpus of 1,000 documents, with labels, benchmark items and pages."""
     return marketplace
+
+
+@pytest.fixture(scope="session", autouse=True)
+def workers_without_the_package(spark) -> None:
+    """Keep the working folder off the Python workers' path, so that tasks must bring their code as on a cluster."""
+    spark.sparkContext.environment["PYTHONSAFEPATH"] = "1"
