@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm import chain
 from martwright.llm.tables import boxed, text_or_empty, unboxed, uniform
-from martwright.llm.words import Words, as_lists, characters_before, mix, ranges, text_function
+from martwright.llm.words import Words, as_lists, characters_before, from_texts, mix, ranges
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 200
@@ -77,7 +78,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spans, and so is every text if the model knows no language. Ties go to the first language by name. Each row is
     judged by its whole `text` alone. Other columns are passed on, unless they have one of the three names.
     """
-    return unboxed(boxed(docs, found=_identified(model)).select("row", "found.*"), "lang_pred", "score", "spans")
+    found = from_texts(docs, partial(_identify, model), _RESULT)
+    return unboxed(boxed(docs, found=found).select("row", "found.*"), "lang_pred", "score", "spans")
 
 
 def keep_languages(
@@ -90,11 +92,7 @@ def keep_languages(
         language, score, _ = _identify(model, texts).flatten()
         return pc.and_(pc.is_in(language, wanted), pc.greater_equal(score, least_score))
 
-    return docs.where(text_function(accepted, "boolean")(text_or_empty()))
-
-
-def _identified(model: LanguageModel) -> Column:
-    return text_function(lambda texts: _identify(model, texts), _RESULT)(text_or_empty())
+    return docs.where(from_texts(docs, accepted, "boolean"))
 
 
 def _sample_phrases(docs: DataFrame, per_language: int, seed: int) -> list[tuple[str, str]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.llm.positive_unlabelled import Network, estimate_prior, fit_classifier
 from martwright.llm.quality_signals import SIGNALS, text_signals
 from martwright.llm.tables import bounded_sample, boxed, text_or_empty, unboxed
-from martwright.llm.words import as_lists, map_texts, text_function
+from martwright.llm.words import as_lists, from_texts, map_texts
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null text is scored as the empty one, and equal texts get equal scores. Other columns are passed on, but one
     named `score` is replaced.
     """
-    return unboxed(boxed(docs, score=text_function(model.scores, "double")(text_or_empty())), "score")
+    return unboxed(boxed(docs, score=from_texts(docs, model.scores, "double")), "score")
 
 
 def _sampled_signals(docs: DataFrame, ids: DataFrame, size: int, seed: int) -> np.ndarray:

@@ -14,11 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.llm.automata import SEPARATOR, matcher, start_finder
-from martwright.llm.tables import boxed, text_or_empty, unboxed
-from martwright.llm.words import as_lists, characters_before, laid_end_to_end, text_function
+from martwright.llm.tables import boxed, unboxed
+from martwright.llm.words import as_lists, characters_before, from_texts, laid_end_to_end
 
 
 @dataclass(frozen=True)
@@ -101,8 +100,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     They are ordered by start and then by rule, and different rules may overlap. A null or empty text has none. Each
     row is scanned by itself. Other columns are passed on, but one named `secrets` is replaced.
     """
-    scan = text_function(Scanner(rules).scan, "array<struct<kind: string, start: long, end: long>>")
-    return unboxed(boxed(docs, secrets=scan(text_or_empty())), "secrets")
+    found = from_texts(docs, Scanner(rules).scan, "array<struct<kind: string, start: long, end: long>>")
+    return unboxed(boxed(docs, secrets=found), "secrets")
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
@@ -113,7 +112,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "
         found = zip(texts.to_pylist(), scanner.scan(texts).to_pylist())
         return pa.array([mask.join(_between(text, spans)) if spans else text for text, spans in found], pa.string())
 
-    return docs.withColumn("text", text_function(redacted, "string")(F.col("text").cast("string")))
+    return docs.withColumn("text", from_texts(docs, redacted, "string"))
 
 
 def _between(text: str, spans: list[dict]) -> Iterator[str]:

@@ -15,18 +15,24 @@ from martwright.session import configured, job_scratch, scratch_folder
 
 WHITESPACE = r"\x20\x09-\x0D"
 
-STEPWISE_SETTINGS = {
-    # Every step ends in a written table, after which its shuffle files are of no more use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Bounds what a Python worker and its executor hold at once, however long the texts are.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+# Every step ends in a written table, after which its shuffle files are of no more use.
+STEPWISE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has a size of its own.
+
+    Each batch is held several times over outside the heap, where Spark's memory management does not see it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
@@ -46,6 +52,7 @@ def stepwise(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
+        bound_batches(spark)
         folder = scratch_folder(spark, operator.__name__.strip("_"))
         with job_scratch(spark), configured(spark, STEPWISE_SETTINGS):
             result = operator(rows, *args, **options)

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.tables import arrow_schema
+from martwright.llm.tables import arrow_schema, bound_batches
 
 # Working arrays are some tens of times the size of their text, so a task takes this much text at a time.
 SLICE_BYTES = 1 << 20
@@ -28,22 +28,25 @@ _ODD, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about `SLICE_BYTES` plus one text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    parts = max(round(sizes.sum() / SLICE_BYTES), 1)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) * parts // max(sizes.sum(), 1))) + 1
     return (slice(*edges) for edges in pairwise([0, *cuts.tolist(), len(texts)]) if len(texts))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that gives `compute` one slice of texts at a time, and takes one value for each."""
+def from_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column of `docs` with what `compute` returns for each `text`, null or not. It gets one slice at a time."""
+    bound_batches(docs.sparkSession)
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
-    return F.arrow_udf(by_slice, returns)
+    return F.arrow_udf(by_slice, returns)(F.col("text").cast("string"))
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], returns: str) -> DataFrame:
     """Give `compute` one slice of rows at a time, cut by their `text`. It returns columns of any one length."""
+    bound_batches(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
