@@ -3,6 +3,8 @@
 Documents and items are cut into passages and placed in one latent space. Wherever a document's passage points the
 same way as an item's, the words around it are checked against the item: by their longest common subsequence, which
 tolerates changed, added and dropped words, and by whether they give its answer. Case and punctuation are ignored.
+A rewording that replaces the rare words points elsewhere, so every stretch with enough of an item's words to meet the
+criteria is checked as well. What is found therefore depends on the criteria alone, and not on the space.
 
 The corpus is only ever streamed. The benchmark is the query set, and goes to the tasks in blocks of bounded size. Each
 block has a space of its own, with enough dimensions to tell its passages apart, and takes three passes over the corpus.
@@ -10,7 +12,7 @@ block has a space of its own, with enough dimensions to tell its passages apart,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.latent import Collection, LatentSpace, Passages, fit_latent_space
+from martwright.llm.overlaps import Screen, Section
 from martwright.llm.tables import boxed, document_key, stepwise, text_or_empty, unboxed
 from martwright.llm.words import Words, map_texts
 from martwright.operators.frames import stack
@@ -27,6 +30,8 @@ from martwright.session import materialize
 
 _PASSAGES_PER_DIMENSION, _LEAST_RANK, _MOST_RANK = 3, 64, 640
 _COSINES_AT_ONCE = 1 << 18
+# The match that no other improves on: all the words, and the answer.
+_WHOLE = 1.0, True
 _LEAKS = "key string, doc_id long, item_id long, cosine double, overlap double, answer_found boolean"
 
 
@@ -38,6 +43,8 @@ class Criteria:
     `least_overlap_with_answer` but the answer too. An item without an `answer` is taken as a text to complete, whose
     answer is its last `closing_words`. Items of fewer than `least_words` would match by chance and are ignored.
     One of more than `section_words` is judged by sections of that length, so a leaked part of it is enough.
+    A place is as long as the section and a given answer, plus `passage_words` and a quarter section on either side.
+    Passages at `least_cosine` to an item's are checked first, but a leak need not reach it.
     """
 
     least_overlap: float = 0.7
@@ -101,6 +108,18 @@ def _search_for(corpus: Collection, block: DataFrame, criteria: Criteria) -> _Se
     return _Search(fit_latent_space(corpus, items, rank), block.toArrow(), criteria)
 
 
+def _section(words: np.ndarray, question: np.ndarray, given: np.ndarray, criteria: Criteria) -> Section:
+    """What it takes to leak these `words` of a question."""
+    shares = criteria.least_overlap, min(criteria.least_overlap, criteria.least_overlap_with_answer)
+    needed = np.searchsorted(np.arange(1, len(words) + 1) / len(words), shares) + 1
+    answer = given if len(given) else question[-criteria.closing_words :]
+    return Section(words, answer, len(words) + len(given) + 2 * _slack(words, criteria), *needed.tolist())
+
+
+def _slack(words: np.ndarray, criteria: Criteria) -> int:
+    return criteria.passage_words + len(words) // 4
+
+
 class _Search:
     """One block of items in its space, ready to be held against the documents."""
 
@@ -111,40 +130,48 @@ class _Search:
         images = space.images(passages)[usable]
         # The space keeps only part of a passage's length. This scale gives a copy of the passage cosine 1 all the same.
         self.directions = images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-9)
-        self.items, self.offsets = passages.owners[usable], passages.starts[usable]
-        self.questions = np.split(passages.hashes, passages.words.firsts[1:])
-        answers = Words.folded(items["answer"].combine_chunks())
-        self.answers = np.split(answers.hashes(), answers.firsts[1:])
+        questions = np.split(passages.hashes, passages.words.firsts[1:])
+        answers = _hashes_by_text(Words.folded(items["answer"].combine_chunks()))
+
+        # Each passage belongs to the section around it, which it may share with its neighbours.
+        owners, starts, most = passages.owners[usable], passages.starts[usable], criteria.section_words
+        firsts = np.clip(starts - (most - space.width) // 2, 0, np.maximum(passages.words.counts[owners] - most, 0))
+        cuts, self.section_of = np.unique(np.column_stack([owners, firsts]), axis=0, return_inverse=True)
+        self.items, self.offsets = cuts[:, 0].tolist(), starts - firsts
+        self.sections = [
+            _section(questions[item][first : first + most], questions[item], answers[item], criteria)
+            for item, first in cuts
+        ]
+        self.screen = Screen(self.sections)
 
     def leaks(self, rows: pa.RecordBatch) -> tuple:
         passages = Passages(rows["text"], self.space.width, max(self.space.width // 2, 1))
+        images = self.space.images(passages)
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for row, start, theirs, cosine in self._candidates(passages):
+        for row, start, theirs, cosine in self._candidates(passages, images):
             words = passages.hashes[passages.words.firsts[row] :][: passages.words.counts[row]]
-            overlap, answered = self._evidence(words, start, theirs)
-            if overlap >= (self.criteria.least_overlap_with_answer if answered else self.criteria.least_overlap):
-                leak = row, self.items[theirs]
-                best[leak] = max(best.get(leak, ()), (overlap, answered, cosine))
+            if match := self._evidence(words, start, theirs):
+                leak = row, self.items[self.section_of[theirs]]
+                best[leak] = max(best.get(leak, ()), (*match, cosine))
+        for row, section, stretch in self.screen.stretches(passages.words, passages.hashes):
+            leak = row, self.items[section]
+            known = best.get(leak, ())[:2]
+            if known < _WHOLE and (match := self.sections[section].best_match(stretch)) and match > known:
+                best[leak] = *match, _closest(passages, images, row, self.directions[self.section_of == section])
 
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         overlaps, answered, cosines = ([evidence[field] for evidence in best.values()] for field in range(3))
         documents = rows.select(["key", "doc_id"]).take(owners)
         return *documents.columns, self.item_ids.take(items), cosines, overlaps, answered
 
-    def _evidence(self, words: np.ndarray, start: int, theirs: int) -> tuple[float, bool]:
-        """Lay an item's passage on a document's `words` at `start`: the overlap there, and whether the answer is."""
-        question, given = self.questions[self.items[theirs]], self.answers[self.items[theirs]]
-        offset, length = self.offsets[theirs], min(self.criteria.section_words, len(question))
-        first = min(max(offset - (length - self.space.width) // 2, 0), len(question) - length)
-        aligned, slack = start - offset + first, self.space.width + length // 4
-        around = words[max(aligned - slack, 0) : aligned + length + len(given) + slack]
-        answer = given if len(given) else question[-self.criteria.closing_words :]
-        common = common_subsequence(question[first : first + length].tolist(), around.tolist())
-        return common / length, answer.tobytes() in around.tobytes()
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+    def _evidence(self, words: np.ndarray, start: int, theirs: int) -> tuple[float, bool] | None:
+        """Lay an item's passage on a document's `words` at `start`: a leak's overlap, and whether it has the answer."""
+        section = self.sections[self.section_of[theirs]]
+        begin = start - self.offsets[theirs] - _slack(section.words, self.criteria)
+        return section.best_match(words[max(begin, 0) : begin + section.span])
+
+    def _candidates(self, passages: Passages, images: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """For each close pair: the row and first word of the document's passage, the item's passage, and the cosine."""
-        images = self.space.images(passages)
         height = _COSINES_AT_ONCE // (len(self.directions) + 1) + 64
         for top in range(0, len(images) if len(self.directions) else 0, height):
             cosines = (images[top : top + height] @ self.directions.T).ravel()
@@ -154,13 +181,11 @@ class _Search:
             yield from zip(*(part.tolist() for part in pairs))
 
 
-def common_subsequence(words: Sequence[int], others: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a row of the table per integer (Allison and Dix, 1986)."""
-    places: dict[int, int] = {}
-    for position, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << position
-    every = row = (1 << len(words)) - 1
-    for matches in filter(None, map(places.get, others)):
-        matches &= row
-        row = (row + matches | row - matches) & every
-    return len(words) - row.bit_count()
+def _closest(passages: Passages, images: np.ndarray, row: int, directions: np.ndarray) -> float:
+    """The greatest cosine of one document's passages with any of `directions`."""
+    first, end = np.searchsorted(passages.owners, [row, row + 1])
+    return float((images[first:end] @ directions.T).max())
+
+
+def _hashes_by_text(words: Words) -> list[np.ndarray]:
+    return np.split(words.hashes(), words.firsts[1:])

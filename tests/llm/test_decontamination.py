@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.decontamination import Criteria, common_subsequence, drop_leaks, find_leaks, flag_leaks
+from martwright.llm.decontamination import Criteria, drop_leaks, find_leaks, flag_leaks
 from martwright.llm.latent import Collection, Passages, fit_latent_space
+from martwright.llm.overlaps import common_subsequence
 from tests.comparing import rows
 from tests.llm.corpora import assert_extras_pass, documents, edited, odd_documents, prose, text
 
@@ -58,6 +59,47 @@ def test_recall_of_reworded_items_is_high_and_clean_documents_are_left_alone(spa
     assert leaks - rewordings <= found <= leaks and len(found & rewordings) >= 0.95 * len(rewordings)
 
 
+def best_of_every_place(question: list[str], given: list[str], words: list[str]) -> tuple[float, bool] | None:
+    """The overlap of a leak and whether it has the answer, by brute force."""
+    span, answer = len(question) + len(given) + 2 * (24 + len(question) // 4), text(given or question[-6:])
+    if 2 * common_subsequence(question, words) < len(question):
+        return None
+    places = [words[start : start + span] for start in range(len(words))]
+    found = [(common_subsequence(question, at) / len(question), f" {answer} " in f" {text(at)} ") for at in places]
+    return max((match for match in found if match[0] >= (0.5 if match[1] else 0.7)), default=None)
+
+
+def test_the_weakest_rewordings_are_found_as_by_brute_force(spark):
+    # The items and their rewordings, just above and below the criteria, are made up for the test.
+    draw = random.Random(1)
+    answers = [prose(f"answer {number}", number % 3) for number in range(60)]
+    items = [prose(f"item {number}", draw.choice([8, 9, 12, 15, 24, 40, 64])) for number in range(60)]
+    docs = [prose(~copy, 10) + items[copy % 2] for copy in range(300)]
+    for number in range(600):
+        item, given = items[number % 60], answers[number % 60]
+        share, answered = draw.choice([(0.5, True), (0.5, True), (0.6, True), (0.7, False)])
+        free = len(item) - 6 * (answered and not given)
+        changes = min(int(len(item) * (1 - share)) + (draw.random() < 0.2), free)
+        reworded = edited(item, draw.sample(range(free), changes), number)
+        for word in prose(f"added {number}", draw.choice([0, 0, 5, 60])):
+            reworded.insert(draw.randrange(free), word)
+        before, after = (prose((side, number), draw.choice([0, 30, 90])) for side in "ab")
+        docs.append(before + reworded + given * answered + after)
+
+    benchmark = [(number, text(item), text(answers[number])) for number, item in enumerate(items)]
+    corpus = documents(spark, enumerate(map(text, docs)))
+    leaks = find_leaks(corpus, documents(spark, benchmark, f"{ITEMS}, answer string"))
+    expected = [
+        (doc_id, item_id, *match)
+        for doc_id, words in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (match := best_of_every_place(item, answers[item_id], words))
+    ]
+    found = rows(leaks, "doc_id", "item_id", "overlap", "answer_found")
+    assert len(found) == len(expected) > 700
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
 def test_the_answer_decides_a_loose_match_and_odd_rows_are_defined(spark):
     question, ending = prose("question", 40), prose("long", 200_000)[-30:]
     loose = edited(question, range(24, 40))
