@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.latent import Collection, LatentSpace, Passages, fit_latent_space
-from martwright.llm.overlaps import Screen, Section
+from martwright.llm.overlaps import Quotation, Screen, Section
 from martwright.llm.tables import boxed, document_key, stepwise, text_or_empty, unboxed
 from martwright.llm.words import Words, map_texts
 from martwright.operators.frames import stack
@@ -32,6 +33,7 @@ _PASSAGES_PER_DIMENSION, _LEAST_RANK, _MOST_RANK = 3, 64, 640
 _COSINES_AT_ONCE = 1 << 18
 # The match that no other improves on: all the words, and the answer.
 _WHOLE = 1.0, True
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
 _LEAKS = "key string, doc_id long, item_id long, cosine double, overlap double, answer_found boolean"
 
 
@@ -41,8 +43,10 @@ class Criteria:
 
     A document leaks an item if one place in it has `least_overlap` of the item's words in order, or only
     `least_overlap_with_answer` but the answer too. An item without an `answer` is taken as a text to complete, whose
-    answer is its last `closing_words`. Items of fewer than `least_words` would match by chance and are ignored.
-    One of more than `section_words` is judged by sections of that length, so a leaked part of it is enough.
+    answer is its last `closing_words`. Items of fewer than `least_words` would match loosely by chance, so they must
+    stand word for word, with their answer if they have one. There, each character of a script without spaces is a word.
+    Only a lone word without an answer matches nothing; in such a script, that is fewer than `least_words` characters.
+    An item of more than `section_words` is judged by sections of that length, so a leaked part of it is enough.
     A place is as long as the section and a given answer, plus `passage_words` and a quarter section on either side.
     Passages at `least_cosine` to an item's are checked first, but a leak need not reach it.
     """
@@ -127,9 +131,11 @@ class _Search:
         passages = Passages(items["text"].combine_chunks(), space.width, space.width)
         self.space, self.criteria, self.item_ids = space, criteria, items["item_id"].combine_chunks()
         usable = passages.words.counts[passages.owners] >= criteria.least_words
-        images = space.images(passages)[usable]
+        images = space.images(passages)
         # The space keeps only part of a passage's length. This scale gives a copy of the passage cosine 1 all the same.
-        self.directions = images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-9)
+        directions = images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-9)
+        self.directions, self.short_directions = directions[usable], directions[~usable]
+        self.short, self.short_owners = _ShortItems(items, passages.words.counts, criteria), passages.owners[~usable]
         questions = np.split(passages.hashes, passages.words.firsts[1:])
         answers = _hashes_by_text(Words.folded(items["answer"].combine_chunks()))
 
@@ -158,6 +164,8 @@ class _Search:
             known = best.get(leak, ())[:2]
             if known < _WHOLE and (match := self.sections[section].best_match(stretch)) and match > known:
                 best[leak] = *match, _closest(passages, images, row, self.directions[self.section_of == section])
+        for row, item in self.short.leaks(rows["text"]):
+            best[row, item] = *_WHOLE, _closest(passages, images, row, self.short_directions[self.short_owners == item])
 
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         overlaps, answered, cosines = ([evidence[field] for evidence in best.values()] for field in range(3))
@@ -181,6 +189,34 @@ class _Search:
             yield from zip(*(part.tolist() for part in pairs))
 
 
+class _ShortItems:
+    """The items of a block that are matched word for word, given all items' `lengths` in words."""
+
+    def __init__(self, items: pa.Table, lengths: np.ndarray, criteria: Criteria):
+        questions, answers = (_hashes_by_text(_spaced(items[name].combine_chunks())) for name in ("text", "answer"))
+        self.items, self.quotations = [], []
+        for item in np.flatnonzero((lengths > 0) & (lengths < criteria.least_words)).tolist():
+            words, given = questions[item], answers[item]
+            if lengths[item] > 1 or len(given) or len(words) >= criteria.least_words:
+                span = len(words) + len(given) + 2 * _slack(words, criteria)
+                self.quotations.append(Quotation(words, given if len(given) else words, span, len(words), len(words)))
+                self.items.append(item)
+        self.screen = Screen(self.quotations)
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """The numbers of a text and of an item, for each stretch that quotes one."""
+        if self.items:
+            words = _spaced(texts)
+            for row, number, stretch in self.screen.stretches(words, words.hashes()):
+                if self.quotations[number].best_match(stretch):
+                    yield row, self.items[number]
+
+
+def _spaced(texts: pa.Array) -> Words:
+    """The folded words, with each character of a script without spaces as one."""
+    return Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _closest(passages: Passages, images: np.ndarray, row: int, directions: np.ndarray) -> float:
     """The greatest cosine of one document's passages with any of `directions`."""
     first, end = np.searchsorted(passages.owners, [row, row + 1])

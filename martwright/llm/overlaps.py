@@ -55,6 +55,16 @@ class Section:
         return (best[0] / len(words), best[1]) if best[0] else None
 
 
+class Quotation(Section):
+    """A section that matches only word for word, in a place that has the answer too."""
+
+    def best_match(self, stretch: np.ndarray) -> tuple[float, bool] | None:
+        starts, answers = _occurrences(self.words, stretch), _occurrences(self.answer, stretch)
+        reach = starts + len(self.words) - self.span, starts + self.span - len(self.answer) + 1
+        before, through = np.searchsorted(answers, reach)
+        return (1.0, True) if (through > before).any() else None
+
+
 class Screen:
     """Narrows texts down to the stretches in which some sections can match. Every matching place lies in one."""
 

@@ -120,6 +120,26 @@ def test_the_answer_decides_a_loose_match_and_odd_rows_are_defined(spark):
     assert_extras_pass(flagged, "contaminated", "overlap")
 
 
+def test_short_items_are_matched_word_for_word_with_their_answer(spark):
+    # The questions, answers and documents are made up for the test.
+    question, unspaced = "Which river runs through old Skaløter town?", "哪一条河流经这座古老的小镇"
+    items = [(1, question, "The Vedrik"), (2, unspaced, None), (3, "name nine moons", None), (4, "kakony", "17")]
+    docs = [
+        (1, text(prose(1, 90), [question.upper(), "Answer: the Vedrik."], prose(2, 90))),
+        (2, f"{question} Nobody knows."),
+        (3, text([question], prose(3, 90), ["the Vedrik"])),
+        (4, "Which river runs right through old Skaløter town? The Vedrik"),
+        (5, f"请问{unspaced}呢"),
+        (6, unspaced[:-1]),
+        (7, "Now name, nine moons!"),
+        (8, "rename nine moons"),
+        (9, "Kakony = 17"),
+        (10, "kakony 170"),
+    ]
+    leaks = find_leaks(documents(spark, docs), documents(spark, items, f"{ITEMS}, answer string"))
+    assert rows(leaks, "doc_id", "item_id", "overlap") == [(1, 1, 1), (5, 2, 1), (7, 3, 1), (9, 4, 1)]
+
+
 def test_a_part_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark):
     essay = prose("essay", 3000)
     docs = [(length, text(prose(1, 40), essay[1234 : 1234 + length], prose(2, 40))) for length in (15, 60)]
