@@ -19,6 +19,8 @@ _STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 400, 2048, 0.02, 1e-3
 _RANKER_DECAY = 2
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes a function that gives examples their bins, and the number of bins. Returns how many examples each bin has.
+Histogram = Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -59,12 +61,15 @@ def risk_slopes(prior: float, on_positives: np.ndarray, on_unlabelled: np.ndarra
     return np.full_like(on_positives, -per_positive), on_unlabelled * per_unlabelled
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.random.Generator) -> float:
+def estimate_prior(
+    positives: np.ndarray, unlabelled: np.ndarray, random: np.random.Generator, histogram: Histogram | None = None
+) -> float:
     """The share of positives among the unlabelled, by best-bin estimation (Garg and others, 2021).
 
     A classifier ranks examples that it has not seen by how much they resemble the positives. The top of that ranking
     holds no negatives, so there the unlabelled are as frequent as the positives times the prior. Of all cuts, the one
     with the least upper confidence bound on that ratio is used. Too few examples to split give one half.
+    If `unlabelled` is a sample, give the whole population's `histogram`: the sample then only trains the classifier.
     """
     # Split by content, since a positive may also be among the unlabelled and must not be on both sides.
     halves = [[examples[_side(examples) == side] for examples in (positives, unlabelled)] for side in (0, 1)]
@@ -76,12 +81,23 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.ran
 
     # The two kinds mostly look alike, so with few examples there is much noise to fit and the weights are held tighter.
     rankers = [_fit(*half, tell_apart, random, _WEIGHT_DECAY + _RANKER_DECAY / len(half[0])) for half in halves]
-    ranked = [
-        np.sort(np.concatenate([ranker.probability(half[kind]) for ranker, half in zip(rankers, halves[::-1])]))
-        for kind in (0, 1)
-    ]
-    of_positives, of_unlabelled = (1 - np.searchsorted(scores, ranked[0]) / len(scores) for scores in ranked)
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in ranked)
+
+    def scores(examples: np.ndarray) -> np.ndarray:
+        # Single precision, so that copies tie even if their batches round differently.
+        by_ranker = [ranker.probability(examples).astype(np.float32) for ranker in rankers]
+        return np.where(_side(examples), *by_ranker)
+
+    def bins(examples: np.ndarray) -> np.ndarray:
+        return np.searchsorted(cuts, scores(examples), side="right")
+
+    cuts = np.unique(scores(positives))
+    size = len(cuts) + 1
+    counts = (
+        np.bincount(bins(positives), minlength=size),
+        histogram(bins, size) if histogram else np.bincount(bins(unlabelled), minlength=size),
+    )
+    of_positives, of_unlabelled = (1 - np.cumsum(by_bin)[:-1] / by_bin.sum() for by_bin in counts)
+    uncertainty = sum(np.sqrt(np.log(40) / (2 * by_bin.sum())) for by_bin in counts)
     best = np.argmin((of_unlabelled + uncertainty) / of_positives)
     return float(np.clip(of_unlabelled[best] / of_positives[best], 0.01, 0.99))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,14 @@ def fit_quality_model(
     """Learn what sets the documents whose `doc_id` is in `trusted` apart from `docs` at large.
 
     One process fits the model, on the signals of a seeded sample: at most `sample_size` trusted documents, and as many
-    of all. The `prior` is estimated unless it is given. Null ids, and trusted ids without a document, take no part.
+    of all. Null ids, and trusted ids without a document, are not sampled. Unless it is given, the `prior` is estimated
+    from every row of `docs`, in one more pass.
     With nothing to learn from, the model scores every text at the prior, by default one half.
     """
     positives = _sampled_signals(docs, trusted, sample_size, seed)
     unlabelled = _sampled_signals(docs, docs, sample_size, seed + 1)
     random = np.random.default_rng(seed)
-    prior = estimate_prior(positives, unlabelled, random) if prior is None else prior
+    prior = estimate_prior(positives, unlabelled, random, partial(_histogram, docs)) if prior is None else prior
     return QualityModel(prior, fit_classifier(positives, unlabelled, prior, random) if len(positives) else None)
 
 
@@ -53,6 +56,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unboxed(boxed(docs, score=from_texts(docs, model.scores, "double")), "score")
 
 
+def _histogram(docs: DataFrame, bins: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """How many rows have their signals in each of `size` bins. Only these counts leave the tasks."""
+    binned = docs.select(from_texts(docs, lambda texts: pa.array(bins(text_signals(texts))), "long").alias("bin"))
+    counts = np.zeros(size, np.int64)
+    for number, count in binned.groupBy("bin").count().collect():
+        counts[number] = count
+    return counts
+
+
 def _sampled_signals(docs: DataFrame, ids: DataFrame, size: int, seed: int) -> np.ndarray:
     """The ids are drawn first. They are few enough to broadcast, so that no text is shuffled."""
     chosen = bounded_sample(ids.select("doc_id").dropna().distinct(), size, F.xxhash64(F.lit(seed), "doc_id"))

@@ -44,6 +44,14 @@ def test_unseen_junk_scores_low(spark, model):
     assert np.mean([(score >= 0.3) == (doc_id % 4 != 0) for doc_id, score in scores]) > 0.97
 
 
+def test_the_prior_counts_the_documents_outside_the_sample(spark):
+    # Rows without an id are never sampled. All of these are spoilt, so 900 of the 2,400 rows are good.
+    unsampled = [(None, content) for _, content in crawl(range(2000, 6800, 4))]
+    trusted = spark.createDataFrame([(n,) for n in range(1, 1200, 2)], "doc_id long")
+    model = fit_quality_model(documents(spark, crawl(range(1200)) + unsampled), trusted, sample_size=500)
+    assert model.prior == pytest.approx(0.375, abs=0.04)
+
+
 def test_odd_rows_get_a_score(spark, model):
     scored = score_quality(documents(spark, odd_documents()), model)
     scores = rows(scored, "doc_id", "score")
