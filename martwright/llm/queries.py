@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the three base kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the three base kinds.
+
+    A base span covers its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -66,7 +71,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(found: Column) -> Column:
         return F.concat_ws(",", F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
 
-    return secrets.find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [replace(rule, whole_match=rule.kind in BASE_SECRETS) for rule in secrets.RULES]
+    return secrets.find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS),
         F.sha2(listed(of_kind(*BASE_SECRETS)), 256).alias("base_sha256"),

@@ -25,7 +25,8 @@ class Rule:
     """A `secret` pattern between the pattern `before` and the fixed text `after`.
 
     A rule's matches are leftmost, longest and do not overlap; `before` takes as much of a match as it can. A secret
-    with fewer than `least_bytes` is then dropped. That is much cheaper in states than a counted repeat.
+    with fewer than `least_bytes` is then dropped. That is much cheaper in states than a counted repeat. The span that
+    is reported is that of the secret, or else that of the `whole_match`.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Rule:
     least_bytes: int = 1
     before: str = ""
     after: str = ""
+    whole_match: bool = False
 
 
 # Assigned credentials, access key ids and long hexadecimal strings, then the published shapes of other common keys.
@@ -90,7 +92,7 @@ class Scanner:
             splits = reversed(list(before.match_ends(content, beginning)))
             start = next(split for split in splits if end in secret.match_ends(content, split))
             if end - start >= rule.least_bytes:
-                yield start, end
+                yield (beginning, match_end) if rule.whole_match else (start, end)
             following = np.searchsorted(beginnings, match_end)
 
 

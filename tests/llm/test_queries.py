@@ -58,11 +58,29 @@ def test_secrets_are_listed_and_digested(spark, corpus, texts):
     found = queries.document_secrets(spark, corpus).collect()
     assert len(found) == len(texts) and sum(row.n_assign for row in found) > 0
     for row in found:
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_backtracking(texts[row.doc_id]))
+        spans = by_backtracking(texts[row.doc_id], whole=("assign",))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [listed.count(kind) for kind in queries.BASE_SECRETS]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 Token: 'abcdefgh'", (1, 0, 0), "assign:2:18"),
+        ("password = abcdefg", (0, 0, 0), ""),
+        (f"api_key={'0a' * 16}", (1, 0, 1), "assign:0:40,hex:8:40"),
+        (f"secret=AKIA{'EXAMPLE0' * 2}", (1, 1, 0), "assign:0:27,access:7:27"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = spark.createDataFrame([(number, case[0]) for number, case in enumerate(cases)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.document_secrets(spark, str(tmp_path))) == [
+        (number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for number, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_contamination_equals_a_search_for_every_item(spark, corpus):
     plain = r"SELECT *, trim(regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g')) AS words FROM"
     pairs = f"({plain} documents) AS d JOIN ({plain} benchmark) AS b ON contains(d.words, b.words)"

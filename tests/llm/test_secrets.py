@@ -22,12 +22,13 @@ FRAGMENTS = [
 ]
 
 
-def by_backtracking(content: str | None) -> list[tuple]:
+def by_backtracking(content: str | None, whole: tuple[str, ...] = ()) -> list[tuple]:
     found = []
     for number, rule in enumerate(RULES):
         pattern = re.compile(f"(?:{rule.before})({rule.secret}){re.escape(rule.after)}", re.ASCII)
         matches = (match for match in pattern.finditer(content or "") if len(match[1].encode()) >= rule.least_bytes)
-        found += [(match.start(1), number, match.end(1)) for match in matches]
+        group = 0 if rule.kind in whole else 1
+        found += [(match.start(group), number, match.end(group)) for match in matches]
     return [(RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 
