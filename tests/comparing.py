@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -25,6 +28,14 @@ def ordered(found: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, found), key=place)
 
 
+def shuffled_rows(query: DataFrame) -> list[float]:
+    """Run a query, and return how many rows went through each of its shuffles."""
+    query.collect()
+    with redirect_stdout(StringIO()) as plan:
+        query.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan.getvalue())]
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):

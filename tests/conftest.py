@@ -43,6 +43,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_large_broadcasts(configure, monkeypatch) -> None:
+    """Have a few dozen rows planned for as millions would be."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("martwright.sources.warehouse.BROADCAST_KEYS", 10)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
