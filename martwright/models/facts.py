@@ -66,7 +66,8 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         orders,
         items,
         item_count=F.count("*"),
-        seller_count=F.count_distinct("seller_id"),
+        # A distinct count would shuffle the items twice.
+        seller_count=F.size(F.collect_set("seller_id")).cast("long"),
         items_value=total_or_null("price"),
         freight_value=total_or_null("freight_value"),
         gross_revenue=total_or_null("item_revenue"),

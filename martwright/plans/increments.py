@@ -17,8 +17,9 @@ from martwright.models import dimensions, facts, staging
 from martwright.models.inputs import SNAPSHOT, RawInputs, raw_table
 from martwright.models.star import Star
 from martwright.operators.frames import named, stack
+from martwright.operators.sieve import Sieve
 from martwright.operators.skew import HotKeys, lookup, spread_lookup
-from martwright.session import materialize, together
+from martwright.session import DENSE_CODEC, materialize, together
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import Run
 
@@ -36,11 +37,6 @@ def _place() -> Column:
     return F.struct("customer_sk", *facts.SEQUENCE)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Rows picked from a scan of a whole table would otherwise be written as one tiny file per task."""
-    return rows.hint("rebalance")
-
-
 class Increment:
     """What has reached the raw tables after the table versions `seen`, and what it does to the marts."""
 
@@ -64,13 +60,19 @@ class Increment:
             case "fct_orders":
                 return self._orders()
             case "fct_order_items":
-                return _gathered(facts.order_items(staging.order_items(self._affected), self._orders_of("order_items")))
+                items = facts.order_items(staging.order_items(self._affected), self._orders_of("order_items"))
+                return self._gathered(items, "order_items")
             case "fct_payments":
-                return _gathered(self._payments())
+                return self._gathered(self._payments(), "order_payments")
             case "fct_reviews":
                 return facts.reviews(staging.reviews(self._changed))
         return None
 
+    def _gathered(self, rows: DataFrame, lines: str) -> DataFrame:
+        """A few rows picked from a scan of a whole table would otherwise be written as one tiny file per task."""
+        are_few = all(self._run.has_few_changes(name, self._seen[name]) for name in map(raw_table, (lines, "orders")))
+        return rows.hint("rebalance") if are_few else rows
+
     def _has_changed(self, name: str) -> bool:
         return self._run.version(raw_table(name)) != self._seen[raw_table(name)]
 
@@ -106,30 +108,34 @@ class Increment:
 
     def _orders(self) -> DataFrame:
         """The orders whose own row, item or payment changed, and those whose place or address changed with that."""
-        tables = ("orders", "order_items", "order_payments")
-        touched_ids = stack(self._changed(name).select("order_id") for name in tables).distinct()
-        (touched, measured), people, hot, _ = together(
+        touched = self._touched()
+        measured, people, hot, _ = together(
             self._run.spark,
-            lambda: self._measured(touched_ids),
-            lambda: materialize(self._disturbed_people(touched_ids), "people"),
+            lambda: self._measured(touched),
+            lambda: materialize(self._disturbed_people(touched), "people", codec=DENSE_CODEC),
             lambda: self._inputs.hot_people("orders", "customers"),
             lambda: self._star["dim_customer"],
         )
-        addresses = self._run.rows_of("dim_customer", people.select(PERSON))
+        addresses = self._run.read("dim_customer", Sieve(people.select(PERSON)).passed, near=people)
         placed = facts.with_customer(self._to_place(measured, touched, people, hot), addresses, hot, weight="_orders")
         differs = F.isnotnull("order_id") & ~_place().eqNullSafe(F.col("_stored_place"))
         return placed.where(differs).select(*facts.ORDER_COLUMNS)
 
-    def _measured(self, touched_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ids, written down so that Spark knows whether to broadcast them, and those orders' own figures."""
-        touched = materialize(touched_ids, "touched")
+    def _touched(self) -> DataFrame:
+        """The ids of the orders whose row, item or payment changed, written down so that Spark knows their size."""
+        of_lines = stack(self._changed(name).select("order_id") for name in ("order_items", "order_payments"))
+        orders = self._changed_or_of("orders", of_lines.distinct())
+        return materialize(orders.select("order_id"), "touched", codec=DENSE_CODEC)
+
+    def _measured(self, touched: DataFrame) -> DataFrame:
+        """The `touched` orders' own figures. Only their unchanged rows have to be looked up."""
 
         def raw(name: str) -> DataFrame:
-            return self._run.rows_of(raw_table(name), touched).select(*TABLES[name].columns, "load_no")
+            return self._changed_or_of(name, touched).select(*TABLES[name].columns, "load_no")
 
         measured = facts.measured_orders(staging.orders(raw), staging.order_items(raw), staging.payments(raw))
         self._run.require_columns("fct_orders", measured)
-        return touched, measured
+        return measured
 
     def _disturbed_people(self, touched: DataFrame) -> DataFrame:
         """The people whose orders may have to be placed again, and `_since` which purchase time."""
@@ -149,7 +155,7 @@ class Increment:
         """
 
         def of_people(orders: DataFrame) -> DataFrame:
-            return spread_lookup(orders, people, PERSON, hot=hot)
+            return spread_lookup(Sieve(people.select(PERSON)).passed(orders), people, PERSON, hot=hot)
 
         theirs = self._run.read("fct_orders", of_people, near=people).join(touched, "order_id", "left_anti")
         own = F.struct(*measured.drop(PERSON, "purchased_at").columns, _place().alias("_stored_place"))

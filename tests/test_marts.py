@@ -10,10 +10,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.inputs import FeedInputs
+from martwright.models.inputs import FeedInputs, RawInputs
 from martwright.models.star import FACTS, MART_KEYS, MART_SOURCES, MARTS, DerivedStar
 from martwright.operators.frames import labels
 from martwright.plans.build import build_marts, update_marts
+from martwright.plans.increments import Increment
 from martwright.plans.load import load_batch, load_changes
 from martwright.plans.snapshot import snapshot_raw_customers
 from martwright.quality.equivalence import MartsDifferError, require_equal_marts
@@ -23,7 +24,7 @@ from martwright.sources.feeds import Feeds, commit_batches
 from martwright.sources.tables import PERSON, TABLES
 from martwright.sources.warehouse import MAX_PARTS, SchemaChangeError
 from martwright.sql_twins import sql_twins
-from tests.comparing import assert_same_rows, rows, run_sql
+from tests.comparing import assert_same_rows, rows, run_sql, shuffled_rows
 from tests.worlds import at, tidy_world
 
 CUTS = [at("2017-02-01")]
@@ -103,6 +104,21 @@ def test_a_one_order_load_opens_few_stored_files_and_rewrites_no_payment(spark,
         assert [run.version(fact) for fact in facts] == [2, 2, 1]
 
 
+def test_an_update_without_broadcasts_shuffles_only_affected_orders(spark, warehouse, tmp_path, no_large_broadcasts):
+    world = tidy_world()
+    for number in range(250):
+        world.sale(f"sale {number}", f"person {number % 100}", "2017-01-15")
+    world.version("order_items", "2017-03-01", "sale 7", 2, "kettle", "shop", price="7.00", freight_value="1.00")
+    feeds, (first, second) = Feeds(spark, world.write(tmp_path / "feeds")), commit_batches(CUTS)
+    with warehouse.run() as run:
+        load_batch(run, feeds, first, 1, SOURCES)
+        star, seen = update_marts(run, ["fct_orders"]), {name: run.version(name) for name in run.tables}
+        load_batch(run, feeds, second, 2, SOURCES)
+        changed = Increment(run, RawInputs(run), star, seen).rows("fct_orders")
+        assert rows(changed, "order_id", "item_count", "seller_count") == [("sale 7", 2, 1)]
+        assert max(shuffled_rows(changed)) < 10
+
+
 def test_only_the_marts_that_reflect_a_changed_table_are_written(spark, warehouse, tmp_path):
     world = tidy_world()
     world.version("sellers", "2017-03-01", "shop", "20000", "praia", "rj")
