@@ -9,7 +9,7 @@ import pytest
 from martwright.llm.components import component_roots
 from martwright.llm.jaccard import drop_near_duplicates, near_duplicate_components, near_duplicate_links
 from martwright.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.comparing import ordered, rows
+from tests.comparing import ordered, rows, shuffled_rows
 from tests.llm.corpora import assert_extras_pass, documents, edited, odd_documents, prose, text, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -101,3 +101,10 @@ def test_a_long_shuffled_path_becomes_one_star(spark):
     nodes = random.Random(0).sample(range(64), 64)
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (70, 70), (81, 80), (80, 81)], "a long, b long")
     assert rows(component_roots(edges)) == [*((node, 0) for node in range(1, 64)), (81, 80)]
+
+
+def test_dropping_leaves_documents_without_copies_in_place(spark, no_large_broadcasts):
+    docs = [(number, " ".join(f"w{number % 200}-{place}" for place in range(30))) for number in range(203)]
+    kept = drop_near_duplicates(documents(spark, docs))
+    assert rows(kept, "doc_id", "text") == docs[:200]
+    assert max(shuffled_rows(kept), default=0) < 10
