@@ -9,9 +9,9 @@ from martwright.models.inputs import RawInputs
 from martwright.plans.build import publish, update_marts
 from martwright.plans.load import Load, last_load, load_changes
 from martwright.plans.snapshot import snapshot_raw_customers
-from martwright.quality.checks import ERROR, WARN, failed_tests
+from martwright.quality.checks import ERROR, WARN
 from martwright.quality.reconcile import Check, reconcile
-from martwright.quality.suites import ALL_TESTS, run_suite
+from martwright.quality.suites import ALL_TESTS, suite_failures
 from martwright.sources.feeds import LOOKBACK, SAFETY_LAG, Source
 from martwright.sources.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def refresh(
         snapshot_raw_customers(run)
         star = update_marts(run)
 
-        failed = failed_tests(run_suite(ALL_TESTS, RawInputs(run), star))
+        failed = suite_failures(ALL_TESTS, RawInputs(run), star)
         if failed[ERROR]:
             return Refresh(load, failed[ERROR], failed[WARN], None)
         publish(run)

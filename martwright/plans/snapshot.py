@@ -27,7 +27,9 @@ def snapshot_customers(run: Run, customers: DataFrame, snapshot_no: int, are_few
     if SNAPSHOT in run:
         history = run.rows_of(SNAPSHOT, customers.select(PERSON)) if are_few else run.read(SNAPSHOT)
     changes = snapshot_changes(history, tidy_address(current), PERSON, "address_updated_at")
-    return run.merge(SNAPSHOT, changes, [PERSON, "valid_from"])
+    written = run.merge(SNAPSHOT, changes, [PERSON, "valid_from"])
+    run.list_replaced(SNAPSHOT)
+    return written
 
 
 def snapshot_raw_customers(run: Run) -> int:

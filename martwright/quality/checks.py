@@ -62,6 +62,11 @@ class DataTest:
     check: Rule | Key | ForeignKey | Assertion
     severity: str = ERROR
 
+    @property
+    def name(self) -> str:
+        """What `failed_tests` calls this test."""
+        return " ".join(part for part in (self.check.model, self.test, self.column_name) if part is not None)
+
 
 class _Tallies:
     """How rules, keys and foreign keys all come down to counting values.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from martwright.models.star import MART_KEYS, DerivedStar, Star, stored_star
 from martwright.operators.history import history_faults
 from martwright.quality import conditions
 from martwright.quality.audits import fact_drift, sent_before_purchase
-from martwright.quality.checks import WARN, Assertion, DataTest, ForeignKey, Key, Models, Rule, run_tests
+from martwright.quality.checks import WARN, Assertion, DataTest, ForeignKey, Key, Models, Rule, failed_tests, run_tests
 from martwright.sources.feeds import Feeds
 from martwright.sources.tables import PERSON
 
@@ -150,6 +151,29 @@ def run_suite(tests: Sequence[DataTest], inputs: Inputs, star: Star) -> DataFram
     return run_tests(inputs.spark, tests, model)
 
 
+def _by_hash(test: DataTest) -> DataTest:
+    """For a key of several columns, a test of their hash. It fails wherever the key's own test would."""
+    if not isinstance(test.check, Key) or len(test.check.columns) == 1:
+        return test
+    return replace(test, check=Key(test.check.model, [f"hex(xxhash64({', '.join(test.check.columns)}))"]))
+
+
+def suite_failures(tests: Sequence[DataTest], inputs: Inputs, star: Star) -> dict[str, list[str]]:
+    """The names of the tests that do not pass, by severity.
+
+    Keys of several columns are shuffled as hashes. Only where one repeats are the keys themselves compared.
+    """
+    failed = failed_tests(run_suite(list(map(_by_hash, tests)), inputs, star))
+    unsure = {test.name for test in tests if test.name in failed[test.severity] and test != _by_hash(test)}
+    if not unsure:
+        return failed
+    confirmed = failed_tests(run_suite([test for test in tests if test.name in unsure], inputs, star))
+    return {
+        severity: sorted([*(name for name in names if name not in unsure), *confirmed[severity]])
+        for severity, names in failed.items()
+    }
+
+
 def staging_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Test the keys, required values, foreign keys, ranges and allowed values of the staging layer."""
     inputs = FeedInputs(Feeds(spark, folder))

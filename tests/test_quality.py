@@ -8,17 +8,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.star import MARTS, stored_star
+from martwright.models.inputs import ADDRESS, SNAPSHOT, FeedInputs
+from martwright.models.star import MARTS, StoredStar, stored_star
 from martwright.operators.frames import literal_rows
 from martwright.plans.build import update_marts
 from martwright.plans.load import NoLoadError, load_changes
-from martwright.plans.snapshot import snapshot_raw_customers
+from martwright.plans.snapshot import snapshot_customers, snapshot_raw_customers
 from martwright.quality.checks import ForeignKey, Key, Rule, offences, run_tests
 from martwright.quality.reconcile import Check, last_report, reconcile, reconcile_log
-from martwright.quality.suites import BUSINESS_RULE_TESTS, MART_TESTS, STAGING_TESTS
+from martwright.quality.suites import BUSINESS_RULE_TESTS, MART_TESTS, STAGING_TESTS, suite_failures, unique_key
 from martwright.sources.feeds import Feeds
-from martwright.sources.tables import TABLES
-from tests.comparing import rows
+from martwright.sources.tables import PERSON, TABLES
+from tests.comparing import rows, shuffled_rows
 from tests.worlds import at, tidy_world
 
 
@@ -54,6 +55,25 @@ def test_checks_that_share_a_column_do_not_disturb_each_other(spark):
     ]
 
 
+def test_keys_whose_hashes_repeat_fail_only_if_they_repeat_themselves(spark, feeds):
+    tables = {
+        "sound": [("x", "1"), ("x", "2")],
+        "repeated": [("x", "1"), ("x", "1")],
+        "equal_hashes": [("x", None), ("x", None), (None, "x")],
+    }
+    star = StoredStar(lambda name: literal_rows(spark, {"head": "string", "number": "string"}, tables[name]))
+    tests = [*(unique_key(name, "head", "number") for name in tables), unique_key("sound", "number")]
+    assert suite_failures(tests, FeedInputs(feeds), star) == {"error": ["repeated unique key"], "warn": []}
+
+
+def test_a_snapshot_of_many_new_people_is_read_without_a_shuffle(spark, warehouse, no_large_broadcasts):
+    address = [*(f"'x' AS {name}" for name in ADDRESS), "timestamp_ntz '2017-01-01' AS address_updated_at"]
+    with warehouse.run() as run:
+        for number, people in enumerate((50, 200), start=1):
+            snapshot_customers(run, spark.range(people).selectExpr(f"string(id) AS {PERSON}", *address), number)
+        assert (run.read(SNAPSHOT).count(), shuffled_rows(run.read(SNAPSHOT))) == (200, [])
+
+
 def test_faults_that_only_a_broken_build_could_cause_are_found(spark, feeds):
     star = stored_star(spark, feeds.folder)
     marts = {mart: star[mart] for mart in MARTS}
