@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.latent import Collection, LatentSpace, Passages, fit_latent_space
+from martwright.llm.latent import Collection, LatentSpace, Passages, close_pairs, fit_latent_space
 from martwright.llm.overlaps import Quotation, Screen, Section
 from martwright.llm.tables import boxed, document_key, stepwise, text_or_empty, unboxed
 from martwright.llm.words import Words, map_texts
@@ -30,7 +30,6 @@ from martwright.operators.skew import lookup
 from martwright.session import materialize
 
 _PASSAGES_PER_DIMENSION, _LEAST_RANK, _MOST_RANK = 3, 64, 640
-_COSINES_AT_ONCE = 1 << 18
 # The match that no other improves on: all the words, and the answer.
 _WHOLE = 1.0, True
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
@@ -156,9 +155,10 @@ class _Search:
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
         for row, start, theirs, cosine in self._candidates(passages, images):
             words = passages.hashes[passages.words.firsts[row] :][: passages.words.counts[row]]
-            if match := self._evidence(words, start, theirs):
-                leak = row, self.items[self.section_of[theirs]]
-                best[leak] = max(best.get(leak, ()), (*match, cosine))
+            leak = row, self.items[self.section_of[theirs]]
+            known = best.get(leak, ())
+            if known < (*_WHOLE, cosine) and (match := self._evidence(words, start, theirs)):
+                best[leak] = max(known, (*match, cosine))
         for row, section, stretch in self.screen.stretches(passages.words, passages.hashes):
             leak = row, self.items[section]
             known = best.get(leak, ())[:2]
@@ -180,12 +180,8 @@ class _Search:
 
     def _candidates(self, passages: Passages, images: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """For each close pair: the row and first word of the document's passage, the item's passage, and the cosine."""
-        height = _COSINES_AT_ONCE // (len(self.directions) + 1) + 64
-        for top in range(0, len(images) if len(self.directions) else 0, height):
-            cosines = (images[top : top + height] @ self.directions.T).ravel()
-            close = np.flatnonzero(cosines >= self.criteria.least_cosine)
-            ours, theirs = top + close // len(self.directions), close % len(self.directions)
-            pairs = passages.owners[ours], passages.starts[ours], theirs, cosines[close]
+        for ours, theirs, cosines in close_pairs(images, self.directions, self.criteria.least_cosine):
+            pairs = passages.owners[ours], passages.starts[ours], theirs, cosines
             yield from zip(*(part.tolist() for part in pairs))
 
 

@@ -24,6 +24,9 @@ _OVERSAMPLING = 8
 _TELLING_PASSAGES = 1000
 # Rows that are added up at a time, so that the sums stay in the processor's cache.
 _CACHED_ROWS = 256
+_PRODUCTS_AT_ONCE = 1 << 18
+# Rounding cannot lift a product above its bound by this factor.
+_ROUNDING_MARGIN = 1.001
 # The fan-in of the tree that sums the tasks' arrays. At most half as many are collected.
 _TOTALS_PER_TASK = 8
 
@@ -59,10 +62,12 @@ class LatentSpace:
 
     def images(self, passages: Passages) -> np.ndarray:
         """Each passage's TF-IDF vector, of unit length, projected into the space."""
-        return _row_sums(self.basis, self.columns[passages.terms]) / self.lengths(passages)[:, None]
+        images = _row_sums(self.basis, self.columns.take(passages.terms))
+        images /= self.lengths(passages)[:, None]
+        return images
 
     def lengths(self, passages: Passages) -> np.ndarray:
-        return np.linalg.norm(self.idf[passages.terms], axis=1)
+        return _row_lengths(self.idf.take(passages.terms))
 
 
 class Collection:
@@ -119,6 +124,24 @@ def fit_latent_space(
     return spanned_by(_leading_vectors(frame, sketch)[:, :rank])
 
 
+def close_pairs(images: np.ndarray, directions: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The numbers of an image and of a direction, and their product, wherever that reaches `least`; many at a time.
+
+    A product is at most that of the two lengths, so images meet only the directions that are long enough for them.
+    """
+    lengths, reaches = _row_lengths(images), _row_lengths(directions) * _ROUNDING_MARGIN
+    ours, theirs = np.argsort(-lengths), np.argsort(-reaches)
+    longest_first, height = directions[theirs], _PRODUCTS_AT_ONCE // (len(directions) + 1) + 64
+    for top in range(0, len(images), height):
+        block = ours[top : top + height]
+        width = np.count_nonzero(lengths[block[0]] * reaches >= least)
+        if not width:
+            break
+        products = (images[block] @ longest_first[:width].T).ravel()
+        close = np.flatnonzero(products >= least)
+        yield block[close // width], theirs[close % width], products[close]
+
+
 def _leading_vectors(frame: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """The eigenvectors of the Nystrom approximation to `A'A`, from `sketch` = `A'A frame`, strongest first."""
     strengths, rotation = np.linalg.eigh(frame.T @ sketch)
@@ -140,37 +163,56 @@ def _count_terms(width: int, rows: pa.RecordBatch, total: np.ndarray) -> None:
 def _gram_product(space: LatentSpace, rows: pa.RecordBatch, total: np.ndarray) -> None:
     """Add these rows' part of `A'A basis`, but for the idf of the result's rows. Passages have unit length."""
     passages = Passages(rows["text"], space.width, space.width)
-    columns = space.columns[passages.terms]
-    scales = rows["weight"].to_numpy()[passages.owners] / space.lengths(passages)
-    images = space.images(passages) * scales[:, None].astype(np.float32)
-
-    cells = np.flatnonzero(columns)
-    by_column = cells[np.argsort(columns.ravel()[cells], kind="stable")]
-    counts = np.bincount(columns.ravel()[cells], minlength=len(total))
+    columns = space.columns.take(passages.terms)
+    scales = rows["weight"].to_numpy()[passages.owners] / space.lengths(passages) ** 2
+    images = _row_sums(space.basis, columns)
+    images *= scales[:, None].astype(np.float32)
+
+    cells = np.flatnonzero(columns > 0)
+    by_column = cells[np.argsort(columns.take(cells), kind="stable")]
+    counts = np.bincount(columns.take(cells), minlength=len(total))
     total[counts > 0] += _segment_sums(images, by_column // space.width, counts[counts > 0])
 
 
+def _row_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+
+
 def _row_sums(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of `picks`, the sum of the rows of `matrix` that it names."""
-    sums = np.empty((len(picks), matrix.shape[1]), matrix.dtype)
-    for start in range(0, len(picks), _CACHED_ROWS):
-        block, (first, *others) = sums[start : start + _CACHED_ROWS], picks[start : start + _CACHED_ROWS].T
-        block[:] = matrix.take(first, axis=0)
-        for column in others:
-            block += matrix.take(column, axis=0)
+    """For each row of `picks`, the sum of the rows of `matrix` that it names. A 0 names none."""
+    named = picks > 0
+    return _short_sums(matrix, picks.take(np.flatnonzero(named)), named.sum(axis=1))
+
+
+def _short_sums(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For consecutive, short segments of `picks`, the sums of the rows of `matrix` that they name.
+
+    Segments of like length are added up together, longest first, so that none needs padding.
+    """
+    sums = np.empty((len(lengths), matrix.shape[1]), matrix.dtype)
+    sums[lengths == 0] = 0
+    firsts, by_length = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    for start in range(0, len(by_length), _CACHED_ROWS):
+        segments = by_length[start : start + _CACHED_ROWS]
+        steps = np.arange(lengths[segments[0]])
+        first, *others = picks.take(firsts[segments] + steps[:, None], mode="clip")
+        block = matrix.take(first, axis=0)
+        for rows, longer in zip(others, np.searchsorted(-lengths[segments], -steps[1:]).tolist()):
+            block[:longer] += matrix.take(rows[:longer], axis=0)
+        sums[segments] = block
     return sums
 
 
 def _segment_sums(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray, fan_in: int = 8) -> np.ndarray:
-    """Like `_row_sums`, for consecutive segments of `picks` with different, positive lengths."""
+    """Like `_short_sums`, for any positive lengths. Long segments are summed in a tree."""
     sums = np.empty((len(lengths), matrix.shape[1]), matrix.dtype)
     unfinished = np.arange(len(lengths))
     while len(unfinished):
         parts = -(-lengths // fan_in)
         firsts = np.cumsum(parts) - parts
-        padded = np.zeros(parts.sum() * fan_in, np.int64)
-        padded[ranges(firsts * fan_in, lengths)] = picks + 1
-        matrix = _row_sums(np.pad(matrix, ((1, 0), (0, 0))), padded.reshape(-1, fan_in))
+        sizes = np.full(parts.sum(), fan_in)
+        sizes[firsts + parts - 1] = lengths - (parts - 1) * fan_in
+        matrix = _short_sums(matrix, picks, sizes)
         sums[unfinished[parts == 1]] = matrix[firsts[parts == 1]]
         unfinished, lengths = unfinished[parts > 1], parts[parts > 1]
         picks = ranges(firsts[parts > 1], lengths)

@@ -39,7 +39,10 @@ class Section:
         most = common_subsequence(words, stretch.tolist())
         if most < self.needed_with_answer:
             return None
-        shared, answers = np.flatnonzero(np.isin(stretch, self.words)), _occurrences(self.answer, stretch)
+        answers = _occurrences(self.answer, stretch)
+        if not self.accepts(most, len(answers) > 0):
+            return None
+        shared = np.flatnonzero(np.isin(stretch, self.words))
         # A place loses nothing by moving up to its first shared word or answer.
         starts = np.union1d(shared, answers)
         firsts, ends = np.searchsorted(shared, [starts, starts + self.span])
@@ -75,7 +78,8 @@ class Screen:
         self.spans, needed, with_answer = np.array(limits, np.int64).reshape(-1, 3).T
         self.hits_with_answer = np.minimum(with_answer, _LEAST_HITS)
         self.hits = self.hits_with_answer + needed - with_answer
-        self.counted = self.words.lengths - with_answer + self.hits_with_answer
+        self.spare, self.spare_with_answer = self.words.lengths - needed, self.words.lengths - with_answer
+        self.counted = self.spare_with_answer + self.hits_with_answer
 
     def stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """For each stretch: the number of its text, the number of the section, and its part of the words' `hashes`."""
@@ -95,9 +99,17 @@ class Screen:
             numbers, places, rows, ends = (part[loose] for part in (numbers, places, rows, ends))
             begins = np.maximum(places - self.spans[numbers] + 1, words.firsts[rows])
             kept = close | index.occurs(answer_slots[numbers], begins, ends)
-            for row, number, begin, end in _merged(rows[kept], numbers[kept], begins[kept], ends[kept]):
+            merged = _merged(rows[kept], numbers[kept], begins[kept], ends[kept])
+            varied = self._varied(index, *merged[1:])
+            for row, number, begin, end in zip(*(part[varied].tolist() for part in merged)):
                 yield row, number, hashes[begin:end]
 
+    def _varied(self, index: _Index, sections: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each stretch has enough different words of its section. Its hits may be a few words repeated."""
+        answered = self.answers.within(index, sections, begins, ends, np.zeros_like(sections))
+        spare = np.where(answered, self.spare_with_answer[sections], self.spare[sections])
+        return self.words.within(index, sections, begins, ends, spare)
+
 
 class _Phrases:
     """Sequences of words, laid end to end."""
@@ -105,14 +117,25 @@ class _Phrases:
     def __init__(self, phrases: Sequence[np.ndarray]):
         self.slots = _slots(np.concatenate([np.zeros(0, np.uint64), *phrases]))
         self.lengths = np.array([len(phrase) for phrase in phrases], np.int64)
+        self.firsts = np.cumsum(self.lengths) - self.lengths
         self.owners = np.repeat(np.arange(len(phrases)), self.lengths)
 
     def rarest(self, counts: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of phrase and slot among each phrase's `taken` words with the least `counts`."""
         by_count = np.lexsort((counts[self.slots], self.owners))
-        chosen = by_count[ranges(np.cumsum(self.lengths) - self.lengths, taken)]
+        chosen = by_count[ranges(self.firsts, taken)]
         return np.divmod(np.unique(self.owners[chosen] * _SLOTS + self.slots[chosen]), _SLOTS)
 
+    def within(
+        self, index: _Index, phrases: np.ndarray, begins: np.ndarray, ends: np.ndarray, spare: np.ndarray
+    ) -> np.ndarray:
+        """Whether each stretch has all but `spare` of its phrase's words, in any order."""
+        lacking, left, shift = np.zeros_like(spare), np.arange(len(phrases)), 0
+        while len(left := left[(shift < self.lengths[phrases[left]]) & (lacking[left] <= spare[left])]):
+            lacking[left] += ~index.occurs(self.slots[self.firsts[phrases[left]] + shift], begins[left], ends[left])
+            shift += 1
+        return lacking <= spare
+
 
 class _Index:
     """How often each of the `wanted` slots occurs among some words, and where."""
@@ -163,8 +186,8 @@ def _enough(sections: np.ndarray, places: np.ndarray, ends: np.ndarray, least: n
     return same & (places.take(last, mode="clip") < ends)
 
 
-def _merged(rows: np.ndarray, sections: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+def _merged(rows: np.ndarray, sections: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join the sorted stretches of a section where they overlap."""
     opens = np.ones(len(rows), bool)
     opens[1:] = (sections[1:] != sections[:-1]) | (begins[1:] >= ends[:-1])
-    return zip(*(part.tolist() for part in (rows[opens], sections[opens], begins[opens], ends[np.roll(opens, -1)])))
+    return rows[opens], sections[opens], begins[opens], ends[np.roll(opens, -1)]

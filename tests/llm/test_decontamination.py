@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.llm.decontamination import Criteria, drop_leaks, find_leaks, flag_leaks
-from martwright.llm.latent import Collection, Passages, fit_latent_space
-from martwright.llm.overlaps import common_subsequence
+from martwright.llm.latent import Collection, LatentSpace, Passages, close_pairs, fit_latent_space
+from martwright.llm.overlaps import Screen, Section, common_subsequence
+from martwright.llm.words import Words
 from tests.comparing import rows
 from tests.llm.corpora import assert_extras_pass, documents, edited, odd_documents, prose, text
 
@@ -44,6 +45,53 @@ def test_the_distributed_svd_finds_the_leading_directions_of_the_dense_one(spark
     assert np.linalg.svd(leading @ (space.basis / idf[:, None])).S == pytest.approx(1, abs=0.01)
 
 
+def test_images_equal_the_dense_projection_however_few_words_the_space_knows():
+    texts = [text(prose(number, number % 40)) for number in range(900)]
+    passages, draw = Passages(pa.array(texts), 24, 12), np.random.default_rng(0)
+    idf, columns = draw.uniform(1, 9, 1 << 18), np.maximum(draw.integers(-50, 50, 1 << 18), 0)
+    basis = np.pad(draw.normal(size=(49, 5)), ((1, 0), (0, 0)))
+    expected = basis[columns[passages.terms]].sum(axis=1) / np.linalg.norm(idf[passages.terms], axis=1, keepdims=True)
+    assert not expected.any(axis=1).all()
+    assert LatentSpace(24, idf, columns, basis).images(passages) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("least", [-5, 0, 40, 400, 10_000])
+def test_close_pairs_are_those_of_the_full_product(least):
+    draw = np.random.default_rng(0)
+    images, directions = (
+        (draw.integers(-2, 3, (count, 3)) * draw.integers(0, 8, (count, 1))).astype(np.float32) for count in (1500, 700)
+    )
+    ours, theirs, products = map(np.concatenate, zip(([], [], []), *close_pairs(images, directions, least)))
+    order, full = np.lexsort((theirs, ours)), images @ directions.T
+    assert np.array_equal([ours[order], theirs[order]], np.nonzero(full >= least))
+    assert np.array_equal(products[order], full[full >= least])
+
+
+def hashed(content: str) -> tuple[Words, np.ndarray]:
+    words = Words(pa.array([content]))
+    return words, words.hashes()
+
+
+def test_repeating_a_few_words_of_a_section_opens_no_stretch():
+    _, question = hashed("a b c d e f g h i j")
+    screen = Screen([Section(question, question[-3:], span=30, needed=7, needed_with_answer=5)])
+    pairs = [text([pair] * 10, ["other"] * 70) for pair in ("a b", "c d", "e f", "g h", "i j")]
+    assert list(screen.stretches(*hashed(text(pairs)))) == []
+    assert len(list(screen.stretches(*hashed(text(pairs, ["a b h i j"]))))) == 1
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("abcdefg", min_size=1, max_size=9), st.text("abh", min_size=1, max_size=3), st.text("abcdefghxy"))
+def test_the_screen_keeps_the_best_match(question, answer, content):
+    (_, words), (_, expected), (found, hashes) = (hashed(text(part)) for part in (question, answer, content))
+    section = Section(words, expected, len(words) + 5, -(-7 * len(words) // 10), -(-len(words) // 2))
+    matches = (section.best_match(stretch) for _, _, stretch in Screen([section]).stretches(found, hashes))
+    places = [content[start : start + section.span] for start in range(len(content))]
+    scores = [(common_subsequence(question, place), answer in place) for place in places]
+    accepted = [(common / len(words), answered) for common, answered in scores if section.accepts(common, answered)]
+    assert max(filter(None, matches), default=None) == max(accepted, default=None)
+
+
 def test_recall_of_reworded_items_is_high_and_clean_documents_are_left_alone(spark):
     draw = random.Random(0)
     items = [prose(f"item {number}", draw.randint(15, 60)) for number in range(300)]
